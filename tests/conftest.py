@@ -1,9 +1,12 @@
 from __future__ import annotations
 
+import json
+
 import pytest
 
 from tests.odd_data import odd_tables
-from tests.support import write_dataset
+from tests.support import LOG_PATHS, log_line, song, write_dataset, write_file
+from tunemart.config import Config
 from tunemart.session import build_session, session_settings
 from tunemart.storage.warehouse import Warehouse
 
@@ -32,6 +35,21 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def config(tmp_path):
+    """Settings for a warehouse fed by real files: three good lines, a bad one and a song."""
+    write_file(tmp_path / "paths.json", json.dumps({"jsonpaths": LOG_PATHS}))
+    write_file(tmp_path / "log_data/2025/02/a.json", f"{log_line()}\n\n{log_line(userId='')}\n")
+    write_file(tmp_path / "log_data/2025/03/b.json", f"{log_line(song='Other')}\n{{cut")
+    write_file(tmp_path / "song_data/A/B/C/s.json", json.dumps(song(), default=str, indent=2))
+    return Config(
+        warehouse=str(tmp_path / "warehouse"),
+        log_data=str(tmp_path / "log_data"),
+        log_paths=str(tmp_path / "paths.json"),
+        song_data=str(tmp_path / "song_data"),
+    )
+
+
 @pytest.fixture
 def without_broadcast(spark):
     """Makes every table too large to broadcast, as it is at scale."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterable
 from datetime import date, datetime
@@ -114,6 +115,18 @@ def _frame(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, rows), schema)
 
 
+def write_file(path: Path, content: str | bytes) -> Path:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(content.encode() if isinstance(content, str) else content)
+    return path
+
+
+def log_line(**changes) -> str:
+    """A raw log line that matches `song()`."""
+    record = dict(zip(LOG_KEYS, event().values())) | {"length": 200.4, "ts": 1_738_404_000_000}
+    return json.dumps(record | changes)
+
+
 def write_dataset(folder: Path, **tables: Iterable[dict]) -> str:
     """A data folder with the given tables; the others are empty, but for the path list."""
     paths = [{"column_no": n, "json_path": path} for n, path in enumerate(LOG_PATHS, start=1)]

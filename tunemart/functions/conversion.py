@@ -10,7 +10,9 @@ from tunemart.functions.calendar import EPOCH_SQL
 from tunemart.schema import TIMESTAMP
 
 _PLAIN_INTEGER = r"^\s*[+-]?\d+(?:\.0*)?\s*$"
-_NUMBER = r"^\s*[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d{1,3})?\s*$"
+_MANTISSA, _EXPONENT = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)", r"[eE][+-]?\d{1,3}"
+_NUMBER = rf"^\s*{_MANTISSA}(?:{_EXPONENT})?\s*$"
+_SCIENTIFIC = rf"^\s*{_MANTISSA}{_EXPONENT}\s*$"
 
 # The first and last millisecond of the years 1 to 9999, counted from the start of 1970.
 _FIRST_MILLISECOND = -62_135_596_800_000
@@ -43,7 +45,7 @@ def _integer_sql(value: str, data_type: str) -> str:
     return f"""CASE
         WHEN {value} RLIKE r'{_PLAIN_INTEGER}'
             THEN try_cast(substring_index({value}, '.', 1) AS {data_type})
-        WHEN {value} RLIKE r'{_NUMBER}' AND try_cast({value} AS double) % 1 = 0
+        WHEN {value} RLIKE r'{_SCIENTIFIC}' AND try_cast({value} AS double) % 1 = 0
                 AND try_cast({value} AS decimal(38,18)) % 1 = 0
             THEN try_cast(try_cast({value} AS decimal(38,0)) AS {data_type})
         END"""

@@ -77,7 +77,7 @@ def _probe_parts(probes: DataFrame, max_distance: int) -> DataFrame:
         if abs(growth - shift) <= max_distance - part
     )
     target_length = F.length("rest") - F.col("growth")
-    parts = probes.selectExpr("*", f"inline(array({places}))").filter(target_length > max_distance)
+    parts = probes.selectExpr("*", f"inline(array({places}))").filter(target_length >= 0)
     return _cut(parts, target_length, F.col("shift"), max_distance).select(*probes.columns).distinct()
 
 

@@ -6,7 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tunemart.operators.frames import cached, union_all
+from tunemart.operators.frames import union_all
+from tunemart.storage.scratch import materialize, scratch_scope
 from tunemart.storage.table import StoredTable
 
 
@@ -27,7 +28,8 @@ def merge(
     if not table.sections():
         table.append(combine(table.read(), changes), load_id)
         return
-    with cached(changes):
+    with scratch_scope(changes.sparkSession):
+        changes = materialize(changes, "changes")
         touched = table.sections_of(changes)
         table.append(combine(table.read(sections=touched), changes), load_id, replacing=touched)
 

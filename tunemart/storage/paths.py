@@ -64,9 +64,16 @@ class SharedPath:
         if self.exists() or not self._fs.rename(draft._path, self._path):
             raise FileExistsError(self._location)
 
-    def new_temporary_folder(self, prefix: str) -> SharedPath:
-        """Make a uniquely named folder in this one, which goes when the application ends."""
-        folder = self / f"{prefix}-{uuid.uuid4().hex}"
-        self._fs.mkdirs(folder._path)
-        self._fs.deleteOnExit(folder._path)
-        return folder
+
+class TemporaryFolder(SharedPath):
+    """A uniquely named folder that is made here. It is the only kind that is ever deleted."""
+
+    def __init__(self, parent: SharedPath, prefix: str):
+        super().__init__(parent.spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+        self._fs.mkdirs(self._path)
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        self._fs.deleteOnExit(self._path)

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tunemart.storage.paths import SharedPath
+from tunemart.storage.paths import SharedPath, TemporaryFolder
 
-_application_folders: dict[tuple[str, str], str] = {}
+_application_folders: dict[tuple[str, str], TemporaryFolder] = {}
+_scope_folder: ContextVar[TemporaryFolder | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -25,12 +29,20 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def scratch_location(spark: SparkSession, label: str) -> str:
-    """An unused location that stays readable until the application ends."""
-    root = shared_root(spark)
-    key = (spark.sparkContext.applicationId, root)
-    if key not in _application_folders:
-        _application_folders[key] = str(SharedPath(spark, root).new_temporary_folder("tunemart"))
-    return f"{_application_folders[key]}/{label}-{uuid.uuid4().hex}"
+    """An unused location that lasts until the application, or an enclosing scope, ends."""
+    return f"{_scope_folder.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made within a block when it ends, as long-running jobs must."""
+    folder = TemporaryFolder(_application_folder(spark), "scope")
+    token = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        folder.remove()
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -43,3 +55,12 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     location = scratch_location(spark, label)
     rows.write.parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
+
+
+def _application_folder(spark: SparkSession) -> TemporaryFolder:
+    root = shared_root(spark)
+    key = (spark.sparkContext.applicationId, root)
+    if key not in _application_folders:
+        _application_folders[key] = TemporaryFolder(SharedPath(spark, root), "tunemart")
+        _application_folders[key].remove_at_exit()
+    return _application_folders[key]

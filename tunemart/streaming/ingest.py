@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunemart.functions.events import plays
-from tunemart.operators.frames import cached
+from tunemart.operators.joins import lookup
 from tunemart.plans.staging import JsonFeed
 from tunemart.plans.star import select_songplays
 from tunemart.schema import EVENT_STAGING, SONGPLAYS, TableSpec
+from tunemart.storage.scratch import materialize
 from tunemart.storage.warehouse import Warehouse
 from tunemart.streaming.runner import StreamJob
 
@@ -46,9 +47,10 @@ def distinct_plays(warehouse: Warehouse, events: DataFrame) -> StreamJob:
     table = warehouse.create(DISTINCT_PLAYS)
 
     def apply(batch: DataFrame, load_id: str) -> None:
-        with cached(batch.distinct()) as arrived:
-            seen = table.read(sections=table.sections_of(arrived))
-            same_play = F.expr(" AND ".join(f"new.{name} <=> old.{name}" for name in seen.columns))
-            table.append(arrived.alias("new").join(seen.alias("old"), same_play, "anti"), load_id)
+        arrived = materialize(batch.distinct(), "plays")
+        same_days = table.read(sections=table.sections_of(arrived))
+        seen = lookup(same_days, arrived.select("ts").distinct(), ["ts"], "left_semi")
+        same_play = F.expr(" AND ".join(f"new.{name} <=> old.{name}" for name in seen.columns))
+        table.append(arrived.alias("new").join(seen.alias("old"), same_play, "left_anti"), load_id)
 
     return StreamJob("plays", plays(events, "ts").select(*DISTINCT_PLAYS.columns), table, apply)

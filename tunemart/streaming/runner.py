@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tunemart.session import session_settings
+from tunemart.storage.scratch import scratch_scope
 from tunemart.storage.table import StoredTable
 
 _STATE_SETTINGS = {
@@ -49,7 +50,7 @@ class StreamJob:
                 self.rows.writeStream.outputMode(self.output_mode)
                 .option("checkpointLocation", self.checkpoint)
                 .trigger(**trigger)
-                .foreachBatch(lambda batch, number: self.apply(batch, f"{self.name}-{number}"))
+                .foreachBatch(self._apply_batch)
                 .start()
             )
 
@@ -57,3 +58,7 @@ class StreamJob:
         """Process all input that has arrived, stop, and return the table."""
         self.start().awaitTermination()
         return self.table
+
+    def _apply_batch(self, batch: DataFrame, number: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            self.apply(batch, f"{self.name}-{number}")

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tunemart.functions.calendar import date_of, slot_number
 from tunemart.functions.events import having, is_play
-from tunemart.operators.frames import cached, union_all
+from tunemart.operators.frames import union_all
 from tunemart.schema import TIMESTAMP, Field, TableSpec, counters
+from tunemart.storage.scratch import materialize
 from tunemart.storage.warehouse import Warehouse
 from tunemart.streaming.runner import StreamJob
 
@@ -34,13 +35,13 @@ def visits(warehouse: Warehouse, events: DataFrame, idle_minutes: int = 30) -> S
     table = warehouse.create(VISITS)
 
     def apply(batch: DataFrame, load_id: str) -> None:
-        with cached(_fragments(batch, idle_minutes)) as fragments:
-            reach = date_of(F.min("started_at") - F.make_dt_interval(mins=F.lit(idle_minutes)))
-            first_day = fragments.agg(reach.cast("string")).first()[0]
-            if first_day is not None:
-                days = {day for day in table.sections() if day >= first_day}
-                joined = _join_up(union_all([table.read(sections=days), fragments]), idle_minutes)
-                table.append(joined, load_id, replacing=days)
+        fragments = materialize(_fragments(batch, idle_minutes), "fragments")
+        reach = date_of(F.min("started_at") - F.make_dt_interval(mins=F.lit(idle_minutes)))
+        first_day = fragments.agg(reach.cast("string")).first()[0]
+        if first_day is not None:
+            days = {day for day in table.sections() if day >= first_day}
+            joined = _join_up(union_all([table.read(sections=days), fragments]), idle_minutes)
+            table.append(joined, load_id, replacing=days)
 
     rows = having(events, "user_id", "ts").select("user_id", "ts", "page")
     return StreamJob("visits", rows, table, apply)
