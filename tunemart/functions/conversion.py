@@ -1,57 +1,68 @@
 """Conversion of JSON values, held as text, to declared column types.
 
-The functions return SQL text: a load converts every column of a wide table, and one parsed string
+The expressions are SQL text: a load converts every column of a wide table, and one parsed string
 is far cheaper to hand to Spark than hundreds of Column calls.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+
 from tunemart.functions.calendar import EPOCH_SQL
-from tunemart.schema import TIMESTAMP
+from tunemart.schema import TIMESTAMP, Field
 
 _PLAIN_INTEGER = r"^\s*[+-]?\d+(?:\.0*)?\s*$"
 _MANTISSA, _EXPONENT = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)", r"[eE][+-]?\d{1,3}"
 _NUMBER = rf"^\s*{_MANTISSA}(?:{_EXPONENT})?\s*$"
 _SCIENTIFIC = rf"^\s*{_MANTISSA}{_EXPONENT}\s*$"
 
+_WHOLE_TYPES = ("int", "bigint", TIMESTAMP)
+_TO_WHOLE_NUMBER = f"""digits -> CASE
+    WHEN digits RLIKE r'{_PLAIN_INTEGER}' THEN try_cast(substring_index(digits, '.', 1) AS bigint)
+    WHEN digits RLIKE r'{_SCIENTIFIC}' AND try_cast(digits AS double) % 1 = 0
+            AND try_cast(digits AS decimal(38,18)) % 1 = 0
+        THEN try_cast(try_cast(digits AS decimal(38,0)) AS bigint)
+    END"""
+
 # The first and last millisecond of the years 1 to 9999, counted from the start of 1970.
 _FIRST_MILLISECOND = -62_135_596_800_000
 _LAST_MILLISECOND = 253_402_300_799_999
 
 
 def has_content_sql(value: str) -> str:
-    """Whether a text holds anything but white space."""
-    return rf"{value} RLIKE r'\S'"
+    """Whether a text holds anything but white space. Its first byte nearly always settles that."""
+    return rf"({value} >= '!' OR {value} RLIKE r'\S')"
 
 
-def convert_sql(value: str, data_type: str) -> str:
-    """The text `value` as `data_type`; null if it is blank, is no such value or does not fit.
+def with_converted(rows: DataFrame, sources: Mapping[Field, str]) -> DataFrame:
+    """Add each field from its text column; null if that is blank, is no such value or won't fit.
 
     Text stays as it is. Decimals are rounded half away from zero. Integers may be written 12.0 or
     1.2e1, but not 12.5. Timestamps are whole milliseconds since the start of 1970, UTC.
     """
+    # All whole numbers share one expression. A copy for each column would make the generated
+    # method too long for the JVM to compile.
+    whole = [source for field, source in sources.items() if field.data_type in _WHOLE_TYPES]
+    texts = f"CAST(array({', '.join(whole)}) AS array<string>)"
+    numbers = {source: f"get(whole_numbers, {place})" for place, source in enumerate(whole)}
+    converted = (
+        f"{_typed_sql(numbers.get(source, source), field.data_type)} AS `{field.name}`"
+        for field, source in sources.items()
+    )
+    parsed = rows.selectExpr("*", f"transform({texts}, {_TO_WHOLE_NUMBER}) AS whole_numbers")
+    return parsed.selectExpr("* EXCEPT (whole_numbers)", *converted)
+
+
+def _typed_sql(value: str, data_type: str) -> str:
     if data_type == "string":
         return value
     if data_type in ("int", "bigint"):
-        return _integer_sql(value, data_type)
+        return f"try_cast({value} AS {data_type})"
     if data_type.startswith("decimal"):
         return f"CASE WHEN {value} RLIKE r'{_NUMBER}' THEN try_cast({value} AS {data_type}) END"
     if data_type == TIMESTAMP:
-        return _timestamp_sql(value)
+        return f"""CASE WHEN {value} >= {_FIRST_MILLISECOND} AND {value} <= {_LAST_MILLISECOND}
+            THEN {EPOCH_SQL} + {value} * INTERVAL '0.001' SECOND END"""
     raise ValueError(f"JSON values cannot be loaded as {data_type}")
-
-
-def _integer_sql(value: str, data_type: str) -> str:
-    return f"""CASE
-        WHEN {value} RLIKE r'{_PLAIN_INTEGER}'
-            THEN try_cast(substring_index({value}, '.', 1) AS {data_type})
-        WHEN {value} RLIKE r'{_SCIENTIFIC}' AND try_cast({value} AS double) % 1 = 0
-                AND try_cast({value} AS decimal(38,18)) % 1 = 0
-            THEN try_cast(try_cast({value} AS decimal(38,0)) AS {data_type})
-        END"""
-
-
-def _timestamp_sql(value: str) -> str:
-    millis = _integer_sql(value, "bigint")
-    return f"""CASE WHEN {millis} >= {_FIRST_MILLISECOND} AND {millis} <= {_LAST_MILLISECOND}
-        THEN {EPOCH_SQL} + {millis} * INTERVAL '0.001' SECOND END"""

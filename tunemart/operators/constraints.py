@@ -66,13 +66,13 @@ def with_first_fault(rows: DataFrame, rules: Iterable[Rule]) -> DataFrame:
     if not rules:
         no_fault = F.lit(None).cast("string")
         return rows.withColumns({FAULT_COLUMN: no_fault, FAULT_REASON: no_fault})
-    cases = " ".join(f"WHEN {rule.violated} THEN {n}" for n, rule in enumerate(rules, start=1))
+    cases = " ".join(f"WHEN {rule.violated} THEN {n}" for n, rule in enumerate(rules))
     columns = ", ".join(f"'{rule.column}'" if rule.column else "string(NULL)" for rule in rules)
     reasons = ", ".join(f"'{rule.reason}'" for rule in rules)
     return rows.selectExpr("*", f"CASE {cases} END AS broken_rule").selectExpr(
         "* EXCEPT (broken_rule)",
-        f"elt(broken_rule, {columns}) AS {FAULT_COLUMN}",
-        f"elt(broken_rule, {reasons}) AS {FAULT_REASON}",
+        f"get(array({columns}), broken_rule) AS {FAULT_COLUMN}",
+        f"get(array({reasons}), broken_rule) AS {FAULT_REASON}",
     )
 
 

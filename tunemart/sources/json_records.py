@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
-from tunemart.functions.conversion import convert_sql, has_content_sql
+from tunemart.functions.conversion import has_content_sql, with_converted
 from tunemart.operators.constraints import (
     FAULT_COLUMN,
     FAULT_REASON,
@@ -74,16 +74,15 @@ def convert_records(records: DataFrame, spec: TableSpec, path_list: Sequence[str
         raise ValueError(f"the path list must have one path for each column of {spec.name}")
     texts = _extract(records.filter(has_content()), [path_steps(path) for path in path_list])
 
-    conversions, rules = [], [Rule("malformed", None, "malformed")]
-    for number, field in enumerate(spec.fields):
-        source = _text_column(number)
-        conversions.append(f"{convert_sql(source, field.data_type)} AS `{field.name}`")
+    sources = {field: _text_column(number) for number, field in enumerate(spec.fields)}
+    rules = [Rule("malformed", None, "malformed")]
+    for field, source in sources.items():
         if field.data_type != "string":
             lost = f"`{field.name}` IS NULL AND {has_content_sql(source)}"
             rules.append(Rule(lost, field.name, "bad_value"))
         rules += field_rules(field)
 
-    return with_first_fault(texts.selectExpr("*", *conversions), rules).selectExpr(
+    return with_first_fault(with_converted(texts, sources), rules).selectExpr(
         *(f"`{name}`" for name in spec.columns),
         "CAST(arrived_at AS date) AS load_date",
         "file_path",

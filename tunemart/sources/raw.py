@@ -92,7 +92,9 @@ class ParquetArchive(RawSource):
             "file_path string, line_no bigint, arrived_at timestamp_ntz, "
             "line_text string, body string"
         )
-        rows = new_reader().schema(schema).parquet(stream_path(self.location))
+        reader = new_reader().schema(schema)
+        is_stream = isinstance(reader, DataStreamReader)
+        rows = reader.parquet(stream_path(self.location) if is_stream else self.location)
         if self.framing == "line":
             rows = rows.withColumn(RAW_TEXT, F.col("line_text"))
         else:
