@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from tunemart.operators.constraints import FAULT_REASON
 from tunemart.schema import TableSpec
+from tunemart.session import session_settings
 from tunemart.storage.paths import SharedPath
 
 SECTION = "section"
 REJECTED = "rejected"
 _UNDIVIDED = "rows"
+# A file takes time however few rows it gets, so small sections are not left to a single task.
+_SIDE_BY_SIDE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
 
 
 def section_of(spec: TableSpec) -> Column:
@@ -37,7 +40,8 @@ def write_load(
         _write_bucketed(rows, spec, folder, buckets)
     else:
         ordered = rows.sortWithinPartitions(SECTION, *spec.sort_by)
-        ordered.write.partitionBy(SECTION).parquet(str(folder))
+        with session_settings(rows.sparkSession, _SIDE_BY_SIDE if spec.section_by else {}):
+            ordered.write.partitionBy(SECTION).parquet(str(folder))
     prefix = f"{SECTION}="
     return [name.removeprefix(prefix) for name in folder.child_names() if name.startswith(prefix)]
 
@@ -48,8 +52,7 @@ def _distribute(rows: DataFrame, spec: TableSpec, buckets: int) -> DataFrame:
     Unlike `repartition`, the rebalance hint lets Spark split an oversized bucket over many tasks.
     """
     if spec.distribute_by:
-        bucket = F.pmod(F.hash(spec.distribute_by), F.lit(buckets))
-        return rows.withColumn("bucket", bucket).hint("rebalance", "bucket").drop("bucket")
+        return rows.hint("rebalance", buckets, spec.distribute_by)
     if spec.section_by:
         return rows.hint("rebalance", SECTION)
     return rows
