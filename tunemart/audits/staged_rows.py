@@ -21,7 +21,9 @@ def late_events(events: DataFrame) -> DataFrame:
     copies, delay = F.col("count"), F.datediff("load_date", date_of("ts"))
     # Copies are merged first, so the window sees at most one row per load date of an event.
     deliveries = events.groupBy(*EVENT_STAGING.columns, "load_date").count()
-    first_load = F.min("load_date").over(Window.partitionBy(*EVENT_STAGING.columns))
+    # With a hash in front, the window's sort hardly ever has to compare the columns themselves.
+    same_event = Window.partitionBy(F.xxhash64(*EVENT_STAGING.columns), *EVENT_STAGING.columns)
+    first_load = F.min("load_date").over(same_event)
     return (
         deliveries.withColumn("is_resent", F.col("load_date") > first_load)
         .groupBy("load_date")
@@ -39,13 +41,13 @@ def late_events(events: DataFrame) -> DataFrame:
 def session_gaps(events: DataFrame) -> DataFrame:
     """Each run of item numbers that a session skips: events that never reached the log."""
     item = F.col("item_in_session")
-    items = having(events, "session_id").filter(item >= 0).select("session_id", item).distinct()
-    sessions = OrderedGroups(
-        ["session_id"], ["item_in_session"], slice_by=F.shiftright(item, _ITEM_SLICE_BITS)
+    items = having(events, "session_id").filter(item >= 0).select("session_id", item)
+    sessions = OrderedGroups.slicing_hot(
+        items, ["session_id"], ["item_in_session"], F.shiftright(item, _ITEM_SLICE_BITS)
     )
     expected = F.coalesce(F.col("previous_item") + 1, F.lit(0))
     return (
-        sessions.annotate(items, previous_item=sessions.previous(item))
+        sessions.annotate(items.distinct(), previous_item=sessions.previous(item))
         .filter(item > expected)
         .select(
             "session_id",

@@ -92,17 +92,21 @@ def orphans(events: DataFrame, catalogue: DataFrame) -> DataFrame:
 
     facts = weighted_songplays(events, catalogue).filter(is_valid(SONGPLAYS))
     keys = F.inline(F.array(*(F.struct(*labelled_key(spec)) for spec in dimensions)))
-    used = (
-        having(facts.select("start_time", "copies", keys), "key_value")
+    used = having(facts.select("start_time", "copies", keys), "key_value")
+    known = union_all(rows.select(*labelled_key(spec)) for spec, rows in dimensions.items())
+    # Both sides are grouped together, so a hot key is reduced before the only shuffle.
+    return (
+        union_all([used, known.withColumn("is_known", F.lit(True))])
         .groupBy("dimension", "key_value")
         .agg(
             F.sum("copies").alias("fact_rows"),
             F.min("start_time").alias("first_seen"),
             F.max("start_time").alias("last_seen"),
+            F.count("is_known").alias("dimension_rows"),
         )
+        .filter(F.col("dimension_rows") == 0)
+        .drop("dimension_rows")
     )
-    known = union_all(rows.select(*labelled_key(spec)) for spec, rows in dimensions.items())
-    return used.join(known.distinct(), ["dimension", "key_value"], "left_anti")
 
 
 def _replicated_dimensions(events: DataFrame, catalogue: DataFrame) -> dict[TableSpec, DataFrame]:

@@ -49,9 +49,19 @@ def match_rate(events: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 
 def unmatched_songs(events: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """The played songs, as logged, that no catalogue row equals, with their plays."""
-    played = plays(events, *SONG).groupBy(*SONG).agg(F.count("*").alias("plays"))
-    return played.join(by_song(catalogue).distinct(), list(SONG), "left_anti")
+    """The played songs, as logged, that no catalogue row equals, with their plays.
+
+    This is one grouping of both inputs. Spark would move an anti-join in front of the count, and
+    shuffle every play of a hit to the same task.
+    """
+    listed = by_song(catalogue, F.lit(True).alias("is_listed"))
+    return (
+        union_all([plays(events, *SONG).select(*SONG), listed])
+        .groupBy(*SONG)
+        .agg(F.count("*").alias("plays"), F.count("is_listed").alias("catalogue_rows"))
+        .filter(F.col("catalogue_rows") == 0)
+        .drop("catalogue_rows")
+    )
 
 
 def normalised_matches(events: DataFrame, catalogue: DataFrame) -> DataFrame:

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from tunemart.operators.dictionary import ITEM, Dictionary
 from tunemart.operators.frames import union_all
-from tunemart.operators.joins import lookup, measured, shuffle_partitions
+from tunemart.operators.joins import lookup, measured
 from tunemart.operators.ranking import assign_ids, top_rows
+from tunemart.operators.skew import shuffle_partitions
 from tunemart.storage.scratch import materialize
 
 LONG_BASKET = 256

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunemart.operators.frames import cached, union_all
-from tunemart.operators.joins import SALT, Salting, fits_broadcast, lookup, shuffle_partitions
+from tunemart.operators.joins import SALT, Salting, fits_broadcast, lookup
+from tunemart.operators.skew import shuffle_partitions
 from tunemart.storage.scratch import materialize
 
 

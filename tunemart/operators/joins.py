@@ -2,22 +2,16 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunemart.operators.skew import HotKeys
 from tunemart.storage.scratch import materialize
 
 SALT = "join_salt"
-_SAMPLE_FRACTION = 0.01
-_MAX_HOT_KEYS = 256
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -38,24 +32,13 @@ def measured(summary: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Salting:
-    """Spreads the rows of hot keys over several tasks of a shuffle join.
-
-    Hot keys are known by their hash, and `ways` says over how many tasks each is spread. The
-    result of the join is the same whichever keys are listed; only its balance differs.
-    """
+    """Spreads the rows of hot keys over several tasks of a shuffle join."""
 
-    keys: Sequence[str]
-    ways: dict[int, int] = field(default_factory=dict)
+    hot: HotKeys
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> Salting:
-        """Find, in a sample, the keys that would fill over a quarter of a task on their own."""
-        sample = rows.select(F.xxhash64(*keys).alias("key")).sample(_SAMPLE_FRACTION, seed=0)
-        counts = sample.groupBy("key").count().rollup("key").agg(F.sum("count").alias("rows"))
-        heaviest = dict(counts.orderBy(F.desc("rows")).take(_MAX_HOT_KEYS + 1))
-        quarter_task = heaviest.pop(None, 0) / shuffle_partitions(rows.sparkSession) / 4
-        hot = {key: count for key, count in heaviest.items() if count > max(quarter_task, 1)}
-        return cls(keys, {key: math.ceil(count / quarter_task) for key, count in hot.items()})
+        return cls(HotKeys.measure(rows, keys))
 
     def salt(self, rows: DataFrame) -> DataFrame:
         """Add the salt to the large side. Null keys match nothing, so they are spread freely.
@@ -63,22 +46,15 @@ class Salting:
         The salt comes from the input partition, so identical rows are spread too, and a task that
         is run again sends each row to the same place.
         """
-        has_null = F.expr(" OR ".join(f"`{key}` IS NULL" for key in self.keys))
+        has_null = F.expr(" OR ".join(f"`{key}` IS NULL" for key in self.hot.keys))
         partition = F.spark_partition_id()
-        salt = F.when(has_null, partition).otherwise(partition % self._ways())
+        salt = F.when(has_null, partition).otherwise(partition % self.hot.ways_of_row())
         return rows.withColumn(SALT, salt)
 
     def replicate(self, dimension: DataFrame) -> DataFrame:
         """Repeat each row of the other side once for every salt that its key can have."""
-        return dimension.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._ways() - 1)))
-
-    def _ways(self) -> Column:
-        if not self.ways:
-            return F.lit(1)
-        key = f"xxhash64({', '.join(f'`{name}`' for name in self.keys)})"
-        hot = ", ".join(f"{hashed}L" for hashed in self.ways)
-        ways = ", ".join(f"{hashed}L, {ways}" for hashed, ways in self.ways.items())
-        return F.expr(f"CASE WHEN {key} IN ({hot}) THEN map({ways})[{key}] ELSE 1 END")
+        salts = F.sequence(F.lit(0), self.hot.ways_of_row() - 1)
+        return dimension.withColumn(SALT, F.explode(salts))
 
 
 def lookup(

@@ -13,6 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tunemart.operators.skew import HotKeys
+
 _SLICE = "group_slice"
 
 
@@ -33,7 +35,8 @@ class Measure(NamedTuple):
 class OrderedGroups:
     """Rows grouped by `keys` and ascending in `order`.
 
-    `slice_by` must never fall as the order rises, and neither it nor a key may be null.
+    No key may be null, and `slice_by` must never fall as the order rises. A group in which it is
+    null on every row is left whole.
     """
 
     def __init__(self, keys: Sequence[str], order: Sequence[str], slice_by: Column):
@@ -43,10 +46,18 @@ class OrderedGroups:
         self._rows = Window.partitionBy(*self._slice_keys).orderBy(*order)
         self._slices = Window.partitionBy(*keys).orderBy(_SLICE)
 
+    @classmethod
+    def slicing_hot(
+        cls, sample_of: DataFrame, keys: Sequence[str], order: Sequence[str], slice_by: Column
+    ) -> OrderedGroups:
+        """Slice only the groups that are large in `sample_of`; the others cost a plain window."""
+        return cls(keys, order, F.when(HotKeys.measure(sample_of, keys).may_be_hot(), slice_by))
+
     def annotate(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure."""
-        sliced = rows.withColumn(_SLICE, self._slice_by).repartition(*self._slice_keys)
-        summaries = sliced.groupBy(*self._slice_keys).agg(
+        sliced = rows.withColumn(_SLICE, self._slice_by)
+        slices = sliced.filter(F.col(_SLICE).isNotNull()).groupBy(*self._slice_keys)
+        summaries = slices.agg(
             *(measure.summary.alias(name) for name, measure in measures.items())
         )
         carried = {name: f"carried_{name}" for name in measures}
@@ -54,7 +65,7 @@ class OrderedGroups:
             *self._slice_keys,
             *(measures[name].carry(F.col(name)).alias(alias) for name, alias in carried.items()),
         )
-        return sliced.join(carries, self._slice_keys).select(
+        return sliced.join(carries, self._slice_keys, "left").select(
             *rows.columns,
             *(measures[name].finish(F.col(alias)).alias(name) for name, alias in carried.items()),
         )

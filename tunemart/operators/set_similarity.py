@@ -56,13 +56,14 @@ def similar_sets(
 def _ranked_members(rows: DataFrame, item: Sequence[str], min_size: int) -> DataFrame:
     """owner, size, item, and how many of the set's items come `later` than this one."""
     members = materialize(rows.distinct(), "members")
-    rarest_first = Dictionary(assign_ids(members.groupBy(*item).count(), ["count", *item], ITEM), item)
+    frequencies = members.groupBy(*item).count()
+    rarest_first = Dictionary(assign_ids(frequencies, ["count", *item], ITEM), item)
     sizes = members.groupBy("owner").agg(F.count("*").alias("size"))
     large_enough = measured(sizes.filter(F.col("size") >= min_size))
     sized = lookup(rarest_first.encode(members), large_enough, ["owner"], "inner", skew_of=members)
 
     is_huge = F.col("size") > 1 << _SLICE_BITS
-    slices = F.when(is_huge, F.shiftright(ITEM, _SLICE_BITS)).otherwise(0)
+    slices = F.when(is_huge, F.shiftright(ITEM, _SLICE_BITS))
     sets = OrderedGroups(["owner"], [ITEM], slice_by=slices)
     ranked = sets.annotate(sized, position=sets.running_sum(F.lit(1)))
     return materialize(ranked.selectExpr("owner", "size", ITEM, "size - position AS later"), "sets")

@@ -6,6 +6,8 @@ reduces its own rows first, so a key with a third of the table costs no more tha
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,9 +45,8 @@ def distinct_time(events: DataFrame) -> DataFrame:
 
 def latest_users(events: DataFrame) -> DataFrame:
     """Each user as of their latest valid play."""
-    candidates = select_users(events, F.col("ts").alias("last_ts")).filter(is_valid(USERS))
-    winners = candidates.groupBy("user_id").agg(
-        F.max(F.struct(*_USER_PRECEDENCE)).alias("winner"), F.count("*").alias("source_rows")
+    winners = _user_versions(events).groupBy("user_id").agg(
+        F.max(F.struct(*_USER_PRECEDENCE)).alias("winner"), F.sum("plays").alias("source_rows")
     )
     return winners.select("*", "winner.*").select(*USERS.columns, "source_rows")
 
@@ -94,28 +95,45 @@ def current_songs_table(warehouse: Warehouse) -> StoredTable:
 
 def merge_users(table: StoredTable, batch: Batch) -> None:
     """Merge a batch of events into `current_users_table`. Late plays never undo newer values."""
-    versions = select_users(
-        batch.rows,
-        F.col("ts").alias("last_ts"),
-        F.lit(batch.day).alias("inserted_month"),
-        F.lit(batch.day).alias("updated_month"),
-    )
-    _merge_versions(table, versions, _reduce_users, batch.load_id)
+    months = {name: F.lit(batch.day) for name in ("inserted_month", "updated_month")}
+    changes = _user_versions(batch.rows).drop("plays").withColumns(months)
+    invalid = select_users(batch.rows, F.col("ts").alias("last_ts")).filter(~is_valid(USERS))
+    _merge_versions(table, changes, invalid, _reduce_users, batch.load_id)
 
 
 def merge_songs(table: StoredTable, batch: Batch) -> None:
     """Merge a catalogue delivery into `current_songs_table`. Corrections replace all values."""
-    _merge_versions(table, _song_versions(batch.rows), _reduce_songs, batch.load_id)
+    versions, valid = _song_versions(batch.rows), is_valid(SONGS)
+    changes, invalid = versions.filter(valid), versions.filter(~valid)
+    _merge_versions(table, changes, invalid, _reduce_songs, batch.load_id)
+
 
+def _merge_versions(
+    table: StoredTable,
+    changes: DataFrame,
+    invalid: DataFrame,
+    reduce: Callable[[DataFrame], DataFrame],
+    load_id: str,
+) -> None:
+    """Invalid rows take no part in the merge; the same write quarantines them."""
 
-def _merge_versions(table: StoredTable, versions: DataFrame, reduce, load_id: str) -> None:
-    """Invalid versions take no part in the merge; the same write quarantines them."""
-    valid = is_valid(table.spec)
+    def combine(stored: DataFrame, changed: DataFrame) -> DataFrame:
+        return union_all([reduce(union_all([stored, changed])), invalid])
 
-    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return union_all([reduce(union_all([stored, changes])), versions.filter(~valid)])
+    merge(table, changes, combine, load_id)
 
-    merge(table, reduce(versions.filter(valid)), combine, load_id)
+
+def _user_versions(events: DataFrame) -> DataFrame:
+    """Each valid description of a user, with its plays and the last of them.
+
+    Unlike the maximum of a struct, this needs no sort, and it leaves only a few rows per user.
+    """
+    return (
+        select_users(events, "ts")
+        .filter(is_valid(USERS))
+        .groupBy(*USERS.columns)
+        .agg(F.max("ts").alias("last_ts"), F.count("*").alias("plays"))
+    )
 
 
 def _reduce_users(versions: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tunemart.functions.calendar import date_of, hour_number, week_start
 from tunemart.functions.events import having, plays, total
 from tunemart.operators.ordered import OrderedGroups
+from tunemart.storage.scratch import materialize
 
 _ROLLING_DAYS = {"daily_listeners": 1, "listeners_7d": 7, "listeners_28d": 28}
 
@@ -104,13 +105,11 @@ def listener_profiles(events: DataFrame) -> DataFrame:
 
 def level_history(events: DataFrame) -> DataFrame:
     """Each user's periods at one level, numbered, with valid_to null for the current one."""
-    users = OrderedGroups(["user_id"], ["ts"], slice_by=hour_number("ts"))
-    moments = having(events, "user_id", "ts", "level").groupBy("user_id", "ts").agg(
-        F.max("level").alias("level")
-    )
-    changes = users.annotate(moments, level_before=users.previous(F.col("level"))).filter(
-        ~F.col("level").eqNullSafe(F.col("level_before"))
-    )
+    known = having(events, "user_id", "ts", "level")
+    users = OrderedGroups.slicing_hot(known, ["user_id"], ["ts"], hour_number("ts"))
+    moments = known.groupBy("user_id", "ts").agg(F.max("level").alias("level"))
+    compared = users.annotate(moments, level_before=users.previous(F.col("level")))
+    changes = materialize(compared.filter("level IS DISTINCT FROM level_before"), "level_changes")
     periods = users.annotate(
         changes, version_no=users.running_sum(F.lit(1)), valid_to=users.following(F.col("ts"))
     )
@@ -126,7 +125,8 @@ def level_history(events: DataFrame) -> DataFrame:
 
 def shared_accounts(events: DataFrame) -> DataFrame:
     """Users whose sessions overlap, by one sweep over session starts and ends, not by pairs."""
-    sessions = having(events, "user_id", "session_id", "ts").groupBy("user_id", "session_id").agg(
+    signed_in = having(events, "user_id", "session_id", "ts")
+    sessions = signed_in.groupBy("user_id", "session_id").agg(
         F.min("ts").alias("opened"), F.max("ts").alias("closed")
     )
     moments = (
@@ -138,7 +138,7 @@ def shared_accounts(events: DataFrame) -> DataFrame:
         )
     )
     opens, closes, open_now = F.col("opens"), F.col("closes"), F.col("open_now")
-    users = OrderedGroups(["user_id"], ["ts"], slice_by=hour_number("ts"))
+    users = OrderedGroups.slicing_hot(signed_in, ["user_id"], ["ts"], hour_number("ts"))
     swept = users.annotate(
         moments, left_open=users.running_sum(opens - closes), next_opens=users.following(opens)
     ).withColumn("open_now", F.col("left_open") + closes)

@@ -73,7 +73,7 @@ def subscription_funnel(events: DataFrame) -> DataFrame:
 def page_transitions(events: DataFrame) -> DataFrame:
     """How often each page leads to each other within a session; to_page is null at its end."""
     views = having(events, "session_id", "ts", "page").select("session_id", *_EVENT_ORDER)
-    sessions = OrderedGroups(["session_id"], _EVENT_ORDER, slice_by=hour_number("ts"))
+    sessions = OrderedGroups.slicing_hot(views, ["session_id"], _EVENT_ORDER, hour_number("ts"))
     moves = measured(
         sessions.annotate(views.distinct(), to_page=sessions.following(F.col("page")))
         .groupBy(F.col("page").alias("from_page"), "to_page")
@@ -87,14 +87,13 @@ def page_transitions(events: DataFrame) -> DataFrame:
 
 def skip_rates(events: DataFrame) -> DataFrame:
     """How often each song gives way to the session's next play before it is half over."""
-    at = F.col("at")
+    played, at = plays(events, "session_id", "ts"), F.col("at")
     distinct_plays = (
-        plays(events, "session_id", "ts")
-        .groupBy("session_id", "ts", *SONG, "length")
+        played.groupBy("session_id", "ts", *SONG, "length")
         .agg(F.count("*").alias("copies"))
         .withColumn("at", epoch_micros("ts"))
     )
-    sessions = OrderedGroups(["session_id"], ["at"], slice_by=hour_number("ts"))
+    sessions = OrderedGroups.slicing_hot(played, ["session_id"], ["at"], hour_number("ts"))
     followed = sessions.annotate(distinct_plays, next_at=sessions.next_greater(at))
     is_skip = (F.col("next_at") - at) * 2 < F.col("length") * 1_000_000
     return (

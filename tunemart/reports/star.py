@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunemart.functions.calendar import month_name
@@ -29,8 +29,9 @@ def activity_rollup(facts: DataFrame, users: DataFrame, songs: DataFrame) -> Dat
     """Facts, users, artists and listening time by year, month, level and gender, with subtotals.
 
     A rollup with two distinct counts would copy every fact fifteen times. Here the facts are
-    first reduced to a row per cell and user and a row per cell and artist, and only those are
-    rolled up. Year and month follow from start_time, so the time dimension need not be joined.
+    first reduced to a row per cell and user and a row per cell and artist, and a subtotal counts
+    each of them in their first cell only. Year and month follow from start_time, so the time
+    dimension need not be joined.
     """
     with_gender = lookup(facts, measured(users.select("user_id", "gender")), ["user_id"])
     durations = measured(songs.select("song_id", F.col("duration").cast("bigint")))
@@ -47,23 +48,35 @@ def activity_rollup(facts: DataFrame, users: DataFrame, songs: DataFrame) -> Dat
         (F.sum("duration") * F.grouping("artist_id")).alias("song_seconds"),
     )
 
-    depths = F.explode(F.sequence(F.lit(0), F.lit(len(_ROLLUP_LEVELS))))
-    at_every_depth = members.withColumn("depth", depths).withColumns(
-        {
-            name: F.when(F.col("depth") > number, F.col(name))
-            for number, name in enumerate(_ROLLUP_LEVELS)
-        }
-    )
     grand_total = literal_rows(facts.sparkSession, [{"depth": 0}], "depth int")
-    cell = ("depth", *_ROLLUP_LEVELS)
-    sums = [total(name).alias(name) for name in ("fact_rows", "song_seconds")]
+    is_first = F.col("is_first_in_subtotal")
+    return (
+        union_all([_at_every_depth(members), grand_total])
+        .groupBy("depth", *_ROLLUP_LEVELS)
+        .agg(
+            total("fact_rows").alias("fact_rows"),
+            F.count(F.when(is_first, F.col("user_id"))).alias("active_users"),
+            F.count(F.when(is_first, F.col("artist_id"))).alias("artists"),
+            total("song_seconds").alias("song_seconds"),
+        )
+    )
+
+
+def _at_every_depth(members: DataFrame) -> DataFrame:
+    """Each row once per subtotal that it is part of, with the levels beyond that `depth` null.
+
+    In sorted order, a member enters a new subtotal wherever one of its levels changes.
+    """
+    cells = Window.partitionBy("user_id", "artist_id").orderBy(*_ROLLUP_LEVELS)
+    depth, before = F.col("depth"), F.col("cell_before")
+    is_first, levels = before.isNull(), {}
+    for number, name in enumerate(_ROLLUP_LEVELS):
+        is_first |= (depth > number) & ~before[name].eqNullSafe(F.col(name))
+        levels[name] = F.when(depth > number, F.col(name))
     return (
-        union_all([at_every_depth, grand_total])
-        .groupBy(*cell, "user_id", "artist_id")
-        .agg(*sums)
-        .groupBy(*cell)
-        .agg(*sums, F.count("user_id").alias("active_users"), F.count("artist_id").alias("artists"))
-        .select(*cell, "fact_rows", "active_users", "artists", "song_seconds")
+        members.withColumn("cell_before", F.lag(F.struct(*_ROLLUP_LEVELS)).over(cells))
+        .withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(len(_ROLLUP_LEVELS)))))
+        .withColumns({"is_first_in_subtotal": is_first, **levels})
     )
 
 
