@@ -1,7 +1,7 @@
 """Graph algorithms as repeated joins and aggregations.
 
 Edges have the columns source, target and, where it matters, weight. Intermediate results are
-written to shared storage, so plans stay short and a lost executor costs at most one iteration.
+written to shared storage, so plans stay short and a lost executor costs a few iterations at most.
 """
 
 from __future__ import annotations
@@ -18,6 +18,9 @@ from tunemart.operators.joins import SALT, Salting, fits_broadcast, lookup
 from tunemart.operators.skew import shuffle_partitions
 from tunemart.storage.scratch import materialize
 
+_ITERATIONS_PER_WRITE = 5
+_EVERYWHERE = -1
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """node and component for every node that is linked to another.
@@ -46,28 +49,42 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """node and score after a fixed number of iterations from the uniform start.
 
-    `nodes` has a column node. A node without outgoing edges spreads its score over all nodes.
-    Together with the random jump, that is whatever part of the total score of 1 did not flow
-    along edges, so it is added as one constant.
+    `nodes` has a column node with ids of 0 or more. A node without outgoing edges spreads its
+    score over all nodes. Together with the random jump, that is whatever part of the total score
+    of 1 does not flow along edges. An extra node, linked to all others, holds each one's part of
+    it, so that an iteration is one join and one sum and never waits for a global total.
     """
-    node_count = nodes.count()
+    uniform = 1 / max(nodes.count(), 1)
     edges = materialize(edges, "edges")
-    outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
-    shares = lookup(edges, outflow, ["source"], "inner").select(
+    outflow = materialize(edges.groupBy("source").agg(F.sum("weight").alias("outflow")), "outflow")
+    along_edges = lookup(edges, outflow, ["source"], "inner").select(
         "source", "target", (damping * F.col("weight") / F.col("outflow")).alias("share")
     )
-    # A loop without weight keeps a node in the result when nothing flows to it.
-    loops = nodes.selectExpr("node AS source", "node AS target", "0D AS share")
+    spreading = nodes.selectExpr(f"{_EVERYWHERE} AS source", "node AS target", "1D AS share")
+    shares = union_all([along_edges, spreading])
+    # What reaches a node with edges will flow on from there, and is not left to spread.
+    passed_on = lookup(
+        shares, outflow.selectExpr("source AS target"), ["target"], "left_semi", skew_of=edges
+    )
+    withheld = passed_on.groupBy("source").agg(
+        F.lit(_EVERYWHERE).alias("target"), (-damping * uniform * F.sum("share")).alias("share")
+    )
+
+    # A loop without weight keeps the extra node in a graph that has no edges.
+    loop = nodes.sparkSession.range(1).selectExpr(
+        f"{_EVERYWHERE} AS source", f"{_EVERYWHERE} AS target", "0D AS share"
+    )
+
+    def gather(messages: DataFrame) -> DataFrame:
+        whole_part = F.when(F.col("node") == _EVERYWHERE, uniform).otherwise(0)
+        inflow = F.sum(F.col("score") * F.col("share"))
+        by_target = messages.withColumnRenamed("target", "node").groupBy("node")
+        return by_target.agg((whole_part + inflow).alias("score"))
 
-    scores = nodes.select("node", F.lit(1 / max(node_count, 1)).alias("score"))
-    with _sender(materialize(union_all([shares, loops]), "shares"), scores) as send:
-        for _ in range(iterations if node_count else 0):
-            inflow = F.sum(F.col("score") * F.col("share")).alias("inflow")
-            flows = send(scores).groupBy(F.col("target").alias("node")).agg(inflow)
-            flows = materialize(flows, "flows")
-            spread = (1 - flows.agg(F.sum("inflow")).first()[0]) / node_count
-            scores = flows.select("node", (F.col("inflow") + spread).alias("score"))
-    return scores
+    first_spread = outflow.agg(F.lit(_EVERYWHERE), uniform * (1 - damping * uniform * F.count("*")))
+    start = nodes.select("node", F.lit(uniform).alias("score")).union(first_spread)
+    scores = _pass_messages(union_all([shares, withheld, loop]), start, gather, iterations)
+    return scores.filter(F.col("node") != _EVERYWHERE)
 
 
 def propagate_labels(edges: DataFrame, iterations: int) -> DataFrame:
@@ -79,35 +96,44 @@ def propagate_labels(edges: DataFrame, iterations: int) -> DataFrame:
     """
     edges = materialize(both_ways(edges), "edges")
     loops = edges.groupBy("source").agg(F.max("weight").alias("weight"))
-    ballots = materialize(union_all([edges, loops.selectExpr("*", "source AS target")]), "ballots")
+    ballots = union_all([edges, loops.selectExpr("*", "source AS target")])
 
-    labels = materialize(loops.selectExpr("source AS node", "source AS label"), "labels")
-    with _sender(ballots, labels) as send:
-        for _ in range(iterations):
-            votes = send(labels).groupBy("target", "label").agg(F.sum("weight").alias("votes"))
-            winner = F.min(F.struct(-F.col("votes"), "label"))["label"].alias("label")
-            labels = materialize(votes.groupBy(F.col("target").alias("node")).agg(winner), "labels")
-    return labels
+    def gather(messages: DataFrame) -> DataFrame:
+        votes = messages.groupBy("target", "label").agg(F.sum("weight").alias("votes"))
+        winner = F.min(F.struct(-F.col("votes"), "label"))["label"].alias("label")
+        return votes.groupBy(F.col("target").alias("node")).agg(winner)
+
+    start = loops.selectExpr("source AS node", "source AS label")
+    return _pass_messages(ballots, start, gather, iterations)
+
+
+def _pass_messages(
+    edges: DataFrame, start: DataFrame, gather: Callable[[DataFrame], DataFrame], iterations: int
+) -> DataFrame:
+    """Repeatedly send each node's value along its edges, and `gather` a new value for each."""
+    values = materialize(start, "values")
+    with _sender(materialize(edges, "edges"), values) as send:
+        for done in range(0, iterations, _ITERATIONS_PER_WRITE):
+            for _ in range(min(_ITERATIONS_PER_WRITE, iterations - done)):
+                values = gather(send(values.withColumnRenamed("node", "source")))
+            values = materialize(values, "values")
+    return values
 
 
 @contextmanager
 def _sender(edges: DataFrame, values: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A function that joins per-node values, the size of `values`, to the edges leaving each node.
+    """A function that joins per-source rows, the size of `values`, to the edges leaving each.
 
     The edges never move: either the values are small enough to broadcast, or the edges are
     partitioned once, with hubs salted, and only the values are shuffled.
     """
-
-    def by_source(per_node: DataFrame) -> DataFrame:
-        return per_node.withColumnRenamed("node", "source")
-
     if fits_broadcast(values):
-        yield lambda per_node: lookup(edges, by_source(per_node), ["source"], "inner")
+        yield lambda per_source: edges.join(F.broadcast(per_source), "source")
         return
     salting = Salting.measure(edges, ["source"])
     partitions = shuffle_partitions(edges.sparkSession)
     with cached(salting.salt(edges).repartition(partitions, "source", SALT)) as placed:
-        yield lambda per_node: placed.join(salting.replicate(by_source(per_node)), ["source", SALT])
+        yield lambda per_source: placed.join(salting.replicate(per_source), ["source", SALT])
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
