@@ -7,18 +7,24 @@ import pytest
 from tests.odd_data import odd_tables
 from tests.support import LOG_PATHS, log_line, song, write_dataset, write_file
 from tunemart.config import Config
+from tunemart.operators import skew
 from tunemart.session import build_session, session_settings
 from tunemart.storage.warehouse import Warehouse
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with daylight saving, so that any dependence on the zone shows."""
+    """A session in a zone with daylight saving, so that any dependence on the zone shows.
+
+    A failed task is tried once more, and the JVM is tuned for many short queries.
+    """
     session = build_session(
         "tunemart tests",
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[4,2]",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -51,8 +57,9 @@ def config(tmp_path):
 
 
 @pytest.fixture
-def without_broadcast(spark):
-    """Makes every table too large to broadcast, as it is at scale."""
+def without_broadcast(spark, monkeypatch):
+    """As at scale, no table is small enough to broadcast and no sample misses a hot key."""
+    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 

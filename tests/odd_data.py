@@ -31,7 +31,7 @@ def odd_tables(seed: int = 7, size: int = 600) -> dict[str, list[dict]]:
         "songs_staging": songs,
         "log_lines": _log_lines(rng, events[: size // 5]),
         "song_files": _song_files(rng, songs),
-        "orders": [{"o_orderdate": moment} for moment in (None, at("1969-12-31"), at("1996-12-31"))],
+        "orders": [{"o_orderdate": day} for day in (None, at("1969-12-31"), at("1996-12-31"))],
     }
 
 

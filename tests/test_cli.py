@@ -19,12 +19,22 @@ def run(spark, config, tmp_path):
 def test_reset_load_insert_and_query(spark, run, config, tmp_path):
     assert [run("reset"), run("load"), run("insert", "--load-id", "first")] == [0, 0, 0]
     assert run("insert", "--load-id", "first") == 0
-    statement = "SELECT title, count(*) AS plays FROM songplays JOIN songs USING (song_id) GROUP BY 1"
-    assert run("sql", statement, "--output", str(tmp_path / "answer")) == 0
+    query = "SELECT title, count(*) AS plays FROM songplays JOIN songs USING (song_id) GROUP BY 1"
+    assert run("sql", query, "--output", str(tmp_path / "answer")) == 0
     assert_rows(spark.read.parquet(str(tmp_path / "answer")), [("Tune", 2)])
     assert main(["query", "dedupe_users", "--data", config.warehouse]) == 0
 
 
+def test_refresh_and_upkeep(spark, run, warehouse, tmp_path):
+    assert [run("refresh"), run("reconcile"), run("insert"), run("compact")] == [0, 0, 0, 0]
+    assert run("unused", "--output", str(tmp_path / "unused")) == 0
+    unused = [folder for (folder,) in spark.read.parquet(str(tmp_path / "unused")).collect()]
+    tables = [warehouse.table(name) for name in warehouse.table_names()]
+    in_use = [rows.inputFiles() for table in tables for rows in (table.read(), table.rejects())]
+    assert unused and not any(folder in str(in_use) for folder in unused)
+    assert warehouse.table("songplays").read().count() == 6
+
+
 def test_follow_loads_each_file_once(run, warehouse):
     assert [run("follow"), run("follow")] == [0, 0]
     assert warehouse.table("log_events_staging").read().count() == 3

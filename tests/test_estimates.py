@@ -42,7 +42,8 @@ def test_audiences_far_larger_than_a_sketch(spark):
 
 def test_period_listeners(spark, data_dir):
     exact = """
-        SELECT period, date_trunc(period, ts)::DATE, count(DISTINCT ts::DATE), count(DISTINCT user_id)
+        SELECT period, date_trunc(period, ts)::DATE,
+               count(DISTINCT ts::DATE), count(DISTINCT user_id)
         FROM (SELECT *, unnest(['day', 'week', 'month']) AS period FROM {{plays}})
         WHERE ts IS NOT NULL AND user_id IS NOT NULL GROUP BY 1, 2
     """

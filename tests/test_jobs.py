@@ -20,7 +20,7 @@ from tunemart.plain_sql import plain_sql
 from tunemart.plans import dimensions, facts, jobs
 from tunemart.plans.batches import Batch, monthly_batches
 from tunemart.plans.daily_plays import DAILY_PLAYS, DailyPlays
-from tunemart.plans.inserts import insert_star_tables
+from tunemart.plans.inserts import insert_staged, insert_star_tables
 from tunemart.plans.staging import IncrementalLoader, event_feed
 from tunemart.registry import QUERIES
 from tunemart.schema import EVENT_STAGING, SONGS
@@ -36,6 +36,7 @@ REBUILT = [
     ("artists", 1, 0, 1, None),
     ("time", 3, 0, 1, None),
 ]
+REJECTED_ROWS = "SELECT table_name, rows_rejected FROM {{run_inserts}}"
 
 
 def stopping_at(warehouse: Warehouse, table_name: str) -> Warehouse:
@@ -94,6 +95,27 @@ def test_a_stopped_incremental_load_is_finished_by_the_next(spark, config, wareh
     )
 
 
+def test_a_refresh_adds_only_what_is_new_even_after_a_stop(spark, config, warehouse, tmp_path):
+    jobs.rebuild(spark, config)
+    assert_rows(jobs.refresh(spark, config), REBUILT)
+    write_file(tmp_path / "log_data/2025/02/late.json", log_line(userId=2))
+    jobs.load_new(spark, config)
+    with pytest.raises(InterruptedError):
+        insert_staged(stopping_at(warehouse, "users"), only_new=True)
+    refreshed = rows_of(jobs.refresh(spark, config))
+    assert ("songplays", 4, 0, 4, 3) in refreshed
+    assert_rows(jobs.rebuild(spark, config), refreshed)
+
+
+def test_the_balance_shows_a_skipped_and_a_doubled_insert(spark, config):
+    jobs.reset(spark, config)
+    jobs.load(spark, config)
+    for stored in (0, 3, 6):
+        expected = (date(2025, 2, 1), 3, stored, 3, stored, stored == 3)
+        assert_rows(jobs.reconcile(spark, config), [expected])
+        jobs.insert(spark, config)
+
+
 def test_a_resumed_load_keeps_keys_and_quarantines_each_row_once(spark, warehouse, odd_dir):
     staged = read_staging(spark, odd_dir)
     with pytest.raises(InterruptedError):
@@ -102,12 +124,12 @@ def test_a_resumed_load_keeps_keys_and_quarantines_each_row_once(spark, warehous
     assert warehouse.table(SONGS.name).unused_folders()
     insert_star_tables(warehouse, *staged, "load")
     assert rows_of(warehouse.table("songplays").read()) == stored_facts
-    for name, rejected in sql_rows(odd_dir, "SELECT table_name, rows_rejected FROM {{run_inserts}}"):
+    for name, rejected in sql_rows(odd_dir, REJECTED_ROWS):
         assert warehouse.table(name).rejects().count() == rejected
 
 
 @pytest.mark.parametrize("name", ["build_songplays", "append_songplays", "stream_songplays"])
-def test_fact_builds_hold_the_stated_rows_under_unique_keys(spark, odd_dir, without_broadcast, name):
+def test_facts_are_the_stated_rows_under_unique_keys(spark, odd_dir, without_broadcast, name):
     for data_dir in (odd_dir, sample_dir("sf0.001")):
         built = QUERIES[name](spark, data_dir)
         assert_matches_sql(built.drop("songplay_id", "load_month"), data_dir, plain_sql("facts"))
@@ -143,7 +165,7 @@ def test_a_repair_changes_only_the_ids_of_waiting_facts(spark, warehouse, odd_di
 
 def test_merging_old_rows_again_changes_no_dimension(spark, warehouse, odd_dir):
     events, catalogue = read_staging(spark, odd_dir)
-    rejected = dict(sql_rows(odd_dir, "SELECT table_name, rows_rejected FROM {{run_inserts}}"))
+    rejected = dict(sql_rows(odd_dir, REJECTED_ROWS))
     for name, table, merge, rows in (
         ("users", dimensions.current_users_table(warehouse), dimensions.merge_users, events),
         ("songs", dimensions.current_songs_table(warehouse), dimensions.merge_songs, catalogue),
@@ -168,11 +190,21 @@ def test_daily_plays_survive_a_stop_between_their_two_commits(spark, warehouse,
 
     files = set(daily.summary.read().inputFiles())
     daily.refresh(Batch(date(2030, 1, 1), batch.rows.filter("date(ts) = '2024-12-31'")))
-    assert ["2024-12-31" in file for file in files - set(daily.summary.read().inputFiles())] == [True]
+    (replaced,) = files - set(daily.summary.read().inputFiles())
+    assert "2024-12-31" in replaced
 
 
 def test_stored_files_follow_the_declared_layout(spark):
     data_dir = sample_dir("sf0.001")
     report = QUERIES["audit_table_layout"](spark, data_dir)
     expected = sql_rows(data_dir, "SELECT table_name, rows_inserted, 0, 0 FROM {{run_inserts}}")
-    assert_rows(report.select("table_name", "row_count", "misplaced_rows", "unsorted_rows"), expected)
+    found = report.select("table_name", "row_count", "misplaced_rows", "unsorted_rows")
+    assert_rows(found, expected)
+
+
+def test_compacted_facts_lie_in_one_sorted_file_per_bucket(spark, odd_dir):
+    report = QUERIES["compact_songplays"](spark, odd_dir).orderBy("moment")
+    after, before = report.collect()
+    assert [(after.row_count,)] == sql_rows(odd_dir, "SELECT count(*) FROM {{facts}}")
+    assert before.files > after.files == spark.sparkContext.defaultParallelism
+    assert (after.row_count, after.misplaced_rows, after.unsorted_rows) == (before.row_count, 0, 0)

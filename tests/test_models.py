@@ -84,7 +84,8 @@ LAPSED = """
     HAVING bool_or(ts >= '2024-12-04' AND ts < '2025-01-01')
 """
 UPGRADED = """
-    SELECT user_id, count(*) FILTER (level = 'paid' AND ts >= '2025-01-01' AND ts < '2025-01-29') > 0
+    SELECT user_id,
+           count(*) FILTER (level = 'paid' AND ts >= '2025-01-01' AND ts < '2025-01-29') > 0
     FROM log_events_staging WHERE user_id IS NOT NULL AND level IS NOT NULL GROUP BY user_id
     HAVING first(level ORDER BY ts DESC, level DESC) FILTER (ts < '2025-01-01') = 'free'
 """
@@ -133,7 +134,9 @@ def test_few_profiles_use_as_many_segments_as_they_can(spark, rare_profiles):
 
 def test_the_forecast_beats_a_constant_even_after_a_burst(spark):
     data_dir, start = sample_dir("sf0.1"), at("2025-01-25")
-    hourly = "SELECT date_trunc('hour', ts), count(*) FROM {{plays}} WHERE ts IS NOT NULL GROUP BY 1"
+    hourly = """
+        SELECT date_trunc('hour', ts), count(*) FROM {{plays}} WHERE ts IS NOT NULL GROUP BY 1
+    """
     counts = dict(sql_rows(data_dir, hourly))
     earlier = sum(plays for hour, plays in counts.items() if hour < start)
     constant = earlier / ((start - min(counts)) / timedelta(hours=1))
@@ -160,7 +163,8 @@ def test_song_vectors_foresee_moves_that_they_never_saw(spark):
     data_dir, rng = sample_dir("sf0.01"), random.Random(5)
     history = read_events(spark, data_dir).filter("ts < '2025-01-01'")
     vectors = {row[:2]: np.array(row[3]) for row in rows_of(embeddings.song_vectors(history))}
-    assert [np.linalg.norm(vector) for vector in vectors.values()] == pytest.approx([1] * len(vectors))
+    lengths = [np.linalg.norm(vector) for vector in vectors.values()]
+    assert lengths == pytest.approx([1] * len(vectors))
 
     moves = brute_force.moves(complete_plays(data_dir, "session_id"))
     seen = {frozenset(move[:2]) for move in moves if move[2] < CUTOFF}

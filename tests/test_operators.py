@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from functools import partial
 
 import pytest
 from pyspark.sql import Window
@@ -9,9 +10,10 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.support import assert_rows, rows_of
+from tunemart.operators import skew
 from tunemart.operators.baskets import Baskets, frequent_sets
 from tunemart.operators.edit_distance import edit_distance_join
-from tunemart.operators.graphs import connected_components
+from tunemart.operators.graphs import connected_components, page_rank
 from tunemart.operators.joins import SALT, Salting, lookup
 from tunemart.operators.ordered import OrderedGroups
 from tunemart.operators.ranking import assign_ids, number_rows, range_of
@@ -45,7 +47,11 @@ def test_hot_and_null_keys_are_spread_and_others_are_not(spark):
     assert set(salts.values()) == {1}
 
 
-def test_sliced_windows_equal_plain_windows(spark, rng):
+@pytest.mark.parametrize("sliced_groups", ["all", "hot", "too many to list"])
+def test_sliced_windows_equal_plain_windows(spark, rng, monkeypatch, sliced_groups):
+    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
+    if sliced_groups == "too many to list":
+        monkeypatch.setattr(skew, "MAX_HOT_KEYS", 1)
     rows = spark.createDataFrame(
         [
             (rng.choice([0, 0, rng.randint(1, 30)]), rng.randint(-60, 60), n, rng.choice([None, n]))
@@ -54,7 +60,8 @@ def test_sliced_windows_equal_plain_windows(spark, rng):
         "key int, at bigint, tie int, value int",
     )
     at, value, tie = F.col("at"), F.col("value"), F.col("tie")
-    groups = OrderedGroups(["key"], ["at", "tie"], slice_by=F.floor(at / 7))
+    make = OrderedGroups if sliced_groups == "all" else partial(OrderedGroups.slicing_hot, rows)
+    groups = make(["key"], ["at", "tie"], slice_by=F.floor(at / 7))
     sliced = groups.annotate(
         rows,
         before=groups.previous(value),
@@ -87,11 +94,24 @@ def test_components_of_a_long_chain_a_star_and_pairs(spark, without_broadcast):
     assert sorted(map(sorted, components.values())) == [[*chain], [*star], [*pair]]
 
 
+@pytest.mark.parametrize(
+    ("edges", "iterations"),
+    [([], 3), ([(0, 1), (1, 2), (2, 3), (3, 0)], 2), ([(0, 1), (0, 1), (0, 2), (1, 0)], 7)],
+    ids=["no edges", "no dead end", "dead ends"],
+)
+def test_page_rank_of_small_graphs(spark, edges, iterations):
+    weighted = [(*edge, weight) for edge, weight in Counter(edges).items()]
+    links = spark.createDataFrame(weighted, "source bigint, target bigint, weight bigint")
+    found = page_rank(spark.range(4).toDF("node"), links, iterations, 0.85)
+    assert_rows(found, brute_force.page_rank(set(range(4)), edges, iterations, 0.85).items())
+
+
 @pytest.fixture
 def baskets(rng):
     """Many short baskets and five long ones, some of whose items occur nowhere else."""
     short = [set(rng.sample(range(25), rng.randint(1, 6))) for _ in range(120)]
-    return dict(enumerate(short + [set(rng.sample(range(40), size)) for size in (36, 30, 22, 15, 15)]))
+    long = [set(rng.sample(range(40), size)) for size in (36, 30, 22, 15, 15)]
+    return dict(enumerate(short + long))
 
 
 def prepared(spark, baskets, min_support, **options):

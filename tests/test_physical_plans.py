@@ -3,8 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import plan_of, sample_dir
+from tunemart.audits.star_keys import orphans
+from tunemart.matching.songs import unmatched_songs
+from tunemart.operators.ordered import OrderedGroups
 from tunemart.plans.dimensions import distinct_time
 from tunemart.plans.staging import event_feed
 from tunemart.plans.star import select_songplays, select_users
@@ -42,7 +46,8 @@ def test_facts_and_time_join_without_a_shuffle(spark, staged, warehouse, without
         facts.append(select_songplays(*staged))
     warehouse.create(TIME).append(distinct_time(staged[0]).select(*TIME.columns))
     warehouse.register("layout_test")
-    joined = spark.table("layout_test.songplays").join(spark.table("layout_test.time"), "start_time")
+    songplays, time = spark.table("layout_test.songplays"), spark.table("layout_test.time")
+    joined = songplays.join(time, "start_time")
     assert "SortMergeJoin" in plan_of(joined) and "Exchange" not in plan_of(joined)
     assert joined.count() == facts.read().count()
 
@@ -53,9 +58,31 @@ def test_a_raw_record_is_parsed_once_without_a_shuffle(spark):
     assert plan.count("from_json(") == 1 and "Exchange" not in plan
 
 
+def test_a_small_archive_is_parsed_by_all_cores(spark):
+    feed = event_feed(spark, scratch_config(spark, sample_dir("sf0.1")))
+    tasks = feed.convert().select(F.spark_partition_id()).distinct().count()
+    assert tasks == spark.sparkContext.defaultParallelism
+
+
+@pytest.mark.parametrize("missing_keys", [unmatched_songs, orphans])
+def test_missing_keys_are_found_by_shuffling_only_partial_counts(staged, missing_keys):
+    plan = plan_of(missing_keys(*staged))
+    shuffled = re.findall(r"Exchange hashpartitioning.*\n(.*)", plan)
+    assert shuffled and all("partial_count" in step for step in shuffled)
+
+
+@pytest.mark.parametrize(("key", "is_sliced"), [("id", False), ("if(id % 3 = 0, 0, id)", True)])
+def test_ordered_groups_pay_for_slices_only_if_one_is_hot(spark, key, is_sliced):
+    rows = spark.range(100_000).selectExpr(f"{key} AS key", "id")
+    groups = OrderedGroups.slicing_hot(rows, ["key"], ["id"], F.expr("id DIV 100"))
+    plan = plan_of(groups.annotate(rows, before=groups.previous(F.col("id"))))
+    assert ("Join" in plan) is is_sliced and "BuildLeft" not in plan
+
+
 @pytest.mark.parametrize("name", ["weekly_song_chart", "top_artists_by_location"])
 def test_charts_drop_losers_before_the_shuffle(spark, name):
-    assert re.search(r"WindowGroupLimit .*Partial", plan_of(QUERIES[name](spark, sample_dir("sf0.001"))))
+    plan = plan_of(QUERIES[name](spark, sample_dir("sf0.001")))
+    assert re.search(r"WindowGroupLimit .*Partial", plan)
 
 
 @pytest.mark.parametrize("name", REPORTS)

@@ -5,6 +5,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from tunemart.operators.constraints import ConstraintViolation
 from tunemart.plans.star import select_songs
 from tunemart.schema import SONGPLAYS, SONGS, Field, TableSpec, text
 from tunemart.storage.manifest import ConcurrentWriteError
-from tunemart.storage.merge import upsert
+from tunemart.storage.merge import compact, upsert
 from tunemart.storage.scratch import materialize, shared_root
 from tunemart.storage.warehouse import Warehouse
 
@@ -55,13 +56,28 @@ def test_a_strict_write_commits_nothing_and_names_the_column(spark, warehouse):
 
 def test_a_write_whose_tasks_fail_leaves_no_row(spark, warehouse):
     table = warehouse.create(NOTES)
-    failing = spark.range(100, numPartitions=4).selectExpr("if(id = 99, raise_error('x'), id) AS id")
+    numbers = spark.range(100, numPartitions=4)
+    failing = numbers.selectExpr("if(id = 99, raise_error('x'), id) AS id")
     with pytest.raises(PySparkException):
         table.append(failing, "load")
     assert table.read().isEmpty()
     assert table.append(notes(spark, (1, "a")), "load")
 
 
+def test_tasks_that_die_halfway_and_run_again_double_no_row_or_key(spark, warehouse):
+    def die_on_first_attempt(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise InterruptedError
+
+    rows = facts(spark, 1000)
+    table = warehouse.create(replace(SONGPLAYS, distribute_by=None))
+    table.append(rows.mapInArrow(die_on_first_attempt, rows.schema))
+    assert_rows(table.read().select(*rows.columns), rows_of(rows))
+    assert table.read().select("songplay_id").distinct().count() == 1000
+
+
 def test_a_retried_load_adds_nothing_and_an_unnamed_one_does(spark, warehouse):
     rows = notes(spark, (1, "a"))
     assert warehouse.create(NOTES).append(rows, "first")
@@ -87,7 +103,7 @@ def test_identity_keys_start_at_zero_and_rise_across_loads(spark, warehouse):
     table = warehouse.create(SONGPLAYS)
     for load_id, count in (("a", 50), ("empty", 0), ("b", 30)):
         table.append(facts(spark, count), load_id)
-    first, second = ({row[0] for row in rows_of(table.read(load_id=name))} for name in "ab")
+    first, second = ({row[0] for row in rows_of(table.read(loads=[name]))} for name in "ab")
     assert (len(first), len(second), min(first)) == (50, 30, 0)
     assert min(second) > max(first)
 
@@ -97,7 +113,7 @@ def test_identity_keys_continue_above_given_ones(spark, warehouse):
     table.append(facts(spark, 1).withColumn("songplay_id", F.lit(1000)))
     table.append(facts(spark, 1).withColumn("songplay_id", F.lit(5)))
     table.append(facts(spark, 1), "drawn")
-    assert table.read(load_id="drawn").first().songplay_id > 1000
+    assert table.read(loads=["drawn"]).first().songplay_id > 1000
 
 
 def test_drop_and_create_repeat_safely_and_delete_nothing(spark, warehouse):
@@ -138,6 +154,32 @@ def test_an_upsert_rewrites_only_the_sections_it_touches(spark, warehouse):
     assert table.read(sections=["0"]).inputFiles() == even_files
 
 
+def test_compaction_keeps_rows_keys_rejects_and_load_ids(spark, warehouse):
+    table = warehouse.create(SONGPLAYS)
+    undated = facts(spark, 1).withColumn("start_time", F.lit(None))
+    for load_id in "abc":
+        table.append(facts(spark, 40).union(undated), load_id)
+    before = table.read()
+    compact(table)
+    files = table.read().inputFiles()
+    assert len(files) * 3 == len(before.inputFiles())
+    assert_rows(table.read(), rows_of(before))
+    assert table.rejects().count() == 3 and not table.append(facts(spark, 1), "a")
+    compact(table)
+    assert table.read().inputFiles() == files
+    table.append(facts(spark, 40))
+    assert table.read().select("songplay_id").distinct().count() == 160
+
+
+def test_a_temporary_registration_leaves_the_catalog_and_the_files_as_they_were(spark, warehouse):
+    table = warehouse.create(NOTES)
+    table.append(notes(spark, (1, "a")))
+    with warehouse.registered() as database:
+        assert spark.table(f"{database}.notes").count() == 1
+    assert not spark.catalog.databaseExists(database)
+    assert_rows(table.read(), [(1, "a")])
+
+
 def test_sql_sees_only_committed_rows(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "it's a warehouse"))
     table = warehouse.create(NOTES)

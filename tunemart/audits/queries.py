@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunemart.audits import layout, raw_files, staged_rows, star_keys
+from tunemart.audits import balance, layout, raw_files, staged_rows, star_keys
 from tunemart.operators.frames import union_all
 from tunemart.plans.inserts import insert_star_tables
 from tunemart.plans.staging import staging_feeds
@@ -37,6 +37,12 @@ def json_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def audit_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many raw numbers and times the loads convert, round, turn into null or refuse."""
+    feeds = staging_feeds(spark, scratch_config(spark, data_dir))
+    return union_all(raw_files.conversion_counts(feed) for feed in feeds)
+
+
 def audit_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nulls headed for each required star column."""
     return star_keys.null_counts(*read_staging(spark, data_dir))
@@ -79,6 +85,13 @@ def audit_table_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(layout.file_layout(warehouse.table(spec.name)) for spec in STAR_TABLES)
 
 
+def audit_daily_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the star tables, and reconcile the stored facts and times with staging day by day."""
+    warehouse, staged = Warehouse.scratch(spark), read_staging(spark, data_dir)
+    insert_star_tables(warehouse, *staged)
+    return balance.daily_balance(warehouse, *staged)
+
+
 def profile_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, cardinality and skew of every staging column."""
     return union_all(

@@ -8,12 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType
 
+from tunemart.functions.conversion import has_content_sql
 from tunemart.operators.constraints import FAULT_COLUMN, FAULT_REASON, RAW_TEXT
 from tunemart.operators.frames import union_all
 from tunemart.plans.staging import JsonFeed
-from tunemart.schema import ORIGIN, TableSpec, text
+from tunemart.schema import ORIGIN, Field, TableSpec, text
 from tunemart.sources.json_paths import path_steps
-from tunemart.sources.json_records import JSON_OBJECT, with_json_object
+from tunemart.sources.json_records import (
+    JSON_OBJECT,
+    read_values,
+    spread_out,
+    text_column,
+    with_json_object,
+)
 
 LOAD_ERRORS = TableSpec(
     "load_errors",
@@ -44,11 +51,38 @@ def error_counts(errors: DataFrame) -> DataFrame:
     )
 
 
+def conversion_counts(feed: JsonFeed) -> DataFrame:
+    """What the load makes of the values of each number and time column, in well-formed records.
+
+    A value is missing, or blank and so turned into null, or converted, or refused. rounded_values
+    are the converted ones that lose a fraction.
+    """
+    values = read_values(feed.source.records(), feed.spec, feed.path_list).filter("NOT malformed")
+    counts = [_conversion_sql(field) for field in feed.spec.fields if field.data_type != "string"]
+    table_name = f"'{feed.spec.name}' AS table_name"
+    return values.selectExpr(table_name, f"inline(array({', '.join(counts)}))")
+
+
+def _conversion_sql(field: Field) -> str:
+    source, value = text_column(field), f"`{field.name}`"
+    can_round = field.data_type.startswith("decimal")
+    is_rounded = f"try_cast({source} AS decimal(38,18)) != {value}" if can_round else "false"
+    return f"""struct(
+        '{field.name}' AS column_name,
+        count_if({source} IS NULL) AS missing_values,
+        count_if(NOT {has_content_sql(source)}) AS blank_values,
+        count({value}) AS converted_values,
+        count_if({is_rounded}) AS rounded_values,
+        count_if({value} IS NULL AND {has_content_sql(source)}) AS refused_values
+    )"""
+
+
 def key_drift(feed: JsonFeed) -> DataFrame:
     """Each top-level key and value type in a feed, since when, and whether the load uses it."""
     # Parsed as text, "12" and 12 look alike; a tag at the start of every string keeps them apart.
     tagged = F.regexp_replace(RAW_TEXT, r'(?s)"((?:[^"\\]++|\\.)*+"?)', '"s$1')
-    objects = with_json_object(feed.source.records(), tagged, MapType(StringType(), StringType()))
+    records = spread_out(feed.source.records())
+    objects = with_json_object(records, tagged, MapType(StringType(), StringType()))
     members = objects.select("*", F.explode(F.array_distinct(F.map_keys(JSON_OBJECT))).alias("key"))
 
     initial = F.substring(F.col(JSON_OBJECT)[F.col("key")], 1, 1)

@@ -113,7 +113,7 @@ def _replicated_dimensions(events: DataFrame, catalogue: DataFrame) -> dict[Tabl
     """The rows that users, songs and artists would accept."""
     return {
         spec: select(events, catalogue).filter(is_valid(spec))
-        for spec, select in INSERTS
+        for spec, _, select in INSERTS
         if spec.replicated
     }
 
@@ -140,7 +140,7 @@ def _column_report(
 ) -> DataFrame:
     """A row of SQL `measures` per checked column, from one aggregation per star table."""
     reports = []
-    for spec, select in INSERTS:
+    for spec, _, select in INSERTS:
         entries = [
             f"struct('{spec.name}' AS table_name, '{field.name}' AS column_name, {measures(field)})"
             for field in spec.fields

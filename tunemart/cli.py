@@ -71,7 +71,11 @@ def _parser() -> argparse.ArgumentParser:
     job("load-new", jobs.load_new)
     job("insert", jobs.insert, "load_id").add_argument("--load-id", help="resumes a stopped run")
     job("rebuild", jobs.rebuild)
+    job("refresh", jobs.refresh)
+    job("compact", jobs.compact)
+    job("reconcile", jobs.reconcile)
     job("status", jobs.status)
+    job("unused", jobs.unused)
     job("follow", _follow, "interval").add_argument(
         "--interval", help='keep running, with a batch every so often, like "1 minute"'
     )

@@ -125,7 +125,7 @@ def _nearest_versions(played: DataFrame, catalogue: DataFrame) -> DataFrame:
     lengths = played.select(*SONG, F.col("length").cast("bigint").alias("seconds")).distinct()
     ids = F.struct("song_id", "artist_id").alias("ids")
     durations = (
-        by_song(having(catalogue, "song_id"), ids, F.col("duration").cast("bigint").alias("seconds"))
+        by_song(having(catalogue, "song_id"), ids, F.expr("bigint(duration) AS seconds"))
         .groupBy(*SONG, seconds)
         .agg(F.struct(F.min("ids").alias("ids"), seconds).alias("version"))
     )

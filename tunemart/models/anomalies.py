@@ -34,7 +34,7 @@ def anomaly_scores(events: DataFrame, threshold: float = 5.0) -> DataFrame:
 
     score = F.sqrt(sum(value * value for value in excess.values()))
     strongest = F.greatest(
-        *(F.struct(value.alias("excess"), F.lit(name).alias("name")) for name, value in excess.items())
+        *(F.struct(excess[name].alias("excess"), F.lit(name).alias("name")) for name in SIGNALS)
     )
     return listeners.withColumns(
         {

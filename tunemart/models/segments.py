@@ -14,7 +14,7 @@ DAY_PARTS = ("night", "morning", "afternoon", "evening")
 
 
 def daypart_segments(events: DataFrame, segments: int = 4, restarts: int = 3) -> DataFrame:
-    """Each listener's shares of plays in the four quarters of the day, and their k-means segment."""
+    """Each listener's share of plays in each quarter of the day, and their k-means segment."""
     part = F.floor(F.hour("ts") / 6)
     shares = plays(events, "ts", "user_id").groupBy("user_id").agg(
         *((F.count_if(part == n) / F.count("*")).alias(name) for n, name in enumerate(DAY_PARTS))

@@ -98,7 +98,8 @@ class Baskets:
         """
         items = self.items.entries.filter(F.bit_count("mask") >= self.min_support)
         leaders = top_rows(items.select(ITEM, "mask"), ["mask"], [ITEM], limit + 1)
-        leaders = self._with_masked_baskets(materialize(leaders, "leaders")).filter(self._is_paired())
+        leaders = materialize(leaders, "leaders")
+        leaders = self._with_masked_baskets(leaders).filter(self._is_paired())
         masks = leaders.filter(F.col("place") == 1).select("basket", "mask")
         others = leaders.selectExpr("basket", "mask AS other_mask", "item AS other")
         spread = masks.repartition(shuffle_partitions(masks.sparkSession), "mask")
@@ -166,7 +167,7 @@ def frequent_sets(baskets: Baskets, max_size: int) -> DataFrame:
     pairs = materialize(baskets.pairs(), "pairs")
     levels = [pairs.selectExpr("array(item, other) AS items", "shared")]
     prefix = ["item_1"]
-    occurrences = baskets.baskets_of(pairs).selectExpr("basket", "item AS item_1", "other AS item_2")
+    occurrences = baskets.baskets_of(pairs).toDF("basket", "item_1", "item_2")
     for size in range(3, max_size + 1):
         last, added = f"item_{size - 1}", f"item_{size}"
         occurrences = materialize(occurrences, "occurrences").repartition(

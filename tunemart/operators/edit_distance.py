@@ -78,7 +78,8 @@ def _probe_parts(probes: DataFrame, max_distance: int) -> DataFrame:
     )
     target_length = F.length("rest") - F.col("growth")
     parts = probes.selectExpr("*", f"inline(array({places}))").filter(target_length >= 0)
-    return _cut(parts, target_length, F.col("shift"), max_distance).select(*probes.columns).distinct()
+    remainders = _cut(parts, target_length, F.col("shift"), max_distance)
+    return remainders.select(*probes.columns).distinct()
 
 
 def _cut(parts: DataFrame, target_length: Column, shift: Column, max_distance: int) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Small conveniences for combining and reusing DataFrames."""
+"""Small conveniences for combining, sizing and reusing DataFrames."""
 
 from __future__ import annotations
 
@@ -14,6 +14,15 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's size for `rows`, found without running anything.
+
+    It follows from the files that are read, and gives no credit for filters or grouping, so a
+    derived table counts as small only if its input is.
+    """
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the length of a block. Blocks lost with an executor are computed again."""

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunemart.operators.frames import estimated_bytes
 from tunemart.operators.skew import HotKeys
 from tunemart.storage.scratch import materialize
 
@@ -15,14 +16,9 @@ SALT = "join_salt"
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the size of `rows` is within the cluster's `autoBroadcastJoinThreshold`.
-
-    The optimizer derives the size from the files that are read, and gives no credit for filters
-    or grouping, so a derived table counts as small only if its input is.
-    """
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    """Whether the size of `rows` is within the cluster's `autoBroadcastJoinThreshold`."""
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return int(str(size)) <= settings.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
 def measured(summary: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_HOT_KEYS = 256
-_SAMPLE_FRACTION = 0.01
+SAMPLE_FRACTION = 0.01
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -30,7 +30,7 @@ class HotKeys:
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         """Find, in a sample, the keys that would fill over a quarter of a task on their own."""
-        sample = rows.select(*keys).sample(_SAMPLE_FRACTION, seed=0)
+        sample = rows.select(*keys).sample(SAMPLE_FRACTION, seed=0)
         counts = sample.select(F.xxhash64(*keys).alias("key")).rollup("key").count()
         heaviest = dict(counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
         quarter_task = heaviest.pop(None, 0) / shuffle_partitions(rows.sparkSession) / 4

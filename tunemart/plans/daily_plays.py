@@ -45,7 +45,7 @@ class DailyPlays:
         if batch.load_id in self.summary.load_ids():
             return
         self._listener_days.append(_listener_days(batch), batch.load_id)
-        touched = self.summary.sections_of(self._listener_days.read(load_id=batch.load_id))
+        touched = self.summary.sections_of(self._listener_days.read(loads=[batch.load_id]))
         days = self._listener_days.read().filter(
             F.col("play_date").isin([date.fromisoformat(day) for day in touched])
         )

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from tunemart.operators.constraints import ConstraintViolation
-from tunemart.plans.star import INSERTS
+from tunemart.plans.star import INSERTS, Insert
+from tunemart.schema import STAGING_TABLES
+from tunemart.storage.table import StoredTable
 from tunemart.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -30,14 +33,45 @@ def insert_star_tables(
     Under a new one, or none, the same rows are appended again.
     """
     load_id = load_id or uuid.uuid4().hex
+    for insert, table in _open_steps(warehouse, load_id):
+        rows = insert.select(events, catalogue)
+        table.append(rows, load_id, strict=strict, by_position=True, run_id=run_id)
+
+
+def insert_staged(
+    warehouse: Warehouse,
+    load_id: str | None = None,
+    *,
+    strict: bool = False,
+    only_new: bool = False,
+) -> None:
+    """`insert_star_tables` from the warehouse's own staging tables.
+
+    Each commit records the staging loads that it covers. With `only_new`, a table takes just those
+    that it has not had yet; new events are still matched against the whole catalogue.
+    """
+    load_id = load_id or uuid.uuid4().hex
+    for insert, table in _open_steps(warehouse, load_id):
+        taken = table.source_ids() if only_new else set()
+        due = [name for name in warehouse.table(insert.source.name).load_ids() if name not in taken]
+        if only_new and not due:
+            continue
+        staged = (
+            warehouse.table(spec.name).read(loads=set(due) if spec == insert.source else None)
+            for spec in STAGING_TABLES
+        )
+        table.append(insert.select(*staged), load_id, strict=strict, by_position=True, sources=due)
+
+
+def _open_steps(warehouse: Warehouse, load_id: str) -> Iterator[tuple[Insert, StoredTable]]:
+    """The inserts that have not committed this load yet, in order, each logged as it starts."""
     tables = [warehouse.create(insert.spec) for insert in INSERTS]
     for step, (insert, table) in enumerate(zip(INSERTS, tables), start=1):
         if load_id in table.load_ids():
             log.info("load %s, step %d: %s is committed already", load_id, step, insert.spec.name)
-            continue
-        log.info("load %s, step %d: inserting into %s", load_id, step, insert.spec.name)
-        rows = insert.select(events, catalogue)
-        table.append(rows, load_id, strict=strict, by_position=True, run_id=run_id)
+        else:
+            log.info("load %s, step %d: inserting into %s", load_id, step, insert.spec.name)
+            yield insert, table
 
 
 @dataclass(frozen=True)

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunemart.operators.constraints import FAULT_REASON
 from tunemart.operators.frames import union_all
 from tunemart.schema import SONGPLAYS, TableSpec
 from tunemart.session import literal_rows
@@ -15,28 +14,30 @@ from tunemart.storage.warehouse import Warehouse
 
 
 def count_rows(warehouse: Warehouse, specs: Sequence[TableSpec]) -> DataFrame:
-    """A row per table, with its place in `specs` as step.
+    """A row per table, with its place in `specs` as step. Only selected columns are computed.
 
     Attributes of the result:
         row_count, rows_rejected: Its stored and its quarantined rows.
+        distinct_keys: The different values of its primary key; null if it has none.
         matched_rows: For the fact table, the rows that found their song; else null.
     """
-    return union_all(
-        _table_counts(warehouse, spec).select(
-            F.lit(step).alias("step"), _table_name(spec), "*"
-        )
-        for step, spec in enumerate(specs, start=1)
-    )
-
+    names = [{"step": step, "table_name": spec.name} for step, spec in enumerate(specs, start=1)]
+    rows = [literal_rows(warehouse.spark, names, "step int, table_name string")]
+    for step, spec in enumerate(specs, start=1):
+        table = warehouse.table(spec.name)
+        name = (f"{step} AS step", f"'{spec.name}' AS table_name")
+        key = f"string({spec.primary_key or 'NULL'}) AS key"
+        matched = "artist_id IS NOT NULL" if spec.name == SONGPLAYS.name else "false"
+        rows.append(table.read().selectExpr(*name, "true AS stored", key, f"{matched} AS matched"))
+        rows.append(table.rejects().selectExpr(*name, "false AS stored"))
 
-def count_keys(warehouse: Warehouse, specs: Sequence[TableSpec]) -> DataFrame:
-    """table_name and distinct_keys of each of the tables that has a primary key."""
-    return union_all(
-        warehouse.table(spec.name)
-        .read()
-        .agg(_table_name(spec), F.count_distinct(spec.primary_key).alias("distinct_keys"))
-        for spec in specs
-        if spec.primary_key
+    table_name, stored = F.col("table_name"), F.col("stored")
+    has_key = table_name.isin([spec.name for spec in specs if spec.primary_key])
+    return union_all(rows).groupBy("step", "table_name").agg(
+        F.count_if(stored).alias("row_count"),
+        F.count_if(~stored).alias("rows_rejected"),
+        F.when(has_key, F.count_distinct("key")).alias("distinct_keys"),
+        F.when(table_name == SONGPLAYS.name, F.count_if("matched")).alias("matched_rows"),
     )
 
 
@@ -63,19 +64,3 @@ def describe_columns(warehouse: Warehouse, specs: Sequence[TableSpec]) -> DataFr
     )
     sizes = count_rows(warehouse, stored).select("table_name", "row_count")
     return columns.join(sizes, "table_name")
-
-
-def _table_name(spec: TableSpec) -> Column:
-    return F.lit(spec.name).alias("table_name")
-
-
-def _table_counts(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
-    table = warehouse.table(spec.name)
-    stored = f"{FAULT_REASON} IS NULL"
-    is_fact_table = spec.name == SONGPLAYS.name
-    matched = f"count_if({stored} AND artist_id IS NOT NULL)" if is_fact_table else "bigint(NULL)"
-    return union_all([table.read(), table.rejects()]).selectExpr(
-        f"count_if({stored}) AS row_count",
-        f"count({FAULT_REASON}) AS rows_rejected",
-        f"{matched} AS matched_rows",
-    )

@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunemart.audits.balance import daily_balance
+from tunemart.audits.layout import file_layout
 from tunemart.config import Config
 from tunemart.operators.frames import union_all
-from tunemart.plans.inserts import insert_star_tables
-from tunemart.plans.inventory import count_keys, count_rows, describe_columns
+from tunemart.plans.inserts import insert_staged, insert_star_tables
+from tunemart.plans.inventory import count_rows, describe_columns
 from tunemart.plans.staging import IncrementalLoader, JsonFeed, ledger_of, load_feed, staging_feeds
 from tunemart.schema import STAGING_TABLES, STAR_TABLES, WAREHOUSE_TABLES
+from tunemart.session import literal_rows
 from tunemart.sources.json_records import has_content
+from tunemart.storage import merge
 from tunemart.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -60,7 +64,10 @@ def insert(
     Pass the `load_id` of a stopped run to finish it.
     """
     warehouse = Warehouse.open(spark, config)
-    insert_star_tables(warehouse, *(staged or _staged(warehouse)), load_id, strict=config.strict)
+    if staged:
+        insert_star_tables(warehouse, *staged, load_id, strict=config.strict)
+    else:
+        insert_staged(warehouse, load_id, strict=config.strict)
     return count_rows(warehouse, STAR_TABLES).selectExpr(
         "step",
         "table_name",
@@ -76,10 +83,45 @@ def rebuild(spark: SparkSession, config: Config) -> DataFrame:
     _recreate_tables(warehouse)
     for feed in feeds:
         load_feed(warehouse, feed, strict=config.strict)
-    insert_star_tables(warehouse, *_staged(warehouse), strict=config.strict)
+    insert_staged(warehouse, strict=config.strict)
     return _status(warehouse)
 
 
+def refresh(spark: SparkSession, config: Config, arrived_before: Column | None = None) -> DataFrame:
+    """The daily job: stage the new files, and add what is newly staged to the star tables.
+
+    It can be stopped anywhere and run again, and does nothing when nothing has arrived.
+    """
+    warehouse = Warehouse.open(spark, config)
+    for feed in staging_feeds(spark, config):
+        IncrementalLoader(warehouse, feed, config.strict).run(arrived_before)
+    insert_staged(warehouse, strict=config.strict, only_new=True)
+    return _status(warehouse)
+
+
+def compact(spark: SparkSession, config: Config) -> DataFrame:
+    """Merge the loads of each star table into few sorted files, and check their layout."""
+    warehouse = Warehouse.open(spark, config)
+    tables = [warehouse.table(spec.name) for spec in STAR_TABLES]
+    for table in tables:
+        log.info("compacting %s", table.spec.name)
+        merge.compact(table)
+    return union_all(file_layout(table) for table in tables)
+
+
+def reconcile(spark: SparkSession, config: Config) -> DataFrame:
+    """Check day by day that the fact and time tables hold what staging calls for."""
+    warehouse = Warehouse.open(spark, config)
+    staged = (warehouse.table(spec.name).read() for spec in STAGING_TABLES)
+    return daily_balance(warehouse, *staged)
+
+
+def unused(spark: SparkSession, config: Config) -> DataFrame:
+    """List the folders of dropped, replaced and failed loads, which no table reads any more."""
+    folders = Warehouse.open(spark, config).unused_folders()
+    return literal_rows(spark, ({"folder": folder} for folder in folders), "folder string")
+
+
 def status(spark: SparkSession, config: Config) -> DataFrame:
     """The stored, rejected and matched rows and the distinct keys of the seven tables."""
     return _status(Warehouse.open(spark, config))
@@ -91,11 +133,7 @@ def staging_status(spark: SparkSession, config: Config) -> DataFrame:
 
 
 def _status(warehouse: Warehouse) -> DataFrame:
-    return (
-        count_rows(warehouse, WAREHOUSE_TABLES)
-        .join(count_keys(warehouse, WAREHOUSE_TABLES), "table_name", "left")
-        .select("table_name", "row_count", "rows_rejected", "distinct_keys", "matched_rows")
-    )
+    return count_rows(warehouse, WAREHOUSE_TABLES).drop("step")
 
 
 def _recreate_tables(warehouse: Warehouse) -> None:
@@ -107,11 +145,6 @@ def _recreate_tables(warehouse: Warehouse) -> None:
         warehouse.create(spec)
 
 
-def _staged(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
-    events, catalogue = (warehouse.table(spec.name).read() for spec in STAGING_TABLES)
-    return events, catalogue
-
-
 def _delivered(feed: JsonFeed) -> DataFrame:
     return feed.source.records().agg(
         F.lit(feed.spec.name).alias("table_name"),

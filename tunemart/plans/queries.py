@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunemart.audits.layout import file_layout
 from tunemart.functions.calendar import format_timestamp, midnight
 from tunemart.functions.events import having
 from tunemart.operators.frames import union_all
@@ -16,7 +17,7 @@ from tunemart.plans import dimensions, facts, jobs, star
 from tunemart.plans.batches import load_months, loaded_in, monthly_batches
 from tunemart.plans.daily_plays import DailyPlays
 from tunemart.plans.inserts import insert_star_tables, try_strict_inserts
-from tunemart.plans.inventory import count_keys, count_rows
+from tunemart.plans.inventory import count_rows
 from tunemart.plans.staging import (
     IncrementalLoader,
     JsonFeed,
@@ -39,6 +40,8 @@ from tunemart.schema import (
 from tunemart.session import literal_rows
 from tunemart.sources.dataset import read_catalogue, read_events, read_staging, scratch_config
 from tunemart.sources.raw import open_raw
+from tunemart.storage.merge import compact
+from tunemart.storage.table import StoredTable
 from tunemart.storage.warehouse import Warehouse
 
 # Path segments that name a folder: 'log_data/2025/02' and 'song_data/K'.
@@ -101,6 +104,11 @@ def load_new_log_files(
     return loader.file_report()
 
 
+def selected_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview the fact insert: the events joined to the catalogue, before any is rejected."""
+    return star.select_songplays(*read_staging(spark, data_dir))
+
+
 def build_songplays(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The fact table: every event with its catalogue ids and a new identity key."""
     return _store(SONGPLAYS, star.select_songplays(*read_staging(spark, data_dir)), strict)
@@ -142,6 +150,15 @@ def rebuild_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.rebuild(spark, scratch_config(spark, data_dir))
 
 
+def refresh_warehouse(
+    spark: SparkSession, data_dir: str, cutoff: date = INCREMENTAL_CUTOFFS[0]
+) -> DataFrame:
+    """Run the incremental job on the files that arrived before a cutoff, and again on the rest."""
+    config = scratch_config(spark, data_dir)
+    jobs.refresh(spark, config, arrived_before=midnight(cutoff))
+    return jobs.refresh(spark, config)
+
+
 def run_inserts_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run each month's inserts strictly into a warehouse of its own, and see how far each gets."""
     events, catalogue = read_staging(spark, data_dir)
@@ -163,10 +180,8 @@ def rerun_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def insert_and_count(run: str) -> DataFrame:
         insert_star_tables(warehouse, *staged)
-        return (
-            count_rows(warehouse, STAR_TABLES)
-            .join(count_keys(warehouse, STAR_TABLES), "table_name")
-            .selectExpr("table_name", f"row_count AS rows_{run}", f"distinct_keys AS keys_{run}")
+        return count_rows(warehouse, STAR_TABLES).selectExpr(
+            "table_name", f"row_count AS rows_{run}", f"distinct_keys AS keys_{run}"
         )
 
     both = insert_and_count("first").join(insert_and_count("second"), "table_name")
@@ -204,13 +219,18 @@ def resume_inserts(spark: SparkSession, data_dir: str, stop_in: str = SONGS.name
 
 def append_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the facts month by month, with identity keys that keep rising."""
-    events, catalogue = read_staging(spark, data_dir)
-    table = Warehouse.scratch(spark).create(facts.BATCHED_SONGPLAYS)
-    for batch in monthly_batches(events):
-        facts.append_facts(table, batch, catalogue)
+    table = _facts_by_month(spark, data_dir)
     return table.read(bookkeeping=True).select("songplay_id", "load_month", *SONGPLAYS.columns[1:])
 
 
+def compact_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compact a fact table that grew month by month, and show its files before and after."""
+    table = _facts_by_month(spark, data_dir)
+    before = file_layout(table).select(F.lit("before").alias("moment"), "*")
+    compact(table)
+    return before.union(file_layout(table).select(F.lit("after"), "*"))
+
+
 def rematch_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the facts as first loaded, repair those whose song came later, and list them."""
     events, catalogue = read_staging(spark, data_dir)
@@ -280,6 +300,14 @@ def format_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     return having(moments, "moment").distinct().withColumns(texts)
 
 
+def _facts_by_month(spark: SparkSession, data_dir: str) -> StoredTable:
+    events, catalogue = read_staging(spark, data_dir)
+    table = Warehouse.scratch(spark).create(facts.BATCHED_SONGPLAYS)
+    for batch in monthly_batches(events):
+        facts.append_facts(table, batch, catalogue)
+    return table
+
+
 def _store(spec: TableSpec, rows: DataFrame, strict: bool = False) -> DataFrame:
     table = Warehouse.scratch(rows.sparkSession).create(spec)
     table.append(rows, strict=strict)

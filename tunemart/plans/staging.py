@@ -82,7 +82,7 @@ def load_sound_folders(warehouse: Warehouse, feed: JsonFeed, depth: int) -> Data
     table = warehouse.create(feed.spec)
     table.append(feed.convert(sound), strict=True)
 
-    loaded = table.read(load_id=table.load_ids()[-1], bookkeeping=True)
+    loaded = table.read(loads=table.load_ids()[-1:], bookkeeping=True)
     listed = feed.source.files().select(folder)
     evidence = union_all([listed, failed, loaded.select(folder, "line_no")])
     return evidence.groupBy("folder").agg(
@@ -148,7 +148,7 @@ class IncrementalLoader:
         self.ledger.append(files.withColumn("run_no", F.lit(run_no)), load_id)
 
     def _load(self, load_id: str) -> None:
-        files = self.ledger.read(load_id=load_id)
+        files = self.ledger.read(loads=[load_id])
         count, since = files.agg(F.count("*"), F.min("first_arrived_at").cast("string")).first()
         log.info("loading %d new files into %s", count, self._feed.spec.name)
         recent = self._feed.source.records(since=F.lit(since).cast(TIMESTAMP))
@@ -160,6 +160,6 @@ class IncrementalLoader:
         listed = set(self.ledger.load_ids())
         for load_id in self.table.load_ids():
             if load_id not in listed:
-                stored = self.table.read(load_id=load_id, bookkeeping=True)
+                stored = self.table.read(loads=[load_id], bookkeeping=True)
                 taken = union_all([stored, self.table.rejects(load_id)])
                 self._record(taken.select("file_path").distinct(), load_id)

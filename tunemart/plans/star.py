@@ -16,7 +16,16 @@ from tunemart.functions.calendar import month_name, week_of_year, weekday_name
 from tunemart.functions.events import SONG, plays, user_or_unknown
 from tunemart.operators.constraints import is_valid
 from tunemart.operators.joins import lookup
-from tunemart.schema import ARTISTS, SONGPLAYS, SONGS, TIME, USERS, TableSpec
+from tunemart.schema import (
+    ARTISTS,
+    EVENT_STAGING,
+    SONG_STAGING,
+    SONGPLAYS,
+    SONGS,
+    TIME,
+    USERS,
+    TableSpec,
+)
 
 
 def by_song(catalogue: DataFrame, *columns: Column | str) -> DataFrame:
@@ -75,16 +84,20 @@ def valid_songplays(events: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 
 class Insert(NamedTuple):
-    """A star table and its rows, as a function of the staged events and catalogue."""
+    """A star table and its rows, as a function of the staged events and catalogue.
+
+    Each of its rows stems from one row of the staging table `source`.
+    """
 
     spec: TableSpec
+    source: TableSpec
     select: Callable[[DataFrame, DataFrame], DataFrame]
 
 
 INSERTS = (
-    Insert(SONGPLAYS, select_songplays),
-    Insert(USERS, lambda events, catalogue: select_users(events)),
-    Insert(SONGS, lambda events, catalogue: select_songs(catalogue)),
-    Insert(ARTISTS, lambda events, catalogue: select_artists(catalogue)),
-    Insert(TIME, lambda events, catalogue: select_time(events)),
+    Insert(SONGPLAYS, EVENT_STAGING, select_songplays),
+    Insert(USERS, EVENT_STAGING, lambda events, catalogue: select_users(events)),
+    Insert(SONGS, SONG_STAGING, lambda events, catalogue: select_songs(catalogue)),
+    Insert(ARTISTS, SONG_STAGING, lambda events, catalogue: select_artists(catalogue)),
+    Insert(TIME, EVENT_STAGING, lambda events, catalogue: select_time(events)),
 )

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tunemart.plans.dimensions import commonest_artists, distinct_time, latest_songs, latest_users
@@ -11,7 +9,7 @@ from tunemart.plans.star import select_songplays, valid_songplays
 from tunemart.reports import charts, listeners, sessions, star, traffic
 from tunemart.schema import SONGPLAYS, TIME
 from tunemart.sources.dataset import read_events, read_staging
-from tunemart.storage.scratch import scratch_location
+from tunemart.storage.scratch import materialize, scratch_location
 from tunemart.storage.warehouse import Warehouse
 
 
@@ -28,10 +26,9 @@ def songplays_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     warehouse.create(SONGPLAYS).append(select_songplays(events, catalogue))
     warehouse.create(TIME).append(distinct_time(events).select(*TIME.columns))
-    database = f"tunemart_{uuid.uuid4().hex}"
-    warehouse.register(database)
-    stored = (spark.table(f"{database}.{spec.name}") for spec in (SONGPLAYS, TIME))
-    return star.weekly_activity(*stored)
+    with warehouse.registered() as database:
+        stored = (spark.table(f"{database}.{spec.name}") for spec in (SONGPLAYS, TIME))
+        return materialize(star.weekly_activity(*stored), "weeks")
 
 
 def songplays_with_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,8 @@ from tunemart.operators.constraints import (
     field_rules,
     with_first_fault,
 )
-from tunemart.schema import TableSpec
+from tunemart.operators.frames import estimated_bytes
+from tunemart.schema import Field, TableSpec
 from tunemart.sources.json_paths import JsonPath, path_steps
 
 JSON_OBJECT = "json_object"
@@ -31,6 +32,8 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": _UNREADABLE,
 }
 _JSON_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
+# Spark makes no split below 4 MB, but far less compressed JSON is worth a task of its own.
+_SPLIT_BYTES, _TASK_BYTES = 4 << 20, 256 << 10
 
 
 def has_content() -> Column:
@@ -38,6 +41,15 @@ def has_content() -> Column:
     return F.expr(has_content_sql(RAW_TEXT))
 
 
+def spread_out(records: DataFrame) -> DataFrame:
+    """Shuffle an input that is too small for Spark to split over all cores, but slow to parse."""
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    size = estimated_bytes(records)
+    if 2 * _TASK_BYTES <= size < cores * _SPLIT_BYTES:
+        return records.repartition(min(size // _TASK_BYTES, cores), "file_path", "line_no")
+    return records
+
+
 def object_of(keys: Sequence[str]) -> StructType:
     """The type that reads the given top-level keys as text."""
     return StructType([StructField(key, StringType()) for key in (*keys, _ENVELOPE)])
@@ -63,26 +75,38 @@ def with_json_object(records: DataFrame, json_text: Column, as_type: DataType) -
     )
 
 
+def text_column(field: Field) -> str:
+    """The column in which `read_values` keeps the JSON text that a field was converted from."""
+    return f"json_text_of_{field.name}"
+
+
+def read_values(records: DataFrame, spec: TableSpec, path_list: Sequence[str]) -> DataFrame:
+    """Add a table's columns to each non-blank record; the i-th path fills the i-th column.
+
+    Each column comes with its `text_column`. All are null where the record is `malformed`.
+    """
+    if len(path_list) != len(spec.fields):
+        raise ValueError(f"the path list must have one path for each column of {spec.name}")
+    sources = {field: text_column(field) for field in spec.fields}
+    paths = dict(zip(sources.values(), map(path_steps, path_list)))
+    return with_converted(_extract(spread_out(records.filter(has_content())), paths), sources)
+
+
 def convert_records(records: DataFrame, spec: TableSpec, path_list: Sequence[str]) -> DataFrame:
-    """Fill a table's columns from each non-blank record; the i-th path fills the i-th column.
+    """The rows that `read_values` finds for a table, checked against its declaration.
 
     The result also has load_date, file_path and line_no. A bad record has its fault_column,
     fault_reason and raw_text set: it is 'malformed', or its first faulty column has a
     'bad_value', a 'null_value' or is 'too_long'.
     """
-    if len(path_list) != len(spec.fields):
-        raise ValueError(f"the path list must have one path for each column of {spec.name}")
-    texts = _extract(records.filter(has_content()), [path_steps(path) for path in path_list])
-
-    sources = {field: _text_column(number) for number, field in enumerate(spec.fields)}
     rules = [Rule("malformed", None, "malformed")]
-    for field, source in sources.items():
+    for field in spec.fields:
         if field.data_type != "string":
-            lost = f"`{field.name}` IS NULL AND {has_content_sql(source)}"
+            lost = f"`{field.name}` IS NULL AND {has_content_sql(text_column(field))}"
             rules.append(Rule(lost, field.name, "bad_value"))
         rules += field_rules(field)
 
-    return with_first_fault(with_converted(texts, sources), rules).selectExpr(
+    return with_first_fault(read_values(records, spec, path_list), rules).selectExpr(
         *(f"`{name}`" for name in spec.columns),
         "CAST(arrived_at AS date) AS load_date",
         "file_path",
@@ -93,29 +117,25 @@ def convert_records(records: DataFrame, spec: TableSpec, path_list: Sequence[str
     )
 
 
-def _text_column(number: int) -> str:
-    return f"json_text_{number}"
-
-
-def _extract(records: DataFrame, paths: Sequence[JsonPath]) -> DataFrame:
-    """Add `malformed` and one text column per path."""
-    keys = list(dict.fromkeys(path[0] for path in paths))
-    json_text = _with_exact_fractions(F.col(RAW_TEXT), paths)
+def _extract(records: DataFrame, paths: Mapping[str, JsonPath]) -> DataFrame:
+    """Add `malformed`, and the text at each path under the path's name."""
+    keys = list(dict.fromkeys(path[0] for path in paths.values()))
+    json_text = _with_exact_fractions(F.col(RAW_TEXT), paths.values())
     parsed = with_json_object(records, json_text, object_of(keys))
     # Keys are case-sensitive and Spark's field names are not, so fields are taken by position.
     by_position = ", ".join(f"key_{number}: string" for number in range(len(keys) + 1))
     parsed = parsed.withColumn(JSON_OBJECT, F.col(JSON_OBJECT).cast(f"struct<{by_position}>"))
 
     columns = {"malformed": F.col(JSON_OBJECT).isNull()}
-    for number, path in enumerate(paths):
+    for name, path in paths.items():
         value = F.col(f"{JSON_OBJECT}.key_{keys.index(path[0])}")
         if len(path) > 1:
             value = F.when(value.isNotNull(), _nested_value(json_text, path))
-        columns[_text_column(number)] = value
+        columns[name] = value
     return parsed.withColumns(columns).drop(JSON_OBJECT)
 
 
-def _with_exact_fractions(json_text: Column, paths: Sequence[JsonPath]) -> Column:
+def _with_exact_fractions(json_text: Column, paths: Iterable[JsonPath]) -> Column:
     """Quote the fractional numbers of wanted keys, which the parser would round to doubles."""
     keys = "|".join(re.escape(path[-1]) for path in paths if isinstance(path[-1], str))
     after_wanted_key = rf':(?=\s*-?\d+[.eE])(?<="(?:{keys})"\s?:)'

@@ -88,18 +88,13 @@ class ParquetArchive(RawSource):
     def _scan(self, new_reader: NewReader) -> DataFrame:
         if self.framing == "concatenated":
             raise ValueError("an archive holds one record per row; its framing is line or file")
-        schema = (
-            "file_path string, line_no bigint, arrived_at timestamp_ntz, "
-            "line_text string, body string"
-        )
-        reader = new_reader().schema(schema)
+        record = "line_no bigint, line_text string" if self.framing == "line" else "body string"
+        reader = new_reader().schema(f"file_path string, arrived_at timestamp_ntz, {record}")
         is_stream = isinstance(reader, DataStreamReader)
         rows = reader.parquet(stream_path(self.location) if is_stream else self.location)
-        if self.framing == "line":
-            rows = rows.withColumn(RAW_TEXT, F.col("line_text"))
-        else:
-            rows = rows.withColumns({RAW_TEXT: F.col("body"), "line_no": F.expr("1L")})
-        return rows.select(*RECORD_COLUMNS)
+        if self.framing == "file":
+            rows = rows.withColumn("line_no", F.expr("1L"))
+        return rows.withColumnsRenamed({"line_text": RAW_TEXT, "body": RAW_TEXT})
 
 
 class JsonFiles(RawSource):

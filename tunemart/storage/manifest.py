@@ -7,7 +7,7 @@ numbered manifest file names it, so rows, quarantine and load id appear together
 from __future__ import annotations
 
 import json
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 
 from tunemart.schema import TableSpec
 from tunemart.storage.paths import SharedPath
@@ -28,6 +28,7 @@ class Load:
         has_rejects: Whether it quarantined any row.
         first_identity: The lowest identity key that it was free to use.
         run_id: The run that committed it, if the caller gave one.
+        sources: The loads of another table that its rows were selected from.
     """
 
     load_id: str
@@ -36,6 +37,7 @@ class Load:
     has_rejects: bool
     first_identity: int
     run_id: str | None
+    sources: list[str] = field(default_factory=list)
 
 
 @dataclass(frozen=True)

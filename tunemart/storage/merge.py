@@ -1,7 +1,8 @@
-"""Merging changes into a stored table by rewriting only the sections that they touch."""
+"""Changing a stored table by rewriting only the sections that are affected."""
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -41,3 +42,14 @@ def upsert(table: StoredTable, rows: DataFrame, load_id: str | None = None) -> N
         return union_all([stored.join(changes, table.spec.primary_key, "left_anti"), changes])
 
     merge(table, rows, overwrite, load_id)
+
+
+def compact(table: StoredTable) -> None:
+    """Rewrite the sections that several loads have added to, so that they are few sorted files.
+
+    Rows, identity keys, the quarantine and the record of committed loads all stay as they are.
+    """
+    loads = Counter(section for load in table.manifest.loads for section in load.sections)
+    if scattered := [section for section, count in loads.items() if count > 1]:
+        rows = table.read(sections=scattered, bookkeeping=True)
+        table.append(rows, replacing=scattered)

@@ -63,19 +63,23 @@ class StoredTable:
         """The ids of the committed loads, oldest first."""
         return [load.load_id for load in self.manifest.loads]
 
+    def source_ids(self) -> set[str]:
+        """The loads of another table that this one has been filled from."""
+        return {source for load in self.manifest.loads for source in load.sources}
+
     def read(
         self,
         *,
         sections: Collection[str] | None = None,
-        load_id: str | None = None,
+        loads: Collection[str] | None = None,
         bookkeeping: bool = False,
     ) -> DataFrame:
-        """The table's rows, or only those of some sections or of one load."""
+        """The table's rows, or only those of some sections or of some loads."""
         manifest = self.manifest
         folders = [
             self._section_folder(load, section)
             for load in manifest.loads
-            if load_id in (None, load.load_id)
+            if loads is None or load.load_id in loads
             for section in load.sections
             if sections is None or section in sections
         ]
@@ -126,6 +130,7 @@ class StoredTable:
         by_position: bool = False,
         replacing: Collection[str] = (),
         run_id: str | None = None,
+        sources: Collection[str] = (),
     ) -> bool:
         """Validate and add rows in one commit. Returns False if `load_id` was committed before.
 
@@ -137,6 +142,7 @@ class StoredTable:
                 of quarantining such rows.
             replacing: Sections whose present rows leave the table in the same commit.
             run_id: Recorded with the load, to tell which run wrote it.
+            sources: Recorded with the load: the ids of the loads that `rows` come from.
         """
         manifest = self.manifest
         if any(load.load_id == load_id for load in manifest.loads):
@@ -152,6 +158,7 @@ class StoredTable:
             has_rejects=REJECTED in written,
             first_identity=first_identity,
             run_id=run_id,
+            sources=list(sources),
         )
         self._audit(load, spec, strict)
         earlier = [

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -55,7 +57,12 @@ class Warehouse:
     def table_names(self) -> list[str]:
         return [name for name in self.folder.child_names() if self.table(name).exists()]
 
-    def register(self, database: str, names: Iterable[str] | None = None) -> None:
+    def unused_folders(self) -> list[str]:
+        """The unused folders of all tables, dropped ones included."""
+        tables = map(self.table, self.folder.child_names())
+        return [folder for table in tables for folder in table.unused_folders()]
+
+    def register(self, database: str) -> None:
         """Make the tables, as they are now, available to Spark SQL as `database.name`.
 
         They are external tables with one partition per committed load and section. Only through
@@ -63,9 +70,21 @@ class Warehouse:
         """
         location = _quoted((self.folder / "_database").qualified())
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {location}")
-        for name in self.table_names() if names is None else names:
+        for name in self.table_names():
             self._register_table(f"`{database}`.`{name}`", self.table(name))
 
+    @contextmanager
+    def registered(self) -> Iterator[str]:
+        """Register the tables in a new database that leaves the catalog when the block ends."""
+        database = f"tunemart_{uuid.uuid4().hex}"
+        home = SharedPath(self.spark, scratch_location(self.spark, "database")).qualified()
+        self.spark.sql(f"CREATE DATABASE {database} LOCATION {_quoted(home)}")
+        try:
+            self.register(database)
+            yield database
+        finally:
+            self.spark.sql(f"DROP DATABASE {database} CASCADE")
+
     def _register_table(self, name: str, table: StoredTable) -> None:
         if self.spark.catalog.tableExists(name):
             if self.spark.catalog.getTable(name).tableType != "EXTERNAL":

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -73,4 +73,5 @@ def match_responses(events: DataFrame) -> DataFrame:
 
 
 def _with_adjacent(days: Iterable[str], step: int) -> set[str]:
-    return {str(date.fromisoformat(day) + timedelta(shift)) for day in days for shift in (0, step)}
+    numbers = {date.fromisoformat(day).toordinal() + shift for day in days for shift in (0, step)}
+    return {str(date.fromordinal(n)) for n in numbers if 1 <= n <= date.max.toordinal()}

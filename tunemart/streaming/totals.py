@@ -83,7 +83,8 @@ def trending_songs(warehouse: Warehouse, events: DataFrame, size: int = 10) -> S
     """
     table = warehouse.create(TRENDING_SONGS)
     period_start = F.window("ts", "24 hours", "6 hours")["start"].alias("period_start")
-    counts = plays(events, "ts", *SONG).groupBy(period_start, *SONG).agg(F.count("*").alias("plays"))
+    played = plays(events, "ts", *SONG)
+    counts = played.groupBy(period_start, *SONG).agg(F.count("*").alias("plays"))
 
     def leaders(songs: DataFrame) -> DataFrame:
         return top_rows(songs, ["period_start"], [F.desc("plays"), *SONG], size)
