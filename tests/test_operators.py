@@ -14,7 +14,7 @@ from tunemart.operators import skew
 from tunemart.operators.baskets import Baskets, frequent_sets
 from tunemart.operators.edit_distance import edit_distance_join
 from tunemart.operators.graphs import connected_components, page_rank
-from tunemart.operators.joins import SALT, Salting, lookup
+from tunemart.operators.joins import SALT, Salting, lookup, lookup_versions
 from tunemart.operators.ordered import OrderedGroups
 from tunemart.operators.ranking import assign_ids, number_rows, range_of
 from tunemart.operators.set_similarity import similar_sets
@@ -39,6 +39,22 @@ def test_a_salted_lookup_equals_a_plain_join(spark, without_broadcast, how):
     assert_rows(lookup(rows, dimension, ["key"], how), rows_of(rows.join(dimension, "key", how)))
 
 
+@pytest.mark.parametrize("as_of", [None, ("value", "since")])
+def test_a_key_with_a_third_of_the_versions_is_joined_exactly(spark, without_broadcast, as_of):
+    rows = skewed_rows(spark)
+    versions = spark.range(900, numPartitions=6).selectExpr(
+        "if(id % 3 = 0, 11, nullif(id, 7)) AS key", "id % 4 + 1 AS since", "id AS detail"
+    )
+    rows = rows.union(spark.range(5).selectExpr("11L", "id"))
+    is_known = versions.since <= rows.value if as_of else F.lit(True)
+    plain = rows.join(versions, (rows.key == versions.key) & is_known, "left").drop(versions.key)
+    found = lookup_versions(rows, versions, ["key"], as_of=as_of)
+    assert_rows(found, rows_of(plain))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        tasks = found.select("key", F.spark_partition_id()).filter("key = 11").distinct().count()
+    assert tasks > 2
+
+
 def test_hot_and_null_keys_are_spread_and_others_are_not(spark):
     rows = skewed_rows(spark)
     salted = Salting.measure(rows, ["key"]).salt(rows)

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from tests.support import plan_of, sample_dir
 from tunemart.audits.star_keys import orphans
 from tunemart.matching.songs import unmatched_songs
+from tunemart.operators.joins import lookup
 from tunemart.operators.ordered import OrderedGroups
 from tunemart.plans.dimensions import distinct_time
 from tunemart.plans.staging import event_feed
 from tunemart.plans.star import select_songplays, select_users
 from tunemart.registry import QUERIES
+from tunemart.reports.star import weekly_activity
 from tunemart.schema import SONGPLAYS, TIME
 from tunemart.sources.dataset import read_staging, scratch_config
 
@@ -47,11 +49,24 @@ def test_facts_and_time_join_without_a_shuffle(spark, staged, warehouse, without
     warehouse.create(TIME).append(distinct_time(staged[0]).select(*TIME.columns))
     warehouse.register("layout_test")
     songplays, time = spark.table("layout_test.songplays"), spark.table("layout_test.time")
-    joined = songplays.join(time, "start_time")
+    joined = lookup(songplays, time, ["start_time"], "inner")
     assert "SortMergeJoin" in plan_of(joined) and "Exchange" not in plan_of(joined)
     assert joined.count() == facts.read().count()
 
 
+def test_a_hot_moment_is_not_left_to_its_bucket(spark, staged, warehouse, without_broadcast):
+    events, catalogue = staged
+    events = events.union(events.withColumn("ts", F.expr("TIMESTAMP_NTZ '2024-11-05 10:00'")))
+    facts = warehouse.create(SONGPLAYS)
+    facts.append(select_songplays(events, catalogue))
+    warehouse.create(TIME).append(distinct_time(events).select(*TIME.columns))
+    with warehouse.registered() as name:
+        weeks = weekly_activity(spark.table(f"{name}.songplays"), spark.table(f"{name}.time"))
+        (fact_scan,) = re.findall(r"FileScan .*songplays.*", plan_of(weeks))
+        assert "join_salt" in plan_of(weeks) and "Bucketed: false" in fact_scan
+        assert weeks.agg(F.sum("fact_rows")).first()[0] == facts.read().count()
+
+
 def test_a_raw_record_is_parsed_once_without_a_shuffle(spark):
     feed = event_feed(spark, scratch_config(spark, sample_dir("sf0.001")))
     plan = plan_of(feed.convert().filter("fault_reason IS NOT NULL"))

@@ -192,7 +192,7 @@ def test_sql_sees_only_committed_rows(spark, tmp_path):
     joined = "storage_test.notes JOIN storage_test.songplays ON id = user_id"
     found = spark.sql(f"SELECT note, start_time FROM {joined}")
     assert_rows(found, [("a", at("2024-01-01 00:00:01"))])
-    assert spark.table("storage_test.notes").count() == 1
+    assert_rows(spark.table("storage_test.notes"), [(1, "a")])
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunemart.operators.frames import estimated_bytes
+from tunemart.operators.frames import estimated_bytes, union_all
 from tunemart.operators.skew import HotKeys
 from tunemart.storage.scratch import materialize
 
@@ -62,7 +62,9 @@ def lookup(
     also: Column | None = None,
     skew_of: DataFrame | None = None,
 ) -> DataFrame:
-    """Equi-join `rows` to `dimension`: by broadcast if it is small enough, else with salting.
+    """Equi-join `rows` to `dimension`: by broadcast if it is small enough, else salting hot keys.
+
+    Without hot keys it is a plain join, which needs no shuffle if both sides are bucketed alike.
 
     Args:
         keys: Columns that both sides have, with equal types. Null never matches.
@@ -76,10 +78,38 @@ def lookup(
     if rows.select(*keys).dtypes != dimension.select(*keys).dtypes:
         raise TypeError(f"both sides of a lookup must give {', '.join(keys)} the same types")
     salting = Salting.measure(rows if skew_of is None else skew_of, keys)
+    if not salting.hot.ways:
+        return _join(rows, dimension, keys, how, also)
     salted, replicated = salting.salt(rows), salting.replicate(dimension)
     return _join(salted, replicated, [*keys, SALT], how, also).drop(SALT)
 
 
+def lookup_versions(
+    rows: DataFrame,
+    versions: DataFrame,
+    keys: Sequence[str],
+    *,
+    as_of: tuple[str, str] | None = None,
+) -> DataFrame:
+    """A left `lookup` in a table whose own keys repeat, some of them perhaps very often.
+
+    The many versions of such a key are spread over tasks, and the rows that ask for it are sent to
+    them. In the main join a stand-in takes their place, to show which rows have no match at all.
+
+    Args:
+        as_of: A date column of `rows` and one of `versions`. Later versions do not match.
+    """
+    also = F.col(as_of[0]) >= F.col(as_of[1]) if as_of else None
+    if fits_broadcast(versions) or not (hot := HotKeys.measure(versions, keys)).ways:
+        return lookup(rows, versions, keys, also=also)
+    crowded, ordinary = versions.filter(hot.is_listed()), versions.filter(~hot.is_listed())
+    compared = [*keys, as_of[1]] if as_of else keys
+    stand_ins = crowded.select(*compared, F.lit(True).alias("stands_in")).distinct()
+    main = lookup(rows, union_all([ordinary, stand_ins]), keys, also=also)
+    spread = lookup(crowded, rows.filter(hot.is_listed()), keys, "inner", also=also)
+    return main.filter(F.col("stands_in").isNull()).drop("stands_in").unionByName(spread)
+
+
 def _join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, also: Column | None
 ) -> DataFrame:

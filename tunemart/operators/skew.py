@@ -37,11 +37,12 @@ class HotKeys:
         hot = {key: count for key, count in heaviest.items() if count > max(quarter_task, 1)}
         return cls(keys, {key: math.ceil(count / quarter_task) for key, count in hot.items()})
 
+    def is_listed(self) -> Column:
+        return F.expr(self._is_listed_sql())
+
     def may_be_hot(self) -> Column:
         """Whether a row's key is listed; true for all rows if there were too many to list."""
-        if len(self.ways) >= MAX_HOT_KEYS:
-            return F.lit(True)
-        return F.expr(self._is_listed_sql())
+        return F.lit(True) if len(self.ways) >= MAX_HOT_KEYS else self.is_listed()
 
     def ways_of_row(self) -> Column:
         """Into how many parts a row's key is split; 1 unless it is listed."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunemart.functions.events import SONG
-from tunemart.operators.joins import lookup
+from tunemart.operators.joins import lookup, lookup_versions
 from tunemart.operators.ranking import number_rows
 from tunemart.plans.batches import Batch
 from tunemart.plans.star import by_song, fact_columns, select_songplays
@@ -46,7 +46,7 @@ def with_gapless_keys(facts: DataFrame, first_key: int = 0) -> DataFrame:
 def facts_as_first_loaded(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Rows for `REPAIRABLE_SONGPLAYS`: each event sees only the catalogue of its own load date."""
     songs = by_song(catalogue, "song_id", "artist_id", F.col("load_date").alias("known_since"))
-    matched = lookup(events, songs, SONG, also=F.col("known_since") <= F.col("load_date"))
+    matched = lookup_versions(events, songs, SONG, as_of=("load_date", "known_since"))
     return _forget_settled_songs(matched.select(*fact_columns(), *SONG, "load_date"))
 
 

@@ -162,16 +162,22 @@ def refresh_warehouse(
 def run_inserts_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run each month's inserts strictly into a warehouse of its own, and see how far each gets."""
     events, catalogue = read_staging(spark, data_dir)
-    report = []
+    outcomes, stored = [], []
     for month in load_months(events, catalogue):
         warehouse = Warehouse.scratch(spark)
         staged = loaded_in(events, month), loaded_in(catalogue, month)
         for outcome in try_strict_inserts(warehouse, *staged, load_id=month.isoformat()):
-            table = warehouse.table(outcome.table_name)
-            row_count = table.read().count() if table.sections() else 0
-            report.append({"load_month": month, **asdict(outcome), "row_count": row_count})
-    schema = "load_month date, step int, table_name string, status string, row_count bigint"
-    return literal_rows(spark, report, schema)
+            outcomes.append({"load_month": month, **asdict(outcome)})
+            label = (F.lit(value).alias(name) for name, value in outcomes[-1].items())
+            rows = warehouse.table(outcome.table_name).read()
+            stored.append(rows.select(*label, F.lit(True).alias("is_stored")))
+    schema = "load_month date, step int, table_name string, status string"
+    steps = literal_rows(spark, outcomes, schema)
+    return (
+        union_all([steps.withColumn("is_stored", F.lit(False)), *stored])
+        .groupBy(*steps.columns)
+        .agg(F.count_if("is_stored").alias("row_count"))
+    )
 
 
 def rerun_inserts(spark: SparkSession, data_dir: str) -> DataFrame:

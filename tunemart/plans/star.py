@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tunemart.functions.calendar import month_name, week_of_year, weekday_name
 from tunemart.functions.events import SONG, plays, user_or_unknown
 from tunemart.operators.constraints import is_valid
-from tunemart.operators.joins import lookup
+from tunemart.operators.joins import lookup_versions
 from tunemart.schema import (
     ARTISTS,
     EVENT_STAGING,
@@ -42,13 +42,14 @@ def fact_columns() -> list[Column | str]:
 
 def select_songplays(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Every event of any page: once per catalogue row of its song, or once with null ids."""
-    return lookup(events, by_song(catalogue, "song_id", "artist_id"), SONG).select(*fact_columns())
+    songs = by_song(catalogue, "song_id", "artist_id")
+    return lookup_versions(events, songs, SONG).select(*fact_columns())
 
 
 def weighted_songplays(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     """`select_songplays` for counting: repeated catalogue rows raise `copies` instead of rows."""
     songs = by_song(catalogue, "song_id", "artist_id")
-    matched = lookup(events, songs.groupBy(*songs.columns).count(), SONG)
+    matched = lookup_versions(events, songs.groupBy(*songs.columns).count(), SONG)
     return matched.select(*fact_columns(), F.coalesce("count", F.lit(1)).alias("copies"))
 
 

@@ -81,10 +81,13 @@ def _at_every_depth(members: DataFrame) -> DataFrame:
 
 
 def weekly_activity(songplays: DataFrame, time: DataFrame) -> DataFrame:
-    """Facts, users and sessions per week. Registered tables are joined without a shuffle."""
+    """Facts, users and sessions per week.
+
+    Registered tables are joined bucket by bucket, unless one moment would overload its bucket.
+    """
     is_weekend = F.rtrim("weekday").isin("Saturday", "Sunday")
     sessions = (
-        songplays.join(time, "start_time")
+        lookup(songplays, time, ["start_time"], "inner")
         .groupBy("year", "week", known_user().alias("user_id"), "session_id")
         .agg(
             F.count("*").alias("fact_rows"),

@@ -65,13 +65,16 @@ class Warehouse:
     def register(self, database: str) -> None:
         """Make the tables, as they are now, available to Spark SQL as `database.name`.
 
-        They are external tables with one partition per committed load and section. Only through
-        the catalog does Spark learn of a table's buckets, and join on them without a shuffle.
+        Each is a view of an external table with one partition per committed load and section. Only
+        through the catalog does Spark learn of the buckets, and join on them without a shuffle.
         """
         location = _quoted((self.folder / "_database").qualified())
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {location}")
         for name in self.table_names():
-            self._register_table(f"`{database}`.`{name}`", self.table(name))
+            view, loads = f"`{database}`.`{name}`", f"`{database}`.`{name}_loads`"
+            self._register_table(loads, self.table(name))
+            declared = f"SELECT * EXCEPT (load, {SECTION}) FROM {loads}"
+            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {declared}")
 
     @contextmanager
     def registered(self) -> Iterator[str]:
