@@ -1,11 +1,14 @@
 """The command line, from raw files to a SQL answer."""
 
 from dataclasses import asdict
+from datetime import date
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_rows, write_file
+from tests.support import assert_rows, at, log_line, write_file
 from tunemart.cli import main
+from tunemart.streaming.jobs import LIVE_TABLES
 
 
 @pytest.fixture
@@ -41,6 +44,30 @@ def test_follow_loads_each_file_once(run, warehouse):
     assert warehouse.table("songs_staging").read().count() == 1
 
 
+def test_a_strict_stream_stops_the_others(spark, run):
+    with pytest.raises(StreamingQueryException, match="malformed"):
+        run("follow", "--strict", "--interval", "1 second")
+    assert not spark.streams.active
+
+
+def test_live_tables_follow_the_raw_logs(run, warehouse, tmp_path):
+    assert [run("load"), run("keep-live", *LIVE_TABLES)] == [0, 0]
+    write_file(tmp_path / "log_data/2025/02/late.json", log_line())
+    assert run("keep-live", "hourly_activity", "songplays") == 0
+    assert set(LIVE_TABLES) <= set(warehouse.table_names())
+    assert warehouse.table("songplays").read().count() == 4
+    hour = (at("2025-02-01 10:00"), 4, 1, 0, 4, 800)
+    assert_rows(warehouse.table("hourly_activity").read(), [hour])
+
+
+def test_a_day_is_closed_once(run, warehouse):
+    run("load")
+    day = warehouse.table("log_events_staging").read(bookkeeping=True).first().load_date
+    assert [run("close-day", str(day)), run("close-day", str(day))] == [0, 0]
+    assert_rows(warehouse.table("daily_plays").read(), [(date(2025, 2, 1), 3, 0, 1, 1, day)])
+    assert_rows(warehouse.table("current_users").read().select("user_id", "level"), [(1, "free")])
+
+
 def test_a_strict_failure_exits_with_its_reason(run, capsys):
     assert run("load", "--strict") == 1
     assert "log_events_staging: malformed" in capsys.readouterr().err

@@ -8,17 +8,17 @@ import logging
 import sys
 from collections.abc import Sequence
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tunemart.config import Config
 from tunemart.operators.constraints import ConstraintViolation
 from tunemart.plans import jobs
-from tunemart.plans.staging import staging_feeds
 from tunemart.registry import QUERIES
 from tunemart.session import build_session
 from tunemart.storage.warehouse import Warehouse
-from tunemart.streaming.ingest import load_files
+from tunemart.streaming import jobs as streams
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -76,9 +76,12 @@ def _parser() -> argparse.ArgumentParser:
     job("reconcile", jobs.reconcile)
     job("status", jobs.status)
     job("unused", jobs.unused)
-    job("follow", _follow, "interval").add_argument(
-        "--interval", help='keep running, with a batch every so often, like "1 minute"'
-    )
+    job("close-day", jobs.close_day, "day").add_argument("day", type=date.fromisoformat)
+    follow = job("follow", streams.follow, "interval")
+    live = job("keep-live", streams.keep_live, "tables", "interval")
+    live.add_argument("tables", nargs="+", choices=streams.LIVE_TABLES)
+    for streaming in (follow, live):
+        streaming.add_argument("--interval", help='keep running; like "1 minute" between batches')
     sql = job("sql", _sql, "statement", "database")
     sql.add_argument("statement")
     sql.add_argument("--database", default="tunemart", help="where to register the tables")
@@ -95,19 +98,6 @@ def _summary(function) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
 
-def _follow(spark: SparkSession, config: Config, interval: str | None) -> DataFrame:
-    """Stream raw files into staging as they appear."""
-    warehouse = Warehouse.open(spark, config)
-    feeds = staging_feeds(spark, config)
-    streams = [load_files(warehouse, feed, config.strict).start(interval) for feed in feeds]
-    while any(stream.isActive for stream in streams):
-        spark.streams.awaitAnyTermination(timeout=1)
-        spark.streams.resetTerminated()
-    for stream in streams:
-        stream.awaitTermination()
-    return jobs.staging_status(spark, config)
-
-
 def _sql(spark: SparkSession, config: Config, statement: str, database: str) -> DataFrame:
     """Run a Spark SQL query over the warehouse's tables."""
     Warehouse.open(spark, config).register(database)

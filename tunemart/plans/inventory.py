@@ -41,6 +41,11 @@ def count_rows(warehouse: Warehouse, specs: Sequence[TableSpec]) -> DataFrame:
     )
 
 
+def table_sizes(warehouse: Warehouse, specs: Sequence[TableSpec]) -> DataFrame:
+    """The stored and the quarantined rows of each table."""
+    return count_rows(warehouse, specs).select("table_name", "row_count", "rows_rejected")
+
+
 def describe_columns(warehouse: Warehouse, specs: Sequence[TableSpec]) -> DataFrame:
     """A row per column as the stored table declares it, with the table's row count."""
     stored = [warehouse.table(spec.name).spec for spec in specs]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +12,15 @@ from tunemart.audits.balance import daily_balance
 from tunemart.audits.layout import file_layout
 from tunemart.config import Config
 from tunemart.operators.frames import union_all
+from tunemart.plans import dimensions
+from tunemart.plans.batches import Batch
+from tunemart.plans.daily_plays import DailyPlays
 from tunemart.plans.inserts import insert_staged, insert_star_tables
-from tunemart.plans.inventory import count_rows, describe_columns
+from tunemart.plans.inventory import count_rows, describe_columns, table_sizes
 from tunemart.plans.staging import IncrementalLoader, JsonFeed, ledger_of, load_feed, staging_feeds
 from tunemart.schema import STAGING_TABLES, STAR_TABLES, WAREHOUSE_TABLES
 from tunemart.session import literal_rows
+from tunemart.sources.dataset import read_staging
 from tunemart.sources.json_records import has_content
 from tunemart.storage import merge
 from tunemart.storage.warehouse import Warehouse
@@ -50,7 +55,7 @@ def load_new(spark: SparkSession, config: Config) -> DataFrame:
     warehouse = Warehouse.open(spark, config)
     for feed in staging_feeds(spark, config):
         IncrementalLoader(warehouse, feed, config.strict).run()
-    return staging_status(spark, config)
+    return table_sizes(warehouse, STAGING_TABLES)
 
 
 def insert(
@@ -99,6 +104,25 @@ def refresh(spark: SparkSession, config: Config, arrived_before: Column | None =
     return _status(warehouse)
 
 
+def close_day(spark: SparkSession, config: Config, day: date) -> DataFrame:
+    """Merge a finished day's deliveries into current_users, current_songs and daily_plays.
+
+    Each table takes a day once, so a second run only finishes what the first left undone.
+    """
+    warehouse = Warehouse.open(spark, config)
+    events, catalogue = (
+        Batch(day, rows.filter(F.col("load_date") == F.lit(day)))
+        for rows in read_staging(spark, config.warehouse)
+    )
+    users = dimensions.current_users_table(warehouse)
+    songs = dimensions.current_songs_table(warehouse)
+    daily = DailyPlays(warehouse)
+    dimensions.merge_users(users, events)
+    dimensions.merge_songs(songs, catalogue)
+    daily.refresh(events)
+    return table_sizes(warehouse, [users.spec, songs.spec, daily.summary.spec])
+
+
 def compact(spark: SparkSession, config: Config) -> DataFrame:
     """Merge the loads of each star table into few sorted files, and check their layout."""
     warehouse = Warehouse.open(spark, config)
@@ -127,11 +151,6 @@ def status(spark: SparkSession, config: Config) -> DataFrame:
     return _status(Warehouse.open(spark, config))
 
 
-def staging_status(spark: SparkSession, config: Config) -> DataFrame:
-    """The stored and rejected rows of the two staging tables."""
-    return count_rows(Warehouse.open(spark, config), STAGING_TABLES).drop("matched_rows")
-
-
 def _status(warehouse: Warehouse) -> DataFrame:
     return count_rows(warehouse, WAREHOUSE_TABLES).drop("step")
 

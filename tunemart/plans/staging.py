@@ -37,6 +37,13 @@ class JsonFeed:
         records = self.source.records() if records is None else records
         return convert_records(records, self.spec, self.path_list)
 
+    def stream_good_rows(self) -> DataFrame:
+        """The rows that a load would accept, as a stream that picks up new files."""
+        if self.source.framing == "concatenated":
+            raise ValueError("concatenated objects must be staged before they can be used")
+        rows = self.convert(self.source.stream())
+        return rows.filter(F.col(FAULT_REASON).isNull()).select(*self.spec.columns)
+
 
 def event_feed(spark: SparkSession, config: Config) -> JsonFeed:
     """The event logs, mapped to columns by the configured path list."""

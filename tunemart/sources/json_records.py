@@ -43,6 +43,8 @@ def has_content() -> Column:
 
 def spread_out(records: DataFrame) -> DataFrame:
     """Shuffle an input that is too small for Spark to split over all cores, but slow to parse."""
+    if records.isStreaming:
+        return records
     cores = records.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(records)
     if 2 * _TASK_BYTES <= size < cores * _SPLIT_BYTES:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -63,3 +64,14 @@ class StreamJob:
     def _apply_batch(self, batch: DataFrame, number: int) -> None:
         with scratch_scope(batch.sparkSession):
             self.apply(batch, f"{self.name}-{number}")
+
+
+def run_together(jobs: Iterable[StreamJob], interval: str | None = None) -> None:
+    """Run streams side by side until all have ended. If one fails, stop the others and raise."""
+    with ExitStack() as cleanup:
+        running = []
+        for job in jobs:
+            running.append(job.start(interval))
+            cleanup.callback(running[-1].stop)
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
