@@ -39,8 +39,8 @@ class Salting:
     def salt(self, rows: DataFrame) -> DataFrame:
         """Add the salt to the large side. Null keys match nothing, so they are spread freely.
 
-        The salt comes from the input partition, so identical rows are spread too, and a task that
-        is run again sends each row to the same place.
+        The salt comes from the input partition, so identical rows are spread as evenly as they
+        were read. Unlike a random one, it sends a row to the same place when a task is run again.
         """
         has_null = F.expr(" OR ".join(f"`{key}` IS NULL" for key in self.hot.keys))
         partition = F.spark_partition_id()

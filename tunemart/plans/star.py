@@ -35,6 +35,11 @@ def by_song(catalogue: DataFrame, *columns: Column | str) -> DataFrame:
     )
 
 
+def song_ids(catalogue: DataFrame) -> DataFrame:
+    """What a fact takes from the catalogue."""
+    return by_song(catalogue, "song_id", "artist_id")
+
+
 def fact_columns() -> list[Column | str]:
     """The columns of a fact, from an event that has been given its song_id and artist_id."""
     return [F.col("ts").alias("start_time"), user_or_unknown(), *SONGPLAYS.columns[3:]]
@@ -42,13 +47,12 @@ def fact_columns() -> list[Column | str]:
 
 def select_songplays(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Every event of any page: once per catalogue row of its song, or once with null ids."""
-    songs = by_song(catalogue, "song_id", "artist_id")
-    return lookup_versions(events, songs, SONG).select(*fact_columns())
+    return lookup_versions(events, song_ids(catalogue), SONG).select(*fact_columns())
 
 
 def weighted_songplays(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     """`select_songplays` for counting: repeated catalogue rows raise `copies` instead of rows."""
-    songs = by_song(catalogue, "song_id", "artist_id")
+    songs = song_ids(catalogue)
     matched = lookup_versions(events, songs.groupBy(*songs.columns).count(), SONG)
     return matched.select(*fact_columns(), F.coalesce("count", F.lit(1)).alias("copies"))
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tunemart.operators.joins import fits_broadcast
 from tunemart.plans.dimensions import commonest_artists, distinct_time, latest_songs, latest_users
-from tunemart.plans.star import select_songplays, valid_songplays
+from tunemart.plans.star import select_songplays, song_ids, valid_songplays
 from tunemart.reports import charts, listeners, sessions, star, traffic
 from tunemart.schema import SONGPLAYS, TIME
 from tunemart.sources.dataset import read_events, read_staging
@@ -16,7 +19,7 @@ from tunemart.storage.warehouse import Warehouse
 def star_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activity and listening time by year, month, level and gender, with subtotals."""
     events, catalogue = read_staging(spark, data_dir)
-    facts = valid_songplays(events, catalogue)
+    facts = _facts(spark, data_dir, star.FACT_KEYS)
     return star.activity_rollup(facts, latest_users(events), latest_songs(catalogue))
 
 
@@ -35,12 +38,12 @@ def songplays_with_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A wide extract of the facts with their user, song and artist details."""
     events, catalogue = read_staging(spark, data_dir)
     dimensions = latest_users(events), latest_songs(catalogue), commonest_artists(catalogue)
-    return star.wide_facts(valid_songplays(events, catalogue), *dimensions)
+    return star.wide_facts(_facts(spark, data_dir, star.FACT_KEYS), *dimensions)
 
 
 def ordered_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole fact table in order of user and time, with gapless positions."""
-    facts = valid_songplays(*read_staging(spark, data_dir))
+    facts = _facts(spark, data_dir, SONGPLAYS.columns[1:])
     return star.export_in_order(facts, scratch_location(spark, "ordered_songplays"))
 
 
@@ -127,3 +130,17 @@ def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def song_skip_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which songs are skipped, by how soon the next play starts."""
     return sessions.skip_rates(read_events(spark, data_dir))
+
+
+def _facts(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
+    """A warehouse's fact table, or the facts of an export, which has none.
+
+    The reports sample the facts before they read them. If building them takes a shuffle, they are
+    stored, so that it runs only once.
+    """
+    stored = Warehouse(spark, data_dir).table(SONGPLAYS.name)
+    if stored.exists():
+        return stored.read().select(*columns)
+    events, catalogue = read_staging(spark, data_dir)
+    facts = valid_songplays(events, catalogue).select(*columns)
+    return facts if fits_broadcast(song_ids(catalogue)) else materialize(facts, "facts")

@@ -12,6 +12,8 @@ from tunemart.operators.joins import lookup, measured
 from tunemart.operators.ranking import gapless_position, sorted_with_ids
 from tunemart.session import literal_rows
 
+FACT_KEYS = ("start_time", "user_id", "session_id", "level", "song_id", "artist_id")
+
 _ROLLUP_LEVELS = ("year", "month", "level", "gender")
 _FACT_ORDER = (
     "user_id",
@@ -33,9 +35,11 @@ def activity_rollup(facts: DataFrame, users: DataFrame, songs: DataFrame) -> Dat
     each of them in their first cell only. Year and month follow from start_time, so the time
     dimension need not be joined.
     """
-    with_gender = lookup(facts, measured(users.select("user_id", "gender")), ["user_id"])
     durations = measured(songs.select("song_id", F.col("duration").cast("bigint")))
-    wide = lookup(with_gender, durations, ["song_id"], skew_of=facts).withColumns(
+    genders = measured(users.select("user_id", "gender"))
+    # Users are joined last: if that takes a shuffle, it also gathers the rows that merge below.
+    timed = lookup(facts, durations, ["song_id"])
+    wide = lookup(timed, genders, ["user_id"], skew_of=facts).withColumns(
         {"year": F.year("start_time"), "month": month_name("start_time"), "user_id": known_user()}
     )
     members = wide.groupingSets(
@@ -113,7 +117,7 @@ def wide_facts(
             "artist_id", "name AS artist_name", "location AS artist_location"
         ),
     }
-    wide = facts.select("start_time", "user_id", "session_id", "level", "song_id", "artist_id")
+    wide = facts.select(*FACT_KEYS)
     for key, dimension in details.items():
         joined = lookup(wide, measured(dimension), [key], skew_of=facts)
         wide = joined.select(*wide.columns, *dimension.drop(key).columns)
