@@ -34,7 +34,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = materialize(both_ways(edges.filter("source != target")).distinct(), "edges")
         if merges and edges.isEmpty():
             break
-        choices = edges.selectExpr("source AS node", "explode(array(source, target)) AS choice")
+        # Every second time a node may not choose itself, which merges all leaves of a hub at once.
+        options = "target" if iteration % 2 else "explode(array(source, target))"
+        choices = edges.selectExpr("source AS node", f"{options} AS choice")
         rank = F.struct(F.xxhash64(F.lit(iteration), "choice"), "choice")
         merged = choices.groupBy("node").agg(F.min(rank)["choice"].alias("component"))
         merges.append(materialize(merged, "merges"))
