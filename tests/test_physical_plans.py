@@ -71,6 +71,7 @@ def test_a_raw_record_is_parsed_once_without_a_shuffle(spark):
     feed = event_feed(spark, scratch_config(spark, sample_dir("sf0.001")))
     plan = plan_of(feed.convert().filter("fault_reason IS NOT NULL"))
     assert plan.count("from_json(") == 1 and "Exchange" not in plan
+    assert plan.count("transform(") == 1
 
 
 def test_a_small_archive_is_parsed_by_all_cores(spark):

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tunemart.functions.calendar import EPOCH_SQL
 from tunemart.schema import TIMESTAMP, Field
@@ -36,6 +37,15 @@ def has_content_sql(value: str) -> str:
     return rf"({value} >= '!' OR {value} RLIKE r'\S')"
 
 
+def computed_once(rows: DataFrame, costly: Column, name: str) -> DataFrame:
+    """Add a column that is evaluated once per row, however often it is used.
+
+    The optimizer would copy a plain projection into each later filter that refers to it. It does
+    not look through a generator.
+    """
+    return rows.select("*", F.explode(F.array(costly)).alias(name))
+
+
 def with_converted(rows: DataFrame, sources: Mapping[Field, str]) -> DataFrame:
     """Add each field from its text column; null if that is blank, is no such value or won't fit.
 
@@ -51,7 +61,7 @@ def with_converted(rows: DataFrame, sources: Mapping[Field, str]) -> DataFrame:
         f"{_typed_sql(numbers.get(source, source), field.data_type)} AS `{field.name}`"
         for field, source in sources.items()
     )
-    parsed = rows.selectExpr("*", f"transform({texts}, {_TO_WHOLE_NUMBER}) AS whole_numbers")
+    parsed = computed_once(rows, F.expr(f"transform({texts}, {_TO_WHOLE_NUMBER})"), "whole_numbers")
     return parsed.selectExpr("* EXCEPT (whole_numbers)", *converted)
 
 

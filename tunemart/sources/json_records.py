@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
-from tunemart.functions.conversion import has_content_sql, with_converted
+from tunemart.functions.conversion import computed_once, has_content_sql, with_converted
 from tunemart.operators.constraints import (
     FAULT_COLUMN,
     FAULT_REASON,
@@ -67,13 +67,12 @@ def with_json_object(records: DataFrame, json_text: Column, as_type: DataType) -
     before, after = f'{{"{_ENVELOPE}":[', f',{{"{_ENVELOPE}":""}}]}}'
     schema = StructType().add(_ENVELOPE, ArrayType(as_type)).add(_UNREADABLE, StringType())
     parsed = F.from_json(F.concat(F.lit(before), json_text, F.lit(after)), schema, _STRICT_JSON)
-    # The optimizer would copy a plain projection into later filters and parse once per use; it
-    # does not look through a generator.
-    return records.select("*", F.inline(F.array(parsed))).selectExpr(
-        f"* EXCEPT ({_ENVELOPE}, {_UNREADABLE})",
-        f"""CASE WHEN {_UNREADABLE} IS NULL AND size({_ENVELOPE}) = 2
-                AND get({_ENVELOPE}, 1)['{_ENVELOPE}'] IS NOT NULL
-            THEN get({_ENVELOPE}, 0) END AS {JSON_OBJECT}""",
+    values = f"parsed.{_ENVELOPE}"
+    return computed_once(records, parsed, "parsed").selectExpr(
+        "* EXCEPT (parsed)",
+        f"""CASE WHEN parsed.{_UNREADABLE} IS NULL AND size({values}) = 2
+                AND get({values}, 1)['{_ENVELOPE}'] IS NOT NULL
+            THEN get({values}, 0) END AS {JSON_OBJECT}""",
     )
 
 
