@@ -26,5 +26,5 @@ def test_empty_tables(spark, empty_dir, name):
     if name in STATED:
         assert_matches_sql(result, empty_dir, plain_sql(name))
     else:
-        fixed_rows = {"forecast_hourly_plays": 168, "audit_table_layout": 5}
+        fixed_rows = {"forecast_hourly_plays": 168, "audit_table_layout": 5, "compact_songplays": 2}
         assert len(result.collect()) == fixed_rows.get(name, 0)
