@@ -126,16 +126,19 @@ def _pass_messages(
 def _sender(edges: DataFrame, values: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A function that joins per-source rows, the size of `values`, to the edges leaving each.
 
-    The edges never move: either the values are small enough to broadcast, or the edges are
-    partitioned once, with hubs salted, and only the values are shuffled.
+    The edges are partitioned once and never move. If the values are small enough to broadcast,
+    edges lie by target, so that gathering needs no shuffle; no target has more edges than there
+    are values. Otherwise they lie by source, with hubs salted, and the values are shuffled to them.
     """
+    partitions = shuffle_partitions(edges.sparkSession)
     if fits_broadcast(values):
-        yield lambda per_source: edges.join(F.broadcast(per_source), "source")
+        with cached(edges.repartition(partitions, "target")) as placed:
+            yield lambda per_source: placed.join(F.broadcast(per_source), "source")
         return
-    salting = Salting.measure(edges, ["source"])
-    partitions = shuffle_partitions(edges.sparkSession)
-    with cached(salting.salt(edges).repartition(partitions, "source", SALT)) as placed:
-        yield lambda per_source: placed.join(salting.replicate(per_source), ["source", SALT])
+    salting, keys = Salting.measure(edges, ["source"]), ["source", SALT]
+    by_source = salting.salt(edges).repartition(partitions, *keys).sortWithinPartitions(*keys)
+    with cached(by_source) as placed:
+        yield lambda per_source: placed.join(salting.replicate(per_source), keys)
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
