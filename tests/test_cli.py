@@ -73,6 +73,11 @@ def test_a_strict_failure_exits_with_its_reason(run, capsys):
     assert "log_events_staging: malformed" in capsys.readouterr().err
 
 
+def test_a_missing_table_exits_with_its_location(run, capsys):
+    assert run("status") == 1
+    assert "there is no table at" in capsys.readouterr().err
+
+
 def test_list_describes_the_queries(capsys):
     assert main(["list"]) == 0
     assert "star_rollup" in capsys.readouterr().out

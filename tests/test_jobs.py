@@ -97,12 +97,15 @@ def test_a_stopped_incremental_load_is_finished_by_the_next(spark, config, wareh
 
 def test_a_refresh_adds_only_what_is_new_even_after_a_stop(spark, config, warehouse, tmp_path):
     jobs.rebuild(spark, config)
-    assert_rows(jobs.refresh(spark, config), REBUILT)
+    assert_rows(jobs.refresh(spark, config), [row[:3] for row in REBUILT])
+    assert_rows(jobs.status(spark, config), REBUILT)
+    assert {len(warehouse.table(row[0]).load_ids()) for row in REBUILT} == {1}
     write_file(tmp_path / "log_data/2025/02/late.json", log_line(userId=2))
     jobs.load_new(spark, config)
     with pytest.raises(InterruptedError):
         insert_staged(stopping_at(warehouse, "users"), only_new=True)
-    refreshed = rows_of(jobs.refresh(spark, config))
+    jobs.refresh(spark, config)
+    refreshed = rows_of(jobs.status(spark, config))
     assert ("songplays", 4, 0, 4, 3) in refreshed
     assert_rows(jobs.rebuild(spark, config), refreshed)
 

@@ -17,6 +17,7 @@ from tunemart.operators.constraints import ConstraintViolation
 from tunemart.plans import jobs
 from tunemart.registry import QUERIES
 from tunemart.session import build_session
+from tunemart.storage.table import TableNotFound
 from tunemart.storage.warehouse import Warehouse
 from tunemart.streaming import jobs as streams
 
@@ -33,13 +34,14 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = build_session(f"tunemart {args.command}")
     try:
         report = args.run(spark, args)
-    except ConstraintViolation as violation:
-        print(f"aborted: {violation}", file=sys.stderr)
+    except (ConstraintViolation, TableNotFound) as error:
+        print(f"aborted: {error}", file=sys.stderr)
         return 1
     if args.output:
         report.write.parquet(args.output)
     else:
-        report.show(args.show, truncate=False)
+        ordered = report if args.command == "sql" else report.orderBy(*report.columns)
+        ordered.show(args.show, truncate=False)
     return 0
 
 

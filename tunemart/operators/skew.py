@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 MAX_HOT_KEYS = 256
 SAMPLE_FRACTION = 0.01
+# A rare key can be sampled this often by chance.
+_CHANCE_SIGHTINGS = 4
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -34,7 +36,8 @@ class HotKeys:
         counts = sample.select(F.xxhash64(*keys).alias("key")).rollup("key").count()
         heaviest = dict(counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
         quarter_task = heaviest.pop(None, 0) / shuffle_partitions(rows.sparkSession) / 4
-        hot = {key: count for key, count in heaviest.items() if count > max(quarter_task, 1)}
+        limit = max(quarter_task, _CHANCE_SIGHTINGS)
+        hot = {key: count for key, count in heaviest.items() if count > limit}
         return cls(keys, {key: math.ceil(count / quarter_task) for key, count in hot.items()})
 
     def is_listed(self) -> Column:

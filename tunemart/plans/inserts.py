@@ -55,6 +55,7 @@ def insert_staged(
         taken = table.source_ids() if only_new else set()
         due = [name for name in warehouse.table(insert.source.name).load_ids() if name not in taken]
         if only_new and not due:
+            log.info("nothing new is staged for %s", insert.spec.name)
             continue
         staged = (
             warehouse.table(spec.name).read(loads=set(due) if spec == insert.source else None)

@@ -95,13 +95,13 @@ def rebuild(spark: SparkSession, config: Config) -> DataFrame:
 def refresh(spark: SparkSession, config: Config, arrived_before: Column | None = None) -> DataFrame:
     """The daily job: stage the new files, and add what is newly staged to the star tables.
 
-    It can be stopped anywhere and run again, and does nothing when nothing has arrived.
+    It can be stopped anywhere and run again, and adds no load when nothing has arrived.
     """
     warehouse = Warehouse.open(spark, config)
     for feed in staging_feeds(spark, config):
         IncrementalLoader(warehouse, feed, config.strict).run(arrived_before)
     insert_staged(warehouse, strict=config.strict, only_new=True)
-    return _status(warehouse)
+    return table_sizes(warehouse, WAREHOUSE_TABLES)
 
 
 def close_day(spark: SparkSession, config: Config, day: date) -> DataFrame:
@@ -124,7 +124,7 @@ def close_day(spark: SparkSession, config: Config, day: date) -> DataFrame:
 
 
 def compact(spark: SparkSession, config: Config) -> DataFrame:
-    """Merge the loads of each star table into few sorted files, and check their layout."""
+    """Rewrite each star table of several loads as few sorted files, and check their layout."""
     warehouse = Warehouse.open(spark, config)
     tables = [warehouse.table(spec.name) for spec in STAR_TABLES]
     for table in tables:

@@ -156,7 +156,8 @@ def refresh_warehouse(
     """Run the incremental job on the files that arrived before a cutoff, and again on the rest."""
     config = scratch_config(spark, data_dir)
     jobs.refresh(spark, config, arrived_before=midnight(cutoff))
-    return jobs.refresh(spark, config)
+    jobs.refresh(spark, config)
+    return jobs.status(spark, config)
 
 
 def run_inserts_strict(spark: SparkSession, data_dir: str) -> DataFrame:

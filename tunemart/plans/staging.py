@@ -133,9 +133,9 @@ class IncrementalLoader:
         new_files = files.join(self.ledger.read(), "file_path", "left_anti")
         self._record(new_files, load_id=None)
         loaded = set(self.table.load_ids())
-        for load_id in self.ledger.load_ids():
-            if load_id not in loaded:
-                self._load(load_id)
+        for listed in self.ledger.manifest.loads:
+            if listed.sections and listed.load_id not in loaded:
+                self._load(listed.load_id)
 
     def file_report(self) -> DataFrame:
         """For every file taken: its run, its stored and rejected rows, and its span of ts."""

@@ -18,6 +18,10 @@ from tunemart.storage.paths import SharedPath
 CommitCheck = Callable[[TableSpec, DataFrame], None]
 
 
+class TableNotFound(LookupError):
+    """The table was never created, or has been dropped."""
+
+
 class StoredTable:
     """A table in a folder. One writer at a time; readers always see whole loads.
 
@@ -38,7 +42,7 @@ class StoredTable:
     def manifest(self) -> Manifest:
         manifest = self._latest()
         if manifest.spec is None:
-            raise LookupError(f"there is no table at {self.folder}")
+            raise TableNotFound(f"there is no table at {self.folder}")
         return manifest
 
     @property
