@@ -9,6 +9,9 @@ import pytest
 from tests.support import (
     assert_matches_sql,
     assert_rows,
+    at,
+    event,
+    events_frame,
     log_line,
     rows_of,
     sample_dir,
@@ -197,6 +200,13 @@ def test_daily_plays_survive_a_stop_between_their_two_commits(spark, warehouse,
     assert "2024-12-31" in replaced
 
 
+def test_daily_plays_take_the_first_and_the_last_date(spark, warehouse):
+    rows = events_frame(spark, [event(ts=at(str(day))) for day in (date.min, date.max)])
+    daily = DailyPlays(warehouse)
+    daily.refresh(Batch(date(2024, 11, 1), rows))
+    assert_rows(daily.summary.read().select("play_date", "plays"), [(date.min, 1), (date.max, 1)])
+
+
 def test_stored_files_follow_the_declared_layout(spark):
     data_dir = sample_dir("sf0.001")
     report = QUERIES["audit_table_layout"](spark, data_dir)

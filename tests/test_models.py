@@ -154,6 +154,16 @@ def test_the_forecast_beats_a_constant_even_after_a_burst(spark):
     assert [row[1] for row in rows_of(blind)] == pytest.approx(predicted)
 
 
+def test_a_play_with_a_reset_clock_does_not_change_the_forecast(spark):
+    rows = [event(ts=at("2024-11-05 10:00") + timedelta(days=day)) for day in range(14)]
+    plain, with_stray = (
+        forecast.hourly_forecast(events_frame(spark, rows + extra), date(2024, 11, 19))
+        for extra in ([], [event(ts=at("1970-01-01"))])
+    )
+    assert_rows(with_stray, rows_of(plain))
+    assert plain.agg(F.max("forecast_plays")).first()[0] == pytest.approx(1)
+
+
 def test_a_forecast_without_history_is_zero(spark):
     found = forecast.hourly_forecast(events_frame(spark, [event()]), date(2024, 11, 5))
     assert_rows(found.agg(F.max("forecast_plays"), F.sum("actual_plays")), [(0.0, 1)])

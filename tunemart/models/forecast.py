@@ -13,6 +13,8 @@ from tunemart.storage.scratch import materialize
 
 _WEEK_HOURS = 7 * 24
 _HALF_LIFE_HOURS = 3 * _WEEK_HOURS
+# Older hours would weigh next to nothing, and a play stamped 1970 must not add decades of them.
+_HISTORY_HOURS = 52 * _WEEK_HOURS
 # An hour counts for no more than this quantile of its like, so one burst cannot shape a forecast.
 _OUTLIER_QUANTILE = 0.95
 # How many weeks of its own history an hour needs before that outweighs similar hours.
@@ -27,7 +29,8 @@ def hourly_forecast(events: DataFrame, start: date) -> DataFrame:
     """
     offset = (hour_number("ts") - hour_number(midnight(start))).alias("offset")
     counts = materialize(plays(events, "ts").groupBy(offset).count(), "hourly_plays")
-    first_offset = min(counts.agg(F.min("offset")).first()[0] or 0, 0)
+    recent = counts.filter(F.col("offset") >= -_HISTORY_HOURS)
+    first_offset = min(recent.agg(F.min("offset")).first()[0] or 0, 0)
 
     hour_start = midnight(start) + F.make_dt_interval(hours=F.col("offset").cast("int"))
     hours = (

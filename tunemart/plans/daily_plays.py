@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,9 +44,8 @@ class DailyPlays:
             return
         self._listener_days.append(_listener_days(batch), batch.load_id)
         touched = self.summary.sections_of(self._listener_days.read(loads=[batch.load_id]))
-        days = self._listener_days.read().filter(
-            F.col("play_date").isin([date.fromisoformat(day) for day in touched])
-        )
+        dates = ", ".join(f"DATE '{day}'" for day in touched) or "NULL"
+        days = self._listener_days.read().filter(f"play_date IN ({dates})")
         self.summary.append(_summarise(days), batch.load_id, replacing=touched)
 
 
