@@ -11,6 +11,9 @@ from tunemart.llm.language import LanguageModel
 from tunemart.llm.licenses import CORE_NOTICES, scan_licenses
 from tunemart.llm.line_dedup import dedupe_lines
 from tunemart.llm.packing import plan_sequences
+from tunemart.llm.pii.candidates import KINDS
+from tunemart.llm.pii.detector import PiiDetector
+from tunemart.llm.pii.examples import synthetic_annotations
 from tunemart.llm.quality import judge_documents
 from tunemart.llm.simhash import near_duplicate_groups
 from tunemart.llm.tokens import Tokenizer
@@ -149,6 +152,28 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_sequences(read_table(spark, data_dir, "documents"), Tokenizer.load(spark))
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in each document. The base spans are those that their form verifies."""
+
+    def by_kind(spans: Column) -> Column:
+        def keyed(span: Column) -> Column:
+            return F.struct(F.array_position(F.lit(list(KINDS)), span["kind"]), span.alias("span"))
+
+        return _spelt_out(F.sort_array(F.transform(spans, keyed))["span"], "kind")
+
+    def count(kind: str) -> Column:
+        return _count(F.filter(base, lambda span: span["kind"] == kind)).alias(f"n_{kind}")
+
+    base = F.filter("spans", lambda span: span["verified"])
+    detector = PiiDetector.fit(synthetic_annotations(spark))
+    return detector.detect(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *map(count, ["email", "ip", "card", "phone"]),
+        F.sha2(by_kind(base), 256).alias("base_sha256"),
+        by_kind(F.col("spans")).alias("spans"),
+    )
+
+
 def _count(values: Column) -> Column:
     return F.size(values).cast("long")
 
