@@ -75,13 +75,22 @@ def lookup(
     """
     if fits_broadcast(dimension):
         return _join(rows, F.broadcast(dimension), keys, how, also)
-    if rows.select(*keys).dtypes != dimension.select(*keys).dtypes:
-        raise TypeError(f"both sides of a lookup must give {', '.join(keys)} the same types")
-    salting = Salting.measure(rows if skew_of is None else skew_of, keys)
-    if not salting.hot.ways:
-        return _join(rows, dimension, keys, how, also)
-    salted, replicated = salting.salt(rows), salting.replicate(dimension)
-    return _join(salted, replicated, [*keys, SALT], how, also).drop(SALT)
+    return _salted_join(rows, dimension, keys, how, also, skew_of)
+
+
+def shuffled_lookup(
+    rows: DataFrame,
+    findings: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    skew_of: DataFrame | None = None,
+) -> DataFrame:
+    """A `lookup` of narrow rows, one per key, that grow with `rows` and so are never broadcast.
+
+    Each task hashes its share of the findings, so the wide rows are not sorted.
+    """
+    return _salted_join(rows, findings.hint("shuffle_hash"), keys, how, None, skew_of)
 
 
 def lookup_versions(
@@ -110,6 +119,23 @@ def lookup_versions(
     return main.filter(F.col("stands_in").isNull()).drop("stands_in").unionByName(spread)
 
 
+def _salted_join(
+    rows: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    also: Column | None,
+    skew_of: DataFrame | None,
+) -> DataFrame:
+    if rows.select(*keys).dtypes != dimension.select(*keys).dtypes:
+        raise TypeError(f"both sides of a lookup must give {', '.join(keys)} the same types")
+    salting = Salting.measure(rows if skew_of is None else skew_of, keys)
+    if not salting.hot.ways:
+        return _join(rows, dimension, keys, how, also)
+    salted, replicated = salting.salt(rows), salting.replicate(dimension)
+    return _join(salted, replicated, [*keys, SALT], how, also).drop(SALT)
+
+
 def _join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, also: Column | None
 ) -> DataFrame:
