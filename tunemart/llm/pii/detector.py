@@ -40,7 +40,8 @@ class PiiDetector:
 
         A candidate is right only if it equals a true span. A quarter of the texts is held out to
         calibrate the trees. A kind's threshold is the least probability, from one half up, at
-        which all its held-out candidates reach `target_precision`.
+        which its held-out candidates reach `target_precision`. If they never do, or there are
+        none, only its verified spans are selected.
 
         Args:
             max_patterns: The most distinct feature vectors, the commonest, that the trees see.
@@ -142,7 +143,7 @@ def _threshold(bins: np.ndarray, target_precision: float) -> float:
     chances, counts, positives = bins.T
     for threshold in [0.5, *np.sort(chances[chances > 0.5])]:
         selected = chances >= threshold
-        if positives[selected].sum() >= target_precision * counts[selected].sum():
+        if positives[selected].sum() >= target_precision * max(counts[selected].sum(), 1):
             return float(threshold)
     return math.inf
 
