@@ -10,7 +10,6 @@ import pytest
 from tests.support import assert_rows, at, rows_of, write_file
 from tunemart.functions.calendar import midnight
 from tunemart.session import session_settings
-from tunemart.sources import framing
 from tunemart.sources.raw import JsonFiles, open_raw
 
 
@@ -88,12 +87,20 @@ def test_concatenated_objects_are_found_across_splits(spark, tmp_path, tiny_spli
     assert [(number, text.strip()) for _, number, text in found] == [*enumerate(["", *objects])]
 
 
-def test_an_object_that_never_closes_is_cut_up_without_loss(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(framing, "MAX_PIECES_PER_RECORD", 3)
-    write_file(tmp_path / "songs/a.json", '{"a": {}} {"open": 1 ' + "{} " * 6)
-    source = open_raw(spark, f"{tmp_path}/songs", "concatenated")
-    found = [text for _, _, text in rows_of(texts(source))]
-    assert found == ["", '{"a": {}} ', '{"open": 1 {} {} ', "{} ", "{} {} {} "]
+def test_an_object_with_very_many_braces_stays_whole(spark, tmp_path):
+    objects = [json.dumps({"text": "{" * 100_001, "list": [{"a": {}}] * 20_000}), "{}", '{":": 1}']
+    write_file(tmp_path / "songs/a.json", "".join(objects))
+    found = rows_of(texts(open_raw(spark, f"{tmp_path}/songs", "concatenated")))
+    assert [text for _, _, text in found] == ["", *objects]
+
+
+def test_an_object_cut_off_anywhere_takes_no_other_with_it(spark, tmp_path, tiny_splits):
+    whole = json.dumps({"title": 'A, b: "c" {d', "tags": [1, "x"], "n": 5})
+    nested = json.dumps({"inner": {"text": "}{"}, "n": 6})
+    records = [text for end in range(1, len(whole)) for text in (whole[:end], nested)]
+    write_file(tmp_path / "songs/a.json", "".join(records))
+    found = rows_of(texts(open_raw(spark, f"{tmp_path}/songs", "concatenated")))
+    assert [text for _, _, text in found] == ["", *records]
 
 
 def test_an_unknown_framing_is_refused(spark):

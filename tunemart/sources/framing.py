@@ -6,16 +6,22 @@ with the rows of each split in file order.
 
 from __future__ import annotations
 
+from operator import add
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunemart.functions.arrays import array_sum, let, running
 from tunemart.operators.constraints import RAW_TEXT
 from tunemart.operators.ordered import OrderedGroups
 from tunemart.storage.scratch import materialize
 
-# An object that never closes would swallow the rest of its file. Past this many nested objects,
-# the text goes on in further records, all of which the load quarantines as malformed.
-MAX_PIECES_PER_RECORD = 100_000
+# After a brace within a string, a quote would end that string, and one of , : } ] would follow,
+# and after those a value or another end. Any other quote begins a key, so the brace is structure.
+_BEGINS_WITH_KEY = (
+    r'^\{\s*+"(?!\s*+(?:[,:]\s*+(?:["\[\d-]|true|false|null|\z)|[}\]]\s*+(?:[,}\]]|\z)))'
+)
+_BEFORE_NESTED_VALUE = (":", "[", ",")
 
 
 def split_lines(files: DataFrame) -> DataFrame:
@@ -35,52 +41,87 @@ def number_lines(lines: DataFrame) -> DataFrame:
 
 
 def assemble_objects(pieces: DataFrame) -> DataFrame:
-    """Rebuild top-level JSON objects from text that was cut at every opening brace.
+    """Rebuild top-level JSON objects, of any size, from text that was cut at every opening brace.
 
-    A brace opens a record if it lies outside any string and any other object. Both follow from
-    running counts, of unescaped quotes and then of braces outside strings, so no task has to read
-    a file from its start. line_no is the object's position in its file, from 1; whatever precedes
-    the first object is record 0.
+    Most braces show by their neighbours alone that they open a record: a key follows, and no value
+    is expected. The text is regrouped from one such brace to the next, so no task reads a file from
+    its start, and an object that was cut off cannot swallow those after it. line_no is the
+    record's position in its file, from 1; whatever precedes the first brace is record 0.
     """
     files = _file_order()
-    marks = F.regexp_replace(RAW_TEXT, r'(?s)\\.|[^"}\\]+', "")
-    marked = _with_positions(pieces.withColumn("marks", marks))
-
-    quotes = _occurrences(F.col("marks"), '"')
-    counted = files.annotate(
-        marked, piece_no=files.running_sum(F.lit(1)), quotes=files.running_sum(quotes)
+    last_character = F.right(F.btrim(RAW_TEXT, F.lit(" \t\r\n")), F.lit(1))
+    placed = files.annotate(_with_positions(pieces), before=files.previous(last_character))
+    is_first = F.col("before").isNull()
+    text = F.when(is_first, F.col(RAW_TEXT)).otherwise(F.concat(F.lit("{"), RAW_TEXT))
+    is_sure = is_first | (text.rlike(_BEGINS_WITH_KEY) & ~F.col("before").isin(*_BEFORE_NESTED_VALUE))
+    marked = materialize(placed.withColumns({RAW_TEXT: text, "is_sure": is_sure}), "pieces")
+
+    place = F.struct("split_start", "position")
+    in_order = F.sort_array(F.collect_list(F.struct(place, RAW_TEXT)))[RAW_TEXT]
+    stretches = (
+        files.annotate(marked, start=files.running_max(F.when(F.col("is_sure"), place)))
+        .groupBy("file_path", "arrived_at", "start")
+        .agg(in_order.alias("pieces"))
     )
-    in_string = (F.col("quotes") - quotes) % 2 == 1
-    follows_brace = F.col("piece_no") > 1
-    own_marks = F.concat(F.when(in_string, '"').otherwise(""), "marks")
-    structure = materialize(
-        counted.withColumns(
-            {
-                RAW_TEXT: F.concat(F.when(follows_brace, "{").otherwise(""), RAW_TEXT),
-                "opens": (follows_brace & ~in_string).cast("int"),
-                "closes": _occurrences(F.regexp_replace(own_marks, r'"[^"]*"?', ""), "}"),
-            }
-        ).drop("marks", "quotes"),
-        "pieces",
+    texts = F.when(F.size("pieces") == 1, F.col("pieces")).otherwise(_records(F.col("pieces")))
+    records = stretches.select(
+        "file_path", "arrived_at", "start.*", F.posexplode(texts).alias("part", RAW_TEXT)
     )
-
-    change = F.col("opens") - F.col("closes")
-    nested = files.annotate(structure, depth=files.running_sum(change))
-    starts_record = (F.col("opens") == 1) & (F.col("depth") - change <= 0)
-    located = files.annotate(
-        nested,
-        line_no=files.running_sum(starts_record.cast("int")),
-        first_piece=files.running_max(F.when(starts_record, F.col("piece_no"))),
-    )
-    overflow = F.floor((F.col("piece_no") - F.zeroifnull("first_piece")) / MAX_PIECES_PER_RECORD)
-    in_order = F.sort_array(F.collect_list(F.struct("piece_no", RAW_TEXT)))
-    return located.groupBy("file_path", "arrived_at", "line_no", overflow.alias("overflow")).agg(
-        F.array_join(in_order[RAW_TEXT], "").alias(RAW_TEXT)
+    files = _file_order("part")
+    return files.annotate(records, count=files.running_sum(F.lit(1))).selectExpr(
+        "file_path", "arrived_at", "count - 1 AS line_no", RAW_TEXT
     )
 
 
-def _file_order() -> OrderedGroups:
-    return OrderedGroups(["file_path"], ["position"], slice_by=F.col("split_start"))
+def _records(pieces: Column) -> Column:
+    """The records of one stretch. A brace opens one if it lies outside any string and any object.
+
+    An object that was cut off just where a value was expected seems to contain the next one. So if
+    a record never closes, a whole object at its very end is a record of its own.
+    """
+
+    def structure(piece: Column, quotes_before: Column) -> Column:
+        in_string = (quotes_before % 2 == 1) & ~piece.rlike(_BEGINS_WITH_KEY)
+        marks = F.concat(F.when(in_string, '"').otherwise(""), _marks(piece))
+        opens = piece.startswith("{") & ~in_string
+        closes = _occurrences(F.regexp_replace(marks, r'"[^"]*+"?', ""), "}")
+        return F.struct(opens.alias("opens"), (opens.cast("int") - closes).alias("change"))
+
+    def since_last_key(quotes: Column) -> Column:
+        at_keys = F.zip_with(pieces, quotes, lambda x, n: n * x.rlike(_BEGINS_WITH_KEY).cast("int"))
+        return F.zip_with(quotes, running(at_keys, F.greatest), lambda n, known: n - known)
+
+    def starts(steps: Column) -> Column:
+        def at_depths(depths: Column, left_open: Column) -> Column:
+            opening = F.filter(F.transform(steps, lambda _, i: i), lambda i: steps[i]["opens"])
+            trailing = F.array_max(F.filter(opening, lambda i: depths[i] == left_open))
+            is_whole = F.element_at(pieces, -1).rlike(r"\}\s*+\z")
+            extra = F.array(F.lit(0), F.when(is_whole, F.zeroifnull(trailing)).otherwise(0))
+            return F.sort_array(F.array_union(F.filter(opening, lambda i: depths[i] <= 0), extra))
+
+        changes = steps["change"]
+        return let(
+            running(changes, add), lambda depths: let(array_sum(changes), lambda n: at_depths(depths, n))
+        )
+
+    def joined(firsts: Column) -> Column:
+        def record(first: Column, number: Column) -> Column:
+            end = F.coalesce(F.get(firsts, number + 1), F.size(pieces))
+            return F.array_join(F.transform(F.sequence(first, end - 1), lambda i: pieces[i]), "")
+
+        return F.transform(firsts, record)
+
+    quotes = running(F.transform(pieces, lambda piece: _occurrences(_marks(piece), '"')), add)
+    return let(let(F.zip_with(pieces, let(quotes, since_last_key), structure), starts), joined)
+
+
+def _marks(text: Column) -> Column:
+    """Only the unescaped quotes and the closing braces."""
+    return F.regexp_replace(text, r'(?s)\\.|[^"}\\]+', "")
+
+
+def _file_order(*then_by: str) -> OrderedGroups:
+    return OrderedGroups(["file_path"], ["position", *then_by], slice_by=F.col("split_start"))
 
 
 def _with_positions(rows: DataFrame) -> DataFrame:
