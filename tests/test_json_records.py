@@ -44,6 +44,11 @@ GOOD_VALUES = [
     ('"length": "2.5"', "length", Decimal(3)),
     ('"length": -2.5', "length", Decimal(-3)),
     ('"length": 0.49999999999999999999', "length", Decimal(0)),
+    ('"length"  :\n 2.4999999999999999999', "length", Decimal(2)),
+    ('"l\\u0065ngth": 2.4999999999999999999', "length", Decimal(2)),
+    ('"sessionId"  : 9007199254740993.0', "session_id", 2**53 + 1),
+    ('"song": {"length":1.5,"a":[1.10,-2E+400]}', "song", '{"length":1.5,"a":[1.10,-2E+400]}'),
+    ('"song": ["1.5",1.5,""]', "song", '["1.5",1.5,""]'),
     ('"ts": 1541121934796', "ts", at("2018-11-02 01:25:34.796")),
     ('"ts": "1741487400000"', "ts", at("2025-03-09 02:30")),
     ('"ts": -1', "ts", at("1969-12-31 23:59:59.999")),
@@ -86,6 +91,9 @@ MALFORMED = [
     '{"auth": "A"}{"auth": "B"}',
     '{"auth": "A"},{"auth": "B"}',
     '{"auth": "A"},{}]}',
+    '{"auth":"a"},{"tunemart_envelope":""}]} junk',
+    '{"auth":"a"}],"tunemart_envelope":[{"auth":"b"}',
+    '{"auth": "A", 1.5: 2}',
     '{"auth": "A",}',
     "{'auth': 'A'}",
     '{"auth": "A", "length": NaN}',
@@ -142,6 +150,8 @@ def test_nested_paths_give_null_where_they_cannot_descend(spark):
         ('{"arms": [[0, 0], 3]}', (None, 3, None)),
         ('"{\\"name\\": \\"inside a string\\"}"', (None, None, None)),
         ('[{"name": "n"}]', (None, None, None)),
+        ('{"name": {"ts": 1.5}, "arms": [0.5, 2.0]}', ('{"ts":1.5}', 2, None)),
+        ('{"arms": [1,2.00000000000000000001]}', (None, None, "second_arm")),
         ('{"arms": [1, "null"]}', (None, None, "second_arm")),
     ]
     texts = [f'{{"trial": {trial}}}' for trial, _ in cases]

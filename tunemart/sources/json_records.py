@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Mapping, Sequence
+import secrets
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,14 +25,15 @@ from tunemart.sources.json_paths import JsonPath, path_steps
 
 JSON_OBJECT = "json_object"
 
-_ENVELOPE = "tunemart_envelope"
-_UNREADABLE = "tunemart_unreadable"
+# Text that the load adds to a record before parsing it. It is random, so no input can imitate it.
+_ENVELOPE, _UNREADABLE, _EXACT = (f"mark{secrets.token_hex(8)}" for _ in range(3))
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": _UNREADABLE,
 }
-_JSON_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
+_JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_NO_FRACTION = r'''(?:[^"\d-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+"|-?\d++(?![.eE]))*+'''
 # Spark makes no split below 4 MB, but far less compressed JSON is worth a task of its own.
 _SPLIT_BYTES, _TASK_BYTES = 4 << 20, 256 << 10
 
@@ -121,7 +123,7 @@ def convert_records(records: DataFrame, spec: TableSpec, path_list: Sequence[str
 def _extract(records: DataFrame, paths: Mapping[str, JsonPath]) -> DataFrame:
     """Add `malformed`, and the text at each path under the path's name."""
     keys = list(dict.fromkeys(path[0] for path in paths.values()))
-    json_text = _with_exact_fractions(F.col(RAW_TEXT), paths.values())
+    json_text = _with_fractions_as_strings(F.col(RAW_TEXT))
     parsed = with_json_object(records, json_text, object_of(keys))
     # Keys are case-sensitive and Spark's field names are not, so fields are taken by position.
     by_position = ", ".join(f"key_{number}: string" for number in range(len(keys) + 1))
@@ -132,16 +134,21 @@ def _extract(records: DataFrame, paths: Mapping[str, JsonPath]) -> DataFrame:
         value = F.col(f"{JSON_OBJECT}.key_{keys.index(path[0])}")
         if len(path) > 1:
             value = F.when(value.isNotNull(), _nested_value(json_text, path))
-        columns[name] = value
+        columns[name] = _with_fractions_restored(value)
     return parsed.withColumns(columns).drop(JSON_OBJECT)
 
 
-def _with_exact_fractions(json_text: Column, paths: Iterable[JsonPath]) -> Column:
-    """Quote the fractional numbers of wanted keys, which the parser would round to doubles."""
-    keys = "|".join(re.escape(path[-1]) for path in paths if isinstance(path[-1], str))
-    after_wanted_key = rf':(?=\s*-?\d+[.eE])(?<="(?:{keys})"\s?:)'
-    pattern = rf"{after_wanted_key}(\s*)({_JSON_NUMBER})(?=\s*[,}}])"
-    return F.regexp_replace(json_text, pattern, ':$1"$2"') if keys else json_text
+def _with_fractions_as_strings(json_text: Column) -> Column:
+    """Turn each fractional number, which the parser would round to a double, into a marked string."""
+    next_fraction = rf"\G({_NO_FRACTION})({_JSON_NUMBER})(?=\s*+[,}}\]])"
+    return F.regexp_replace(json_text, next_fraction, f'$1"{_EXACT}$2{_EXACT}"')
+
+
+def _with_fractions_restored(value: Column) -> Column:
+    """Undo that within the text of an object or array, and in a number that is the whole value."""
+    for mark in (f'"{_EXACT}', f'{_EXACT}"', _EXACT):
+        value = F.replace(value, F.lit(mark))
+    return value
 
 
 def _nested_value(json_text: Column, path: JsonPath) -> Column:
