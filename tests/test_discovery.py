@@ -6,7 +6,9 @@ import pytest
 
 from tests import brute_force
 from tests.support import assert_rows, sample_dir, sql_rows
+from tunemart.discovery import sequences
 from tunemart.registry import QUERIES
+from tunemart.sources.dataset import read_events
 
 SESSION_PLAYS = """
     SELECT session_id, ts, artist, song FROM {{plays}}
@@ -35,6 +37,25 @@ def test_song_flow_rank(spark, data_dir):
     assert_rows(QUERIES["song_flow_rank"](spark, data_dir), expected)
 
 
+def test_contexts_equal_a_plain_window_over_each_session(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(sequences, "_BLOCK_STEPS", 5)
+    sessions = brute_force.grouped((play[0], play[1:]) for play in sql_rows(data_dir, SESSION_PLAYS))
+    near = [
+        (first[1:], second[1:])
+        for steps in map(sorted, sessions.values())
+        for distance in (1, 2, 3)
+        for first, second in zip(steps, steps[distance:])
+    ]
+    expected = Counter(x + y for a, b in near if a != b for x, y in ((a, b), (b, a)))
+    played = sequences.session_plays(read_events(spark, data_dir))
+    songs = sequences.song_dictionary(played)
+    found = songs.decode(sequences.song_contexts(played, songs), {"source": "", "target": "to_"})
+    assert_rows(
+        found.select("artist", "song", "to_artist", "to_song", "weight"),
+        [(*pair, count) for pair, count in expected.items()],
+    )
+
+
 def test_frequent_artist_sets(spark, data_dir):
     sessions = session_artists(data_dir)
     expected = [

@@ -1,5 +1,6 @@
 """The models, on data that they did not learn from."""
 
+import math
 import random
 from collections import Counter
 from datetime import date, timedelta
@@ -59,7 +60,8 @@ def test_a_listener_who_knows_nearly_everything_gets_what_is_left(spark, without
     rows = [event(user_id=1, song=str(number), session_id=None) for number in range(5000)]
     rows.append(event(user_id=2, song="unheard"))
     found = recommendations.songs_for_listeners(events_frame(spark, rows), CUTOFF.date())
-    assert_rows(found.filter("user_id = 1"), [(1, 1, "Band", "unheard", 0.0)])
+    score = (5000 * math.log(2) + 20) / 5001
+    assert_rows(found.filter("user_id = 1"), [(1, 1, "Band", "unheard", score)])
     assert found.filter("user_id = 2").count() == 10
 
 
@@ -164,6 +166,12 @@ def test_a_play_with_a_reset_clock_does_not_change_the_forecast(spark):
     assert plain.agg(F.max("forecast_plays")).first()[0] == pytest.approx(1)
 
 
+def test_a_history_older_than_a_year_still_gives_a_forecast(spark):
+    rows = [event(ts=at("2023-11-01 10:00") + timedelta(days=day)) for day in range(60)] * 3
+    found = forecast.hourly_forecast(events_frame(spark, rows), date(2025, 1, 25))
+    assert [row[1] for row in rows_of(found)] == pytest.approx(([0] * 10 + [3] + [0] * 13) * 7)
+
+
 def test_a_forecast_without_history_is_zero(spark):
     found = forecast.hourly_forecast(events_frame(spark, [event()]), date(2024, 11, 5))
     assert_rows(found.agg(F.max("forecast_plays"), F.sum("actual_plays")), [(0.0, 1)])

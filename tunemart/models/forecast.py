@@ -13,29 +13,26 @@ from tunemart.storage.scratch import materialize
 
 _WEEK_HOURS = 7 * 24
 _HALF_LIFE_HOURS = 3 * _WEEK_HOURS
-# Older hours would weigh next to nothing, and a play stamped 1970 must not add decades of them.
-_HISTORY_HOURS = 52 * _WEEK_HOURS
-# An hour counts for no more than this quantile of its like, so one burst cannot shape a forecast.
-_OUTLIER_QUANTILE = 0.95
 # How many weeks of its own history an hour needs before that outweighs similar hours.
 _POOLING_WEEKS = 8
 
 
-def hourly_forecast(events: DataFrame, start: date) -> DataFrame:
+def hourly_forecast(events: DataFrame, start: date, outlier_quantile: float = 0.95) -> DataFrame:
     """forecast_plays and actual_plays for the 168 hours from `start`, learned from before it.
 
-    An hour's forecast is its mean in earlier weeks, recent ones weighing more, pulled towards the
-    mean of the same hour on all working days or all weekend days.
+    An hour's forecast is its mean in all earlier weeks that hold a play, the newest weighing most,
+    pulled towards the mean of the same hour on all working days or all weekend days. An hour counts
+    for no more than `outlier_quantile` of its like, so that one burst cannot shape the forecast.
     """
     offset = (hour_number("ts") - hour_number(midnight(start))).alias("offset")
     counts = materialize(plays(events, "ts").groupBy(offset).count(), "hourly_plays")
-    recent = counts.filter(F.col("offset") >= -_HISTORY_HOURS)
-    first_offset = min(recent.agg(F.min("offset")).first()[0] or 0, 0)
+    earlier = counts.filter(F.col("offset") < 0)
+    newest = earlier.agg(F.max("offset")).first()[0] or 0
 
     hour_start = midnight(start) + F.make_dt_interval(hours=F.col("offset").cast("int"))
     hours = (
-        events.sparkSession.range(first_offset, _WEEK_HOURS)
-        .toDF("offset")
+        _observed_hours(earlier)
+        .union(events.sparkSession.range(_WEEK_HOURS))
         .join(counts, "offset", "left")
         .select("offset", hour_start.alias("hour_start"), F.zeroifnull("count").alias("plays"))
         .withColumns({"hour": F.hour("hour_start"), "weekday": F.weekday("hour_start")})
@@ -45,11 +42,12 @@ def hourly_forecast(events: DataFrame, start: date) -> DataFrame:
     same_day = Window.partitionBy("hour", "weekday")
 
     is_past = F.col("offset") < 0
-    ceiling = F.percentile_approx(F.when(is_past, F.col("plays")), _OUTLIER_QUANTILE)
+    ceiling = F.percentile_approx(F.when(is_past, F.col("plays")), outlier_quantile)
+    half_lives = (newest - F.col("offset")) / _HALF_LIFE_HOURS
     history = hours.withColumns(
         {
             "usual_plays": F.least("plays", ceiling.over(similar_days)),
-            "weight": F.when(is_past, F.pow(2.0, F.col("offset") / _HALF_LIFE_HOURS)).otherwise(0),
+            "weight": F.when(is_past, F.pow(0.5, half_lives)).otherwise(0),
         }
     )
     pooled = F.coalesce(_mean(similar_days), _mean(any_day), F.lit(0.0))
@@ -61,6 +59,24 @@ def hourly_forecast(events: DataFrame, start: date) -> DataFrame:
     )
 
 
+def _observed_hours(counts: DataFrame) -> DataFrame:
+    """The `offset` of each hour in the weeks that hold a play.
+
+    A week without any is a gap in the log, which begins after the last play before it and ends
+    with the first play after it.
+    """
+    weeks = counts.groupBy(F.floor(F.col("offset") / _WEEK_HOURS).alias("week")).agg(
+        F.min("offset").alias("first_play"), F.max("offset").alias("last_play")
+    )
+    first = f"if(has_previous, week * {_WEEK_HOURS}, first_play)"
+    last = f"if(has_next OR week = -1, (week + 1) * {_WEEK_HOURS} - 1, last_play)"
+    return (
+        weeks.join(weeks.selectExpr("week + 1 AS week", "true AS has_previous"), "week", "left")
+        .join(weeks.selectExpr("week - 1 AS week", "true AS has_next"), "week", "left")
+        .selectExpr(f"explode(sequence({first}, {last})) AS offset")
+    )
+
+
 def _mean(hours, prior: Column | float = 0.0, prior_weight: float = 0.0) -> Column:
     weighted = F.sum(F.col("weight") * F.col("usual_plays")).over(hours)
     return F.try_divide(weighted + prior * prior_weight, F.sum("weight").over(hours) + prior_weight)

@@ -7,7 +7,7 @@ from the cutoff on only supply the actual outcome that is reported beside the pr
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
@@ -21,7 +21,7 @@ from tunemart.storage.scratch import materialize
 
 HORIZON_DAYS = 28
 # Days before the cutoff at which training snapshots are taken; none is within the horizon.
-_SNAPSHOT_LAGS = (28, 35, 42, 49, 56, 63)
+SNAPSHOT_LAGS = (28, 35, 42, 49, 56, 63)
 _REGULARISATION = 0.02
 
 # In a snapshot, `age` is how many days ago a day was: 1 for yesterday, 0 or less for the future.
@@ -72,21 +72,23 @@ _COUNTED_PAGES = {
 }
 
 
-def lapse_risk(events: DataFrame, cutoff: date) -> DataFrame:
+def lapse_risk(events: DataFrame, cutoff: date, lags: Sequence[int] = SNAPSHOT_LAGS) -> DataFrame:
     """For everyone who played in the four weeks before `cutoff`, the chance of no play in the next
-    four, and whether they `lapsed`."""
+    four, and whether they `lapsed`. Each user gives at most one training row for each of `lags`."""
     eligible = f"count_if(plays > 0 AND {_RECENT}) > 0"
     outcome = f"count_if(plays > 0 AND {_FUTURE}) = 0"
-    snapshots = _snapshots(events, cutoff, _LAPSE_FEATURES, eligible, outcome)
+    snapshots = _snapshots(events, cutoff, lags, _LAPSE_FEATURES, eligible, outcome)
     return _predict(snapshots).withColumnRenamed("outcome", "lapsed")
 
 
-def upgrade_chance(events: DataFrame, cutoff: date) -> DataFrame:
+def upgrade_chance(
+    events: DataFrame, cutoff: date, lags: Sequence[int] = SNAPSHOT_LAGS
+) -> DataFrame:
     """For everyone on the free level at `cutoff`, the chance of being paid within four weeks, and
-    whether they `upgraded`."""
+    whether they `upgraded`. Each user gives at most one training row for each of `lags`."""
     eligible = f"{_LATEST_LEVEL} = 'free'"
     outcome = f"count_if(was_paid AND {_FUTURE}) > 0"
-    snapshots = _snapshots(events, cutoff, _UPGRADE_FEATURES, eligible, outcome)
+    snapshots = _snapshots(events, cutoff, lags, _UPGRADE_FEATURES, eligible, outcome)
     return _predict(snapshots).withColumnRenamed("outcome", "upgraded")
 
 
@@ -103,13 +105,20 @@ def _user_days(events: DataFrame) -> DataFrame:
 
 
 def _snapshots(
-    events: DataFrame, cutoff: date, features: Mapping[str, str], eligible: str, outcome: str
+    events: DataFrame,
+    cutoff: date,
+    lags: Sequence[int],
+    features: Mapping[str, str],
+    eligible: str,
+    outcome: str,
 ) -> DataFrame:
     """user_id, lag, features and outcome of the eligible users at the cutoff and at each lag."""
+    if min(lags) < HORIZON_DAYS:
+        raise ValueError(f"a snapshot under {HORIZON_DAYS} days old would learn from the future")
     values = ", ".join(f"coalesce(double({feature}), 0D)" for feature in features.values())
     snapshots = (
         _user_days(events)
-        .withColumn("lag", F.explode(F.lit([0, *_SNAPSHOT_LAGS])))
+        .withColumn("lag", F.explode(F.lit([0, *lags])))
         .withColumn("age", F.datediff(F.lit(cutoff), "day") - F.col("lag"))
         .groupBy("user_id", "lag")
         .agg(

@@ -99,14 +99,21 @@ def propagate_labels(edges: DataFrame, iterations: int) -> DataFrame:
     edges = materialize(both_ways(edges), "edges")
     loops = edges.groupBy("source").agg(F.max("weight").alias("weight"))
     ballots = union_all([edges, loops.selectExpr("*", "source AS target")])
+    return vote_on_labels(ballots, loops.selectExpr("source AS node", "source AS label"), iterations)
+
+
+def vote_on_labels(edges: DataFrame, start: DataFrame, iterations: int) -> DataFrame:
+    """node and label of every target, after it has repeatedly taken its sources' heaviest label.
+
+    `start` has the first node and label of every source. Ties go to the least label.
+    """
 
     def gather(messages: DataFrame) -> DataFrame:
         votes = messages.groupBy("target", "label").agg(F.sum("weight").alias("votes"))
         winner = F.min(F.struct(-F.col("votes"), "label"))["label"].alias("label")
         return votes.groupBy(F.col("target").alias("node")).agg(winner)
 
-    start = loops.selectExpr("source AS node", "source AS label")
-    return _pass_messages(ballots, start, gather, iterations)
+    return _pass_messages(edges, start, gather, iterations)
 
 
 def _pass_messages(
