@@ -67,7 +67,7 @@ def plan_sequences(
     )
     n_shards = max(math.ceil(pieces.count() / pieces_per_shard), 1)
     # Content decides the shard, so that the plan does not depend on how the input was split.
-    salt = F.when(HotKeys.measure(counted, ["doc"]).may_be_hot(), F.col("row_id"))
+    salt = F.when(HotKeys.measure(counted, ["doc"]).is_listed(), F.col("row_id"))
     dealt = pieces.select(
         F.pmod(F.xxhash64("doc", start, salt), F.lit(n_shards)).alias("shard"),
         "doc.doc_id",
