@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.support import assert_rows, rows_of
+from tunemart.operators import baskets as basket_operators
 from tunemart.operators import skew
 from tunemart.operators.baskets import Baskets, frequent_sets
 from tunemart.operators.edit_distance import edit_distance_join
@@ -63,11 +64,16 @@ def test_hot_and_null_keys_are_spread_and_others_are_not(spark):
     assert set(salts.values()) == {1}
 
 
-@pytest.mark.parametrize("sliced_groups", ["all", "hot", "too many to list"])
+def test_every_hot_key_is_split_however_many_there_are(spark, without_broadcast):
+    rows = spark.range(60_000).selectExpr("id % 600 AS key")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "500"}):
+        hot = skew.HotKeys.measure(rows, ["key"])
+    assert_rows(rows.groupBy(hot.ways_of_row()).count(), [(4, 60_000)])
+
+
+@pytest.mark.parametrize("sliced_groups", ["all", "hot"])
 def test_sliced_windows_equal_plain_windows(spark, rng, monkeypatch, sliced_groups):
     monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
-    if sliced_groups == "too many to list":
-        monkeypatch.setattr(skew, "MAX_HOT_KEYS", 1)
     rows = spark.createDataFrame(
         [
             (rng.choice([0, 0, rng.randint(1, 30)]), rng.randint(-60, 60), n, rng.choice([None, n]))
@@ -164,6 +170,37 @@ def test_frequent_sets_are_exact(spark, baskets, without_broadcast, mask_bits):
     assert sorted(sets) == sorted(entry for level in expected for entry in level.items())
 
 
+@pytest.mark.parametrize("mask_bits", [2, 63])
+def test_pairs_that_need_a_share_of_their_baskets_are_exact(spark, baskets, mask_bits):
+    found, names = prepared(spark, baskets, 2, mask_bits=mask_bits)
+    sizes = Counter(item for items in baskets.values() for item in items)
+    counts = brute_force.subset_counts(baskets.values(), 2, 2)
+    expected = {pair: n for pair, n in counts.items() if 4 * n >= max(map(sizes.get, pair))}
+    assert {(names[a], names[b]): n for a, b, n in rows_of(found.pairs(one_in=4))} == expected
+    assert 0 < len(expected) < len(counts)
+
+
+def test_many_long_overlapping_baskets_make_few_meetings(spark, monkeypatch):
+    """100 baskets of 300 items, each item in three of them, hold 4.5 million pairs."""
+    meetings, meet = [], basket_operators._meetings
+
+    def counted(looking, offered):
+        meetings.append(meet(looking, offered).filter("NOT is_short").count())
+        return meet(looking, offered)
+
+    monkeypatch.setattr(basket_operators, "_meetings", counted)
+    name = "(id DIV 300 * 100 + id % 300) % 10000 AS name"
+    long = spark.range(30_000).selectExpr("id DIV 300 AS id", name)
+    partners = Baskets(long, "id", ["name"], 2).top_partners(10)
+    assert_rows(partners.groupBy("shared").count(), [(3, 100_000)])
+
+    # Items 2n and 2n + 1 also share seven short baskets.
+    rows = long.union(spark.range(70_000).selectExpr("100 + id DIV 2", "id % 10000"))
+    for pairs in (Baskets(rows, "id", ["name"], 10).pairs(), Baskets(rows, "id", ["name"], 2).pairs(2)):
+        assert_rows(pairs.groupBy("shared").count(), [(10, 5000)])
+    assert sum(meetings) < 5000
+
+
 def test_two_giant_baskets_are_never_paired(spark):
     giants = spark.range(200_000).selectExpr("id % 2 AS id", "id DIV 2 AS name")
     partners = Baskets(giants, "id", ["name"], 2).top_partners(2)

@@ -49,11 +49,7 @@ def artist_communities(events: DataFrame, iterations: int = 10) -> DataFrame:
     played = plays(events, "session_id", "artist")
     sessions = Baskets(played, "session_id", ["artist"], MIN_SHARED_SESSIONS)
     artists = sessions.items
-    neighbours = (
-        artists.decode(measured(sessions.pairs()), {ITEM: "", "other": "other_"}, "baskets")
-        .filter(F.col("shared") * _NEIGHBOUR_SESSIONS >= F.greatest("baskets", "other_baskets"))
-        .selectExpr("item AS source", "other AS target", "shared AS weight")
-    )
+    neighbours = sessions.pairs(one_in=_NEIGHBOUR_SESSIONS).toDF("source", "target", "weight")
     labels = propagate_labels(neighbours, iterations)
     sizes = labels.groupBy("label").agg(F.count("*").alias("members"))
     communities = lookup(labels, artists.decode(sizes, {"label": "label_"}), ["label"], "inner")

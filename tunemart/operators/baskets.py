@@ -1,22 +1,22 @@
 """Exact counts of the items that share baskets, such as songs that share sessions.
 
-Pairing the items of a basket costs the square of its size, so the largest baskets are not paired.
-Each gets one bit, every item carries the mask of those that hold it, and the number that two items
-share is a bit count. This loses nothing: a pair that reaches the minimum support either meets in
-a smaller basket as well, where it is found, or shares that many bits, which is handled apart.
+Pairing the items of a basket costs the square of its size, so long baskets are paired only as far
+as they must be. An item that needs n shared baskets skips its n - 1 longest: any partner that
+shares n meets it in another (Bayardo, Ma and Srikant, "Scaling Up All Pairs Similarity Search",
+2007). The long baskets that such candidates share are then counted exactly, with bit masks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunemart.operators.dictionary import ITEM, Dictionary
 from tunemart.operators.frames import union_all
-from tunemart.operators.joins import lookup, measured
-from tunemart.operators.ranking import assign_ids, top_rows
+from tunemart.operators.joins import lookup
+from tunemart.operators.ranking import assign_ids, number_rows, top_rows
 from tunemart.operators.skew import shuffle_partitions
 from tunemart.storage.scratch import materialize
 
@@ -32,8 +32,9 @@ class Baskets:
         basket: An integer column.
         item: The columns that identify an item.
         rarest_first: Order item ids by rising basket count instead of by the item columns.
-        long_basket: Baskets with more items are masked, or once the `mask_bits` are used up, are
-            paired in tiles of this size by many tasks. Neither setting changes any result.
+        long_basket: Baskets with more items are long. What pairing they need is done in tiles of
+            this size by many tasks.
+        mask_bits: How many long baskets share a mask. Neither setting changes any result.
 
     Attributes:
         items: A dictionary of all items, with their number of `baskets`.
@@ -50,111 +51,161 @@ class Baskets:
         long_basket: int = LONG_BASKET,
         mask_bits: int = MASK_BITS,
     ):
-        self.min_support = min_support
+        self.min_support, self._mask_bits = min_support, mask_bits
         members = rows.select(F.col(basket).cast("bigint").alias("basket"), *item).distinct()
         members = materialize(members, "members")
         long = members.groupBy("basket").count().filter(F.col("count") > long_basket)
-        self._masked = [row.basket for row in long.orderBy(F.desc("count")).take(mask_bits)]
-
-        entries = members.groupBy(*item).agg(
-            F.count("*").alias("baskets"), F.bit_or(self._bit_of_basket()).alias("mask")
+        self._long = number_rows(long, [F.desc("count"), "basket"], "number").selectExpr(
+            "basket",
+            "number",
+            f"number DIV {mask_bits} AS word",
+            f"shiftleft(1L, int(number % {mask_bits})) AS bit",
+            f"int(ceil(count / {long_basket})) AS tiles",
+        )
+        self._n_long = self._long.count()
+        placed = lookup(members, self._long, ["basket"])
+
+        # `folded` lays all masks of an item over each other; `kind` is a 128-bit hash of them.
+        entries = placed.groupBy(*item).agg(
+            F.count("*").alias("baskets"),
+            F.count("number").alias("n_long"),
+            F.zeroifnull(F.bit_or("bit")).alias("folded"),
+            F.expr(f"struct({_set_hash_sql(1)}, {_set_hash_sql(2)})").alias("kind"),
         )
         order = ["baskets", *item] if rarest_first else item
         self.items = Dictionary(assign_ids(entries, order, ITEM), item)
 
         frequent = Dictionary(self.items.entries.filter(F.col("baskets") >= min_support), item)
-        encoded, tiles = frequent.encode(members, "mask"), F.lit(1)
-        if self._masked:
-            encoded = lookup(encoded, measured(long), ["basket"], skew_of=members)
-            tiles = F.coalesce(F.ceil(F.col("count") / long_basket).cast("int"), tiles)
-        self._members = measured(encoded.select("basket", ITEM, "mask", tiles.alias("tiles")))
+        encoded = materialize(frequent.encode(placed, "baskets", "n_long", "folded"), "encoded")
+        longest_first = Window.partitionBy(ITEM).orderBy("number")
+        in_long = encoded.filter("number IS NOT NULL")
+        self._in_short = encoded.filter("number IS NULL").withColumn("place", F.lit(None).cast("int"))
+        self._in_long = in_long.withColumn("place", F.row_number().over(longest_first))
+        self._masks = in_long.groupBy(ITEM, "word").agg(F.bit_or("bit").alias("mask"))
 
-    def pairs(self) -> DataFrame:
-        """Every pair item < other with enough `shared` baskets; `mask` has the masked ones."""
-        return self._count(self._meetings(self._members.filter(self._is_paired())))
+    def pairs(self, one_in: int | None = None) -> DataFrame:
+        """Every pair item < other with enough `shared` baskets.
+
+        With `one_in`, these must also be at least one in so many of the baskets of each.
+        """
+        by_share = f"(baskets - 1) DIV {one_in} + 1" if one_in else 0
+        members = self._in_short.unionByName(self._in_long).withColumn(
+            "needed", F.expr(f"greatest({self.min_support}, {by_share})")
+        )
+        looking = members.filter("place IS NULL OR place >= needed")
+        return self._count(_meetings(looking, looking).filter("item < other"))
 
     def baskets_of(self, pairs: DataFrame) -> DataFrame:
         """basket, item and other for each basket that holds one of the stored `pairs`."""
-        found = lookup(self._meetings(self._unmasked()), pairs, [ITEM, "other"], "left_semi")
-        columns = ("basket", ITEM, "other")
-        return found.select(*columns).union(self._with_masked_baskets(pairs).select(*columns))
+        short = lookup(self._short_meetings(), pairs, [ITEM, "other"], "left_semi")
+        bits = f"filter(sequence(0, {self._mask_bits - 1}), n -> bit_get(mask, n) = 1)"
+        numbers = self._common_masks(pairs).selectExpr(
+            ITEM, "other", f"explode(transform({bits}, n -> word * {self._mask_bits} + n)) AS number"
+        )
+        long = lookup(numbers, self._long, ["number"], "inner")
+        return short.select("basket", ITEM, "other").union(long.select("basket", ITEM, "other"))
 
     def top_partners(self, limit: int) -> DataFrame:
         """Each item's best partners by `shared` baskets and then by id, with their `place`."""
-        pairs = self._count(self._meetings(self._unmasked()))
-        partners = pairs.selectExpr(
+        order = [F.desc("shared"), "other"]
+        partners = self._count(self._short_meetings()).selectExpr(
             "inline(array(struct(item, other), struct(other AS item, item AS other)))", "shared"
         )
-        if len(self._masked) >= self.min_support:
-            candidates = union_all([partners, self._partners_by_mask(limit)])
-            partners = candidates.groupBy(ITEM, "other").agg(F.max("shared").alias("shared"))
-        return top_rows(partners, [ITEM], [F.desc("shared"), "other"], limit)
-
-    def _partners_by_mask(self, limit: int) -> DataFrame:
-        """The partners that could make an item's list through masked baskets alone.
-
-        Items with equal masks are interchangeable here and rank by id, so only the first few of
-        each mask can appear on any list, and all items with one mask have the same list.
+        best = top_rows(partners, [ITEM], order, limit)
+        if self._n_long < self.min_support:
+            return best
+        best = materialize(best, "partners")
+        candidates = union_all([best, self._partners_in_long_baskets(best, limit)])
+        partners = candidates.groupBy(ITEM, "other").agg(F.max("shared").alias("shared"))
+        return top_rows(partners, [ITEM], order, limit)
+
+    def _partners_in_long_baskets(self, best: DataFrame, limit: int) -> DataFrame:
+        """The partners that could enter the `best` lists so far through long baskets alone.
+
+        Such a partner must match the last entry of a full list. Items of a kind, which have the
+        same long baskets, are interchangeable here and rank by id: only the first few of each kind
+        can appear on any list, and one item can look for its whole kind.
         """
-        items = self.items.entries.filter(F.bit_count("mask") >= self.min_support)
-        leaders = top_rows(items.select(ITEM, "mask"), ["mask"], [ITEM], limit + 1)
-        leaders = materialize(leaders, "leaders")
-        leaders = self._with_masked_baskets(leaders).filter(self._is_paired())
-        masks = leaders.filter(F.col("place") == 1).select("basket", "mask")
-        others = leaders.selectExpr("basket", "mask AS other_mask", "item AS other")
-        spread = masks.repartition(shuffle_partitions(masks.sparkSession), "mask")
-        scored = (
-            lookup(spread, others, ["basket"], "inner")
-            .selectExpr("mask", "other", "bigint(bit_count(mask & other_mask)) AS shared")
-            .filter(F.col("shared") >= self.min_support)
-            .distinct()
+        items = self.items.entries.filter(F.col("n_long") >= self.min_support)
+        seekers = (
+            items.join(best.filter(F.col("place") == limit), ITEM, "left")
+            .withColumn("needed", F.coalesce("shared", F.lit(self.min_support)))
+            .filter("n_long >= needed")
         )
-        best = top_rows(scored, ["mask"], [F.desc("shared"), "other"], limit + 1)
-        partners = lookup(items, best, ["mask"], "inner").filter("item != other")
-        return partners.select(ITEM, "other", "shared")
-
-    def _meetings(self, members: DataFrame) -> DataFrame:
-        """basket, item < other and their common mask. One task sees one tile of a long basket."""
-        tile = "int(pmod(xxhash64(item), tiles)) AS tile"
-        every_tile = "explode(sequence(0, tiles - 1)) AS tile"
-        left = members.selectExpr("basket", tile, ITEM, "mask")
-        right = members.selectExpr("basket", every_tile, "item AS other", "mask AS other_mask")
-        partitions, keys = shuffle_partitions(members.sparkSession), ["basket", "tile"]
-        return (
-            left.repartition(partitions, *keys)
-            .join(right.repartition(partitions, *keys), keys)
-            .filter("item < other")
-            .selectExpr("basket", ITEM, "other", "mask & other_mask AS mask")
+        scouts = seekers.groupBy("kind").agg(F.min(ITEM).alias(ITEM), F.min("needed").alias("needed"))
+        scouts = materialize(scouts, "scouts")
+        leaders = top_rows(items.select(ITEM, "kind"), ["kind"], [ITEM], limit + 1)
+        looking, offered = (
+            self._in_long.join(side.select(ITEM, "needed"), ITEM).filter("place >= needed")
+            for side in (scouts, leaders.withColumn("needed", F.lit(self.min_support)))
         )
+        counted = self._count(_meetings(looking, offered))
+        found = top_rows(counted, [ITEM], [F.desc("shared"), "other"], limit + 1)
+        by_kind = materialize(found.join(scouts, ITEM).select("kind", "other", "shared"), "found")
+        partners = lookup(seekers.select(ITEM, "kind"), by_kind, ["kind"], "inner", skew_of=items)
+        return partners.filter("item != other").drop("kind")
 
-    def _count(self, meetings: DataFrame) -> DataFrame:
-        shared = F.count_if(self._bit_of_basket() == 0) + F.bit_count("mask")
-        counted = meetings.groupBy(ITEM, "other", "mask").agg(shared.alias("shared"))
-        return counted.filter(F.col("shared") >= self.min_support)
+    def _short_meetings(self) -> DataFrame:
+        members = self._in_short.withColumn("needed", F.lit(self.min_support))
+        return _meetings(members, members).filter("item < other")
 
-    def _unmasked(self) -> DataFrame:
-        return self._members.filter(self._bit_of_basket() == 0)
+    def _count(self, meetings: DataFrame) -> DataFrame:
+        """item, other and shared for the pairs that meet and share as many baskets as they need."""
+        pairs = meetings.groupBy(ITEM, "other", "needed", "n_long", "folded").agg(
+            F.count_if("is_short").alias("shared")
+        )
+        if self._n_long <= self._mask_bits:
+            counted = pairs.withColumn("shared", F.col("shared") + F.bit_count("folded"))
+        else:
+            possible = pairs.filter("shared + if(folded = 0, 0, n_long) >= needed")
+            possible = materialize(possible, "candidates")
+            in_long = self._common_masks(possible.filter("folded != 0"))
+            counted = (
+                union_all([possible, in_long.withColumn("shared", F.bit_count("mask"))])
+                .groupBy(ITEM, "other", "needed")
+                .agg(F.sum("shared").alias("shared"))
+            )
+        return counted.filter("shared >= needed").select(ITEM, "other", "shared")
+
+    def _common_masks(self, pairs: DataFrame) -> DataFrame:
+        """Each stored pair for every `word` in which its items share the baskets in `mask`."""
+        others = self._masks.selectExpr("item AS other", "word", "mask AS other_mask")
+        both = lookup(lookup(pairs, self._masks, [ITEM], "inner"), others, ["other", "word"], "inner")
+        return both.withColumn("mask", F.expr("mask & other_mask")).filter("mask != 0")
+
+
+def _meetings(looking: DataFrame, offered: DataFrame) -> DataFrame:
+    """A row for each basket in which an `item` meets an `other` that it could share enough with.
+
+    In the shortest basket that they share, both have enough longer ones. A task sees one tile of a
+    long basket's lookers. n_long and folded bound the long baskets that the two share.
+    """
+    details = ("baskets", "n_long", "folded", "place", "needed")
+    tile = "int(pmod(xxhash64(item), coalesce(tiles, 1))) AS tile"
+    every_tile = "explode(sequence(0, coalesce(tiles, 1) - 1)) AS tile"
+    left = looking.selectExpr("basket", tile, ITEM, *details)
+    right = offered.selectExpr(
+        "basket", every_tile, "item AS other", *(f"{name} AS other_{name}" for name in details)
+    )
+    partitions, keys = shuffle_partitions(looking.sparkSession), ["basket", "tile"]
+    return (
+        left.repartition(partitions, *keys)
+        .join(right.repartition(partitions, *keys), keys)
+        .filter("least(baskets, other_baskets, place, other_place) >= greatest(needed, other_needed)")
+        .selectExpr(
+            "basket",
+            ITEM,
+            "other",
+            "place IS NULL AS is_short",
+            "greatest(needed, other_needed) AS needed",
+            "least(n_long, other_n_long) AS n_long",
+            "folded & other_folded AS folded",
+        )
+    )
 
-    def _is_paired(self) -> Column:
-        """Whether an item must look for partners in a basket.
 
-        In a masked basket it must only if enough larger ones hold it too. A pair with its whole
-        support in masked baskets still meets in the smallest of them.
-        """
-        bit = self._bit_of_basket()
-        larger = F.bit_count(F.col("mask").bitwiseAND(bit - 1))
-        return (bit == 0) | (larger >= self.min_support - 1)
-
-    def _bit_of_basket(self) -> Column:
-        """A masked basket's bit, lowest for the largest; 0 for any other."""
-        cases = " ".join(f"WHEN {basket}L THEN {1 << n}L" for n, basket in enumerate(self._masked))
-        return F.expr(f"CASE basket {cases} ELSE 0L END" if cases else "0L")
-
-    def _with_masked_baskets(self, rows: DataFrame) -> DataFrame:
-        """Each row once for every `basket` in its mask."""
-        baskets = F.explode(F.lit(self._masked).cast("array<bigint>"))
-        candidates = rows.filter(F.col("mask") != 0).withColumn("basket", baskets)
-        return candidates.filter(F.col("mask").bitwiseAND(self._bit_of_basket()) != 0)
+def _set_hash_sql(seed: int) -> str:
+    return f"bit_xor(xxhash64({seed}, number)) FILTER (WHERE number IS NOT NULL)"
 
 
 def frequent_sets(baskets: Baskets, max_size: int) -> DataFrame:

@@ -51,7 +51,7 @@ class OrderedGroups:
         cls, sample_of: DataFrame, keys: Sequence[str], order: Sequence[str], slice_by: Column
     ) -> OrderedGroups:
         """Slice only the groups that are large in `sample_of`; the others cost a plain window."""
-        return cls(keys, order, F.when(HotKeys.measure(sample_of, keys).may_be_hot(), slice_by))
+        return cls(keys, order, F.when(HotKeys.measure(sample_of, keys).is_listed(), slice_by))
 
     def annotate(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure."""

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MAX_HOT_KEYS = 256
 SAMPLE_FRACTION = 0.01
 # A rare key can be sampled this often by chance.
 _CHANCE_SIGHTINGS = 4
@@ -31,32 +31,31 @@ class HotKeys:
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-        """Find, in a sample, the keys that would fill over a quarter of a task on their own."""
+        """Find, in a sample, all keys that would fill over a quarter of a task on their own.
+
+        There cannot be more of them than quarters of tasks. Each is split a power of two ways.
+        """
+        quarters = 4 * shuffle_partitions(rows.sparkSession)
         sample = rows.select(*keys).sample(SAMPLE_FRACTION, seed=0)
         counts = sample.select(F.xxhash64(*keys).alias("key")).rollup("key").count()
-        heaviest = dict(counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
-        quarter_task = heaviest.pop(None, 0) / shuffle_partitions(rows.sparkSession) / 4
+        heaviest = dict(counts.orderBy(F.desc("count")).take(quarters + 1))
+        quarter_task = heaviest.pop(None, 0) / quarters
         limit = max(quarter_task, _CHANCE_SIGHTINGS)
-        hot = {key: count for key, count in heaviest.items() if count > limit}
-        return cls(keys, {key: math.ceil(count / quarter_task) for key, count in hot.items()})
+        hot = {key: count / quarter_task for key, count in heaviest.items() if count > limit}
+        return cls(keys, {key: 1 << math.ceil(math.log2(size)) for key, size in hot.items()})
 
     def is_listed(self) -> Column:
-        return F.expr(self._is_listed_sql())
-
-    def may_be_hot(self) -> Column:
-        """Whether a row's key is listed; true for all rows if there were too many to list."""
-        return F.lit(True) if len(self.ways) >= MAX_HOT_KEYS else self.is_listed()
+        return self._is_among(list(self.ways))
 
     def ways_of_row(self) -> Column:
         """Into how many parts a row's key is split; 1 unless it is listed."""
-        if not self.ways:
-            return F.lit(1)
-        ways = ", ".join(f"{hashed}L, {ways}" for hashed, ways in self.ways.items())
-        return F.expr(f"if({self._is_listed_sql()}, map({ways})[{self._hash_sql()}], 1)")
-
-    def _is_listed_sql(self) -> str:
-        listed = ", ".join(f"{hashed}L" for hashed in self.ways)
-        return f"{self._hash_sql()} IN ({listed})" if listed else "false"
-
-    def _hash_sql(self) -> str:
-        return f"xxhash64({', '.join(f'`{name}`' for name in self.keys)})"
+        by_ways = defaultdict(list)
+        for hashed, ways in self.ways.items():
+            by_ways[ways].append(hashed)
+        cases = (F.when(self._is_among(hashes), ways) for ways, hashes in by_ways.items())
+        return F.when(self.is_listed(), F.coalesce(*cases, F.lit(1))).otherwise(1)
+
+    def _is_among(self, hashes: list[int]) -> Column:
+        key = f"xxhash64({', '.join(f'`{name}`' for name in self.keys)})"
+        listed = ", ".join(f"{hashed}L" for hashed in hashes)
+        return F.expr(f"{key} IN ({listed})" if hashes else "false")

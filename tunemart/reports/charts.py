@@ -42,7 +42,8 @@ def local_favourites(events: DataFrame, size: int = 5) -> DataFrame:
 
     leaders = top_rows(counts, ["location"], [F.desc("plays"), "artist"], size)
     local_share = F.col("plays") / F.col("location_plays")
-    return leaders.join(by_location, "location").join(by_artist, "artist").select(
+    located = measured(leaders.join(by_location, "location"))
+    return lookup(located, by_artist, ["artist"], "inner").select(
         "location",
         "place",
         "artist",
