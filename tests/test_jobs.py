@@ -4,6 +4,7 @@ import os
 from dataclasses import replace
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import (
@@ -13,6 +14,7 @@ from tests.support import (
     event,
     events_frame,
     log_line,
+    plan_of,
     rows_of,
     sample_dir,
     sql_rows,
@@ -26,7 +28,7 @@ from tunemart.plans.daily_plays import DAILY_PLAYS, DailyPlays
 from tunemart.plans.inserts import insert_staged, insert_star_tables
 from tunemart.plans.staging import IncrementalLoader, event_feed
 from tunemart.registry import QUERIES
-from tunemart.schema import EVENT_STAGING, SONGS
+from tunemart.schema import BY_MONTH, EVENT_STAGING, SONGS
 from tunemart.sources.dataset import read_events, read_staging
 from tunemart.storage.warehouse import Warehouse
 
@@ -68,6 +70,51 @@ def test_reset_empties_every_table_and_lists_its_columns(spark, config):
     assert rows_of(jobs.reset(spark, config)) == columns
 
 
+def test_reports_count_their_own_load_and_empty_files(spark, config, tmp_path):
+    write_file(tmp_path / "song_data/A/empty.json", "")
+    loaded = [(1, "log_events_staging", 2, 4, 3, 1), (2, "songs_staging", 2, 1, 1, 0)]
+    for _ in range(2):
+        assert_rows(jobs.load(spark, config), loaded)
+    for _ in range(2):
+        assert_rows(jobs.insert(spark, config).filter("step = 2"), [(2, "users", 6, 4, 2)])
+
+
+def test_the_load_report_reads_no_raw_text(spark):
+    plan = plan_of(QUERIES["load_staging"](spark, sample_dir("sf0.001")))
+    assert "line_text" not in plan and "body" not in plan
+
+
+def test_a_second_backfill_loads_only_the_repaired_folder(spark, config, warehouse, tmp_path):
+    def log_folders():
+        return jobs.backfill(spark, config).filter("folder LIKE 'log%'").drop("table_name")
+
+    february = ("log_data/2025/02", "committed", 2, None)
+    failed = ("log_data/2025/03", "failed", 0, "log_data/2025/03/b.json")
+    assert_rows(log_folders(), [february, failed])
+    write_file(tmp_path / "log_data/2025/03/b.json", log_line())
+    assert_rows(log_folders(), [february, ("log_data/2025/03", "committed", 1, None)])
+    assert_rows(jobs.load_new(spark, config), [(EVENT_STAGING.name, 3, 0), ("songs_staging", 1, 0)])
+
+
+def test_a_file_staged_after_its_day_was_closed_is_merged_once(spark, config, warehouse, tmp_path):
+    def deliver(name, day, user):
+        moment = at(f"2025-02-{day} 12:00+00:00").timestamp()
+        os.utime(write_file(tmp_path / "log_data" / name, log_line(userId=user)), (moment, moment))
+        jobs.load_new(spark, config)
+
+    def plays_after_closing(day):
+        jobs.close_day(spark, config, date(2025, 2, day))
+        return warehouse.table("daily_plays").read().first().plays
+
+    deliver("on_time.json", 10, 1)
+    deliver("next_day.json", 11, 2)
+    assert plays_after_closing(10) == 1
+    deliver("late.json", 10, 3)
+    assert [plays_after_closing(day) for day in (11, 11, 10)] == [3, 3, 3]
+    users = warehouse.table("current_users").read().select("user_id", "inserted_month")
+    assert_rows(users, [(user, date(2025, 2, 1)) for user in (1, 2, 3)])
+
+
 def test_a_strict_load_aborts_and_says_where(spark, config, warehouse):
     with pytest.raises(ConstraintViolation, match="malformed at log_data/2025/03/b.json:2"):
         jobs.load(spark, replace(config, strict=True))
@@ -119,6 +166,7 @@ def test_the_balance_shows_a_skipped_and_a_doubled_insert(spark, config):
     for stored in (0, 3, 6):
         expected = (date(2025, 2, 1), 3, stored, 3, stored, stored == 3)
         assert_rows(jobs.reconcile(spark, config), [expected])
+        assert_rows(QUERIES["audit_daily_balance"](spark, config.warehouse), [expected])
         jobs.insert(spark, config)
 
 
@@ -127,8 +175,8 @@ def test_a_resumed_load_keeps_keys_and_quarantines_each_row_once(spark, warehous
     with pytest.raises(InterruptedError):
         insert_star_tables(stopping_at(warehouse, SONGS.name), *staged, "load")
     stored_facts = rows_of(warehouse.table("songplays").read())
-    assert warehouse.table(SONGS.name).unused_folders()
     insert_star_tables(warehouse, *staged, "load")
+    assert ["/songs/" in path for path in warehouse.unused_paths() if "load=" in path] == [True]
     assert rows_of(warehouse.table("songplays").read()) == stored_facts
     for name, rejected in sql_rows(odd_dir, REJECTED_ROWS):
         assert warehouse.table(name).rejects().count() == rejected
@@ -215,9 +263,23 @@ def test_stored_files_follow_the_declared_layout(spark):
     assert_rows(found, expected)
 
 
-def test_compacted_facts_lie_in_one_sorted_file_per_bucket(spark, odd_dir):
+def test_the_layout_audit_finds_an_unsorted_file_and_a_misplaced_row(spark, config, tmp_path):
+    jobs.rebuild(spark, config)
+    (file,) = (tmp_path / "warehouse/songplays").rglob("*.parquet")
+    rows = pq.ParquetFile(file).read()
+    bucket = int(file.name.split("_")[1][:5])
+    pq.write_table(rows[::-1], file.with_name(f"unsorted_{bucket:05}.parquet"))
+    pq.write_table(rows[:1], file.with_name(f"misplaced_{bucket + 1:05}.parquet"))
+    report = QUERIES["audit_table_layout"](spark, config.warehouse)
+    faults = report.filter("misplaced_rows + unsorted_rows > 0")
+    assert_rows(faults.select("table_name", "misplaced_rows", "unsorted_rows"), [("songplays", 1, 1)])
+
+
+def test_compacted_facts_lie_in_one_sorted_file_per_month_and_bucket(spark, odd_dir):
     report = QUERIES["compact_songplays"](spark, odd_dir).orderBy("moment")
     after, before = report.collect()
     assert [(after.row_count,)] == sql_rows(odd_dir, "SELECT count(*) FROM {{facts}}")
-    assert before.files > after.files == spark.sparkContext.defaultParallelism
+    bucket = f"pmod(hash(start_time), {spark.sparkContext.defaultParallelism})"
+    places = QUERIES["build_songplays"](spark, odd_dir).selectExpr(BY_MONTH, bucket).distinct()
+    assert before.files > after.files == places.count()
     assert (after.row_count, after.misplaced_rows, after.unsorted_rows) == (before.row_count, 0, 0)

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, at, catalogue_frame, rows_of, song
 from tunemart.operators.constraints import ConstraintViolation
 from tunemart.plans.star import select_songs
-from tunemart.schema import SONGPLAYS, SONGS, Field, TableSpec, text
+from tunemart.schema import SONGPLAYS, SONGS, TIME, Field, TableSpec, text
+from tunemart.session import session_settings
+from tunemart.storage import layout
 from tunemart.storage.manifest import ConcurrentWriteError
-from tunemart.storage.merge import compact, upsert
+from tunemart.storage.merge import compact, revise, upsert
 from tunemart.storage.scratch import materialize, shared_root
 from tunemart.storage.warehouse import Warehouse
 
@@ -54,6 +56,14 @@ def test_a_strict_write_commits_nothing_and_names_the_column(spark, warehouse):
     assert table.rejects().isEmpty()
 
 
+@pytest.mark.parametrize("spec", [NOTES, replace(NOTES, distribute_by="id")])
+def test_a_strict_write_ends_at_its_first_bad_row(spark, warehouse, spec):
+    endless = spark.range(10**13, numPartitions=1).selectExpr("nullif(id % 1000, 0) AS id")
+    with pytest.raises(ConstraintViolation, match="notes.id: null_value"):
+        warehouse.create(spec).append(endless, strict=True)
+    assert not list(Path(str(warehouse.folder)).rglob("*.parquet"))
+
+
 def test_a_write_whose_tasks_fail_leaves_no_row(spark, warehouse):
     table = warehouse.create(NOTES)
     numbers = spark.range(100, numPartitions=4)
@@ -127,7 +137,7 @@ def test_drop_and_create_repeat_safely_and_delete_nothing(spark, warehouse):
         table.read()
     assert warehouse.create(NOTES).read().isEmpty()
     assert before.count() == 1
-    assert [Path(folder).is_dir() for folder in table.unused_folders()] == [True]
+    assert [Path(path).is_dir() for path in table.unused_paths()] == [True, False, False, False]
 
 
 def test_the_declaration_is_stored_with_the_table(spark, warehouse):
@@ -171,6 +181,72 @@ def test_compaction_keeps_rows_keys_rejects_and_load_ids(spark, warehouse):
     assert table.read().select("songplay_id").distinct().count() == 160
 
 
+def test_a_month_is_read_and_compacted_without_the_others(spark, warehouse):
+    table, january = warehouse.create(SONGPLAYS), facts(spark, 40)
+    february = january.withColumn("start_time", F.expr("start_time + INTERVAL 1 MONTH"))
+    table.append(january.union(february))
+    table.append(february)
+    january_files = table.read(sections=["2024-01-01"]).inputFiles()
+    assert spark.read.parquet(*january_files).count() == 40
+    compact(table)
+    assert table.read(sections=["2024-01-01"]).inputFiles() == january_files
+    assert [load.sections for load in table.manifest.loads] == [["2024-01-01"], ["2024-02-01"]]
+    assert table.read(sections=["2024-02-01"]).count() == 80
+
+
+def test_files_of_a_sorted_table_share_no_key_but_a_hot_one(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(layout, "_ONE_FILE_BYTES", 0)
+    rows = spark.range(9000, numPartitions=12).selectExpr("if(id % 3 = 0, id % 999, 500) AS id")
+    table = warehouse.create(replace(NOTES, sort_by=("id",)))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        table.append(rows)
+    files = table.read_with_positions().groupBy("file").agg(F.min("id"), F.max("id"), F.count("*"))
+    ranges = rows_of(files.drop("file"))
+    assert len(ranges) == 4 and max(size for _, _, size in ranges) < 3000
+    assert all(earlier[1] <= later[0] for earlier, later in zip(ranges, ranges[1:]))
+
+
+def test_buckets_follow_the_first_load_and_are_shared(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("tunemart.storage.warehouse._INPUT_BYTES_PER_BUCKET", 800)
+    first, second = warehouse.create(SONGPLAYS), warehouse.create(TIME)
+    first.append(facts(spark, 900))
+    second.append(facts(spark, 1).select("start_time"))
+    assert first.manifest.buckets == second.manifest.buckets == 9
+
+
+def test_revisions_stay_exact_and_few_as_small_loads_are_merged(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("tunemart.storage.merge.LOADS_PER_MERGE", 2)
+    table = warehouse.create(replace(NOTES, revised_by=("id",)))
+    revise(table, notes(spark, (0, "old"), (1, "old"), (2, "old")), "notes#0")
+    for number in range(1, 7):
+        removal = notes(spark, (1, None)).withColumn("is_removed", F.lit(True))
+        revise(table, removal if number == 4 else notes(spark, (0, str(number))), f"notes#{number}")
+    assert_rows(table.read(), [(0, "6"), (2, "old")])
+    assert [load.level for load in table.manifest.loads] == [2, 1, 0]
+    with warehouse.registered() as database:
+        assert_rows(spark.table(f"{database}.notes"), [(0, "6"), (2, "old")])
+
+
+def test_unused_paths_are_all_that_is_neither_live_nor_being_written(spark, warehouse):
+    def parquet_files(*folders):
+        return {file.name + file.parent.name for x in folders for file in Path(x).rglob("*.parquet")}
+
+    def check(spec, written):
+        needed = {str(Path(x[5:]).parent) for x in table.read().union(written).inputFiles()}
+        unused = parquet_files(*warehouse.unused_paths())
+        assert len(unused) == 3
+        assert parquet_files(str(warehouse.folder)) - unused == parquet_files(*needed)
+
+    spec = replace(NOTES, section_by="id % 2")
+    for _ in range(2):
+        warehouse.table(spec.name).drop()
+        table = warehouse.create(spec)
+        upsert(table, notes(spark, (1, "a"), (2, "b")))
+    upsert(table, notes(spark, (1, "c")))
+    running = Warehouse(spark, str(warehouse.folder), before_commit=check)
+    assert running.table(spec.name).append(notes(spark, (4, "d")))
+
+
 def test_a_temporary_registration_leaves_the_catalog_and_the_files_as_they_were(spark, warehouse):
     table = warehouse.create(NOTES)
     table.append(notes(spark, (1, "a")))

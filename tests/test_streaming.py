@@ -15,6 +15,7 @@ from tests.support import (
     at,
     event,
     log_line,
+    rows_of,
     write_file,
 )
 from tunemart.plain_sql import plain_sql
@@ -96,6 +97,33 @@ def test_a_late_event_joins_two_visits_across_midnight(spark, tmp_path):
     assert_rows(feed.job().catch_up().read(), [(1, start, end, 3, 2)])
 
 
+def test_a_late_event_falls_into_a_visit_of_many_days(spark, tmp_path):
+    moments = [at("2024-11-05") + timedelta(minutes=30 * step) for step in range(300)]
+    feed = Feed(spark, tmp_path, visits.visits)
+    for rows in (moments, moments[5:6]):
+        feed.deliver([event(ts=ts) for ts in rows])
+        stored = feed.job().catch_up().read()
+    assert_rows(stored, [(1, moments[0], moments[-1], 301, 301)])
+
+
+@pytest.mark.parametrize(
+    ("make_job", "changes"),
+    [(totals.listener_state, 1), (visits.visits, 2), (adverts.advert_responses, 2)],
+)
+def test_one_old_event_writes_only_the_rows_that_it_changes(spark, tmp_path, make_job, changes):
+    start, feed = at("2024-11-01 10:00"), Feed(spark, tmp_path, make_job)
+    feed.deliver(
+        event(user_id=owner, session_id=owner, ts=start + timedelta(hours=hour), page="Advert")
+        for owner in range(30)
+        for hour in range(0, 200, 5)
+    )
+    files = set(feed.job().catch_up().read().inputFiles())
+    feed.deliver([event(user_id=7, session_id=7, ts=start + timedelta(minutes=5), page="Plans")])
+    files_now = set(feed.job().catch_up().read().inputFiles())
+    written = rows_of(spark.read.parquet(*(files_now - files)))
+    assert files < files_now and [row[0] for row in written] == [7] * changes
+
+
 def test_a_late_response_replaces_the_unanswered_advert_of_the_day_before(spark, tmp_path):
     advert, response = at("2024-11-05 23:55"), at("2024-11-06 00:05")
     feed = Feed(spark, tmp_path, adverts.advert_responses)

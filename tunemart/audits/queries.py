@@ -79,17 +79,14 @@ def audit_session_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_table_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill the star tables, and check their files against the declared distribution and order."""
-    warehouse = Warehouse.scratch(spark)
-    insert_star_tables(warehouse, *read_staging(spark, data_dir))
+    """Check the files of the stored star tables against the declared distribution and order."""
+    warehouse = _star_tables(spark, data_dir)
     return union_all(layout.file_layout(warehouse.table(spec.name)) for spec in STAR_TABLES)
 
 
 def audit_daily_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill the star tables, and reconcile the stored facts and times with staging day by day."""
-    warehouse, staged = Warehouse.scratch(spark), read_staging(spark, data_dir)
-    insert_star_tables(warehouse, *staged)
-    return balance.daily_balance(warehouse, *staged)
+    """Reconcile the stored facts and times with staging day by day."""
+    return balance.daily_balance(_star_tables(spark, data_dir), *read_staging(spark, data_dir))
 
 
 def profile_staging(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,3 +95,12 @@ def profile_staging(spark: SparkSession, data_dir: str) -> DataFrame:
         staged_rows.column_profile(rows).select(F.lit(spec.name).alias("table_name"), "*")
         for spec, rows in zip(STAGING_TABLES, read_staging(spark, data_dir))
     )
+
+
+def _star_tables(spark: SparkSession, data_dir: str) -> Warehouse:
+    """The warehouse in a data folder. An export has no star tables, so they are filled from it."""
+    warehouse = Warehouse(spark, data_dir)
+    if not any(warehouse.table(spec.name).exists() for spec in STAGING_TABLES):
+        warehouse = Warehouse.scratch(spark)
+        insert_star_tables(warehouse, *read_staging(spark, data_dir))
+    return warehouse

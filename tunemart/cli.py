@@ -71,6 +71,7 @@ def _parser() -> argparse.ArgumentParser:
     job("reset", jobs.reset)
     job("load", jobs.load, "load_id").add_argument("--load-id", help="makes a retry add nothing")
     job("load-new", jobs.load_new)
+    job("backfill", jobs.backfill)
     job("insert", jobs.insert, "load_id").add_argument("--load-id", help="resumes a stopped run")
     job("rebuild", jobs.rebuild)
     job("refresh", jobs.refresh)

@@ -21,7 +21,8 @@ class Config:
         log_framing, song_framing: How JSON objects lie in the files: one per "line", one per
             "file", or "concatenated" with any white space between them.
         strict: Abort a load at a bad row instead of setting the row aside.
-        buckets: The bucket count of newly created distributed tables; by default one per core.
+        buckets: The bucket count of new distributed tables; by default it follows the size of
+            their first load.
     """
 
     warehouse: str

@@ -6,29 +6,55 @@ checks are expressions that run in the same pass as the write.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import json
+import re
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunemart.schema import Field, TableSpec, text
+from tunemart.schema import ORIGIN, Field, TableSpec, text
 
 FAULT_COLUMN = "fault_column"
 FAULT_REASON = "fault_reason"
 RAW_TEXT = "raw_text"
 FAULT_FIELDS = (text(FAULT_COLUMN), text(FAULT_REASON), text(RAW_TEXT))
 
+_VIOLATION = "constraint violation"
+_EXAMPLE_CHARS = 500
+
 
 class ConstraintViolation(ValueError):
     """A strict write met an invalid row and committed nothing."""
 
-    def __init__(self, table: str, row: dict, quarantine: str):
-        self.table, self.row = table, row
-        self.column, self.reason = row[FAULT_COLUMN], row[FAULT_REASON]
+    def __init__(self, table: str, fault: dict):
+        self.table, self.column, self.reason = table, fault.get(FAULT_COLUMN), fault[FAULT_REASON]
         target = f"{table}.{self.column}" if self.column else table
-        origin = f" at {row['file_path']}:{row['line_no']}" if row.get("file_path") else ""
-        super().__init__(f"{target}: {self.reason}{origin}; all invalid rows are in {quarantine}")
+        origin = "at {file_path}:{line_no}" if "line_no" in fault else "in {example}"
+        super().__init__(f"{target}: {self.reason} {origin.format(**fault)}")
+
+
+def raise_violation(checked: DataFrame) -> Column:
+    """Fails the task that evaluates it, with the row's fault. `reporting_violations` reads that."""
+    origin = (field.name for field in ORIGIN if field.name in checked.columns)
+    example = F.left(F.to_json(F.struct(*checked.columns)), F.lit(_EXAMPLE_CHARS)).alias("example")
+    fault = F.to_json(F.struct(FAULT_COLUMN, FAULT_REASON, *origin, example))
+    return F.raise_error(F.concat(F.lit(f"{_VIOLATION} "), F.hex(fault)))
+
+
+@contextmanager
+def reporting_violations(table: str) -> Iterator[None]:
+    """Turn a job that `raise_violation` ends into a `ConstraintViolation`."""
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as error:
+        if found := re.search(f"{_VIOLATION} ([0-9A-F]+)", str(error)):
+            raise ConstraintViolation(table, json.loads(bytes.fromhex(found[1]))) from None
+        raise
 
 
 class Rule(NamedTuple):

@@ -1,8 +1,8 @@
-"""Replaying staged history as successive batches."""
+"""Taking staged rows as successive batches: month by month, or as days are closed."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from datetime import date
 from typing import NamedTuple
 
@@ -11,17 +11,40 @@ from pyspark.sql import functions as F
 
 from tunemart.functions.calendar import month_start
 from tunemart.operators.frames import union_all
+from tunemart.storage.table import StoredTable
 
 
 class Batch(NamedTuple):
-    """Staged rows that are applied together. `day` orders batches and identifies a retry."""
+    """Staged rows that are applied together.
+
+    `day` orders batches. It identifies a retry, together with the last staging load that was read.
+    """
 
     day: date
     rows: DataFrame
+    last_staged: str | None = None
 
     @property
     def load_id(self) -> str:
-        return self.day.isoformat()
+        return str(self.day) if self.last_staged is None else f"{self.day}+{self.last_staged}"
+
+
+def due_by(day: date, staging: StoredTable, applied: Sequence[str]) -> Batch:
+    """The rows delivered up to `day` that the batches with the `applied` ids did not have.
+
+    Those are the later days of the loads that they read, and all days of loads staged since. If
+    staging has been rebuilt meanwhile, it is taken to hold the closed days as they were.
+    """
+    staged = [load.load_id for load in staging.manifest.loads if load.sections]
+    rows = staging.read(bookkeeping=True)
+    if earlier := [load_id.split("+", 1) for load_id in applied if "+" in load_id]:
+        closed, last_read = date.fromisoformat(earlier[-1][0]), earlier[-1][1]
+        marks = ["", *staged]
+        unread = staged[marks.index(last_read) :] if last_read in marks else []
+        is_closed = F.col("load_date") <= F.lit(closed)
+        late = staging.read(loads=set(unread), bookkeeping=True).filter(is_closed)
+        day, rows = max(day, closed), rows.filter(~is_closed).union(late)
+    return Batch(day, rows.filter(F.col("load_date") <= F.lit(day)), staged[-1] if staged else "")
 
 
 def load_months(*staged: DataFrame) -> list[date]:

@@ -38,15 +38,21 @@ class DailyPlays:
         self.summary = warehouse.create(DAILY_PLAYS)
         self._listener_days = warehouse.create(LISTENER_DAYS)
 
+    def batch_ids(self) -> list[str]:
+        """The batches whose plays have been counted."""
+        return self._listener_days.load_ids()
+
     def refresh(self, batch: Batch) -> None:
-        """Restate the dates that the batch touches. A retry finishes what is left, or nothing."""
-        if batch.load_id in self.summary.load_ids():
-            return
+        """Restate the dates that the batch touches, and any that a stopped run left undone."""
         self._listener_days.append(_listener_days(batch), batch.load_id)
-        touched = self.summary.sections_of(self._listener_days.read(loads=[batch.load_id]))
+        summarised = self.summary.source_ids()
+        due = [load_id for load_id in self.batch_ids() if load_id not in summarised]
+        if not due:
+            return
+        touched = self.summary.sections_of(self._listener_days.read(loads=due))
         dates = ", ".join(f"DATE '{day}'" for day in touched) or "NULL"
         days = self._listener_days.read().filter(f"play_date IN ({dates})")
-        self.summary.append(_summarise(days), batch.load_id, replacing=touched)
+        self.summary.append(_summarise(days), batch.load_id, replacing=touched, sources=due)
 
 
 def _listener_days(batch: Batch) -> DataFrame:

@@ -77,7 +77,7 @@ def current_users_table(warehouse: Warehouse) -> StoredTable:
             Field("last_ts", TIMESTAMP),
             Field("inserted_month", "date"),
             Field("updated_month", "date"),
-            section_by=shard_by("user_id", warehouse.buckets),
+            section_by=shard_by("user_id", warehouse.shards),
         )
     )
 
@@ -88,14 +88,14 @@ def current_songs_table(warehouse: Warehouse) -> StoredTable:
             "current_songs",
             Field("first_load_date", "date"),
             Field("last_load_date", "date"),
-            section_by=shard_by("song_id", warehouse.buckets),
+            section_by=shard_by("song_id", warehouse.shards),
         )
     )
 
 
 def merge_users(table: StoredTable, batch: Batch) -> None:
     """Merge a batch of events into `current_users_table`. Late plays never undo newer values."""
-    months = {name: F.lit(batch.day) for name in ("inserted_month", "updated_month")}
+    months = dict.fromkeys(["inserted_month", "updated_month"], F.lit(batch.day.replace(day=1)))
     changes = _user_versions(batch.rows).drop("plays").withColumns(months)
     invalid = select_users(batch.rows, F.col("ts").alias("last_ts")).filter(~is_valid(USERS))
     _merge_versions(table, changes, invalid, _reduce_users, batch.load_id)

@@ -13,9 +13,13 @@ from tunemart.session import literal_rows
 from tunemart.storage.warehouse import Warehouse
 
 
-def count_rows(warehouse: Warehouse, specs: Sequence[TableSpec]) -> DataFrame:
+def count_rows(
+    warehouse: Warehouse, specs: Sequence[TableSpec], load_id: str | None = None
+) -> DataFrame:
     """A row per table, with its place in `specs` as step. Only selected columns are computed.
 
+    With a `load_id`, only the rows of that load are counted.
+
     Attributes of the result:
         row_count, rows_rejected: Its stored and its quarantined rows.
         distinct_keys: The different values of its primary key; null if it has none.
@@ -28,8 +32,9 @@ def count_rows(warehouse: Warehouse, specs: Sequence[TableSpec]) -> DataFrame:
         name = (f"{step} AS step", f"'{spec.name}' AS table_name")
         key = f"string({spec.primary_key or 'NULL'}) AS key"
         matched = "artist_id IS NOT NULL" if spec.name == SONGPLAYS.name else "false"
-        rows.append(table.read().selectExpr(*name, "true AS stored", key, f"{matched} AS matched"))
-        rows.append(table.rejects().selectExpr(*name, "false AS stored"))
+        valid = table.read(loads=[load_id] if load_id else None)
+        rows.append(valid.selectExpr(*name, "true AS stored", key, f"{matched} AS matched"))
+        rows.append(table.rejects(load_id).selectExpr(*name, "false AS stored"))
 
     table_name, stored = F.col("table_name"), F.col("stored")
     has_key = table_name.isin([spec.name for spec in specs if spec.primary_key])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,15 +14,20 @@ from tunemart.audits.layout import file_layout
 from tunemart.config import Config
 from tunemart.operators.frames import union_all
 from tunemart.plans import dimensions
-from tunemart.plans.batches import Batch
+from tunemart.plans.batches import due_by
 from tunemart.plans.daily_plays import DailyPlays
 from tunemart.plans.inserts import insert_staged, insert_star_tables
 from tunemart.plans.inventory import count_rows, describe_columns, table_sizes
-from tunemart.plans.staging import IncrementalLoader, JsonFeed, ledger_of, load_feed, staging_feeds
-from tunemart.schema import STAGING_TABLES, STAR_TABLES, WAREHOUSE_TABLES
+from tunemart.plans.staging import (
+    FOLDER_DEPTHS,
+    IncrementalLoader,
+    ledger_of,
+    load_feed,
+    load_sound_folders,
+    staging_feeds,
+)
+from tunemart.schema import STAGING_TABLES, STAR_TABLES, WAREHOUSE_TABLES, TableSpec
 from tunemart.session import literal_rows
-from tunemart.sources.dataset import read_staging
-from tunemart.sources.json_records import has_content
 from tunemart.storage import merge
 from tunemart.storage.warehouse import Warehouse
 
@@ -36,17 +42,31 @@ def reset(spark: SparkSession, config: Config) -> DataFrame:
 
 
 def load(spark: SparkSession, config: Config, load_id: str | None = None) -> DataFrame:
-    """Append all event logs and then all catalogue files to staging; account for every record."""
+    """Append all event logs and then all catalogue files to staging; account for every record.
+
+    Each record ends as one stored or one quarantined row, so the raw text is read only once.
+    """
     warehouse, feeds = Warehouse.open(spark, config), staging_feeds(spark, config)
+    load_id = load_id or uuid.uuid4().hex
     for feed in feeds:
         load_feed(warehouse, feed, load_id, config.strict)
-    delivered = union_all(_delivered(feed) for feed in feeds)
-    return (
-        count_rows(warehouse, STAGING_TABLES)
-        .join(delivered, "table_name")
-        .selectExpr(
-            "step", "table_name", "files", "records", "row_count AS rows_loaded", "rows_rejected"
-        )
+    files = union_all(_of_table(feed.spec, feed.source.file_count()) for feed in feeds)
+    return count_rows(warehouse, STAGING_TABLES, load_id).join(files, "table_name").selectExpr(
+        "step",
+        "table_name",
+        "files",
+        "row_count + rows_rejected AS records",
+        "row_count AS rows_loaded",
+        "rows_rejected",
+    )
+
+
+def backfill(spark: SparkSession, config: Config) -> DataFrame:
+    """Stage folder by folder what no load has taken; a bad record voids only its own folder."""
+    warehouse = Warehouse.open(spark, config)
+    return union_all(
+        _of_table(feed.spec, load_sound_folders(warehouse, feed, depth))
+        for feed, depth in zip(staging_feeds(spark, config), FOLDER_DEPTHS)
     )
 
 
@@ -66,14 +86,14 @@ def insert(
 ) -> DataFrame:
     """Fill the star tables from the `staged` events and catalogue, or the warehouse's own.
 
-    Pass the `load_id` of a stopped run to finish it.
+    Pass the `load_id` of a stopped run to finish it. The report counts that load alone.
     """
-    warehouse = Warehouse.open(spark, config)
+    warehouse, load_id = Warehouse.open(spark, config), load_id or uuid.uuid4().hex
     if staged:
         insert_star_tables(warehouse, *staged, load_id, strict=config.strict)
     else:
         insert_staged(warehouse, load_id, strict=config.strict)
-    return count_rows(warehouse, STAR_TABLES).selectExpr(
+    return count_rows(warehouse, STAR_TABLES, load_id).selectExpr(
         "step",
         "table_name",
         "row_count + rows_rejected AS rows_selected",
@@ -107,24 +127,22 @@ def refresh(spark: SparkSession, config: Config, arrived_before: Column | None =
 def close_day(spark: SparkSession, config: Config, day: date) -> DataFrame:
     """Merge a finished day's deliveries into current_users, current_songs and daily_plays.
 
-    Each table takes a day once, so a second run only finishes what the first left undone.
+    Each table takes every row delivered up to that day once, also if it was staged after its own
+    day was closed. A second run only finishes what the first left undone.
     """
     warehouse = Warehouse.open(spark, config)
-    events, catalogue = (
-        Batch(day, rows.filter(F.col("load_date") == F.lit(day)))
-        for rows in read_staging(spark, config.warehouse)
-    )
+    events, catalogue = (warehouse.table(spec.name) for spec in STAGING_TABLES)
     users = dimensions.current_users_table(warehouse)
     songs = dimensions.current_songs_table(warehouse)
     daily = DailyPlays(warehouse)
-    dimensions.merge_users(users, events)
-    dimensions.merge_songs(songs, catalogue)
-    daily.refresh(events)
+    dimensions.merge_users(users, due_by(day, events, users.load_ids()))
+    dimensions.merge_songs(songs, due_by(day, catalogue, songs.load_ids()))
+    daily.refresh(due_by(day, events, daily.batch_ids()))
     return table_sizes(warehouse, [users.spec, songs.spec, daily.summary.spec])
 
 
 def compact(spark: SparkSession, config: Config) -> DataFrame:
-    """Rewrite each star table of several loads as few sorted files, and check their layout."""
+    """Rewrite the scattered sections of the star tables as few sorted files; check the layout."""
     warehouse = Warehouse.open(spark, config)
     tables = [warehouse.table(spec.name) for spec in STAR_TABLES]
     for table in tables:
@@ -141,9 +159,9 @@ def reconcile(spark: SparkSession, config: Config) -> DataFrame:
 
 
 def unused(spark: SparkSession, config: Config) -> DataFrame:
-    """List the folders of dropped, replaced and failed loads, which no table reads any more."""
-    folders = Warehouse.open(spark, config).unused_folders()
-    return literal_rows(spark, ({"folder": folder} for folder in folders), "folder string")
+    """List the folders and files that can be removed: no table or running load needs them."""
+    paths = Warehouse.open(spark, config).unused_paths()
+    return literal_rows(spark, ({"path": path} for path in paths), "path string")
 
 
 def status(spark: SparkSession, config: Config) -> DataFrame:
@@ -164,9 +182,5 @@ def _recreate_tables(warehouse: Warehouse) -> None:
         warehouse.create(spec)
 
 
-def _delivered(feed: JsonFeed) -> DataFrame:
-    return feed.source.records().agg(
-        F.lit(feed.spec.name).alias("table_name"),
-        F.count_distinct("file_path").alias("files"),
-        F.count_if(has_content()).alias("records"),
-    )
+def _of_table(spec: TableSpec, report: DataFrame) -> DataFrame:
+    return report.select(F.lit(spec.name).alias("table_name"), "*")

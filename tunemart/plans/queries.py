@@ -18,14 +18,7 @@ from tunemart.plans.batches import load_months, loaded_in, monthly_batches
 from tunemart.plans.daily_plays import DailyPlays
 from tunemart.plans.inserts import insert_star_tables, try_strict_inserts
 from tunemart.plans.inventory import count_rows
-from tunemart.plans.staging import (
-    IncrementalLoader,
-    JsonFeed,
-    event_feed,
-    load_feed,
-    load_sound_folders,
-    song_feed,
-)
+from tunemart.plans.staging import IncrementalLoader, JsonFeed, event_feed, load_feed, song_feed
 from tunemart.plans.trials import TRIAL_EXPOSURES, TRIAL_PATHS
 from tunemart.schema import (
     ARTISTS,
@@ -44,10 +37,6 @@ from tunemart.storage.merge import compact
 from tunemart.storage.table import StoredTable
 from tunemart.storage.warehouse import Warehouse
 
-# Path segments that name a folder: 'log_data/2025/02' and 'song_data/K'.
-LOG_FOLDER_DEPTH = 3
-SONG_FOLDER_DEPTH = 2
-
 INCREMENTAL_CUTOFFS = (date(2025, 3, 1), date(2025, 4, 1))
 
 
@@ -78,18 +67,7 @@ def load_nested_paths(spark: SparkSession, data_dir: str, path_list=TRIAL_PATHS)
 
 def load_folders_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill staging folder by folder; a bad record voids its folder."""
-    config = scratch_config(spark, data_dir)
-    warehouse = Warehouse.open(spark, config)
-    feeds = (
-        (event_feed(spark, config), LOG_FOLDER_DEPTH),
-        (song_feed(spark, config), SONG_FOLDER_DEPTH),
-    )
-    return union_all(
-        load_sound_folders(warehouse, feed, depth).select(
-            F.lit(feed.spec.name).alias("table_name"), "*"
-        )
-        for feed, depth in feeds
-    )
+    return jobs.backfill(spark, scratch_config(spark, data_dir))
 
 
 def load_new_log_files(

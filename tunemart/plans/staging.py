@@ -23,6 +23,9 @@ from tunemart.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# The path segments that name a folder of each feed: 'log_data/2025/02' and 'song_data/K'.
+FOLDER_DEPTHS = (3, 2)
+
 
 @dataclass(frozen=True)
 class JsonFeed:
@@ -77,19 +80,22 @@ def load_sound_folders(warehouse: Warehouse, feed: JsonFeed, depth: int) -> Data
     """Load each folder whole or not at all: one bad record voids its folder and no other.
 
     A folder is the first `depth` segments of a file's path. One pass finds the failed folders and
-    one commit loads all the others, however many there are. Returns a row per folder with its
-    status, rows_loaded and, if it failed, a bad_file.
+    one commit loads all the others, however many there are. Files that any earlier load took are
+    passed over, so a second run adds only what was repaired or is new. Returns a row per folder
+    with its status, its stored rows as rows_loaded and, if it failed, a bad_file.
     """
     folder = F.substring_index("file_path", "/", depth).alias("folder")
-    records = feed.source.records()
+    table, records = warehouse.create(feed.spec), feed.source.records()
+    if table.load_ids():
+        untaken = IncrementalLoader(warehouse, feed).untaken_files().select("file_path")
+        records = lookup(records, materialize(untaken, "files"), ["file_path"], "left_semi")
     faults = feed.convert(records).filter(F.col(FAULT_REASON).isNotNull())
     failed = materialize(faults.groupBy(folder).agg(F.min("file_path").alias("bad_file")), "failed")
 
     sound = lookup(records.select("*", folder), failed, ["folder"], "left_anti").drop("folder")
-    table = warehouse.create(feed.spec)
     table.append(feed.convert(sound), strict=True)
 
-    loaded = table.read(loads=table.load_ids()[-1:], bookkeeping=True)
+    loaded = table.read(bookkeeping=True)
     listed = feed.source.files().select(folder)
     evidence = union_all([listed, failed, loaded.select(folder, "line_no")])
     return evidence.groupBy("folder").agg(
@@ -126,17 +132,20 @@ class IncrementalLoader:
 
     def run(self, arrived_before: Column | None = None) -> None:
         """Load the files that no earlier load took, leaving any that arrived too recently."""
-        self._adopt_other_loads()
-        files = self._feed.source.files()
+        new_files = self.untaken_files()
         if arrived_before is not None:
-            files = files.filter(F.col("arrived_at") < arrived_before)
-        new_files = files.join(self.ledger.read(), "file_path", "left_anti")
+            new_files = new_files.filter(F.col("arrived_at") < arrived_before)
         self._record(new_files, load_id=None)
         loaded = set(self.table.load_ids())
         for listed in self.ledger.manifest.loads:
             if listed.sections and listed.load_id not in loaded:
                 self._load(listed.load_id)
 
+    def untaken_files(self) -> DataFrame:
+        """The feed's files that no load has taken or listed."""
+        self._adopt_other_loads()
+        return self._feed.source.files().join(self.ledger.read(), "file_path", "left_anti")
+
     def file_report(self) -> DataFrame:
         """For every file taken: its run, its stored and rejected rows, and its span of ts."""
         stored = self.table.read(bookkeeping=True).select("file_path", "ts", "line_no")

@@ -31,9 +31,12 @@ class TableSpec:
         distribute_by: The column that rows are bucketed by. Tables that share it join without
             a shuffle.
         replicated: Marks a dimension that joins copy to every executor while it is small enough.
-        sort_by: The order of rows within each file, which lets readers skip row groups.
+        sort_by: The order of rows within each file, which lets readers skip row groups. Without
+            buckets or sections, each file of a load also has a range of its own.
         section_by: A SQL expression that divides the table into sections that can be read and
             replaced on their own. It must take few values, such as dates or shard numbers.
+        revised_by: A key, which must decide the section. The table then changes by appending a
+            new revision or a removal of a key, and readers see only the latest.
     """
 
     name: str
@@ -45,6 +48,7 @@ class TableSpec:
     replicated: bool = False
     sort_by: tuple[str, ...] = ()
     section_by: str | None = None
+    revised_by: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -52,7 +56,7 @@ class TableSpec:
 
     @property
     def stored_fields(self) -> tuple[Field, ...]:
-        return self.fields + self.bookkeeping
+        return self.fields + self.bookkeeping + (REVISION_FIELDS if self.revised_by else ())
 
     def pick(self, *names: str) -> tuple[Field, ...]:
         """The named fields, for declaring another table that shares them."""
@@ -70,6 +74,7 @@ class TableSpec:
             "fields": tuple(Field(**field) for field in stored["fields"]),
             "bookkeeping": tuple(Field(**field) for field in stored["bookkeeping"]),
             "sort_by": tuple(stored["sort_by"]),
+            "revised_by": tuple(stored.get("revised_by", ())),
         }
         return cls(**stored | nested)
 
@@ -92,6 +97,9 @@ TIMESTAMP = "timestamp_ntz"
 
 LOAD_DATE = Field("load_date", "date")
 ORIGIN = (text("file_path"), Field("line_no", "bigint"))
+REVISION_FIELDS = (Field("revision", "bigint"), Field("is_removed", "boolean"))
+# Names a section by the first day of its month, as in '2024-11-01'.
+BY_MONTH = "trunc(date(start_time), 'month')"
 
 # The warehouse's seven tables: their column names, types, byte limits, keys and layouts.
 EVENT_STAGING = TableSpec(
@@ -153,6 +161,7 @@ SONGPLAYS = TableSpec(
     identity="songplay_id",
     distribute_by="start_time",
     sort_by=("user_id",),
+    section_by=BY_MONTH,
 )
 
 USERS = TableSpec(
@@ -211,6 +220,7 @@ TIME = TableSpec(
     primary_key="start_time",
     distribute_by="start_time",
     sort_by=("start_time",),
+    section_by=BY_MONTH,
 )
 
 STAGING_TABLES = (EVENT_STAGING, SONG_STAGING)

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tunemart.functions.calendar import EPOCH_SQL
 from tunemart.operators.constraints import RAW_TEXT
+from tunemart.session import literal_rows
 from tunemart.sources.framing import assemble_objects, number_lines, split_lines
 from tunemart.storage.paths import SharedPath
 
@@ -72,6 +73,10 @@ class RawSource(ABC):
     def files(self) -> DataFrame:
         """file_path, first_arrived_at and arrived_at of every file, without reading its text."""
 
+    @abstractmethod
+    def file_count(self) -> DataFrame:
+        """One row with the number of `files`, empty ones included."""
+
     @abstractmethod
     def _scan(self, new_reader: NewReader) -> DataFrame:
         """The part of the read that batches and streams share."""
@@ -85,6 +90,9 @@ class ParquetArchive(RawSource):
             F.min("arrived_at").alias("first_arrived_at"), F.max("arrived_at").alias("arrived_at")
         )
 
+    def file_count(self) -> DataFrame:
+        return self.records().agg(F.count_distinct("file_path").alias("files"))
+
     def _scan(self, new_reader: NewReader) -> DataFrame:
         if self.framing == "concatenated":
             raise ValueError("an archive holds one record per row; its framing is line or file")
@@ -101,14 +109,19 @@ class JsonFiles(RawSource):
     """Every file beneath a folder or glob, at any depth, plain or compressed.
 
     file_path starts with the name of the prefix, as in 'log_data/2025/02/day.json', and a file
-    arrives at its modification time. Spark passes over hidden files and those of zero bytes.
+    arrives at its modification time. Hidden files are passed over, and empty ones only counted.
     """
 
     whole_file_bytes = _WHOLE_FILE_BYTES
 
     def files(self) -> DataFrame:
-        listing = self.spark.read.load(self.location, "binaryFile", recursiveFileLookup=True)
-        return listing.select(*self._origin()).withColumn("first_arrived_at", F.col("arrived_at"))
+        listed = self._listing().select(*self._origin())
+        return listed.withColumn("first_arrived_at", F.col("arrived_at"))
+
+    def file_count(self) -> DataFrame:
+        # Spark's file index has the empty files too, though no scan returns a row for them.
+        count = len(self._listing()._jdf.inputFiles())
+        return literal_rows(self.spark, [{"files": count}], "files bigint")
 
     def records_of(self, scanned: DataFrame) -> DataFrame:
         if self.framing == "concatenated":
@@ -133,6 +146,9 @@ class JsonFiles(RawSource):
         small = split_lines(self._text(new_reader, is_small, wholetext=True))
         return small.unionByName(self._text(new_reader, ~is_small), allowMissingColumns=True)
 
+    def _listing(self) -> DataFrame:
+        return self.spark.read.load(self.location, "binaryFile", recursiveFileLookup=True)
+
     def _text(self, new_reader: NewReader, which: Column | str = "true", **options) -> DataFrame:
         pieces = new_reader().text(self.location, recursiveFileLookup=True, **options)
         return pieces.filter(which).select(

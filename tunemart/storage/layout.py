@@ -7,7 +7,8 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunemart.operators.constraints import FAULT_REASON
+from tunemart.operators.constraints import FAULT_REASON, raise_violation
+from tunemart.operators.frames import input_bytes
 from tunemart.schema import TableSpec
 from tunemart.session import session_settings
 from tunemart.storage.paths import SharedPath
@@ -17,6 +18,8 @@ REJECTED = "rejected"
 _UNDIVIDED = "rows"
 # A file takes time however few rows it gets, so small sections are not left to a single task.
 _SIDE_BY_SIDE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
+# Input up to this size makes one file, and so needs no ranges.
+_ONE_FILE_BYTES = 16 << 20
 
 
 def section_of(spec: TableSpec) -> Column:
@@ -25,11 +28,21 @@ def section_of(spec: TableSpec) -> Column:
 
 
 def write_load(
-    rows: DataFrame, spec: TableSpec, folder: SharedPath, buckets: int, first_identity: int
+    rows: DataFrame,
+    spec: TableSpec,
+    folder: SharedPath,
+    buckets: int | None,
+    first_identity: int,
+    strict: bool,
 ) -> list[str]:
-    """Write checked rows in one pass, faulty ones to a section of their own; name the sections."""
+    """Write checked rows in one pass, and name the sections that they fill.
+
+    Faulty rows go to a section of their own. If `strict`, the first one ends the job instead, in
+    the task that reads it.
+    """
     is_valid = F.col(FAULT_REASON).isNull()
-    rows = rows.withColumn(SECTION, F.when(is_valid, section_of(spec)).otherwise(REJECTED))
+    if_faulty = raise_violation(rows) if strict else F.lit(REJECTED)
+    rows = rows.withColumn(SECTION, F.when(is_valid, section_of(spec)).otherwise(if_faulty))
     rows = _distribute(rows, spec, buckets)
     if spec.identity and spec.identity not in rows.columns:
         # Keys are drawn in the writing task, from a range that belongs to that task alone, so a
@@ -47,15 +60,21 @@ def write_load(
 
 
 def _distribute(rows: DataFrame, spec: TableSpec, buckets: int) -> DataFrame:
-    """Bring each bucket or section together, so that it is written as few files.
+    """Bring each bucket, section or range of the sort key together, so that it is written as few files.
 
     Unlike `repartition`, the rebalance hint lets Spark split an oversized bucket over many tasks.
+    The input partition does the same for a hot key, as the last part of a range's bounds.
     """
     if spec.distribute_by:
         return rows.hint("rebalance", buckets, spec.distribute_by)
     if spec.section_by:
         return rows.hint("rebalance", SECTION)
-    return rows
+    if not spec.sort_by:
+        return rows
+    if 0 < input_bytes(rows) <= _ONE_FILE_BYTES:
+        return rows.coalesce(1)
+    tagged = rows.withColumn("input_partition", F.spark_partition_id())
+    return tagged.repartitionByRange(SECTION, *spec.sort_by, "input_partition").select(*rows.columns)
 
 
 def _write_bucketed(rows: DataFrame, spec: TableSpec, folder: SharedPath, buckets: int) -> None:

@@ -29,6 +29,7 @@ class Load:
         first_identity: The lowest identity key that it was free to use.
         run_id: The run that committed it, if the caller gave one.
         sources: The loads of another table that its rows were selected from.
+        level: How many times its rows have been merged from smaller loads.
     """
 
     load_id: str
@@ -38,6 +39,16 @@ class Load:
     first_identity: int
     run_id: str | None
     sources: list[str] = field(default_factory=list)
+    level: int = 0
+
+    @property
+    def stream(self) -> str:
+        """The stream of which it is a batch, with an id like 'visits#12'; else empty."""
+        return self.load_id.rpartition("#")[0]
+
+    @property
+    def is_empty(self) -> bool:
+        return not (self.sections or self.has_rejects or self.sources)
 
 
 @dataclass(frozen=True)
@@ -45,7 +56,8 @@ class Manifest:
     """A table at one version.
 
     `spec` is None before it is created and after it is dropped. `created` is the version that
-    created it, which tells it from earlier tables of the same name.
+    created it, which tells it from earlier tables of the same name. `buckets` is set by the first
+    load of a distributed table.
     """
 
     version: int = 0
@@ -62,7 +74,9 @@ def _manifest_file(table_folder: SharedPath, version: int) -> SharedPath:
 def latest_manifest(table_folder: SharedPath, known: Manifest | None = None) -> Manifest:
     """The current manifest. One that is `known` already is kept if nothing has followed it."""
     if known and not _manifest_file(table_folder, known.version + 1).exists():
-        return known
+        # Its successor may also be missing because old manifests were cleared away.
+        if _manifest_file(table_folder, known.version).exists():
+            return known
     names = (table_folder / "_manifests").child_names()
     versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
     if not versions:
@@ -77,6 +91,13 @@ def latest_manifest(table_folder: SharedPath, known: Manifest | None = None) ->
     )
 
 
+def older_manifests(table_folder: SharedPath, version: int) -> list[str]:
+    """The locations of the manifests before a version, oldest first."""
+    folder, current = table_folder / "_manifests", str(_manifest_file(table_folder, version))
+    files = (str(folder / name) for name in folder.child_names() if name.endswith(".json"))
+    return [file for file in files if file < current]
+
+
 def publish_manifest(table_folder: SharedPath, manifest: Manifest) -> None:
     try:
         _manifest_file(table_folder, manifest.version).publish_text(json.dumps(asdict(manifest)))

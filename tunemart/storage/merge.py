@@ -1,16 +1,22 @@
-"""Changing a stored table by rewriting only the sections that are affected."""
+"""Changing a stored table: by rewriting the affected sections, or by appending revisions."""
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from itertools import count
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tunemart.operators.frames import union_all
+from tunemart.storage.manifest import Load
+from tunemart.storage.revisions import latest_revisions
 from tunemart.storage.scratch import materialize, scratch_scope
 from tunemart.storage.table import StoredTable
 
+LOADS_PER_MERGE = 8
+
 
 def shard_by(key: str, shards: int) -> str:
     """A `section_by` expression that spreads keys evenly over a fixed number of sections."""
@@ -44,12 +50,46 @@ def upsert(table: StoredTable, rows: DataFrame, load_id: str | None = None) -> N
     merge(table, rows, overwrite, load_id)
 
 
+def revise(table: StoredTable, rows: DataFrame, load_id: str | None = None) -> None:
+    """Append the next revision of some keys; where a row `is_removed`, its key leaves the table."""
+    if "is_removed" not in rows.columns:
+        rows = rows.withColumn("is_removed", F.lit(False))
+    table.append(rows.withColumn("revision", F.lit(table.manifest.version)), load_id)
+    merge_small_loads(table)
+
+
+def restate(table: StoredTable, before: DataFrame, after: DataFrame, load_id: str) -> None:
+    """Replace some rows of a table that is revised by all its columns. Only differences are written."""
+    sides = [before.withColumn("is_old", F.lit(True)), after.withColumn("is_old", F.lit(False))]
+    compared = union_all(sides).groupBy(*table.spec.columns).agg(
+        F.bool_and("is_old").alias("is_removed"), F.bool_or("is_old").alias("was_there")
+    )
+    revise(table, compared.filter("is_removed OR NOT was_there").drop("was_there"), load_id)
+
+
+def merge_small_loads(table: StoredTable) -> None:
+    """Keep a table with a load per micro-batch readable, by merging loads of like age.
+
+    Whenever a section has `LOADS_PER_MERGE` loads of one level, they become one of the next. A row
+    is therefore rewritten only a logarithmic number of times, and a section has as few loads.
+    """
+    for level in count():
+        peers = [load for load in table.manifest.loads if load.level == level]
+        if not (crowded := _sections_in(peers, LOADS_PER_MERGE)):
+            return
+        stored = table.read_all_revisions(sections=crowded, loads={x.load_id for x in peers})
+        table.append(latest_revisions(stored, table.spec), replacing=crowded, of_level=level)
+
+
 def compact(table: StoredTable) -> None:
     """Rewrite the sections that several loads have added to, so that they are few sorted files.
 
-    Rows, identity keys, the quarantine and the record of committed loads all stay as they are.
+    Rows, identity keys, the quarantine, the ids of named loads and all other sections stay.
     """
-    loads = Counter(section for load in table.manifest.loads for section in load.sections)
-    if scattered := [section for section, count in loads.items() if count > 1]:
-        rows = table.read(sections=scattered, bookkeeping=True)
-        table.append(rows, replacing=scattered)
+    if scattered := _sections_in(table.manifest.loads, 2):
+        table.append(table.read(sections=scattered, bookkeeping=True), replacing=scattered)
+
+
+def _sections_in(loads: Iterable[Load], at_least: int) -> list[str]:
+    counts = Counter(section for load in loads for section in load.sections)
+    return [section for section, number in counts.items() if number >= at_least]

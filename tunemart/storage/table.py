@@ -2,19 +2,28 @@
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable, Iterator
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunemart.operators.constraints import FAULT_FIELDS, ConstraintViolation, conform
+from tunemart.operators.constraints import FAULT_FIELDS, conform, reporting_violations
 from tunemart.schema import Field, TableSpec, ddl
 from tunemart.storage.layout import REJECTED, SECTION, section_of, write_load
-from tunemart.storage.manifest import Load, Manifest, latest_manifest, publish_manifest
+from tunemart.storage.manifest import (
+    Load,
+    Manifest,
+    latest_manifest,
+    older_manifests,
+    publish_manifest,
+)
 from tunemart.storage.paths import SharedPath
+from tunemart.storage.revisions import current_rows
 
+BucketCount = Callable[[TableSpec, DataFrame], int]
 CommitCheck = Callable[[TableSpec, DataFrame], None]
 
 
@@ -26,12 +35,16 @@ class StoredTable:
     """A table in a folder. One writer at a time; readers always see whole loads.
 
     No file is ever changed or deleted, so a DataFrame stays valid whatever happens to the table
-    after it was read. `before_commit` is shown the rows of each load once they are written, and
-    can void the load by raising.
+    after it was read. `bucket_count` is asked once, with the rows of a distributed table's first
+    load. `before_commit` is shown the rows of each load once they are written, and can void the
+    load by raising.
     """
 
-    def __init__(self, folder: SharedPath, before_commit: CommitCheck | None = None):
+    def __init__(
+        self, folder: SharedPath, bucket_count: BucketCount, before_commit: CommitCheck | None = None
+    ):
         self.folder = folder
+        self._bucket_count = bucket_count
         self._before_commit = before_commit
         self._known: Manifest | None = None
 
@@ -50,12 +63,12 @@ class StoredTable:
         """The declaration that the table was created with."""
         return self.manifest.spec
 
-    def create(self, spec: TableSpec, buckets: int) -> None:
+    def create(self, spec: TableSpec) -> None:
         """Create the table, empty, unless it exists."""
         manifest = self._latest()
         if manifest.spec is None:
             version = manifest.version + 1
-            self._publish(Manifest(version, spec, buckets, created=version))
+            self._publish(Manifest(version, spec, created=version))
 
     def drop(self) -> None:
         """Drop the table if it exists. Its files stay until they are cleaned up."""
@@ -79,6 +92,14 @@ class StoredTable:
         bookkeeping: bool = False,
     ) -> DataFrame:
         """The table's rows, or only those of some sections or of some loads."""
+        spec = self.spec
+        rows = current_rows(self.read_all_revisions(sections=sections, loads=loads), spec)
+        return rows if bookkeeping or spec.stored_fields == spec.fields else rows.select(*spec.columns)
+
+    def read_all_revisions(
+        self, *, sections: Collection[str] | None = None, loads: Collection[str] | None = None
+    ) -> DataFrame:
+        """The rows as they are stored, with their bookkeeping. Only the named folders are opened."""
         manifest = self.manifest
         folders = [
             self._section_folder(load, section)
@@ -87,8 +108,7 @@ class StoredTable:
             for section in load.sections
             if sections is None or section in sections
         ]
-        spec = manifest.spec
-        return self._scan(folders, spec.stored_fields if bookkeeping else spec.fields)
+        return self._scan(folders, manifest.spec.stored_fields)
 
     def read_with_positions(self) -> DataFrame:
         """The table's rows, each with its `file` and its `position` in that file."""
@@ -119,11 +139,22 @@ class StoredTable:
     def _section_folder(self, load: Load, section: str) -> str:
         return f"{self.folder}/{load.folder}/{SECTION}={section}"
 
-    def unused_folders(self) -> list[str]:
-        """What dropped, replaced and failed loads left behind; safe to remove while no job runs."""
-        used = {load.folder for load in self._latest().loads if load.sections or load.has_rejects}
-        names = [name for name in self.folder.child_names() if name.startswith("load=")]
-        return [str(self.folder / name) for name in names if name not in used]
+    def unused_paths(self) -> list[str]:
+        """Dropped, replaced and failed loads, replaced sections and old manifests.
+
+        A load's folder names the one version that can commit it. While that version does not
+        exist, the load may still be running, and is not listed.
+        """
+        manifest, unused = self._latest(), []
+        loads = {load.folder: load for load in manifest.loads}
+        for name in self.folder.child_names():
+            if name in loads:
+                live = [f"{SECTION}={section}" for section in (*loads[name].sections, REJECTED)]
+                written = (x for x in (self.folder / name).child_names() if x.startswith(SECTION))
+                unused += [f"{self.folder}/{name}/{x}" for x in written if x not in live]
+            elif (begun := re.match(r"load=(\d+)-", name)) and int(begun[1]) <= manifest.version:
+                unused.append(f"{self.folder}/{name}")
+        return unused + older_manifests(self.folder, manifest.version)
 
     def append(
         self,
@@ -133,6 +164,7 @@ class StoredTable:
         strict: bool = False,
         by_position: bool = False,
         replacing: Collection[str] = (),
+        of_level: int | None = None,
         run_id: str | None = None,
         sources: Collection[str] = (),
     ) -> bool:
@@ -145,41 +177,35 @@ class StoredTable:
             strict: Raise `ConstraintViolation` and commit nothing if any row is invalid, instead
                 of quarantining such rows.
             replacing: Sections whose present rows leave the table in the same commit.
+            of_level: Replace them only in loads of this level; the new load is one level higher.
             run_id: Recorded with the load, to tell which run wrote it.
             sources: Recorded with the load: the ids of the loads that `rows` come from.
         """
         manifest = self.manifest
         if any(load.load_id == load_id for load in manifest.loads):
             return False
-        spec, token = manifest.spec, uuid.uuid4().hex
-        folder, first_identity = f"load={token}", self._next_identity(manifest)
+        spec, version, buckets = manifest.spec, manifest.version + 1, manifest.buckets
+        if spec.distribute_by and not buckets:
+            buckets = self._bucket_count(spec, rows)
+        folder, first_identity = f"load={version}-{uuid.uuid4().hex}", self._next_identity(manifest)
         checked = conform(rows, spec, by_position)
-        written = write_load(checked, spec, self.folder / folder, manifest.buckets, first_identity)
+        with reporting_violations(spec.name):
+            written = write_load(checked, spec, self.folder / folder, buckets, first_identity, strict)
         load = Load(
-            load_id=load_id or token,
+            load_id=load_id or folder,
             folder=folder,
             sections=[section for section in written if section != REJECTED],
             has_rejects=REJECTED in written,
             first_identity=first_identity,
             run_id=run_id,
             sources=list(sources),
+            level=0 if of_level is None else of_level + 1,
         )
-        self._audit(load, spec, strict)
-        earlier = [
-            replace(old, sections=[name for name in old.sections if name not in replacing])
-            for old in manifest.loads
-        ]
-        self._publish(replace(manifest, version=manifest.version + 1, loads=(*earlier, load)))
-        return True
-
-    def _audit(self, load: Load, spec: TableSpec, strict: bool) -> None:
-        """Raise if a written load must not be committed."""
-        if strict and load.has_rejects:
-            quarantine = self._section_folder(load, REJECTED)
-            example = self._scan([quarantine], spec.stored_fields + FAULT_FIELDS).first()
-            raise ConstraintViolation(spec.name, example.asDict(), quarantine)
         if self._before_commit:
             self._before_commit(spec, self._load_rows(load, spec))
+        loads = (*_still_needed(manifest.loads, load, replacing, of_level), load)
+        self._publish(replace(manifest, version=version, buckets=buckets, loads=loads))
+        return True
 
     def _next_identity(self, manifest: Manifest) -> int:
         """The first key past all stored ones. Only the latest load has to be read for it."""
@@ -207,3 +233,20 @@ class StoredTable:
     def _publish(self, manifest: Manifest) -> None:
         publish_manifest(self.folder, manifest)
         self._known = manifest
+
+
+def _still_needed(
+    earlier: Iterable[Load], new: Load, replacing: Collection[str], of_level: int | None
+) -> Iterator[Load]:
+    """The earlier loads without their replaced sections.
+
+    An empty load is listed only to recognise its retry. None can come for one that had no id, or
+    for a stream's batch once a later one is committed.
+    """
+    for old in earlier:
+        load = old
+        if of_level in (None, old.level):
+            load = replace(old, sections=[name for name in old.sections if name not in replacing])
+        was_unnamed = load.load_id == load.folder and not old.is_empty
+        if not (load.is_empty and (was_unnamed or load.stream == new.stream != "")):
+            yield load

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -9,12 +10,16 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 from tunemart.config import Config
+from tunemart.operators.frames import input_bytes
 from tunemart.schema import TableSpec, ddl
 from tunemart.storage.layout import SECTION
 from tunemart.storage.paths import SharedPath
+from tunemart.storage.revisions import is_latest_sql
 from tunemart.storage.scratch import scratch_location
 from tunemart.storage.table import CommitCheck, StoredTable
 
+_INPUT_BYTES_PER_BUCKET = 2 << 30
+
 
 class Warehouse:
     """The tables under one location."""
@@ -28,7 +33,8 @@ class Warehouse:
     ):
         self.spark = spark
         self.folder = SharedPath(spark, location)
-        self.buckets = buckets or spark.sparkContext.defaultParallelism
+        self.shards = buckets or spark.sparkContext.defaultParallelism
+        self._buckets = buckets
         self._before_commit = before_commit
         self._tables: dict[str, StoredTable] = {}
 
@@ -39,28 +45,30 @@ class Warehouse:
         return cls(spark, config.warehouse, config.buckets, before_commit)
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> Warehouse:
+    def scratch(cls, spark: SparkSession, buckets: int | None = None) -> Warehouse:
         """A new, empty warehouse that lasts until the application ends."""
-        return cls(spark, scratch_location(spark, "warehouse"))
+        return cls(spark, scratch_location(spark, "warehouse"), buckets)
 
     def table(self, name: str) -> StoredTable:
         if name not in self._tables:
-            self._tables[name] = StoredTable(self.folder / name, self._before_commit)
+            self._tables[name] = StoredTable(
+                self.folder / name, self._bucket_count, self._before_commit
+            )
         return self._tables[name]
 
     def create(self, spec: TableSpec) -> StoredTable:
         """The declared table, created empty if it does not exist."""
         table = self.table(spec.name)
-        table.create(spec, self.buckets)
+        table.create(spec)
         return table
 
     def table_names(self) -> list[str]:
         return [name for name in self.folder.child_names() if self.table(name).exists()]
 
-    def unused_folders(self) -> list[str]:
-        """The unused folders of all tables, dropped ones included."""
+    def unused_paths(self) -> list[str]:
+        """What no table reads any more, and no running load can commit."""
         tables = map(self.table, self.folder.child_names())
-        return [folder for table in tables for folder in table.unused_folders()]
+        return [path for table in tables for path in table.unused_paths()]
 
     def register(self, database: str) -> None:
         """Make the tables, as they are now, available to Spark SQL as `database.name`.
@@ -73,7 +81,7 @@ class Warehouse:
         for name in self.table_names():
             view, loads = f"`{database}`.`{name}`", f"`{database}`.`{name}_loads`"
             self._register_table(loads, self.table(name))
-            declared = f"SELECT * EXCEPT (load, {SECTION}) FROM {loads}"
+            declared = _declared_rows_sql(self.table(name).spec, loads)
             self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {declared}")
 
     @contextmanager
@@ -88,6 +96,15 @@ class Warehouse:
         finally:
             self.spark.sql(f"DROP DATABASE {database} CASCADE")
 
+    def _bucket_count(self, spec: TableSpec, first_rows: DataFrame) -> int:
+        """That of the tables which share the key; else the configured one; else by input size."""
+        for name in self.table_names():
+            other = self.table(name).manifest
+            if other.buckets and other.spec.distribute_by == spec.distribute_by:
+                return other.buckets
+        by_size = math.ceil(input_bytes(first_rows) / _INPUT_BYTES_PER_BUCKET)
+        return self._buckets or max(by_size, self.spark.sparkContext.defaultParallelism)
+
     def _register_table(self, name: str, table: StoredTable) -> None:
         if self.spark.catalog.tableExists(name):
             if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
@@ -96,7 +113,7 @@ class Warehouse:
         manifest, root = table.manifest, table.folder.qualified()
         spec = manifest.spec
         self.spark.sql(
-            f"CREATE TABLE {name} ({ddl(spec.fields)}, load string, {SECTION} string) "
+            f"CREATE TABLE {name} ({ddl(spec.stored_fields)}, load string, {SECTION} string) "
             f"USING parquet PARTITIONED BY (load, {SECTION}) "
             f"{_bucket_clause(spec, manifest.buckets)} LOCATION {_quoted(root)}"
         )
@@ -109,8 +126,15 @@ class Warehouse:
             self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(partitions)}")
 
 
-def _bucket_clause(spec: TableSpec, buckets: int) -> str:
-    if not spec.distribute_by:
+def _declared_rows_sql(spec: TableSpec, stored: str) -> str:
+    if spec.revised_by:
+        marked = f"SELECT *, {is_latest_sql(spec)} AS is_latest FROM {stored}"
+        stored = f"({marked}) WHERE is_latest AND NOT is_removed"
+    return f"SELECT {', '.join(f'`{name}`' for name in spec.columns)} FROM {stored}"
+
+
+def _bucket_clause(spec: TableSpec, buckets: int | None) -> str:
+    if not (spec.distribute_by and buckets):
         return ""
     order = f"SORTED BY ({', '.join(spec.sort_by)})" if spec.sort_by else ""
     return f"CLUSTERED BY ({spec.distribute_by}) {order} INTO {buckets} BUCKETS"

@@ -3,4 +3,5 @@
 Events arrive weeks late and none may be dropped, so there are no watermarks. State that grows
 with users, songs or hours lives in Spark's RocksDB store. State that would grow with the events
 themselves lives in the stored tables, of which a batch reads only the days that it can affect.
+In tables that grow with users or sessions, it writes only the rows that it changes.
 """

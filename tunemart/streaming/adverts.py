@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 
 from tunemart.functions.calendar import slot_number
 from tunemart.functions.events import having
+from tunemart.operators.joins import lookup
 from tunemart.schema import TIMESTAMP, Field, TableSpec, text
+from tunemart.storage.merge import merge_small_loads, restate
+from tunemart.storage.revisions import current_rows
+from tunemart.storage.scratch import materialize
 from tunemart.storage.warehouse import Warehouse
 from tunemart.streaming.runner import StreamJob
 
@@ -20,13 +24,16 @@ RESPONSE_MINUTES = 10
 ADVERT_EVENTS = TableSpec(
     "advert_events",
     (Field("session_id", "bigint"), Field("ts", TIMESTAMP), text("page")),
+    sort_by=("session_id",),
     section_by="date(ts)",
 )
 
 ADVERT_RESPONSES = TableSpec(
     "advert_responses",
     (Field("session_id", "bigint"), Field("advert_ts", TIMESTAMP), Field("response_ts", TIMESTAMP)),
+    sort_by=("session_id",),
     section_by="date(advert_ts)",
+    revised_by=("session_id", "advert_ts", "response_ts"),
 )
 
 
@@ -34,16 +41,22 @@ def advert_responses(warehouse: Warehouse, events: DataFrame) -> StreamJob:
     """Keep each advert with its responses, or with a null one for as long as it has none.
 
     Spark's outer join of two streams needs a watermark and never takes a row back. Here both kinds
-    of event are stored, and each batch restates the days that its own events can affect.
+    of event are stored. A batch matches again only the adverts of its own sessions and minutes, and
+    writes only the rows that this changes.
     """
     seen, table = warehouse.create(ADVERT_EVENTS), warehouse.create(ADVERT_RESPONSES)
 
     def apply(batch: DataFrame, load_id: str) -> None:
-        seen.append(batch.distinct(), load_id)
-        days = _with_adjacent(seen.sections(load_id), -1)
-        matched = match_responses(seen.read(sections=_with_adjacent(days, +1)))
-        restated = matched.filter(F.expr("string(date(advert_ts))").isin(list(days)))
-        table.append(restated, load_id, replacing=days)
+        arrived = materialize(batch.distinct(), "adverts")
+        seen.append(arrived, load_id)
+        days = _with_adjacent(seen.sections_of(arrived), -1)
+        relevant = _near(seen.read(sections=_with_adjacent(days, +1)), "ts", arrived, [-1, 0, 1])
+        stored, matched = (
+            _near(responses, "advert_ts", arrived, [-1, 0])
+            for responses in (table.read_all_revisions(sections=days), match_responses(relevant))
+        )
+        restate(table, current_rows(stored, ADVERT_RESPONSES), matched, load_id)
+        merge_small_loads(seen)
 
     rows = having(events, "session_id", "ts").filter(F.col("page").isin(ADVERT_PAGE, RESPONSE_PAGE))
     return StreamJob("adverts", rows.select(*ADVERT_EVENTS.columns), table, apply)
@@ -72,6 +85,15 @@ def match_responses(events: DataFrame) -> DataFrame:
     )
 
 
+def _near(rows: DataFrame, moment: str, arrived: DataFrame, shifts: list[int]) -> DataFrame:
+    """The rows in the session of an arrived event, so many ten-minute slots away from it."""
+    slots = F.array(*(slot_number("ts", RESPONSE_MINUTES) + shift for shift in shifts))
+    wanted = arrived.select("session_id", F.explode(slots).alias("slot"))
+    slotted = rows.withColumn("slot", slot_number(moment, RESPONSE_MINUTES))
+    keys = ["session_id", "slot"]
+    return lookup(slotted, wanted.distinct(), keys, "left_semi", skew_of=wanted).drop("slot")
+
+
 def _with_adjacent(days: Iterable[str], step: int) -> set[str]:
     numbers = {date.fromisoformat(day).toordinal() + shift for day in days for shift in (0, step)}
     return {str(date.fromordinal(n)) for n in numbers if 1 <= n <= date.max.toordinal()}

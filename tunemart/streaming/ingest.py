@@ -10,6 +10,7 @@ from tunemart.operators.joins import lookup
 from tunemart.plans.staging import JsonFeed
 from tunemart.plans.star import select_songplays
 from tunemart.schema import EVENT_STAGING, SONGPLAYS, TableSpec
+from tunemart.storage.merge import merge_small_loads
 from tunemart.storage.scratch import materialize
 from tunemart.storage.warehouse import Warehouse
 from tunemart.streaming.runner import StreamJob
@@ -52,5 +53,6 @@ def distinct_plays(warehouse: Warehouse, events: DataFrame) -> StreamJob:
         seen = lookup(same_days, arrived.select("ts").distinct(), ["ts"], "left_semi")
         same_play = F.expr(" AND ".join(f"new.{name} <=> old.{name}" for name in seen.columns))
         table.append(arrived.alias("new").join(seen.alias("old"), same_play, "left_anti"), load_id)
+        merge_small_loads(table)
 
     return StreamJob("plays", plays(events, "ts").select(*DISTINCT_PLAYS.columns), table, apply)

@@ -63,7 +63,7 @@ class StreamJob:
 
     def _apply_batch(self, batch: DataFrame, number: int) -> None:
         with scratch_scope(batch.sparkSession):
-            self.apply(batch, f"{self.name}-{number}")
+            self.apply(batch, f"{self.name}#{number}")
 
 
 def run_together(jobs: Iterable[StreamJob], interval: str | None = None) -> None:

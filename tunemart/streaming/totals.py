@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from tunemart.functions.events import SONG, having, is_error, is_play, plays, so
 from tunemart.operators.frames import union_all
 from tunemart.operators.ranking import top_rows
 from tunemart.schema import TIMESTAMP, Field, TableSpec, counters, text
-from tunemart.storage.merge import merge, shard_by, upsert
+from tunemart.storage.merge import merge, revise, shard_by, upsert
 from tunemart.storage.table import StoredTable
 from tunemart.storage.warehouse import Warehouse
 from tunemart.streaming.runner import StreamJob
@@ -50,7 +52,8 @@ def listener_state(warehouse: Warehouse, events: DataFrame) -> StreamJob:
         ),
         primary_key="user_id",
         sort_by=("user_id",),
-        section_by=shard_by("user_id", warehouse.buckets),
+        section_by=shard_by("user_id", warehouse.shards),
+        revised_by=("user_id",),
     )
     dated_level = F.when(F.col("level").isNotNull(), F.struct("ts", "level"))
     users = having(events, "user_id", "ts").groupBy("user_id").agg(
@@ -60,7 +63,7 @@ def listener_state(warehouse: Warehouse, events: DataFrame) -> StreamJob:
         F.count("*").alias("event_rows"),
         F.count_if(is_play()).alias("plays"),
     )
-    return _mirror(users, warehouse.create(spec))
+    return _mirror(users, warehouse.create(spec), revise)
 
 
 def hourly_activity(warehouse: Warehouse, events: DataFrame) -> StreamJob:
@@ -72,7 +75,7 @@ def hourly_activity(warehouse: Warehouse, events: DataFrame) -> StreamJob:
         F.count_if(is_play()).alias("plays"),
         song_seconds(),
     )
-    return _mirror(hours, warehouse.create(HOURLY_ACTIVITY))
+    return _mirror(hours, warehouse.create(HOURLY_ACTIVITY), upsert)
 
 
 def trending_songs(warehouse: Warehouse, events: DataFrame, size: int = 10) -> StreamJob:
@@ -99,10 +102,12 @@ def trending_songs(warehouse: Warehouse, events: DataFrame, size: int = 10) -> S
     return StreamJob("totals", counts, table, apply, "update")
 
 
-def _mirror(totals: DataFrame, table: StoredTable) -> StreamJob:
+def _mirror(
+    totals: DataFrame, table: StoredTable, overwrite: Callable[[StoredTable, DataFrame], None]
+) -> StreamJob:
     """Overwrite stored rows with their new totals, which is harmless to repeat."""
 
     def apply(changed: DataFrame, load_id: str) -> None:
-        upsert(table, changed)
+        overwrite(table, changed)
 
     return StreamJob("totals", totals, table, apply, "update")

@@ -8,11 +8,19 @@ from pyspark.sql import functions as F
 from tunemart.functions.calendar import date_of, slot_number
 from tunemart.functions.events import having, is_play
 from tunemart.operators.frames import union_all
+from tunemart.operators.joins import lookup
 from tunemart.schema import TIMESTAMP, Field, TableSpec, counters
+from tunemart.storage.layout import SECTION, section_of
+from tunemart.storage.merge import restate
+from tunemart.storage.revisions import current_rows
 from tunemart.storage.scratch import materialize
+from tunemart.storage.table import StoredTable
 from tunemart.storage.warehouse import Warehouse
 from tunemart.streaming.runner import StreamJob
 
+# A visit is filed under the day on which it ends. The few that last over a day are filed apart, so
+# that an event has to look only a day ahead.
+_LONG, _LONG_SECTION = "INTERVAL 1 DAY", "long"
 VISITS = TableSpec(
     "visits",
     (
@@ -22,31 +30,42 @@ VISITS = TableSpec(
         *counters("event_rows", "plays"),
     ),
     sort_by=("user_id",),
-    section_by="date(ended_at)",
+    section_by=f"if(ended_at > started_at + {_LONG}, '{_LONG_SECTION}', string(date(ended_at)))",
+    revised_by=("user_id", "started_at", "ended_at", "event_rows", "plays"),
 )
 
 
 def visits(warehouse: Warehouse, events: DataFrame, idle_minutes: int = 30) -> StreamJob:
     """Keep a row per visit. A late event extends a stored visit, or joins two into one.
 
-    Visits are filed under the day on which they end. One that ended well before a batch's
-    earliest event cannot change, so those days are not read.
+    A batch is merged with its own users' visits on the days around its events, and writes only
+    the visits that it adds or replaces.
     """
     table = warehouse.create(VISITS)
 
     def apply(batch: DataFrame, load_id: str) -> None:
         fragments = materialize(_fragments(batch, idle_minutes), "fragments")
-        reach = date_of(F.min("started_at") - F.make_dt_interval(mins=F.lit(idle_minutes)))
-        first_day = fragments.agg(reach.cast("string")).first()[0]
-        if first_day is not None:
-            days = {day for day in table.sections() if day >= first_day}
-            joined = _join_up(union_all([table.read(sections=days), fragments]), idle_minutes)
-            table.append(joined, load_id, replacing=days)
+        nearby = _visits_near(table, fragments, idle_minutes)
+        restate(table, nearby, _join_up(union_all([nearby, fragments]), idle_minutes), load_id)
 
     rows = having(events, "user_id", "ts").select("user_id", "ts", "page")
     return StreamJob("visits", rows, table, apply)
 
 
+def _visits_near(table: StoredTable, fragments: DataFrame, idle_minutes: int) -> DataFrame:
+    """The stored visits that a fragment could join."""
+    idle = F.make_dt_interval(mins=F.lit(idle_minutes))
+    days = F.sequence(
+        date_of(F.col("started_at") - idle), date_of(F.col("ended_at") + idle + F.expr(_LONG))
+    )
+    names = F.array_append(days.cast("array<string>"), _LONG_SECTION)
+    wanted = fragments.select("user_id", F.explode(names).alias(SECTION))
+    sections = {name for (name,) in wanted.select(SECTION).distinct().collect()}
+    stored = table.read_all_revisions(sections=sections).withColumn(SECTION, section_of(VISITS))
+    theirs = lookup(stored, wanted.distinct(), ["user_id", SECTION], "left_semi")
+    return current_rows(theirs, VISITS).select(*VISITS.columns)
+
+
 def _fragments(events: DataFrame, idle_minutes: int) -> DataFrame:
     """Events merged per user and clock slot. A slot is too short to hold two visits."""
     fragments = events.groupBy("user_id", slot_number("ts", idle_minutes).alias("slot")).agg(
