@@ -130,6 +130,16 @@ def best_fit(
     lengths: Sequence[int], costs: Mapping[int, float]
 ) -> tuple[list[int], list[int], list[int]]:
     """The bin and the position in it of each of some descending lengths, and each bin's size."""
+    by_cost = sorted(costs, key=lambda size: (costs[size], size))
+
+    def downsized(load: int) -> int:
+        return next(size for size in by_cost if size >= load)
+
+    def cost_to_finish(size: int) -> float:
+        """What all unplaced tokens would cost in bins of one size, the last of them downsized."""
+        full, rest = divmod(unplaced, size)
+        return full * costs[size] + (costs[downsized(rest)] if rest else 0)
+
     bins, positions, loads = [], [], []
     rooms: list[tuple[int, int]] = []
     unplaced = sum(lengths)
@@ -138,9 +148,7 @@ def best_fit(
         if tightest < len(rooms):
             room, number = rooms.pop(tightest)
         else:
-            # A size is worth the tokens that it can still hope to hold.
-            fitting = (size for size in costs if size >= length)
-            room = min(fitting, key=lambda size: (costs[size] / min(size, unplaced), size))
+            room = min((size for size in by_cost if size >= length), key=cost_to_finish)
             number = len(loads)
             loads.append(0)
         bins.append(number)
@@ -149,5 +157,4 @@ def best_fit(
         unplaced -= length
         if room > length:
             insort(rooms, (room - length, number))
-    by_cost = sorted(costs, key=lambda size: (costs[size], size))
-    return bins, positions, [next(size for size in by_cost if size >= load) for load in loads]
+    return bins, positions, [downsized(load) for load in loads]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 # How byte-level BPE vocabularies of the GPT-2 family split a text before they merge bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Much more white space in a row overflows the pattern's stack, so such runs are encoded in parts.
+_BLANKS_AT_ONCE = 100_000
 
 
 @dataclass(frozen=True)
@@ -57,8 +60,20 @@ def _encoder(rank_file: bytes) -> Callable[[bytes], list[int]]:
     )
 
     def encode(text: bytes) -> list[int]:
-        tokens = encoding.encode_ordinary(text.decode(errors="replace"))
+        tokens = []
+        for part in _parts(text.decode(errors="replace")):
+            tokens += encoding.encode_ordinary(part)
         tokens.append(len(ranks))
         return tokens
 
     return encode
+
+
+def _parts(text: str) -> Iterator[str]:
+    start = 0
+    if len(text) > _BLANKS_AT_ONCE:
+        for blanks in re.finditer(rf"\s{{1,{_BLANKS_AT_ONCE}}}", text):
+            if len(blanks[0]) == _BLANKS_AT_ONCE:
+                yield text[start : blanks.end()]
+                start = blanks.end()
+    yield text[start:]
