@@ -19,9 +19,11 @@ from tunemart.storage.scratch import materialize
 
 SYMBOL = "[#*$%&|<>]"
 REPEAT_WINDOW = 5
-# The prior counts as at least two documents, like a uniform one. It is capped so that one large
-# bad host still stands out where all others are alike.
+# The prior counts as at least two documents, like a uniform one. It counts as no more than it was
+# estimated from, and is capped so that one large bad host stands out where all others are alike.
 _PRIOR_DOCUMENTS = (2.0, 1000.0)
+# By how many standard deviations of its posterior a host's rate must pass the limit.
+_CERTAINTY = 2
 _HOST = r"^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(?:www\.)?([^/?#]*?)\.?(?::[0-9]+)?(?:[/?#]|$)"
 
 
@@ -64,17 +66,20 @@ class BetaPrior:
         Rates of small hosts scatter by chance alone; only the variance beyond that is the prior's.
         """
         rate = F.col("n_failed") / F.col("n_docs")
-        moments = hosts.agg(F.avg(rate), F.var_pop(rate), F.avg(1 / F.col("n_docs")))
-        mean, variance, chance = (value or 0.0 for value in moments.first())
+        moments = hosts.agg(F.avg(rate), F.var_pop(rate), F.avg(1 / F.col("n_docs")), F.sum("n_docs"))
+        mean, variance, chance, n_docs = (value or 0.0 for value in moments.first())
         weakest, strongest = _PRIOR_DOCUMENTS
         if mean in (0.0, 1.0) or chance == 1.0:
             return cls(mean, weakest)
         correlation = (variance / (mean * (1 - mean)) - chance) / (1 - chance)
         documents = 1 / correlation - 1 if correlation > 0 else strongest
-        return cls(mean, min(max(documents, weakest), strongest))
+        return cls(mean, min(max(documents, weakest), strongest, n_docs))
 
-    def shrunk_rate(self, n_failed: Column, n_docs: Column) -> Column:
-        return (n_failed + self.mean * self.documents) / (n_docs + self.documents)
+    def posterior(self, n_failed: Column, n_docs: Column) -> tuple[Column, Column]:
+        """A host's shrunk failure rate, and the standard deviation of that estimate."""
+        evidence = n_docs + self.documents
+        rate = (n_failed + self.mean * self.documents) / evidence
+        return rate, F.sqrt(rate * (1 - rate) / (evidence + 1))
 
 
 def judge_documents(
@@ -85,7 +90,7 @@ def judge_documents(
     Words are separated by ASCII white space. The measures are n_words, word_chars, n_symbols,
     n_lines (those with a word), n_dup_lines (equal to an earlier one) and n_repeat_words (inside a
     five-word window that the text has twice). A row is kept if it fails no rule and its host's
-    shrunk failure rate is within the limit. `host_column` holds a URL, a domain or any other name.
+    shrunk failure rate is not clearly over the limit. `host_column` holds a URL, domain or name.
 
     A null text is empty, and so too short. Texts of any length are measured whole. A row without
     a host is judged by itself. Repeated rows and null or repeated ids each count and get their own
@@ -112,10 +117,9 @@ def host_verdicts(measured: DataFrame, max_failure_rate: float) -> DataFrame:
     by_host = measured.filter(F.col("host").isNotNull()).groupBy("host")
     failed = F.count_if(F.size("failed_rules") > 0)
     hosts = materialize(by_host.agg(F.count("*").alias("n_docs"), failed.alias("n_failed")), "hosts")
-    rate = BetaPrior.estimate(hosts).shrunk_rate(F.col("n_failed"), F.col("n_docs"))
-    return hosts.select(
-        "host", rate.alias("host_failure_rate"), (rate > max_failure_rate).alias("host_rejected")
-    )
+    rate, deviation = BetaPrior.estimate(hosts).posterior(F.col("n_failed"), F.col("n_docs"))
+    rejected = rate - _CERTAINTY * deviation > max_failure_rate
+    return hosts.select("host", rate.alias("host_failure_rate"), rejected.alias("host_rejected"))
 
 
 def _judge(docs: DataFrame, carried: Column, rules: QualityRules, host_column: str) -> DataFrame:
