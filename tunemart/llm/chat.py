@@ -18,6 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunemart.llm.columns import let, running, whole_text
+from tunemart.operators.joins import lookup, measured
+from tunemart.operators.ranking import number_rows
+from tunemart.storage.scratch import materialize
 
 BEGIN = "<s>"
 MARKERS = {
@@ -51,20 +54,25 @@ _ESCAPE = "({})".format(_first_characters(r"\\++")) + r"\\"
 def format_conversations(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """conv_id, part, text, loss_spans and escape_level from rows of conv_id, turn, role and text.
 
-    loss_spans (start, end; in code points) cover the assistant's texts and nothing else. Each
-    `turns_per_part` turn numbers make one part, a complete example of its own, so that a very long
-    conversation is spread over tasks. Parts ascend with the turns.
+    loss_spans (start, end; in code points) cover the assistant's texts and nothing else. Every
+    `turns_per_part` turns make one part, numbered from 0. Each is a complete example of its own, so
+    no task ever holds all of a very long conversation.
 
-    A null text or role is empty. Null turn numbers come last, in a null part, and rows without a
-    conv_id are one conversation. Rows of one turn number are ordered by role, then text; repeated
-    rows all stay. Texts are never cut. Other columns are ignored; no rows give no rows.
+    A null text or role is empty. Null turn numbers come last, and rows without a conv_id are one
+    conversation. Rows of one turn number are ordered by role, then text; repeated rows all stay.
+    Texts are never cut. Other columns are ignored; no rows give no rows.
     """
-    role = F.coalesce("role", F.lit("")).alias("role")
-    ordered = F.sort_array(F.collect_list(F.struct("turn", role, whole_text().alias("text"))))
-    part = F.expr(f"turn div {turns_per_part:d}").alias("part")
-    parts = turns.groupBy("conv_id", part).agg(ordered.alias("turns"))
-    source = F.transform("turns", lambda turn: _turn(turn["role"], turn["text"]))
-    return parts.select("conv_id", "part", F.inline(F.array(let(source, _round_trip))))
+    turn = F.struct(
+        F.col("turn").isNull().alias("unnumbered"),
+        F.col("turn").alias("number"),
+        F.coalesce("role", F.lit("")).alias("role"),
+        whole_text().alias("text"),
+    )
+    rows = turns.select(F.struct("conv_id").alias("chat"), turn.alias("turn"))
+    in_order = F.sort_array(F.collect_list("turn")).alias("turns")
+    parts = _with_parts(rows, turns_per_part).groupBy("chat", "part").agg(in_order)
+    source = F.transform("turns", lambda x: _turn(x["role"], x["text"]))
+    return parts.select("chat.conv_id", "part", F.inline(F.array(let(source, _round_trip))))
 
 
 def parse(text: Column) -> Column:
@@ -99,6 +107,18 @@ def masked_texts(text: Column, spans: Column) -> Column:
     )
 
 
+def _with_parts(rows: DataFrame, size: int) -> DataFrame:
+    """Number the turns of long conversations by a sort over many tasks; all others are part 0."""
+    long = materialize(rows.groupBy("chat").count().filter(F.col("count") > size), "long_chats")
+    first_part = F.lit(0).cast("long")
+    if long.isEmpty():
+        return rows.withColumn("part", first_part)
+    numbered = number_rows(lookup(rows, long, ["chat"], "left_semi"), ["chat", "turn"], "place")
+    starts = measured(numbered.groupBy("chat").agg(F.min("place").alias("start")))
+    cut = lookup(numbered, starts, ["chat"]).selectExpr("chat", "turn", f"(place - start) DIV {size}")
+    return lookup(rows, long, ["chat"], "left_anti").withColumn("part", first_part).union(cut)
+
+
 def _round_trip(source: Column) -> Column:
     """The least escaped rendering of some turns that parses back into them."""
 
