@@ -8,7 +8,7 @@ Chains for Multi-label Classification", 2011), and scores the corpus in one pass
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +21,6 @@ from tunemart.llm.batches import expand_ranges, folded_words, lists_by_owner, sh
 from tunemart.llm.chains import Link, Presence, fit_chain, predict_chain
 from tunemart.llm.columns import whole_text
 from tunemart.operators.ranking import top_rows
-from tunemart.operators.skew import shuffle_partitions
 from tunemart.storage.scratch import materialize
 
 MAX_EXAMPLES = 20_000
@@ -138,36 +137,46 @@ def _valid_bytes() -> Column:
 
 
 def _select_features(examples: DataFrame, n_categories: int, limit: int) -> list[str]:
-    """The features most associated with the presence of any category, by chi-squared."""
-    numbers = range(n_categories)
-    labels = [F.coalesce(F.col("labels")[i], F.lit(0.0)).alias(f"in_{i}") for i in numbers]
-
-    def count_features(batches):
-        for batch in batches:
-            done = 0
-            for texts in shards(batch["text"]):
-                names, presence = _all_features(texts)
-                own = batch.drop_columns("text").slice(done, len(texts))
-                sums = [presence.sums_by_feature(column.to_numpy()) for column in own.columns]
-                yield pa.record_batch([names, *np.array(sums, float)], ["name", *own.column_names])
-                done += len(texts)
-
-    counted = examples.select("text", F.lit(1.0).alias("n"), *labels)
-    sums = [F.sum(name).alias(name) for name in counted.columns[1:]]
-    n_all, *positives = (value or 0.0 for value in counted.agg(*sums).first())
-    schema = ", ".join(["name string", *(f"{name} double" for name in counted.columns[1:])])
-    spread = counted.repartition(shuffle_partitions(examples.sparkSession))
-    counts = spread.mapInArrow(count_features, schema).groupBy("name").agg(*sums)
+    """The features most associated with the presence of any category, by chi-squared.
+
+    Copies of a text count once. Of features that occur in exactly the same texts only the longest
+    stays: a stem must show that it reaches further than one word.
+    """
+    labels = [F.zeroifnull(F.col("labels")[i]).alias(f"in_{i}") for i in range(n_categories)]
+    checksum = F.crc32("text").cast("double").alias("checksum")
+    texts = examples.distinct().select("text", checksum, F.lit(1.0).alias("n"), *labels)
+    tallies = texts.columns[1:]
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in tallies]
+    _, n_texts, *positives = texts.agg(*sums).first()
+    schema = ", ".join(["name string", *(f"{name} double" for name in tallies)])
+    counts = texts.mapInArrow(_sum_by_feature, schema).groupBy("name").agg(*sums)
 
     def association(number: int) -> Column:
-        n, rate = F.col("n"), positives[number] / max(n_all, 1)
-        excess = F.greatest(F.col(f"in_{number}") - n * rate - 0.5, F.lit(0))
-        chi_squared = F.try_divide(excess * excess, n * (1 - n / max(n_all, 1)) * rate * (1 - rate))
-        return F.when(F.col(f"in_{number}") >= _MIN_DOCUMENTS, chi_squared)
-
-    rated = counts.select("name", F.greatest(F.lit(0), *map(association, numbers)).alias("strength"))
-    strong = rated.filter(F.col("strength") >= _MIN_ASSOCIATION)
-    return [row["name"] for row in strong.orderBy(F.desc("strength"), "name").take(limit)]
+        n, inside, rate = F.col("n"), F.col(f"in_{number}"), positives[number] / max(n_texts, 1)
+        excess = F.greatest(inside - n * rate - 0.5, F.lit(0))
+        variance = n * (1 - n / max(n_texts, 1)) * rate * (1 - rate)
+        return F.when(inside >= _MIN_DOCUMENTS, F.try_divide(excess * excess, variance))
+
+    strength = F.greatest(F.lit(0), *map(association, range(n_categories))).alias("strength")
+    longest = F.max_by("name", F.struct(F.length(F.replace("name", F.lit("-"))), "name"))
+    chosen = (
+        counts.select("*", strength)
+        .filter(F.col("strength") >= _MIN_ASSOCIATION)
+        .groupBy("checksum", "n", "strength")
+        .agg(longest.alias("name"))
+    )
+    return [row["name"] for row in chosen.orderBy(F.desc("strength"), "name").take(limit)]
+
+
+def _sum_by_feature(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each feature of a shard, the sums of the other columns over the texts that have it."""
+    for batch in batches:
+        tallies = batch.drop_columns("text")
+        for texts in shards(batch["text"]):
+            names, presence = _all_features(texts)
+            sums = [presence.sums_by_feature(column.to_numpy()) for column in tallies.columns]
+            yield pa.record_batch([names, *np.array(sums, float)], ["name", *tallies.column_names])
+            tallies = tallies.slice(len(texts))
 
 
 def _all_features(texts: pa.Array) -> tuple[pa.Array, Presence]:
