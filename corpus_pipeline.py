@@ -1,11 +1,16 @@
 """From raw documents to packed training sequences.
 
 Each stage is a function of (spark, docs, sf_dir). It works on everything that the stage before it
-kept, and all but the last return the columns of their input.
+kept, and all but the last return the columns of their input, extra ones included. Texts of any
+length are processed whole, and no documents give an empty result.
+
+    spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tunemart.llm.decontamination import drop_contaminated
@@ -15,31 +20,48 @@ from tunemart.llm.quality import drop_low_quality
 from tunemart.llm.queries import read_table
 from tunemart.llm.simhash import drop_near_duplicates
 from tunemart.llm.tokens import Tokenizer
+from tunemart.session import build_session
+from tunemart.storage.paths import SharedPath
 from tunemart.storage.scratch import scratch_location, scratch_scope
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that fail a rule or come from a host that mostly does."""
+    """Drop the documents that fail a rule or come from a host that mostly does.
+
+    Null and empty texts fail. A null source has no host verdict. Repeated rows share their fate.
+    """
     return drop_low_quality(docs)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of lines that occur earlier, and documents of which nothing is left."""
+    """Delete runs of lines that occur earlier, and documents of which nothing is left.
+
+    Null and empty texts pass unchanged. Null ids count as latest, and repeated rows as one document.
+    """
     return drop_repeated_lines(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group with nearly the same SimHash."""
+    """Keep one document of each group with nearly the same SimHash: that of the least id.
+
+    Null and empty texts are one group. Of repeated rows one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote the folder's benchmark."""
+    """Drop the documents that quote the folder's benchmark.
+
+    Null and empty texts quote nothing. Each row is judged alone, whatever its id.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every token of the remaining documents its place in a training sequence."""
+    """Give every token of the remaining documents its place in a training sequence.
+
+    A null or empty text is just its end-of-text token. Repeated rows are each packed.
+    """
     return plan_sequences(docs, Tokenizer.load(spark))
 
 
@@ -52,16 +74,34 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply all stages to the documents of a data folder.
 
-    Each result is written as Parquet to the shared checkpoint folder and read again, so a lost
-    executor costs part of one stage. A stage's working tables go as soon as its result is safe.
+    Each result is written as Parquet and read again, so a lost executor costs part of one stage.
+    A stage's working tables go as soon as its result is safe.
+
+    Args:
+        output: A folder that keeps each stage's result under its name. A second run continues
+            after the stages that are complete there, and refuses to write over a partial one. By
+            default the results are scratch tables.
     """
-    docs = read_table(spark, sf_dir, "documents")
+    docs, root = read_table(spark, sf_dir, "documents"), output or scratch_location(spark, "corpus")
     for name, stage in STAGES:
-        location = scratch_location(spark, name)
-        with scratch_scope(spark):
-            stage(spark, docs, sf_dir).write.parquet(location)
-        docs = spark.read.parquet(location)
+        folder = SharedPath(spark, root) / name
+        if not (folder / "_SUCCESS").exists():
+            with scratch_scope(spark):
+                stage(spark, docs, sf_dir).write.parquet(str(folder))
+        docs = spark.read.parquet(str(folder))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Clean, deduplicate and pack a text corpus.")
+    parser.add_argument("data", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a folder for the result of each stage")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.data, args.output)
+
+
+if __name__ == "__main__":
+    main()
