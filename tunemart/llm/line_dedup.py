@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunemart.llm.columns import BLANKS, WORD, document_key, indexes, let, whole_row, whole_text
-from tunemart.operators.joins import lookup
+from tunemart.operators.joins import shuffled_lookup
 from tunemart.storage.scratch import materialize
 
 MIN_LINES = 3
@@ -143,7 +143,7 @@ def _extend_from_earliest(seeds: DataFrame, keys: Sequence[str], reach: int) ->
     position = F.struct("doc", F.col("numbers")[reach].alias("number"), "hashes")
     by_key = seeds.groupBy(*keys).agg(F.min(position).alias("earliest"), F.count("*").alias("n"))
     shared = materialize(by_key.filter("n > 1").drop("n"), "earliest")
-    later = lookup(seeds, shared, keys, "inner").filter(position > F.col("earliest"))
+    later = shuffled_lookup(seeds, shared, keys, "inner").filter(position > F.col("earliest"))
 
     def agreeing(direction: int) -> Column:
         places = (reach + direction * step for step in range(1, reach + 1))
@@ -166,7 +166,7 @@ def _with_removals(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame
     numbers = runs.select("doc", F.explode(F.sequence("first_line", "last_line")).alias("number"))
     removals = numbers.groupBy("doc").agg(F.sort_array(F.collect_set("number")).alias("removed"))
     rows = docs.select(whole_row(), document_key().alias("doc"))
-    joined = lookup(rows, materialize(removals, "removals"), ["doc"], skew_of=lines)
+    joined = shuffled_lookup(rows, materialize(removals, "removals"), ["doc"], skew_of=lines)
     return joined.select("row", F.coalesce("removed", F.array()).alias("removed"))
 
 
