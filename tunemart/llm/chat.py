@@ -17,7 +17,8 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunemart.llm.columns import let, running, whole_text
+from tunemart.functions.arrays import let, running
+from tunemart.llm.columns import whole_text
 from tunemart.operators.joins import lookup, measured
 from tunemart.operators.ranking import number_rows
 from tunemart.storage.scratch import materialize

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,47 +33,3 @@ def document_key() -> Column:
         F.col("doc_id").alias("doc_id"),
         F.xxhash64("text").alias("text_hash"),
     )
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)` with `value` computed once.
-
-    Spark would otherwise compute it again for every element of each array function that uses it.
-    """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
-def indexes(count: Column) -> Column:
-    """0 to `count` - 1; empty unless `count` is positive."""
-    return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
-
-
-def total(values: Column) -> Column:
-    """The sum of an array of integers."""
-    return F.aggregate(values, F.lit(0).cast("long"), lambda so_far, value: so_far + value)
-
-
-def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """For each of some integers, all earlier ones folded with `combine`, starting from 0.
-
-    Appending to an array copies it, so the fold runs in blocks of the square root of the length.
-    """
-    zero = F.array(F.lit(0))
-
-    def step(so_far: Column, value: Column) -> Column:
-        return F.concat(so_far, F.array(combine(F.element_at(so_far, -1), value)))
-
-    def in_blocks(items: Column) -> Column:
-        length = F.size(items)
-        width = F.sqrt(length).cast("int") + 1
-
-        def add_block(done: Column, block: Column) -> Column:
-            first = block * width
-            own = F.transform(indexes(F.least(width, length - first)), lambda i: items[first + i])
-            carried = F.array(F.element_at(F.element_at(done, -1), -1))
-            return F.concat(done, F.array(F.slice(F.aggregate(own, carried, step), 2, width)))
-
-        blocks = indexes(F.ceil(length / width).cast("int"))
-        return F.slice(F.flatten(F.aggregate(blocks, F.array(zero), add_block)), 1, length)
-
-    return let(values, in_blocks)

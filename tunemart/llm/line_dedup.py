@@ -16,7 +16,8 @@ from operator import add, and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunemart.llm.columns import BLANKS, WORD, document_key, indexes, let, whole_row, whole_text
+from tunemart.functions.arrays import indexes, let
+from tunemart.llm.columns import BLANKS, WORD, document_key, whole_row, whole_text
 from tunemart.operators.joins import shuffled_lookup
 from tunemart.storage.scratch import materialize
 
@@ -75,6 +76,8 @@ def repeated_runs(lines: DataFrame, min_lines: int, min_words: int) -> DataFrame
     A common line may first occur among other neighbours than those of a repeat. The windows that
     the earliest position leaves unmatched therefore meet again, by fingerprint and neighbours.
     """
+    if min_lines < 2:
+        raise ValueError("a run has two lines or more; min_words decides about single lines")
     reach = min_lines - 1
     seeds = _fingerprints(lines, reach, min_words)
     matched = materialize(_extend_from_earliest(seeds, ["fingerprint"], reach), "matched")

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tunemart.llm.columns import let, running, total
+from tunemart.functions.arrays import array_sum, let, running
 
 KINDS = ("email", "ip", "card", "phone", "national_id", "iban", "secret")
 CONTEXT_CHARS = 32
@@ -43,7 +43,7 @@ def _is_card_number(value: Column) -> Column:
         weighted = digit.cast("int") * (1 + place % 2)
         return F.when(weighted > 9, weighted - 9).otherwise(weighted)
 
-    checksum = total(F.transform(F.split(F.reverse(_digits(value)), ""), luhn_term))
+    checksum = array_sum(F.transform(F.split(F.reverse(_digits(value)), ""), luhn_term))
     return F.when(F.length(_digits(value)).between(13, 19), checksum % 10 == 0).otherwise(False)
 
 

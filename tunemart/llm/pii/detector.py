@@ -10,7 +10,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunemart.llm.columns import let, running, whole_text
+from tunemart.functions.arrays import let, running
+from tunemart.llm.columns import whole_text
 from tunemart.llm.pii.boosting import BoostedTrees, logistic, platt_scaling
 from tunemart.llm.pii.candidates import KINDS, candidates
 from tunemart.storage.scratch import materialize

@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunemart.llm.columns import WORD, indexes, let, total, whole_row, whole_text
+from tunemart.functions.arrays import array_sum, indexes, let
+from tunemart.llm.columns import WORD, whole_row, whole_text
 from tunemart.operators.joins import lookup
 from tunemart.storage.scratch import materialize
 
@@ -175,7 +176,7 @@ def _words_in_repeats(windows: Column) -> Column:
         def words_added(start: Column, i: Column) -> Column:
             return F.least(start - F.get(starts, i - 1), F.lit(REPEAT_WINDOW))
 
-        return total(F.transform(starts, words_added))
+        return array_sum(F.transform(starts, words_added))
 
     numbered = F.transform(windows, lambda w, i: F.struct(w.alias("window"), i.alias("start")))
     all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
