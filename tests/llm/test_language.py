@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_DOCUMENTS, documents, frame
 from tests.support import assert_rows, rows_of, sample_dir
-from tunemart.llm.cross_parsing import LANE_BYTES, CrossParser, suffix_automaton
+from tunemart.llm.cross_parsing import CrossParser, suffix_automaton
 from tunemart.llm.language import LanguageModel
 from tunemart.llm.queries import predicted_languages, read_table
 
@@ -27,8 +27,8 @@ def fit(spark, rows, **options):
 def plain_phrases(text, reference):
     count = start = 0
     while start < len(text):
-        end, lane_end = start + 1, min(len(text), (start // LANE_BYTES + 1) * LANE_BYTES)
-        while end < lane_end and text[start : end + 1] in reference:
+        end = start + 1
+        while end < len(text) and text[start : end + 1] in reference:
             end += 1
         count, start = count + 1, end
     return count
@@ -38,8 +38,9 @@ def test_phrase_counts_equal_greedy_substring_searches(rng):
     def random_bytes(alphabet, size):
         return bytes(rng.choices(alphabet, k=size))
 
-    references = [random_bytes(b"ab", 400), random_bytes(b"abc\xff", 60), b"aaaa", b"b", b""]
-    texts = [random_bytes(b"aaabbc\xff", size) for size in (0, 1, 7, 90, 1024, 1025, 3000)]
+    references = [random_bytes(b"ab", 400), random_bytes(b"abc\xff", 60), b"a" * 7, b"b", b""]
+    texts = [random_bytes(b"aaabbc\xff", size) for size in (0, 1, 7, 90, 1024, 1025, 30_000)]
+    texts += [b"a" * 9000, references[0] * 9]
     parser = CrossParser([suffix_automaton(reference) for reference in references])
     content, ends = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([len(x) for x in texts])
     expected = [[plain_phrases(text, reference) for reference in references] for text in texts]

@@ -8,8 +8,8 @@ import numpy as np
 
 from tunemart.llm.batches import expand_ranges
 
-# A text is parsed in lanes of this many bytes, which advance side by side. Each starts a phrase.
-LANE_BYTES = 1024
+_LANE_BYTES = 1024
+_RUN_UP_BYTES = 128
 
 
 def suffix_automaton(reference: bytes) -> np.ndarray:
@@ -69,21 +69,50 @@ class CrossParser:
         self._table, self._dead_ends = np.concatenate(tables), np.array(dead_ends, np.int32)
 
     def count_phrases(self, content: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """A row for each of the texts that end at `ends`, with a count for each reference."""
+        """A row for each of the texts that end at `ends`, with a count for each reference.
+
+        Texts are cut into lanes that advance side by side. Greedy parses fall into step within a
+        few phrases wherever they begin, so a short run-up nearly always brings a lane to the state
+        in which the one before it ends. Where it has not, the lane is parsed again from that state.
+        """
         sizes = np.diff(ends, prepend=0)
-        owners, numbers = expand_ranges(np.zeros_like(sizes), -(-sizes // LANE_BYTES))
-        starts = (ends - sizes)[owners] + numbers * LANE_BYTES
-        lengths = np.minimum(ends[owners] - starts, LANE_BYTES)
+        owners, numbers = expand_ranges(np.zeros_like(sizes), -(-sizes // _LANE_BYTES))
+        starts = (ends - sizes)[owners] + numbers * _LANE_BYTES
+        stops = np.minimum(starts + _LANE_BYTES, ends[owners])
+        fresh, continues = np.tile(self._dead_ends, (len(starts), 1)), numbers > 0
+        guessed, _ = self._advance(content, starts - continues * _RUN_UP_BYTES, starts, fresh)
+        final, phrases = self._advance(content, starts, stops, guessed)
+
+        out_of_step = continues[:, None] & (guessed != np.roll(final, 1, axis=0))
+        for first, reference in np.argwhere(out_of_step):
+            for lane in range(first, len(starts)):
+                entry, own = final[lane - 1, reference], (lane, reference)
+                if not continues[lane] or guessed[own] == entry:
+                    break
+                columns = self._columns[content[starts[lane] : stops[lane]], reference]
+                guessed[own], final[own], phrases[own] = entry, *self._advance_one(columns, entry)
+        totals = np.zeros((len(ends), len(self._dead_ends)), np.int64)
+        np.add.at(totals, owners, phrases)
+        return totals
+
+    def _advance(
+        self, content: np.ndarray, starts: np.ndarray, stops: np.ndarray, entries: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The last entry of every lane and reference, and how many phrases begin on the way."""
+        lengths = stops - starts
         longest_first = np.argsort(-lengths, kind="stable")
-        starts = starts[longest_first]
         still_running = np.searchsorted(-lengths[longest_first], -np.arange(lengths.max(initial=0)))
-
-        entries = np.tile(self._dead_ends, (len(starts), 1))
-        phrases = np.zeros_like(entries)
+        starts, entries, phrases = starts[longest_first], entries[longest_first], 0 * entries
         for step, lanes in enumerate(still_running):
             columns = self._columns.take(content.take(starts[:lanes] + step), axis=0)
-            entries = self._table.take((entries[:lanes] >> 1) + columns)
-            phrases[:lanes] += entries & 1
-        totals = np.zeros((len(ends), len(self._dead_ends)), np.int64)
-        np.add.at(totals, owners[longest_first], phrases)
-        return totals
+            entries[:lanes] = self._table.take((entries[:lanes] >> 1) + columns)
+            phrases[:lanes] += entries[:lanes] & 1
+        restored = np.argsort(longest_first)
+        return entries[restored], phrases[restored]
+
+    def _advance_one(self, columns: np.ndarray, entry: int) -> tuple[int, int]:
+        table, phrases = memoryview(self._table), 0
+        for column in columns.tolist():
+            entry = table[(entry >> 1) + column]
+            phrases += entry & 1
+        return entry, phrases

@@ -46,6 +46,7 @@ class LanguageModel:
         cls,
         labelled: DataFrame,
         passages_per_language: int = PASSAGES_PER_LANGUAGE,
+        passage_chars: int = PASSAGE_CHARS,
         model_bytes: int = MODEL_BYTES,
     ) -> LanguageModel:
         """Learn every `lang` that has a `text` with a letter, from a bounded sample.
@@ -54,10 +55,12 @@ class LanguageModel:
 
         Args:
             passages_per_language: From how many texts of a language one passage is taken.
+            passage_chars: The length of a passage, which starts at a place chosen by hash.
             model_bytes: The most reference text of all languages together. It bounds the broadcast
                 model to about 30 times as much.
         """
-        sample = materialize(_sample_passages(labelled, passages_per_language), "passages")
+        sample = _sample_passages(labelled, passages_per_language, passage_chars)
+        sample = materialize(sample, "passages")
         share = model_bytes // max(sample.select("lang").distinct().count(), 1)
 
         def build(passages: pa.Table) -> pa.Table:
@@ -131,14 +134,14 @@ def _has_letter() -> Column:
     return F.col("text").rlike(r"\p{L}")
 
 
-def _sample_passages(labelled: DataFrame, limit: int) -> DataFrame:
+def _sample_passages(labelled: DataFrame, limit: int, chars: int) -> DataFrame:
     """lang, passage and place for the distinct texts of least hash in each language."""
     rank = F.xxhash64("text")
-    start = F.pmod(rank, F.greatest(F.length("text") - PASSAGE_CHARS + 1, F.lit(1))).cast("int")
+    start = F.pmod(rank, F.greatest(F.length("text") - chars + 1, F.lit(1))).cast("int")
     passages = labelled.filter(F.col("lang").isNotNull() & _has_letter()).select(
         F.col("lang").cast("string"),
         rank.alias("rank"),
-        F.make_valid_utf8(F.substr("text", start + 1, F.lit(PASSAGE_CHARS))).alias("passage"),
+        F.make_valid_utf8(F.substr("text", start + 1, F.lit(chars))).alias("passage"),
     )
 
     def least_of_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
