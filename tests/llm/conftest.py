@@ -22,7 +22,8 @@ def write_corpus(tmp_path_factory):
         folder = tmp_path_factory.mktemp("corpus")
         for name, types in CORPUS_TABLES.items():
             extra = {column: "string" for column in CLASHING_NAMES if column not in types}
-            pq.write_table(table(tables.get(name, []), **types, **extra), folder / f"{name}.parquet")
+            rows = table(tables.get(name, []), **types, **extra)
+            pq.write_table(rows, folder / f"{name}.parquet")
         return str(folder)
 
     return write

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 Document = tuple[int | None, str | None]
 
 CORPUS_TABLES = {
-    "documents": dict(doc_id="int64", text="string", lang="string", source="string", n_chars="int64"),
+    "documents": dict(
+        doc_id="int64", text="string", lang="string", source="string", n_chars="int64"
+    ),
     "benchmark": dict(item_id="int64", text="string"),
     "labels": dict(doc_id="int64", quality="int32", toxic="int32"),
     "conversations": dict(conv_id="int64", turn="int64", role="string", text="string"),

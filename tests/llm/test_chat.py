@@ -49,7 +49,8 @@ def test_hostile_texts_and_roles_come_back_unchanged(spark, rng):
     rows = [(n, place, *x) for n, chat in enumerate(chats) for place, x in enumerate(chat)]
     found = formatted(spark, rows).orderBy("conv_id").collect()
     assert [row.parsed for row in found] == chats
-    assert [row.loss for row in found] == [[x for r, x in chat if r == "assistant"] for chat in chats]
+    answers = [[text for role, text in chat if role == "assistant"] for chat in chats]
+    assert [row.loss for row in found] == answers
 
 
 def test_text_that_breaks_the_grammar_is_refused(spark):

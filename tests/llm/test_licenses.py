@@ -10,7 +10,9 @@ from tunemart.llm.licenses import NOTICES, Notice, Scanner, scan_licenses
 
 def plain_matches(words, notice):
     spans = [(a, b) for a in range(len(words)) for b in range(a + 1, min(a + 9, len(words)) + 1)]
-    rated = [(brute_force.edit_distance(" ".join(words[a:b]), notice.phrase), a, b) for a, b in spans]
+    rated = [
+        (brute_force.edit_distance(" ".join(words[a:b]), notice.phrase), a, b) for a, b in spans
+    ]
     taken = set()
     for edits, start, end in sorted(rated):
         if edits <= notice.max_edits and taken.isdisjoint(range(start, end)):

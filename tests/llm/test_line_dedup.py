@@ -16,7 +16,8 @@ def plain_dedupe(docs, min_lines, min_words):
         for start in range(len(filled)):
             for end in range(start + 1, len(filled) + 1):
                 run = tuple(lines[number].strip() for number in filled[start:end])
-                if run in seen and (len(run) >= min_lines or len(" ".join(run).split()) >= min_words):
+                is_long = len(run) >= min_lines or len(" ".join(run).split()) >= min_words
+                if is_long and run in seen:
                     removed.update(range(filled[start], filled[end - 1] + 1))
                 seen.add(run)
         yield doc_id, "\n".join(x for n, x in enumerate(lines) if n not in removed), len(removed)

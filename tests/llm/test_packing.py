@@ -27,7 +27,8 @@ def test_the_tightest_bin_the_cheapest_size_and_downsizing():
 
 
 def test_several_sizes_cost_less_than_the_longest_alone(rng):
-    lengths = sorted((min(int(rng.lognormvariate(6, 1)) + 1, 8192) for _ in range(5000)), reverse=True)
+    drawn = (min(int(rng.lognormvariate(6, 1)) + 1, 8192) for _ in range(5000))
+    lengths = sorted(drawn, reverse=True)
     sizes = best_fit(lengths, SEQUENCE_COSTS)[2]
     only_longest = best_fit(lengths, {8192: 1.0})[2]
     assert sum(lengths) / sum(sizes) > 0.995

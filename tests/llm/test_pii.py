@@ -40,7 +40,7 @@ def detected(spark, detector, texts):
 
 
 def test_verified_spans_equal_plain_regular_expressions(spark, detector, rng):
-    pieces = [*"0123456789...--++  @@(_a\U0001f600", "a@b.c", "1.2.3", "0255", "4111 1111 1111 1111"]
+    pieces = [*"0123456789...--++  @@(_a\U0001f600", "a@b.c", "1.2.3", "0255", "4" + "1" * 15]
     texts = ["".join(rng.choices(pieces, k=rng.randint(0, 40))) for _ in range(1500)]
     kinds = set()
     for text, row in zip(texts, detected(spark, detector, texts), strict=True):
@@ -80,7 +80,8 @@ def test_precision_and_recall_on_unseen_annotations(spark, detector):
     unseen = synthetic_annotations(spark, 10_000).exceptAll(synthetic_annotations(spark)).collect()
     found = detected(spark, detector, [row.text for row in unseen])
     true, selected = (
-        {(n, *span[:3]) for n, row in enumerate(rows) for span in row.spans} for rows in (unseen, found)
+        {(n, *span[:3]) for n, row in enumerate(rows) for span in row.spans}
+        for rows in (unseen, found)
     )
     assert len(true & selected) > 0.95 * max(len(true), len(selected))
 

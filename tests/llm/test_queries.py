@@ -55,7 +55,9 @@ def test_every_row_gets_one_result(spark, odd_corpus, write_corpus, query):
         assert_rows(found, rows_of(run_sql(data_dir, "SELECT doc_id FROM documents")))
 
 
-@pytest.mark.parametrize("query", [queries.quality_verdicts, queries.deduplicated_lines, chat_digests])
+@pytest.mark.parametrize(
+    "query", [queries.quality_verdicts, queries.deduplicated_lines, chat_digests]
+)
 def test_built_in_functions_suffice(spark, odd_corpus, query):
     assert "Python" not in plan_of(query(spark, odd_corpus))
 

@@ -74,7 +74,9 @@ def test_a_chain_prunes_what_equal_segments_alone_would_admit(spark):
     assert tuple(verdicts.first()) == (True, False)
 
 
-@pytest.mark.parametrize(("max_distance", "max_bucket"), [(0, 64), (1, 2), (2, 3), (2, 999), (3, 40)])
+@pytest.mark.parametrize(
+    ("max_distance", "max_bucket"), [(0, 64), (1, 2), (2, 3), (2, 999), (3, 40)]
+)
 def test_links_are_exact_however_crowded_the_buckets(spark, rng, max_distance, max_bucket):
     def around(centre, unstable):
         return {centre ^ sum(1 << bit for bit in rng.sample(unstable, 3)) for _ in range(100)}

@@ -46,13 +46,14 @@ def test_held_out_precision_and_recall(spark):
     model = ToxicityModel.fit(with_cued_categories(examples), [*CATEGORY_CUES, "toxic"])
     judged = model.score(docs).join(labels.filter("doc_id % 4 = 0"), "doc_id")
     flagged, toxic = F.col("p_toxic") >= 0.5, F.col("toxic") == 1
-    hits, n_flagged, n_toxic = judged.agg(*map(F.count_if, (flagged & toxic, flagged, toxic))).first()
+    counts = map(F.count_if, (flagged & toxic, flagged, toxic))
+    hits, n_flagged, n_toxic = judged.agg(*counts).first()
     assert hits / n_flagged > 0.95 and hits / n_toxic > 0.85
 
 
 def test_stems_generalise_and_no_length_hides_a_word(spark, rng):
     endings = ["s", "ed", "ing", "er", "ish", "y"]
-    texts = [f"{prose(rng, 30)} {'zork' + rng.choice(endings) if n % 4 == 0 else ''}" for n in range(200)]
+    texts = [prose(rng, 30) + f" zork{rng.choice(endings)}" * (n % 4 == 0) for n in range(200)]
     examples = frame(spark, [(x, int("zork" in x)) for x in texts], text="string", rude="int32")
     docs = [(1, f"{prose(rng, 400_000)} ZORKFUL!"), (2, prose(rng, 400_000)), *ODD_DOCUMENTS]
     scores = ToxicityModel.fit(examples, ["rude"]).score(documents(spark, docs))

@@ -116,7 +116,8 @@ def _with_parts(rows: DataFrame, size: int) -> DataFrame:
         return rows.withColumn("part", first_part)
     numbered = number_rows(lookup(rows, long, ["chat"], "left_semi"), ["chat", "turn"], "place")
     starts = measured(numbered.groupBy("chat").agg(F.min("place").alias("start")))
-    cut = lookup(numbered, starts, ["chat"]).selectExpr("chat", "turn", f"(place - start) DIV {size}")
+    part = F.floor((F.col("place") - F.col("start")) / size)
+    cut = lookup(numbered, starts, ["chat"]).select("chat", "turn", part)
     return lookup(rows, long, ["chat"], "left_anti").withColumn("part", first_part).union(cut)
 
 

@@ -67,7 +67,7 @@ class LanguageModel:
             content, _ = _normalised(passages.sort_by("place")["passage"].combine_chunks())
             reference = content[:share].tobytes()
             edges = suffix_automaton(reference).tobytes()
-            return pa.table({"lang": passages["lang"][:1], "size": [len(reference)], "edges": [edges]})
+            return pa.table(dict(lang=passages["lang"][:1], size=[len(reference)], edges=[edges]))
 
         built = sample.groupBy("lang").applyInArrow(build, "lang string, size long, edges binary")
         rows = sorted(built.collect())
@@ -104,7 +104,8 @@ class LanguageModel:
                 best = [_cheapest(shard, parser, languages, phrase_bits) for shard in shards(texts)]
                 yield pa.concat_arrays(best)
 
-        best = F.when(_has_letter(), cross_parse(F.make_valid_utf8(whole_text()))).otherwise(unknown)
+        parsed = cross_parse(F.make_valid_utf8(whole_text()))
+        best = F.when(_has_letter(), parsed).otherwise(unknown)
         return docs.select("doc_id", best.alias("best")).select("doc_id", "best.*")
 
 

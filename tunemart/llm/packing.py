@@ -103,11 +103,12 @@ def build_sequences(docs: DataFrame, plan: DataFrame, tokenizer: Tokenizer) -> D
         "doc", F.struct(F.col("doc_id").isNull().alias("unnumbered"), "doc_id", "text_hash")
     )
     wanted = materialize(wanted, "plan")
-    cuts = wanted.groupBy("doc").agg(F.collect_set(F.struct("token_start", "n_tokens")).alias("cuts"))
+    bounds = F.struct("token_start", "n_tokens")
+    cuts = wanted.groupBy("doc").agg(F.collect_set(bounds).alias("cuts"))
     encoded = texts.join(cuts, "doc").withColumn("tokens", tokenizer.encode(text_bytes()))
 
     def piece(cut: Column) -> Column:
-        tokens = F.slice("tokens", (cut["token_start"] + 1).cast("int"), cut["n_tokens"].cast("int"))
+        tokens = F.slice("tokens", cut["token_start"] + 1, cut["n_tokens"])
         return F.struct(cut["token_start"].alias("token_start"), tokens.alias("tokens"))
 
     pieces = encoded.select("doc", F.inline(F.transform("cuts", piece)))

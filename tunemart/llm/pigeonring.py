@@ -57,16 +57,15 @@ class Ring:
 
     def buckets(self, parent: Column, bits: Column) -> Column:
         """For each probe: the bucket of `bits`, the chain's start, and the free bits packed."""
-        return F.array(
-            *(
-                F.struct(
-                    F.xxhash64(parent, F.lit(number), bits.bitwiseOR(self._mask(free))).alias("key"),
-                    F.lit(start).alias("start"),
-                    self._packed(bits, free).alias("free_bits"),
-                )
-                for number, (start, free) in enumerate(self.probes())
+
+        def bucket(number: int, start: int, free: list[int]) -> Column:
+            return F.struct(
+                F.xxhash64(parent, F.lit(number), bits.bitwiseOR(self._mask(free))).alias("key"),
+                F.lit(start).alias("start"),
+                self._packed(bits, free).alias("free_bits"),
             )
-        )
+
+        return F.array(*(bucket(number, *probe) for number, probe in enumerate(self.probes())))
 
     def chain_holds(self, start: Column, difference: Column) -> Column:
         """Whether the cumulative differences from segment `start` on stay within their budgets."""

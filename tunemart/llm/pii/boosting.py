@@ -59,7 +59,8 @@ class BoostedTrees:
         def sql(node: Split | float) -> str:
             if not isinstance(node, Split):
                 return f"{node:.6f}D"
-            return f"if({features}[{node.feature}] < {node.limit}D, {sql(node.low)}, {sql(node.high)})"
+            is_low = f"{features}[{node.feature}] < {node.limit}D"
+            return f"if({is_low}, {sql(node.low)}, {sql(node.high)})"
 
         return f"({' + '.join(map(sql, self.trees))})"
 

@@ -82,15 +82,20 @@ GENERATORS = (
     Generator(
         "email",
         r"(?i)[\[({ ](?:dot[\])} ]|at[\])}]|@ )",
-        rf"(?<![\w.%+-])[\w.%+-]++(?! (?i:at) [\w-]++\.){_SPELT_AT}[\w-]++(?:{_SPELT_DOT}[\w-]++)++",
+        r"(?<![\w.%+-])[\w.%+-]++(?! (?i:at) [\w-]++\.)"
+        rf"{_SPELT_AT}[\w-]++(?:{_SPELT_DOT}[\w-]++)++",
     ),
     Generator("ip", _DIGIT, r"(?<![\w:])\p{XDigit}{1,4}+(?::\p{XDigit}{0,4}+){2,7}+(?![\w:])"),
     Generator("card", _DIGIT, r"(?<!\w)[0-9]{4}(?:[ .-]?[0-9]{4}){2}[ .-]?[0-9]{1,7}+(?!\w)"),
     Generator(
-        "phone", _DIGIT, r"(?<!\w)(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ ./-]?)[0-9](?:[ .-]?[0-9]){4,9}(?!\w)"
+        "phone",
+        _DIGIT,
+        r"(?<!\w)(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ ./-]?)[0-9](?:[ .-]?[0-9]){4,9}(?!\w)",
     ),
     Generator("national_id", _DIGIT, r"(?<!\w)[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}(?!\w)"),
-    Generator("iban", _DIGIT, r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?(?!\w)"),
+    Generator(
+        "iban", _DIGIT, r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?(?!\w)"
+    ),
     Generator("secret", _DIGIT, r"(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9])[\w+/-]{20,}+={0,2}"),
 )
 
@@ -146,12 +151,13 @@ def _features(span: Column) -> Column:
     def announced_by(cues: str) -> Column:
         return before.rlike(rf"(?i)(?<![a-z])(?:{cues})(?![a-z])")
 
-    counted = ("[0-9]", "[0-9]++", "[a-z]", "[A-Z]", "[g-zG-Z]", " ", r"\.", "-", ":", "/", r"[(\[]")
+    classes = ("[0-9]", "[0-9]++", "[a-z]", "[A-Z]", "[g-zG-Z]")
+    separators = (" ", r"\.", "-", ":", "/", r"[(\[]")
     form = [
         span["generator"],
         span["verified"],
         F.length(value),
-        *(F.regexp_count(value, F.lit(pattern)) for pattern in counted),
+        *(F.regexp_count(value, F.lit(pattern)) for pattern in classes + separators),
         F.length(F.regexp_extract(value, "[0-9]++", 0)),
         F.length(F.regexp_extract(F.reverse(value), "[0-9]++", 0)),
         value.rlike(r"(?<![0-9])(?:19|20)[0-9]{2}(?![0-9])"),

@@ -70,7 +70,7 @@ class PiiDetector:
         kinds, margins, counts, positives = _arrays(histogram)
         slope, intercept = platt_scaling(margins, counts, positives)
         bins = np.column_stack([logistic(slope * margins + intercept), counts, positives])
-        thresholds = {kind: _threshold(bins[np.isin(kinds, kind)], target_precision) for kind in KINDS}
+        thresholds = {x: _threshold(bins[np.isin(kinds, x)], target_precision) for x in KINDS}
         return cls(trees, slope, intercept, thresholds)
 
     def detect(self, docs: DataFrame) -> DataFrame:

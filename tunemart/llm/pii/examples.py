@@ -52,11 +52,8 @@ _RECIPES = (
     (None, ("978-#-##-######-#", "978" + "#" * 10), (*_UNANNOUNCED, "ISBN ")),
     (None, ("^^##^^^^####", "^^######^^##"), (*_UNANNOUNCED, "part ")),
     (None, _DIGESTS, (*_UNANNOUNCED, "commit ", "checksum: ", 'sha = "')),
-    (
-        None,
-        ("???/20##/0#/?????-??????-????", "??????_?????_????_??#", "%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%"),
-        _UNANNOUNCED,
-    ),
+    (None, ("???/20##/0#/?????-??????-????", "??????_?????_????_??#"), _UNANNOUNCED),
+    (None, ("%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%",), _UNANNOUNCED),
 )
 
 

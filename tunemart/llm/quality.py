@@ -66,8 +66,9 @@ class BetaPrior:
 
         Rates of small hosts scatter by chance alone; only the variance beyond that is the prior's.
         """
-        rate = F.col("n_failed") / F.col("n_docs")
-        moments = hosts.agg(F.avg(rate), F.var_pop(rate), F.avg(1 / F.col("n_docs")), F.sum("n_docs"))
+        size = F.col("n_docs")
+        rate = F.col("n_failed") / size
+        moments = hosts.agg(F.avg(rate), F.var_pop(rate), F.avg(1 / size), F.sum(size))
         mean, variance, chance, n_docs = (value or 0.0 for value in moments.first())
         weakest, strongest = _PRIOR_DOCUMENTS
         if mean in (0.0, 1.0) or chance == 1.0:
@@ -117,7 +118,8 @@ def host_verdicts(measured: DataFrame, max_failure_rate: float) -> DataFrame:
     """host, host_failure_rate and host_rejected, from each document's host and failed_rules."""
     by_host = measured.filter(F.col("host").isNotNull()).groupBy("host")
     failed = F.count_if(F.size("failed_rules") > 0)
-    hosts = materialize(by_host.agg(F.count("*").alias("n_docs"), failed.alias("n_failed")), "hosts")
+    counts = by_host.agg(F.count("*").alias("n_docs"), failed.alias("n_failed"))
+    hosts = materialize(counts, "hosts")
     rate, deviation = BetaPrior.estimate(hosts).posterior(F.col("n_failed"), F.col("n_docs"))
     rejected = rate - _CERTAINTY * deviation > max_failure_rate
     return hosts.select("host", rate.alias("host_failure_rate"), rejected.alias("host_rejected"))

@@ -87,10 +87,10 @@ def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> Dat
     def fingerprint(texts: pa.Array) -> pa.Array:
         return pa.array([simhash(text.as_py(), shingle_words) for text in texts], pa.int64())
 
-    hashed = docs.select(document_key().alias("doc"), fingerprint(text_bytes()).alias("fingerprint"))
+    hashed = docs.select(document_key(), fingerprint(text_bytes())).toDF("doc", "fingerprint")
     hashed = materialize(hashed, "fingerprints")
-    distinct = hashed.groupBy("fingerprint").agg(F.min("doc").alias("first"), F.count("*").alias("n"))
-    distinct = materialize(distinct, "distinct")
+    copies = hashed.groupBy("fingerprint").agg(F.min("doc").alias("first"), F.count("*").alias("n"))
+    distinct = materialize(copies, "distinct")
     components = connected_components(hamming_links(distinct, max_distance))
 
     # Most documents are alone in their group, and need no entry among the leaders.

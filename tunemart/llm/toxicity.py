@@ -98,7 +98,7 @@ class ToxicityModel:
 
         @F.arrow_udf(", ".join(f"`{name}` double" for name in names))
         def predict(texts: pa.Array) -> pa.Array:
-            chances = [predict_chain(links, _presence(shard, vocabulary)) for shard in shards(texts)]
+            chances = [predict_chain(links, _presence(x, vocabulary)) for x in shards(texts)]
             return structs(**dict(zip(names, np.concatenate(chances).T)))
 
         return docs.select("doc_id", predict(_valid_bytes()).alias("p")).select("doc_id", "p.*")
