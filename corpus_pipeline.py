@@ -36,7 +36,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete runs of lines that occur earlier, and documents of which nothing is left.
 
-    Null and empty texts pass unchanged. Null ids count as latest, and repeated rows as one document.
+    Null and empty texts pass unchanged. Null ids come last, and repeated rows are one document.
     """
     return drop_repeated_lines(docs)
 
