@@ -39,7 +39,8 @@ def test_song_flow_rank(spark, data_dir):
 
 def test_contexts_equal_a_plain_window_over_each_session(spark, data_dir, monkeypatch):
     monkeypatch.setattr(sequences, "_BLOCK_STEPS", 5)
-    sessions = brute_force.grouped((play[0], play[1:]) for play in sql_rows(data_dir, SESSION_PLAYS))
+    rows = sql_rows(data_dir, SESSION_PLAYS)
+    sessions = brute_force.grouped((play[0], play[1:]) for play in rows)
     near = [
         (first[1:], second[1:])
         for steps in map(sorted, sessions.values())

@@ -272,7 +272,8 @@ def test_the_layout_audit_finds_an_unsorted_file_and_a_misplaced_row(spark, conf
     pq.write_table(rows[:1], file.with_name(f"misplaced_{bucket + 1:05}.parquet"))
     report = QUERIES["audit_table_layout"](spark, config.warehouse)
     faults = report.filter("misplaced_rows + unsorted_rows > 0")
-    assert_rows(faults.select("table_name", "misplaced_rows", "unsorted_rows"), [("songplays", 1, 1)])
+    found = faults.select("table_name", "misplaced_rows", "unsorted_rows")
+    assert_rows(found, [("songplays", 1, 1)])
 
 
 def test_compacted_facts_lie_in_one_sorted_file_per_month_and_bucket(spark, odd_dir):

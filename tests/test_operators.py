@@ -196,7 +196,8 @@ def test_many_long_overlapping_baskets_make_few_meetings(spark, monkeypatch):
 
     # Items 2n and 2n + 1 also share seven short baskets.
     rows = long.union(spark.range(70_000).selectExpr("100 + id DIV 2", "id % 10000"))
-    for pairs in (Baskets(rows, "id", ["name"], 10).pairs(), Baskets(rows, "id", ["name"], 2).pairs(2)):
+    for min_support, one_in in ((10, None), (2, 2)):
+        pairs = Baskets(rows, "id", ["name"], min_support).pairs(one_in)
         assert_rows(pairs.groupBy("shared").count(), [(10, 5000)])
     assert sum(meetings) < 5000
 

@@ -229,7 +229,7 @@ def test_revisions_stay_exact_and_few_as_small_loads_are_merged(spark, warehouse
 
 def test_unused_paths_are_all_that_is_neither_live_nor_being_written(spark, warehouse):
     def parquet_files(*folders):
-        return {file.name + file.parent.name for x in folders for file in Path(x).rglob("*.parquet")}
+        return {file.parts[-2:] for x in folders for file in Path(x).rglob("*.parquet")}
 
     def check(spec, written):
         needed = {str(Path(x[5:]).parent) for x in table.read().union(written).inputFiles()}

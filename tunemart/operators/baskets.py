@@ -79,7 +79,7 @@ class Baskets:
         encoded = materialize(frequent.encode(placed, "baskets", "n_long", "folded"), "encoded")
         longest_first = Window.partitionBy(ITEM).orderBy("number")
         in_long = encoded.filter("number IS NOT NULL")
-        self._in_short = encoded.filter("number IS NULL").withColumn("place", F.lit(None).cast("int"))
+        self._in_short = encoded.filter("number IS NULL").selectExpr("*", "int(NULL) AS place")
         self._in_long = in_long.withColumn("place", F.row_number().over(longest_first))
         self._masks = in_long.groupBy(ITEM, "word").agg(F.bit_or("bit").alias("mask"))
 
@@ -99,9 +99,8 @@ class Baskets:
         """basket, item and other for each basket that holds one of the stored `pairs`."""
         short = lookup(self._short_meetings(), pairs, [ITEM, "other"], "left_semi")
         bits = f"filter(sequence(0, {self._mask_bits - 1}), n -> bit_get(mask, n) = 1)"
-        numbers = self._common_masks(pairs).selectExpr(
-            ITEM, "other", f"explode(transform({bits}, n -> word * {self._mask_bits} + n)) AS number"
-        )
+        number = f"explode(transform({bits}, n -> word * {self._mask_bits} + n)) AS number"
+        numbers = self._common_masks(pairs).selectExpr(ITEM, "other", number)
         long = lookup(numbers, self._long, ["number"], "inner")
         return short.select("basket", ITEM, "other").union(long.select("basket", ITEM, "other"))
 
@@ -132,7 +131,7 @@ class Baskets:
             .withColumn("needed", F.coalesce("shared", F.lit(self.min_support)))
             .filter("n_long >= needed")
         )
-        scouts = seekers.groupBy("kind").agg(F.min(ITEM).alias(ITEM), F.min("needed").alias("needed"))
+        scouts = seekers.groupBy("kind").agg(*(F.min(x).alias(x) for x in (ITEM, "needed")))
         scouts = materialize(scouts, "scouts")
         leaders = top_rows(items.select(ITEM, "kind"), ["kind"], [ITEM], limit + 1)
         looking, offered = (
@@ -170,7 +169,8 @@ class Baskets:
     def _common_masks(self, pairs: DataFrame) -> DataFrame:
         """Each stored pair for every `word` in which its items share the baskets in `mask`."""
         others = self._masks.selectExpr("item AS other", "word", "mask AS other_mask")
-        both = lookup(lookup(pairs, self._masks, [ITEM], "inner"), others, ["other", "word"], "inner")
+        own = lookup(pairs, self._masks, [ITEM], "inner")
+        both = lookup(own, others, ["other", "word"], "inner")
         return both.withColumn("mask", F.expr("mask & other_mask")).filter("mask != 0")
 
 
@@ -191,13 +191,14 @@ def _meetings(looking: DataFrame, offered: DataFrame) -> DataFrame:
     return (
         left.repartition(partitions, *keys)
         .join(right.repartition(partitions, *keys), keys)
-        .filter("least(baskets, other_baskets, place, other_place) >= greatest(needed, other_needed)")
+        .withColumn("needed", F.greatest("needed", "other_needed"))
+        .filter("least(baskets, other_baskets, place, other_place) >= needed")
         .selectExpr(
             "basket",
             ITEM,
             "other",
             "place IS NULL AS is_short",
-            "greatest(needed, other_needed) AS needed",
+            "needed",
             "least(n_long, other_n_long) AS n_long",
             "folded & other_folded AS folded",
         )

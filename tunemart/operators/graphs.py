@@ -99,7 +99,8 @@ def propagate_labels(edges: DataFrame, iterations: int) -> DataFrame:
     edges = materialize(both_ways(edges), "edges")
     loops = edges.groupBy("source").agg(F.max("weight").alias("weight"))
     ballots = union_all([edges, loops.selectExpr("*", "source AS target")])
-    return vote_on_labels(ballots, loops.selectExpr("source AS node", "source AS label"), iterations)
+    start = loops.selectExpr("source AS node", "source AS label")
+    return vote_on_labels(ballots, start, iterations)
 
 
 def vote_on_labels(edges: DataFrame, start: DataFrame, iterations: int) -> DataFrame:

@@ -11,7 +11,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunemart.functions.arrays import array_sum, let, running
+from tunemart.functions.arrays import array_sum, indexes, let, running
 from tunemart.operators.constraints import RAW_TEXT
 from tunemart.operators.ordered import OrderedGroups
 from tunemart.storage.scratch import materialize
@@ -53,7 +53,8 @@ def assemble_objects(pieces: DataFrame) -> DataFrame:
     placed = files.annotate(_with_positions(pieces), before=files.previous(last_character))
     is_first = F.col("before").isNull()
     text = F.when(is_first, F.col(RAW_TEXT)).otherwise(F.concat(F.lit("{"), RAW_TEXT))
-    is_sure = is_first | (text.rlike(_BEGINS_WITH_KEY) & ~F.col("before").isin(*_BEFORE_NESTED_VALUE))
+    expects_value = F.col("before").isin(*_BEFORE_NESTED_VALUE)
+    is_sure = is_first | (text.rlike(_BEGINS_WITH_KEY) & ~expects_value)
     marked = materialize(placed.withColumns({RAW_TEXT: text, "is_sure": is_sure}), "pieces")
 
     place = F.struct("split_start", "position")
@@ -74,45 +75,56 @@ def assemble_objects(pieces: DataFrame) -> DataFrame:
 
 
 def _records(pieces: Column) -> Column:
-    """The records of one stretch. A brace opens one if it lies outside any string and any object.
+    """The texts of the records in a stretch of pieces."""
 
-    An object that was cut off just where a value was expected seems to contain the next one. So if
-    a record never closes, a whole object at its very end is a record of its own.
+    def joined(firsts: Column) -> Column:
+        def record(first: Column, number: Column) -> Column:
+            end = F.coalesce(F.get(firsts, number + 1), F.size(pieces))
+            return F.array_join(F.transform(F.sequence(first, end - 1), lambda i: pieces[i]), "")
+
+        return F.transform(firsts, record)
+
+    ends_in_brace = F.element_at(pieces, -1).rlike(r"\}\s*+\z")
+    return let(let(_nesting(pieces), lambda steps: _record_starts(steps, ends_in_brace)), joined)
+
+
+def _nesting(pieces: Column) -> Column:
+    """For each piece, whether its brace `opens` an object, and by how much it `changes` the depth.
+
+    A brace lies in a string if an odd number of quotes precedes it since the last one with a key.
     """
 
-    def structure(piece: Column, quotes_before: Column) -> Column:
+    def since_last_key(quotes: Column) -> Column:
+        at_keys = F.zip_with(pieces, quotes, lambda x, n: n * x.rlike(_BEGINS_WITH_KEY).cast("int"))
+        return F.zip_with(quotes, running(at_keys, F.greatest), lambda n, known: n - known)
+
+    def step(piece: Column, quotes_before: Column) -> Column:
         in_string = (quotes_before % 2 == 1) & ~piece.rlike(_BEGINS_WITH_KEY)
         marks = F.concat(F.when(in_string, '"').otherwise(""), _marks(piece))
         opens = piece.startswith("{") & ~in_string
         closes = _occurrences(F.regexp_replace(marks, r'"[^"]*+"?', ""), "}")
-        return F.struct(opens.alias("opens"), (opens.cast("int") - closes).alias("change"))
+        return F.struct(opens.alias("opens"), (opens.cast("int") - closes).alias("changes"))
 
-    def since_last_key(quotes: Column) -> Column:
-        at_keys = F.zip_with(pieces, quotes, lambda x, n: n * x.rlike(_BEGINS_WITH_KEY).cast("int"))
-        return F.zip_with(quotes, running(at_keys, F.greatest), lambda n, known: n - known)
+    quotes = running(F.transform(pieces, lambda piece: _occurrences(_marks(piece), '"')), add)
+    return F.zip_with(pieces, let(quotes, since_last_key), step)
 
-    def starts(steps: Column) -> Column:
-        def at_depths(depths: Column, left_open: Column) -> Column:
-            opening = F.filter(F.transform(steps, lambda _, i: i), lambda i: steps[i]["opens"])
-            trailing = F.array_max(F.filter(opening, lambda i: depths[i] == left_open))
-            is_whole = F.element_at(pieces, -1).rlike(r"\}\s*+\z")
-            extra = F.array(F.lit(0), F.when(is_whole, F.zeroifnull(trailing)).otherwise(0))
-            return F.sort_array(F.array_union(F.filter(opening, lambda i: depths[i] <= 0), extra))
 
-        changes = steps["change"]
-        return let(
-            running(changes, add), lambda depths: let(array_sum(changes), lambda n: at_depths(depths, n))
-        )
+def _record_starts(steps: Column, ends_in_brace: Column) -> Column:
+    """The first piece, and those that open an object outside any other.
 
-    def joined(firsts: Column) -> Column:
-        def record(first: Column, number: Column) -> Column:
-            end = F.coalesce(F.get(firsts, number + 1), F.size(pieces))
-            return F.array_join(F.transform(F.sequence(first, end - 1), lambda i: pieces[i]), "")
+    An object that was cut off just where a value was expected seems to contain the next one. So if
+    a record never closes, a whole object at its very end is a record of its own.
+    """
 
-        return F.transform(firsts, record)
+    def starts(depth: Column) -> Column:
+        opening = F.filter(indexes(F.size(steps)), lambda i: steps[i]["opens"])
+        outermost = F.filter(opening, lambda i: depth["before"][i] <= 0)
+        trailing = F.array_max(F.filter(opening, lambda i: depth["before"][i] == depth["final"]))
+        others = F.array(F.lit(0), F.coalesce(F.when(ends_in_brace, trailing), F.lit(0)))
+        return F.sort_array(F.array_union(outermost, others))
 
-    quotes = running(F.transform(pieces, lambda piece: _occurrences(_marks(piece), '"')), add)
-    return let(let(F.zip_with(pieces, let(quotes, since_last_key), structure), starts), joined)
+    before, final = running(steps["changes"], add), array_sum(steps["changes"])
+    return let(F.struct(before.alias("before"), final.alias("final")), starts)
 
 
 def _marks(text: Column) -> Column:

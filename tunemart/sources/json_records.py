@@ -139,7 +139,7 @@ def _extract(records: DataFrame, paths: Mapping[str, JsonPath]) -> DataFrame:
 
 
 def _with_fractions_as_strings(json_text: Column) -> Column:
-    """Turn each fractional number, which the parser would round to a double, into a marked string."""
+    """Make a marked string of each fractional number, which the parser would round to a double."""
     next_fraction = rf"\G({_NO_FRACTION})({_JSON_NUMBER})(?=\s*+[,}}\]])"
     return F.regexp_replace(json_text, next_fraction, f'$1"{_EXACT}$2{_EXACT}"')
 

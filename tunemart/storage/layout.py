@@ -60,7 +60,7 @@ def write_load(
 
 
 def _distribute(rows: DataFrame, spec: TableSpec, buckets: int) -> DataFrame:
-    """Bring each bucket, section or range of the sort key together, so that it is written as few files.
+    """Bring each bucket, section or range of the sort key together, to be written as few files.
 
     Unlike `repartition`, the rebalance hint lets Spark split an oversized bucket over many tasks.
     The input partition does the same for a hot key, as the last part of a range's bounds.
@@ -74,7 +74,8 @@ def _distribute(rows: DataFrame, spec: TableSpec, buckets: int) -> DataFrame:
     if 0 < input_bytes(rows) <= _ONE_FILE_BYTES:
         return rows.coalesce(1)
     tagged = rows.withColumn("input_partition", F.spark_partition_id())
-    return tagged.repartitionByRange(SECTION, *spec.sort_by, "input_partition").select(*rows.columns)
+    ranged = tagged.repartitionByRange(SECTION, *spec.sort_by, "input_partition")
+    return ranged.drop("input_partition")
 
 
 def _write_bucketed(rows: DataFrame, spec: TableSpec, folder: SharedPath, buckets: int) -> None:

@@ -59,7 +59,7 @@ def revise(table: StoredTable, rows: DataFrame, load_id: str | None = None) -> N
 
 
 def restate(table: StoredTable, before: DataFrame, after: DataFrame, load_id: str) -> None:
-    """Replace some rows of a table that is revised by all its columns. Only differences are written."""
+    """Replace rows of a table that is revised by all its columns, writing only the differences."""
     sides = [before.withColumn("is_old", F.lit(True)), after.withColumn("is_old", F.lit(False))]
     compared = union_all(sides).groupBy(*table.spec.columns).agg(
         F.bool_and("is_old").alias("is_removed"), F.bool_or("is_old").alias("was_there")

@@ -41,7 +41,10 @@ class StoredTable:
     """
 
     def __init__(
-        self, folder: SharedPath, bucket_count: BucketCount, before_commit: CommitCheck | None = None
+        self,
+        folder: SharedPath,
+        bucket_count: BucketCount,
+        before_commit: CommitCheck | None = None,
     ):
         self.folder = folder
         self._bucket_count = bucket_count
@@ -94,12 +97,13 @@ class StoredTable:
         """The table's rows, or only those of some sections or of some loads."""
         spec = self.spec
         rows = current_rows(self.read_all_revisions(sections=sections, loads=loads), spec)
-        return rows if bookkeeping or spec.stored_fields == spec.fields else rows.select(*spec.columns)
+        hidden = [] if bookkeeping else spec.stored_fields[len(spec.fields) :]
+        return rows.drop(*(field.name for field in hidden))
 
     def read_all_revisions(
         self, *, sections: Collection[str] | None = None, loads: Collection[str] | None = None
     ) -> DataFrame:
-        """The rows as they are stored, with their bookkeeping. Only the named folders are opened."""
+        """The rows as they are stored, with their bookkeeping. No other folders are opened."""
         manifest = self.manifest
         folders = [
             self._section_folder(load, section)
@@ -187,16 +191,16 @@ class StoredTable:
         spec, version, buckets = manifest.spec, manifest.version + 1, manifest.buckets
         if spec.distribute_by and not buckets:
             buckets = self._bucket_count(spec, rows)
-        folder, first_identity = f"load={version}-{uuid.uuid4().hex}", self._next_identity(manifest)
+        folder, first_key = f"load={version}-{uuid.uuid4().hex}", self._next_identity(manifest)
         checked = conform(rows, spec, by_position)
         with reporting_violations(spec.name):
-            written = write_load(checked, spec, self.folder / folder, buckets, first_identity, strict)
+            written = write_load(checked, spec, self.folder / folder, buckets, first_key, strict)
         load = Load(
             load_id=load_id or folder,
             folder=folder,
             sections=[section for section in written if section != REJECTED],
             has_rejects=REJECTED in written,
-            first_identity=first_identity,
+            first_identity=first_key,
             run_id=run_id,
             sources=list(sources),
             level=0 if of_level is None else of_level + 1,
