@@ -83,7 +83,7 @@ def test_sliced_windows_equal_plain_windows(spark, rng, monkeypatch, sliced_grou
     )
     at, value, tie = F.col("at"), F.col("value"), F.col("tie")
     make = OrderedGroups if sliced_groups == "all" else partial(OrderedGroups.slicing_hot, rows)
-    groups = make(["key"], ["at", "tie"], slice_by=F.floor(at / 7))
+    groups = make(["key"], ["at", "tie"], F.floor(at / 7))
     sliced = groups.annotate(
         rows,
         before=groups.previous(value),
@@ -98,6 +98,18 @@ def test_sliced_windows_equal_plain_windows(spark, rng, monkeypatch, sliced_grou
     assert_rows(sliced, rows_of(rows.select("*", *plain, F.min(at).over(ahead))))
 
 
+def test_a_hot_group_that_comes_in_one_burst_is_spread_over_tasks(spark):
+    rows = spark.range(90_000).selectExpr("id % 3 * id AS key", "if(key = 0, id, id * id) AS at")
+    tasks = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.enabled": "false"}
+    with session_settings(spark, tasks):
+        groups = OrderedGroups.slicing_hot(rows, ["key"], ["at"], F.col("at"))
+        counted = groups.annotate(rows, number=groups.running_sum(F.lit(1)))
+        placed = counted.select("key", F.spark_partition_id().alias("task"), "number")
+        hot = rows_of(placed.filter("key = 0"))
+    assert sorted(row[2] for row in hot) == list(range(1, 30_001))
+    assert max(Counter(row[1] for row in hot).values()) < 10_000
+
+
 def test_numbering_is_gapless_and_splits_a_run_of_equal_rows(spark):
     rows = spark.range(3000, numPartitions=12).selectExpr("if(id % 10 = 0, id, 1) AS key")
     keys = sorted((key for (key,) in rows_of(rows)), reverse=True)

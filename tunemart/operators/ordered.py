@@ -1,7 +1,7 @@
 """Window functions over groups that may be too large for one task.
 
 A plain window sorts each group in a single task. Here a group is cut into slices along its order,
-such as the hours of a session. Each slice is handled on its own, and learns what it needs about
+such as the splits of a file. Each slice is handled on its own, and learns what it needs about
 the others from a second window that sees one summary row per slice.
 """
 
@@ -13,9 +13,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunemart.operators.skew import HotKeys
+from tunemart.operators.skew import HotKeys, shuffle_partitions
 
 _SLICE = "group_slice"
+_SAMPLED_PER_SLICE = 20
 
 
 class Measure(NamedTuple):
@@ -48,10 +49,21 @@ class OrderedGroups:
 
     @classmethod
     def slicing_hot(
-        cls, sample_of: DataFrame, keys: Sequence[str], order: Sequence[str], slice_by: Column
+        cls, sample_of: DataFrame, keys: Sequence[str], order: Sequence[str], moment: Column
     ) -> OrderedGroups:
-        """Slice only the groups that are large in `sample_of`; the others cost a plain window."""
-        return cls(keys, order, F.when(HotKeys.measure(sample_of, keys).is_listed(), slice_by))
+        """Slice only the groups that are large in `sample_of`; the others cost a plain window.
+
+        `moment` is an integer that never falls as the order rises. Slices are cut at its quantiles,
+        so they are equally large even if a whole group comes in one burst.
+        """
+        hot = HotKeys.measure(sample_of, keys)
+        if not hot.ways:
+            return cls(keys, order, F.lit(None).cast("int"))
+        wanted = _SAMPLED_PER_SLICE * shuffle_partitions(sample_of.sparkSession)
+        moments = sample_of.filter(hot.is_listed()).select(moment)
+        sampled = sorted(x for (x,) in moments.sample(min(wanted / hot.rows, 1.0), 0).collect())
+        bounds = sorted(set(sampled[::_SAMPLED_PER_SLICE]))
+        return cls(keys, order, F.when(hot.is_listed(), _bounds_up_to(moment, bounds)))
 
     def annotate(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure."""
@@ -113,3 +125,14 @@ class OrderedGroups:
             carry=lambda summary: aggregate(summary).over(earlier_slices),
             finish=lambda carry: combine(aggregate(value).over(rows_so_far), carry),
         )
+
+
+def _bounds_up_to(value: Column, bounds: list[int]) -> Column:
+    """How many of some ascending bounds are at most `value`, by binary search."""
+    listed = F.expr(f"array({', '.join(f'{bound}L' for bound in bounds)})").cast("array<bigint>")
+    strides = F.lit([1 << bit for bit in range(len(bounds).bit_length(), -1, -1)])
+
+    def advance(count: Column, stride: Column) -> Column:
+        return F.when(F.get(listed, count + stride - 1) <= value, count + stride).otherwise(count)
+
+    return F.aggregate(strides, F.lit(0), advance)

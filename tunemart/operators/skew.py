@@ -23,11 +23,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
 class HotKeys:
     """The heaviest values of `keys`, known by their hash, and into how many `ways` to split each.
 
-    They only steer how work is divided: no result depends on which keys are listed.
+    They only steer how work is divided: no result depends on which keys are listed. `rows`
+    estimates how many rows they have together.
     """
 
     keys: Sequence[str]
     ways: dict[int, int]
+    rows: float
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
@@ -41,8 +43,9 @@ class HotKeys:
         heaviest = dict(counts.orderBy(F.desc("count")).take(quarters + 1))
         quarter_task = heaviest.pop(None, 0) / quarters
         limit = max(quarter_task, _CHANCE_SIGHTINGS)
-        hot = {key: count / quarter_task for key, count in heaviest.items() if count > limit}
-        return cls(keys, {key: 1 << math.ceil(math.log2(size)) for key, size in hot.items()})
+        hot = {key: count for key, count in heaviest.items() if count > limit}
+        ways = {key: 1 << math.ceil(math.log2(count / quarter_task)) for key, count in hot.items()}
+        return cls(keys, ways, sum(hot.values()) / SAMPLE_FRACTION)
 
     def is_listed(self) -> Column:
         return self._is_among(list(self.ways))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunemart.functions.calendar import date_of, hour_number, week_start
+from tunemart.functions.calendar import date_of, epoch_micros, week_start
 from tunemart.functions.events import having, plays, total
 from tunemart.operators.ordered import OrderedGroups
 from tunemart.storage.scratch import materialize
@@ -106,7 +106,7 @@ def listener_profiles(events: DataFrame) -> DataFrame:
 def level_history(events: DataFrame) -> DataFrame:
     """Each user's periods at one level, numbered, with valid_to null for the current one."""
     known = having(events, "user_id", "ts", "level")
-    users = OrderedGroups.slicing_hot(known, ["user_id"], ["ts"], hour_number("ts"))
+    users = OrderedGroups.slicing_hot(known, ["user_id"], ["ts"], epoch_micros("ts"))
     moments = known.groupBy("user_id", "ts").agg(F.max("level").alias("level"))
     compared = users.annotate(moments, level_before=users.previous(F.col("level")))
     changes = materialize(compared.filter("level IS DISTINCT FROM level_before"), "level_changes")
@@ -138,7 +138,7 @@ def shared_accounts(events: DataFrame) -> DataFrame:
         )
     )
     opens, closes, open_now = F.col("opens"), F.col("closes"), F.col("open_now")
-    users = OrderedGroups.slicing_hot(signed_in, ["user_id"], ["ts"], hour_number("ts"))
+    users = OrderedGroups.slicing_hot(signed_in, ["user_id"], ["ts"], epoch_micros("ts"))
     swept = users.annotate(
         moments, left_open=users.running_sum(opens - closes), next_opens=users.following(opens)
     ).withColumn("open_now", F.col("left_open") + closes)

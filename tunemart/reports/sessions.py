@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunemart.functions.calendar import epoch_micros, hour_number, week_start
+from tunemart.functions.calendar import epoch_micros, week_start
 from tunemart.functions.events import SONG, UNKNOWN_USER, having, is_play, plays, song_seconds
 from tunemart.operators.joins import lookup, measured
 from tunemart.operators.ordered import OrderedGroups
@@ -73,7 +73,7 @@ def subscription_funnel(events: DataFrame) -> DataFrame:
 def page_transitions(events: DataFrame) -> DataFrame:
     """How often each page leads to each other within a session; to_page is null at its end."""
     views = having(events, "session_id", "ts", "page").select("session_id", *_EVENT_ORDER)
-    sessions = OrderedGroups.slicing_hot(views, ["session_id"], _EVENT_ORDER, hour_number("ts"))
+    sessions = OrderedGroups.slicing_hot(views, ["session_id"], _EVENT_ORDER, epoch_micros("ts"))
     moves = measured(
         sessions.annotate(views.distinct(), to_page=sessions.following(F.col("page")))
         .groupBy(F.col("page").alias("from_page"), "to_page")
@@ -93,7 +93,7 @@ def skip_rates(events: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("copies"))
         .withColumn("at", epoch_micros("ts"))
     )
-    sessions = OrderedGroups.slicing_hot(played, ["session_id"], ["at"], hour_number("ts"))
+    sessions = OrderedGroups.slicing_hot(played, ["session_id"], ["at"], epoch_micros("ts"))
     followed = sessions.annotate(distinct_plays, next_at=sessions.next_greater(at))
     is_skip = (F.col("next_at") - at) * 2 < F.col("length") * 1_000_000
     return (
