@@ -24,11 +24,11 @@ def fit(spark, rows, **options):
     return LanguageModel.fit(frame(spark, rows, lang="string", text="string"), **options)
 
 
-def plain_phrases(text, reference):
+def plain_phrases(text, exemplar):
     count = start = 0
     while start < len(text):
         end = start + 1
-        while end < len(text) and text[start : end + 1] in reference:
+        while end < len(text) and text[start : end + 1] in exemplar:
             end += 1
         count, start = count + 1, end
     return count
@@ -38,12 +38,12 @@ def test_phrase_counts_equal_greedy_substring_searches(rng):
     def random_bytes(alphabet, size):
         return bytes(rng.choices(alphabet, k=size))
 
-    references = [random_bytes(b"ab", 400), random_bytes(b"abc\xff", 60), b"a" * 7, b"b", b""]
+    exemplars = [random_bytes(b"ab", 400), random_bytes(b"abc\xff", 60), b"a" * 7, b"b", b""]
     texts = [random_bytes(b"aaabbc\xff", size) for size in (0, 1, 7, 90, 1024, 1025, 30_000)]
-    texts += [b"a" * 9000, references[0] * 9]
-    parser = CrossParser([suffix_automaton(reference) for reference in references])
+    texts += [b"a" * 9000, exemplars[0] * 9]
+    parser = CrossParser([suffix_automaton(exemplar) for exemplar in exemplars])
     content, ends = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([len(x) for x in texts])
-    expected = [[plain_phrases(text, reference) for reference in references] for text in texts]
+    expected = [[plain_phrases(text, exemplar) for exemplar in exemplars] for text in texts]
     assert parser.count_phrases(content, ends).tolist() == expected
 
 

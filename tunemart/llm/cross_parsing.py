@@ -12,7 +12,7 @@ _LANE_BYTES = 1024
 _RUN_UP_BYTES = 128
 
 
-def suffix_automaton(reference: bytes) -> np.ndarray:
+def suffix_automaton(exemplar: bytes) -> np.ndarray:
     """The edges (state, byte, next state) on which exactly the substrings lead from state 0."""
     edges: list[dict[int, int]] = [{}]
     links, lengths, last = [-1], [0], 0
@@ -23,7 +23,7 @@ def suffix_automaton(reference: bytes) -> np.ndarray:
         lengths.append(length)
         return len(edges) - 1
 
-    for byte in reference:
+    for byte in exemplar:
         state, last = last, add_state({}, 0, lengths[last] + 1)
         while state >= 0 and byte not in edges[state]:
             edges[state][byte] = last
@@ -42,11 +42,11 @@ def suffix_automaton(reference: bytes) -> np.ndarray:
 
 
 class CrossParser:
-    """Cuts texts into the longest phrases that a reference has, for several references.
+    """Cuts texts into the longest phrases that an exemplar has, for several exemplars.
 
     Each automaton becomes a full table over its own bytes, with column 0 for all others. Where it
     has no edge, the phrase ends and the byte is read again from the start state; a byte that the
-    reference lacks is a phrase by itself. An entry is twice the offset of the next state's row,
+    exemplar lacks is a phrase by itself. An entry is twice the offset of the next state's row,
     plus 1 if a phrase begins.
     """
 
@@ -69,7 +69,7 @@ class CrossParser:
         self._table, self._dead_ends = np.concatenate(tables), np.array(dead_ends, np.int32)
 
     def count_phrases(self, content: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """A row for each of the texts that end at `ends`, with a count for each reference.
+        """A row for each of the texts that end at `ends`, with a count for each exemplar.
 
         Texts are cut into lanes that advance side by side. Greedy parses fall into step within a
         few phrases wherever they begin, so a short run-up nearly always brings a lane to the state
@@ -84,12 +84,12 @@ class CrossParser:
         final, phrases = self._advance(content, starts, stops, guessed)
 
         out_of_step = continues[:, None] & (guessed != np.roll(final, 1, axis=0))
-        for first, reference in np.argwhere(out_of_step):
+        for first, exemplar in np.argwhere(out_of_step):
             for lane in range(first, len(starts)):
-                entry, own = final[lane - 1, reference], (lane, reference)
+                entry, own = final[lane - 1, exemplar], (lane, exemplar)
                 if not continues[lane] or guessed[own] == entry:
                     break
-                columns = self._columns[content[starts[lane] : stops[lane]], reference]
+                columns = self._columns[content[starts[lane] : stops[lane]], exemplar]
                 guessed[own], final[own], phrases[own] = entry, *self._advance_one(columns, entry)
         totals = np.zeros((len(ends), len(self._dead_ends)), np.int64)
         np.add.at(totals, owners, phrases)
@@ -98,7 +98,7 @@ class CrossParser:
     def _advance(
         self, content: np.ndarray, starts: np.ndarray, stops: np.ndarray, entries: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The last entry of every lane and reference, and how many phrases begin on the way."""
+        """The last entry of every lane and exemplar, and how many phrases begin on the way."""
         lengths = stops - starts
         longest_first = np.argsort(-lengths, kind="stable")
         still_running = np.searchsorted(-lengths[longest_first], -np.arange(lengths.max(initial=0)))

@@ -1,9 +1,9 @@
 """Language identification by cross-parsing entropy.
 
-Each language is a suffix automaton of some of its labelled text. A document is cut greedily into
-the longest phrases that this text has, and the right language needs the fewest. Counts are
-normalised to bits: a phrase costs a pointer into the reference and a length (Ziv and Merhav, "A
-Measure of Relative Entropy Between Individual Sequences", 1993).
+Each language is a suffix automaton of its exemplar: some of its labelled text. A document is cut
+greedily into the longest phrases that an exemplar has, and the right language needs the fewest.
+Counts are normalised to bits: a phrase costs a pointer into the exemplar and a length (Ziv and
+Merhav, "A Measure of Relative Entropy Between Individual Sequences", 1993).
 """
 
 from __future__ import annotations
@@ -56,7 +56,7 @@ class LanguageModel:
         Args:
             passages_per_language: From how many texts of a language one passage is taken.
             passage_chars: The length of a passage, which starts at a place chosen by hash.
-            model_bytes: The most reference text of all languages together. It bounds the broadcast
+            model_bytes: The most exemplar text of all languages together. It bounds the broadcast
                 model to about 30 times as much.
         """
         sample = _sample_passages(labelled, passages_per_language, passage_chars)
@@ -65,9 +65,9 @@ class LanguageModel:
 
         def build(passages: pa.Table) -> pa.Table:
             content, _ = _normalised(passages.sort_by("place")["passage"].combine_chunks())
-            reference = content[:share].tobytes()
-            edges = suffix_automaton(reference).tobytes()
-            return pa.table(dict(lang=passages["lang"][:1], size=[len(reference)], edges=[edges]))
+            exemplar = content[:share].tobytes()
+            edges = suffix_automaton(exemplar).tobytes()
+            return pa.table(dict(lang=passages["lang"][:1], size=[len(exemplar)], edges=[edges]))
 
         built = sample.groupBy("lang").applyInArrow(build, "lang string, size long, edges binary")
         rows = sorted(built.collect())
