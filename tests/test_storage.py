@@ -15,7 +15,7 @@ from tunemart.plans.star import select_songs
 from tunemart.schema import SONGPLAYS, SONGS, TIME, Field, TableSpec, text
 from tunemart.session import session_settings
 from tunemart.storage import layout
-from tunemart.storage.manifest import ConcurrentWriteError
+from tunemart.storage.manifest import ConcurrentWriteError, batch_id
 from tunemart.storage.merge import compact, revise, upsert
 from tunemart.storage.scratch import materialize, shared_root
 from tunemart.storage.warehouse import Warehouse
@@ -217,10 +217,11 @@ def test_buckets_follow_the_first_load_and_are_shared(spark, warehouse, monkeypa
 def test_revisions_stay_exact_and_few_as_small_loads_are_merged(spark, warehouse, monkeypatch):
     monkeypatch.setattr("tunemart.storage.merge.LOADS_PER_MERGE", 2)
     table = warehouse.create(replace(NOTES, revised_by=("id",)))
-    revise(table, notes(spark, (0, "old"), (1, "old"), (2, "old")), "notes#0")
+    revise(table, notes(spark, (0, "old"), (1, "old"), (2, "old")), batch_id("notes", 0))
     for number in range(1, 7):
         removal = notes(spark, (1, None)).withColumn("is_removed", F.lit(True))
-        revise(table, removal if number == 4 else notes(spark, (0, str(number))), f"notes#{number}")
+        change = removal if number == 4 else notes(spark, (0, str(number)))
+        revise(table, change, batch_id("notes", number))
     assert_rows(table.read(), [(0, "6"), (2, "old")])
     assert [load.level for load in table.manifest.loads] == [2, 1, 0]
     with warehouse.registered() as database:

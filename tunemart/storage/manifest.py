@@ -7,6 +7,7 @@ numbered manifest file names it, so rows, quarantine and load id appear together
 from __future__ import annotations
 
 import json
+import re
 from dataclasses import asdict, dataclass, field
 
 from tunemart.schema import TableSpec
@@ -17,6 +18,11 @@ class ConcurrentWriteError(RuntimeError):
     """Another writer changed the table first. Nothing was committed; the write can be retried."""
 
 
+def batch_id(stream: str, number: int) -> str:
+    """The load id of a micro-batch. A table needs to remember only a stream's latest."""
+    return f"batch {number} of stream {stream}"
+
+
 @dataclass(frozen=True)
 class Load:
     """One committed write.
@@ -43,8 +49,9 @@ class Load:
 
     @property
     def stream(self) -> str:
-        """The stream of which it is a batch, with an id like 'visits#12'; else empty."""
-        return self.load_id.rpartition("#")[0]
+        """The stream of which it is a batch, if its id comes from `batch_id`; else empty."""
+        found = re.fullmatch(r"batch \d+ of stream (.+)", self.load_id)
+        return found[1] if found else ""
 
     @property
     def is_empty(self) -> bool:

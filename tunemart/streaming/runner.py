@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tunemart.session import session_settings
+from tunemart.storage.manifest import batch_id
 from tunemart.storage.scratch import scratch_scope
 from tunemart.storage.table import StoredTable
 
@@ -63,7 +64,7 @@ class StreamJob:
 
     def _apply_batch(self, batch: DataFrame, number: int) -> None:
         with scratch_scope(batch.sparkSession):
-            self.apply(batch, f"{self.name}#{number}")
+            self.apply(batch, batch_id(self.name, number))
 
 
 def run_together(jobs: Iterable[StreamJob], interval: str | None = None) -> None:
