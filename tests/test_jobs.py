@@ -115,6 +115,18 @@ def test_a_file_staged_after_its_day_was_closed_is_merged_once(spark, config, wa
     assert_rows(users, [(user, date(2025, 2, 1)) for user in (1, 2, 3)])
 
 
+def test_reports_add_what_is_newly_staged_to_the_closed_days(spark, config, tmp_path):
+    jobs.rebuild(spark, config)
+    jobs.close_day(spark, config, date(2999, 1, 1))
+    upgrade = log_line(level="paid", ts=1_738_500_000_000)
+    write_file(tmp_path / "log_data/2025/02/late.json", upgrade)
+    jobs.refresh(spark, config)
+    wide = QUERIES["songplays_with_dimensions"](spark, config.warehouse)
+    assert any("/current_users/" in file for file in wide.inputFiles())
+    details = wide.filter("user_id = 1").select("current_level", "title")
+    assert_rows(details, [("paid", "Tune"), ("paid", "Tune"), ("paid", None)])
+
+
 def test_a_strict_load_aborts_and_says_where(spark, config, warehouse):
     with pytest.raises(ConstraintViolation, match="malformed at log_data/2025/03/b.json:2"):
         jobs.load(spark, replace(config, strict=True))

@@ -7,6 +7,7 @@ reduces its own rows first, so a key with a third of the table costs no more tha
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,13 +15,14 @@ from pyspark.sql import functions as F
 from tunemart.functions.events import having
 from tunemart.operators.constraints import is_valid
 from tunemart.operators.frames import union_all
-from tunemart.plans.batches import Batch
+from tunemart.plans.batches import Batch, due_by
 from tunemart.plans.star import select_artists, select_songs, select_time, select_users
 from tunemart.schema import ARTISTS, EVENT_STAGING, SONGS, TIMESTAMP, USERS, Field
 from tunemart.storage.merge import merge, shard_by
 from tunemart.storage.table import StoredTable
 from tunemart.storage.warehouse import Warehouse
 
+CURRENT_USERS, CURRENT_SONGS = "current_users", "current_songs"
 CLEAN_EVENTS = EVENT_STAGING.extended(
     "clean_events", Field("first_load_date", "date"), Field("copies", "bigint"), bookkeeping=()
 )
@@ -73,7 +75,7 @@ def commonest_artists(catalogue: DataFrame) -> DataFrame:
 def current_users_table(warehouse: Warehouse) -> StoredTable:
     return warehouse.create(
         USERS.extended(
-            "current_users",
+            CURRENT_USERS,
             Field("last_ts", TIMESTAMP),
             Field("inserted_month", "date"),
             Field("updated_month", "date"),
@@ -85,7 +87,7 @@ def current_users_table(warehouse: Warehouse) -> StoredTable:
 def current_songs_table(warehouse: Warehouse) -> StoredTable:
     return warehouse.create(
         SONGS.extended(
-            "current_songs",
+            CURRENT_SONGS,
             Field("first_load_date", "date"),
             Field("last_load_date", "date"),
             section_by=shard_by("song_id", warehouse.shards),
@@ -108,6 +110,18 @@ def merge_songs(table: StoredTable, batch: Batch) -> None:
     _merge_versions(table, changes, invalid, _reduce_songs, batch.load_id)
 
 
+def users_now(table: StoredTable, staging: StoredTable) -> DataFrame:
+    """`current_users_table` as it would be with all staged events. Only new ones are read."""
+    newer = _user_versions(due_by(date.max, staging, table.load_ids()).rows)
+    return _reduce_users(union_all([table.read(), newer])).select(*USERS.columns)
+
+
+def songs_now(table: StoredTable, staging: StoredTable) -> DataFrame:
+    """`current_songs_table` as it would be with the whole staged catalogue."""
+    newer = latest_songs(due_by(date.max, staging, table.load_ids()).rows)
+    return _reduce_songs(union_all([table.read(), newer]))
+
+
 def _merge_versions(
     table: StoredTable,
     changes: DataFrame,

@@ -7,20 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tunemart.operators.joins import fits_broadcast
-from tunemart.plans.dimensions import commonest_artists, distinct_time, latest_songs, latest_users
+from tunemart.plans import dimensions
 from tunemart.plans.star import select_songplays, song_ids, valid_songplays
 from tunemart.reports import charts, listeners, sessions, star, traffic
-from tunemart.schema import SONGPLAYS, TIME
-from tunemart.sources.dataset import read_events, read_staging
+from tunemart.schema import EVENT_STAGING, SONG_STAGING, SONGPLAYS, TIME
+from tunemart.sources.dataset import read_catalogue, read_events, read_staging
 from tunemart.storage.scratch import materialize, scratch_location
 from tunemart.storage.warehouse import Warehouse
 
 
 def star_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activity and listening time by year, month, level and gender, with subtotals."""
-    events, catalogue = read_staging(spark, data_dir)
     facts = _facts(spark, data_dir, star.FACT_KEYS)
-    return star.activity_rollup(facts, latest_users(events), latest_songs(catalogue))
+    return star.activity_rollup(facts, *_users_and_songs(spark, data_dir))
 
 
 def songplays_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +27,7 @@ def songplays_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     events, catalogue = read_staging(spark, data_dir)
     warehouse = Warehouse.scratch(spark)
     warehouse.create(SONGPLAYS).append(select_songplays(events, catalogue))
-    warehouse.create(TIME).append(distinct_time(events).select(*TIME.columns))
+    warehouse.create(TIME).append(dimensions.distinct_time(events).select(*TIME.columns))
     with warehouse.registered() as database:
         stored = (spark.table(f"{database}.{spec.name}") for spec in (SONGPLAYS, TIME))
         return materialize(star.weekly_activity(*stored), "weeks")
@@ -36,9 +35,9 @@ def songplays_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def songplays_with_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A wide extract of the facts with their user, song and artist details."""
-    events, catalogue = read_staging(spark, data_dir)
-    dimensions = latest_users(events), latest_songs(catalogue), commonest_artists(catalogue)
-    return star.wide_facts(_facts(spark, data_dir, star.FACT_KEYS), *dimensions)
+    facts = _facts(spark, data_dir, star.FACT_KEYS)
+    artists = dimensions.commonest_artists(read_catalogue(spark, data_dir))
+    return star.wide_facts(facts, *_users_and_songs(spark, data_dir), artists)
 
 
 def ordered_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,3 +143,16 @@ def _facts(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFr
     events, catalogue = read_staging(spark, data_dir)
     facts = valid_songplays(events, catalogue).select(*columns)
     return facts if fits_broadcast(song_ids(catalogue)) else materialize(facts, "facts")
+
+
+def _users_and_songs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """One row for each. Where a warehouse has closed days, their history is not read again."""
+    warehouse = Warehouse(spark, data_dir)
+    users, songs = map(warehouse.table, (dimensions.CURRENT_USERS, dimensions.CURRENT_SONGS))
+    if users.exists() and songs.exists():
+        return (
+            dimensions.users_now(users, warehouse.table(EVENT_STAGING.name)),
+            dimensions.songs_now(songs, warehouse.table(SONG_STAGING.name)),
+        )
+    events, catalogue = read_staging(spark, data_dir)
+    return dimensions.latest_users(events), dimensions.latest_songs(catalogue)
