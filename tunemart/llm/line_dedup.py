@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunemart.functions.arrays import indexes, let
+from tunemart.functions.conversion import computed_once
 from tunemart.llm.columns import BLANKS, WORD, document_key, whole_row, whole_text
 from tunemart.operators.joins import shuffled_lookup
 from tunemart.storage.scratch import materialize
@@ -131,14 +132,14 @@ def _fingerprints(lines: DataFrame, reach: int, min_words: int) -> DataFrame:
         return F.when(reduce(and_, tests), F.array(window)).otherwise(F.array())
 
     shapes = [(before, after) for before in range(reach + 1) for after in range(reach + 1 - before)]
-    positions = lines.select("doc", F.explode(around).alias("near")).select(
-        "doc",
-        own.alias("fingerprint"),
-        F.col("near.hash").alias("hashes"),
-        F.col("near.number").alias("numbers"),
-        F.concat(*(if_minimum_of(*shape) for shape in shapes)).alias("windows"),
+    windows = F.concat(*(if_minimum_of(*shape) for shape in shapes))
+    positions = lines.select("doc", F.explode(around).alias("near"))
+    return (
+        computed_once(positions, windows, "windows")
+        .filter(F.size("windows") > 0)
+        .select("doc", own, "near.hash", "near.number", "windows")
+        .toDF("doc", "fingerprint", "hashes", "numbers", "windows")
     )
-    return positions.filter(F.size("windows") > 0)
 
 
 def _extend_from_earliest(seeds: DataFrame, keys: Sequence[str], reach: int) -> DataFrame:
