@@ -36,6 +36,9 @@ CATEGORY_CUES = {
 # The chi-squared value that one in 100,000 unrelated features reaches by chance.
 _MIN_ASSOCIATION = 19.5
 _MIN_DOCUMENTS = 3
+# How much a feature must raise a category's odds. In a large sample even everyday words are
+# significant; they would decide nothing, but fill most of the matrix.
+_MIN_ODDS_RATIO = 3
 
 
 @dataclass(frozen=True)
@@ -55,18 +58,17 @@ class ToxicityModel:
         folds: int = 3,
         l1: float = 0.5,
     ) -> ToxicityModel:
-        """Fit a chain on a result of `labelled_examples`.
+        """Fit a chain on a result of `labelled_examples`. Copies of an example count once.
 
         Args:
             categories: Columns of 0 and 1, in chain order. A null label leaves a row out of that
                 category alone. A category without a positive example is never predicted.
             max_features: The most words and stems that the model may use.
-            folds: Into how many parts the examples are split for out-of-fold predictions. Copies
-                of a text share a fold.
+            folds: Into how many parts the examples are split for out-of-fold predictions.
             l1: How many documents' worth of evidence a feature needs to get a weight.
         """
         labels = F.array(*(F.col(name).cast("double") for name in categories))
-        examples = examples.select(_valid_bytes().alias("text"), labels.alias("labels"))
+        examples = examples.select(_valid_bytes().alias("text"), labels.alias("labels")).distinct()
         vocabulary = _select_features(examples, len(categories), max_features)
 
         @F.arrow_udf("array<int>")
@@ -139,12 +141,12 @@ def _valid_bytes() -> Column:
 def _select_features(examples: DataFrame, n_categories: int, limit: int) -> list[str]:
     """The features most associated with the presence of any category, by chi-squared.
 
-    Copies of a text count once. Of features that occur in exactly the same texts only the longest
-    stays: a stem must show that it reaches further than one word.
+    Of features that occur in exactly the same texts only the longest stays: a stem must show that
+    it reaches further than one word.
     """
     labels = [F.zeroifnull(F.col("labels")[i]).alias(f"in_{i}") for i in range(n_categories)]
     checksum = F.crc32("text").cast("double").alias("checksum")
-    texts = examples.distinct().select("text", checksum, F.lit(1.0).alias("n"), *labels)
+    texts = examples.select("text", checksum, F.lit(1.0).alias("n"), *labels)
     tallies = texts.columns[1:]
     sums = [F.zeroifnull(F.sum(name)).alias(name) for name in tallies]
     _, n_texts, *positives = texts.agg(*sums).first()
@@ -155,7 +157,9 @@ def _select_features(examples: DataFrame, n_categories: int, limit: int) -> list
         n, inside, rate = F.col("n"), F.col(f"in_{number}"), positives[number] / max(n_texts, 1)
         excess = F.greatest(inside - n * rate - 0.5, F.lit(0))
         variance = n * (1 - n / max(n_texts, 1)) * rate * (1 - rate)
-        return F.when(inside >= _MIN_DOCUMENTS, F.try_divide(excess * excess, variance))
+        raises_odds = inside * (1 - rate) >= _MIN_ODDS_RATIO * (n - inside) * rate
+        is_telling = raises_odds & (inside >= _MIN_DOCUMENTS)
+        return F.when(is_telling, F.try_divide(excess * excess, variance))
 
     strength = F.greatest(F.lit(0), *map(association, range(n_categories))).alias("strength")
     longest = F.max_by("name", F.struct(F.length(F.replace("name", F.lit("-"))), "name"))
