@@ -26,6 +26,10 @@ def test_the_tightest_bin_the_cheapest_size_and_downsizing():
     assert best_fit([17, 16, 15], {16: 30.0, 32: 34.0}) == ([0, 1, 0], [0, 0, 17], [32, 16])
 
 
+def test_a_dearer_size_is_opened_where_the_pieces_would_not_fill_the_cheapest():
+    assert best_fit([1100] * 71, SEQUENCE_COSTS).sizes == [8192] * 10 + [2048]
+
+
 def test_several_sizes_cost_less_than_the_longest_alone(rng):
     drawn = (min(int(rng.lognormvariate(6, 1)) + 1, 8192) for _ in range(5000))
     lengths = sorted(drawn, reverse=True)

@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from bisect import bisect_left, insort
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -127,10 +128,25 @@ def build_sequences(docs: DataFrame, plan: DataFrame, tokenizer: Tokenizer) -> D
     )
 
 
-def best_fit(
-    lengths: Sequence[int], costs: Mapping[int, float]
-) -> tuple[list[int], list[int], list[int]]:
-    """The bin and the position in it of each of some descending lengths, and each bin's size."""
+class Packing(NamedTuple):
+    """The bin of each piece and its position there, and the size of each bin."""
+
+    bins: list[int]
+    positions: list[int]
+    sizes: list[int]
+
+
+def best_fit(lengths: Sequence[int], costs: Mapping[int, float]) -> Packing:
+    """Pack pieces of descending lengths into bins of the permitted sizes.
+
+    A size that is cheap when full is dear if the pieces do not fill it. The pieces are therefore
+    packed once with each size as the smallest that may be opened, and the least total cost wins.
+    """
+    packings = (_best_fit_from(smallest, lengths, costs) for smallest in sorted(costs))
+    return min(packings, key=lambda packing: sum(map(costs.get, packing.sizes)))
+
+
+def _best_fit_from(smallest: int, lengths: Sequence[int], costs: Mapping[int, float]) -> Packing:
     by_cost = sorted(costs, key=lambda size: (costs[size], size))
 
     def downsized(load: int) -> int:
@@ -149,8 +165,8 @@ def best_fit(
         if tightest < len(rooms):
             room, number = rooms.pop(tightest)
         else:
-            room = min((size for size in by_cost if size >= length), key=cost_to_finish)
-            number = len(loads)
+            fitting = (size for size in by_cost if size >= max(length, smallest))
+            room, number = min(fitting, key=cost_to_finish), len(loads)
             loads.append(0)
         bins.append(number)
         positions.append(loads[number])
@@ -158,4 +174,4 @@ def best_fit(
         unplaced -= length
         if room > length:
             insort(rooms, (room - length, number))
-    return bins, positions, [downsized(load) for load in loads]
+    return Packing(bins, positions, [downsized(load) for load in loads])
