@@ -64,6 +64,11 @@ def test_a_strict_write_ends_at_its_first_bad_row(spark, warehouse, spec):
     assert not list(Path(str(warehouse.folder)).rglob("*.parquet"))
 
 
+def test_a_violation_shows_its_row_whatever_that_holds(spark, warehouse):
+    with pytest.raises(ConstraintViolation, match='too_long in {"id":1,"note":"<a> '):
+        warehouse.create(NOTES).append(notes(spark, (1, '<a> ${b} "}\\\n é')), strict=True)
+
+
 def test_a_write_whose_tasks_fail_leaves_no_row(spark, warehouse):
     table = warehouse.create(NOTES)
     numbers = spark.range(100, numPartitions=4)

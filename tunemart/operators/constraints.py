@@ -7,7 +7,6 @@ checks are expressions that run in the same pass as the write.
 from __future__ import annotations
 
 import json
-import re
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
@@ -24,7 +23,7 @@ FAULT_REASON = "fault_reason"
 RAW_TEXT = "raw_text"
 FAULT_FIELDS = (text(FAULT_COLUMN), text(FAULT_REASON), text(RAW_TEXT))
 
-_VIOLATION = "constraint violation"
+_VIOLATION = "constraint violation: "
 _EXAMPLE_CHARS = 500
 
 
@@ -43,7 +42,7 @@ def raise_violation(checked: DataFrame) -> Column:
     origin = (field.name for field in ORIGIN if field.name in checked.columns)
     example = F.left(F.to_json(F.struct(*checked.columns)), F.lit(_EXAMPLE_CHARS)).alias("example")
     fault = F.to_json(F.struct(FAULT_COLUMN, FAULT_REASON, *origin, example))
-    return F.raise_error(F.concat(F.lit(f"{_VIOLATION} "), F.hex(fault)))
+    return F.raise_error(F.concat(F.lit(_VIOLATION), fault))
 
 
 @contextmanager
@@ -52,9 +51,10 @@ def reporting_violations(table: str) -> Iterator[None]:
     try:
         yield
     except (PySparkException, Py4JJavaError) as error:
-        if found := re.search(f"{_VIOLATION} ([0-9A-F]+)", str(error)):
-            raise ConstraintViolation(table, json.loads(bytes.fromhex(found[1]))) from None
-        raise
+        if not (details := str(error).partition(_VIOLATION + "{")[2]):
+            raise
+        fault, _ = json.JSONDecoder().raw_decode("{" + details)
+        raise ConstraintViolation(table, fault) from None
 
 
 class Rule(NamedTuple):
