@@ -62,7 +62,8 @@ def find_overlaps(
         benchmark: item_id and text.
         block_bytes: The most benchmark text that is broadcast at once, unless one item is longer.
             Each further block costs another pass over the corpus.
-        shard_bytes: How much training text goes into one suffix array.
+        shard_bytes: How much training text goes into one suffix array. Each is searched for a
+            whole block, so it pays to raise this for a large benchmark.
     """
     rows = docs.select("doc_id", "text")
     searched = _search(rows, benchmark, window_words, block_bytes, shard_bytes)
@@ -74,9 +75,10 @@ def drop_contaminated(
     benchmark: DataFrame,
     window_words: int = WINDOW_WORDS,
     block_bytes: int = BLOCK_BYTES,
+    shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
     """The rows of `docs`, with all their columns, in which `find_overlaps` finds nothing."""
-    searched = _search(docs, benchmark, window_words, block_bytes, SHARD_BYTES)
+    searched = _search(docs, benchmark, window_words, block_bytes, shard_bytes)
     return searched.filter(F.size("overlap.spans") == 0).select("row.*")
 
 

@@ -56,8 +56,8 @@ class LanguageModel:
         Args:
             passages_per_language: From how many texts of a language one passage is taken.
             passage_chars: The length of a passage, which starts at a place chosen by hash.
-            model_bytes: The most exemplar text of all languages together. It bounds the broadcast
-                model to about 30 times as much.
+            model_bytes: The most exemplar text of all languages together. For each byte of it, at
+                most 36 are broadcast, and a task's tables take 8 times the size of the alphabet.
         """
         sample = _sample_passages(labelled, passages_per_language, passage_chars)
         sample = materialize(sample, "passages")
