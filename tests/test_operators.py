@@ -192,15 +192,34 @@ def test_pairs_that_need_a_share_of_their_baskets_are_exact(spark, baskets, mask
     assert 0 < len(expected) < len(counts)
 
 
-def test_many_long_overlapping_baskets_make_few_meetings(spark, monkeypatch):
-    """100 baskets of 300 items, each item in three of them, hold 4.5 million pairs."""
-    meetings, meet = [], basket_operators._meetings
+@pytest.fixture
+def meetings(monkeypatch):
+    """How many meetings in long baskets each pairing makes."""
+    counts, meet = [], basket_operators._meetings
 
     def counted(looking, offered):
-        meetings.append(meet(looking, offered).filter("NOT is_short").count())
+        counts.append(meet(looking, offered).filter("NOT is_short").count())
         return meet(looking, offered)
 
     monkeypatch.setattr(basket_operators, "_meetings", counted)
+    return counts
+
+
+def test_partners_among_many_long_random_baskets_are_exact(spark, rng, meetings):
+    held = {item: set(rng.sample(range(70), rng.randint(25, 45))) for item in range(150)}
+    baskets = brute_force.grouped((basket, item) for item in held for basket in held[item])
+    found, names = prepared(spark, baskets, 2)
+    listed = rows_of(found.top_partners(3).select("item", "place", "shared", "other"))
+    assert [(names[a], -shared, names[b]) for a, _, shared, b in listed] == [
+        (a, *partner)
+        for a in held
+        for partner in sorted((-len(held[a] & held[b]), b) for b in held if b != a)[:3]
+    ]
+    assert sum(meetings) < sum(len(items) ** 2 for items in baskets.values()) / 4
+
+
+def test_many_long_overlapping_baskets_make_few_meetings(spark, meetings):
+    """100 baskets of 300 items, each item in three of them, hold 4.5 million pairs."""
     name = "(id DIV 300 * 100 + id % 300) % 10000 AS name"
     long = spark.range(30_000).selectExpr("id DIV 300 AS id", name)
     partners = Baskets(long, "id", ["name"], 2).top_partners(10)

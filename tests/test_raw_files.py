@@ -75,7 +75,7 @@ def test_concatenated_objects_are_found_across_splits(spark, tmp_path, tiny_spli
     def value(depth):
         if depth and rng.random() < 0.5:
             return {value(0): [value(depth - 1)] for _ in range(rng.randint(0, 2))}
-        return "".join(rng.choices('{}"\\ é\n', k=rng.randint(0, 6)))
+        return "".join(rng.choices('{{}"\\ é\n,:[]1', k=rng.randint(0, 6)))
 
     objects = [
         json.dumps({"n": number, "v": value(3)}, indent=rng.choice([None, 1]), ensure_ascii=False)

@@ -106,17 +106,31 @@ class Baskets:
 
     def top_partners(self, limit: int) -> DataFrame:
         """Each item's best partners by `shared` baskets and then by id, with their `place`."""
-        order = [F.desc("shared"), "other"]
-        partners = self._count(self._short_meetings()).selectExpr(
+
+        def best_of(*found: DataFrame) -> DataFrame:
+            partners = union_all(found)
+            if len(found) > 1:
+                partners = partners.groupBy(ITEM, "other").agg(F.max("shared").alias("shared"))
+            return top_rows(partners, [ITEM], [F.desc("shared"), "other"], limit)
+
+        in_short = self._count(self._short_meetings()).selectExpr(
             "inline(array(struct(item, other), struct(other AS item, item AS other)))", "shared"
         )
-        best = top_rows(partners, [ITEM], order, limit)
         if self._n_long < self.min_support:
-            return best
-        best = materialize(best, "partners")
-        candidates = union_all([best, self._partners_in_long_baskets(best, limit)])
-        partners = candidates.groupBy(ITEM, "other").agg(F.max("shared").alias("shared"))
-        return top_rows(partners, [ITEM], order, limit)
+            return best_of(in_short)
+        best = materialize(best_of(best_of(in_short), self._likely_partners(limit)), "partners")
+        return best_of(best, self._partners_in_long_baskets(best, limit))
+
+    def _likely_partners(self, limit: int) -> DataFrame:
+        """Each item that has many long baskets, with the most widespread members of one of them.
+
+        They cost little and raise the bar for the full search, which can then skip more baskets.
+        """
+        members = self._in_long.withColumn("needed", F.lit(self.min_support))
+        rank = F.row_number().over(Window.partitionBy("basket").orderBy(F.desc("n_long"), ITEM))
+        widespread = members.withColumn("rank", rank).filter(F.col("rank") <= 3 * limit)
+        meetings = _meetings(members.filter("place = n_long AND place > 2 * needed"), widespread)
+        return self._count(meetings.filter("item != other"))
 
     def _partners_in_long_baskets(self, best: DataFrame, limit: int) -> DataFrame:
         """The partners that could enter the `best` lists so far through long baskets alone.
