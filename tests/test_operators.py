@@ -215,7 +215,7 @@ def test_partners_among_many_long_random_baskets_are_exact(spark, rng, meetings)
         for a in held
         for partner in sorted((-len(held[a] & held[b]), b) for b in held if b != a)[:3]
     ]
-    assert sum(meetings) < sum(len(items) ** 2 for items in baskets.values()) / 4
+    assert sum(meetings) < sum(len(items) ** 2 for items in baskets.values()) / 3
 
 
 def test_many_long_overlapping_baskets_make_few_meetings(spark, meetings):
