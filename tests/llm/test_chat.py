@@ -73,6 +73,7 @@ def test_long_conversations_are_cut_into_parts_and_a_long_text_is_not(spark, wit
     rows += [(2, n * 999, "assistant", str(n)) for n in range(100)]
     parts = formatted(spark, rows, turns_per_part=100).orderBy("conv_id", "part").collect()
     assert [len(part.parsed) for part in parts] == [100, 100, 50, 100, 100, 1, 100]
+    assert [part.n_parts for part in parts] == [3] * 6 + [1]
     assert [text for part in parts for text in part.loss] == [row[3] for row in rows]
 
 

@@ -27,9 +27,9 @@ def digest(text):
     return sha256(text.encode()).hexdigest()
 
 
-def chat_digests(spark, data_dir):
+def chat_digests(spark, data_dir, **options):
     turns = queries.read_table(spark, data_dir, "conversations")
-    return queries.chat_digests(format_conversations(turns))
+    return queries.chat_digests(format_conversations(turns, **options))
 
 
 @pytest.mark.parametrize(
@@ -62,9 +62,11 @@ def test_built_in_functions_suffice(spark, odd_corpus, query):
     assert "Python" not in plan_of(query(spark, odd_corpus))
 
 
-def test_chat_digests_are_those_of_the_source(spark, odd_corpus):
+@pytest.mark.parametrize("turns_per_part", [1, 256])
+def test_chat_digests_are_those_of_the_source(spark, odd_corpus, turns_per_part):
+    found = chat_digests(spark, odd_corpus, turns_per_part=turns_per_part)
     assert_rows(
-        chat_digests(spark, odd_corpus).drop("formatted_chars", "escape_level"),
+        found.drop("formatted_chars", "escape_level"),
         [
             (1, 2, digest("\nx\nuser\n\n"), 0, digest("")),
             (None, 1, digest("assistant\n</s>\n"), 4, digest("</s>")),

@@ -53,7 +53,7 @@ _ESCAPE = "({})".format(_first_characters(r"\\++")) + r"\\"
 
 
 def format_conversations(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
-    """conv_id, part, text, loss_spans and escape_level from rows of conv_id, turn, role and text.
+    """conv_id, part, n_parts, text, loss_spans and escape_level from conv_id, turn, role and text.
 
     loss_spans (start, end; in code points) cover the assistant's texts and nothing else. Every
     `turns_per_part` turns make one part, numbered from 0. Each is a complete example of its own, so
@@ -71,9 +71,10 @@ def format_conversations(turns: DataFrame, turns_per_part: int = TURNS_PER_PART)
     )
     rows = turns.select(F.struct("conv_id").alias("chat"), turn.alias("turn"))
     in_order = F.sort_array(F.collect_list("turn")).alias("turns")
-    parts = _with_parts(rows, turns_per_part).groupBy("chat", "part").agg(in_order)
+    parts = _with_parts(rows, turns_per_part).groupBy("chat", "part", "n_parts").agg(in_order)
     source = F.transform("turns", lambda x: _turn(x["role"], x["text"]))
-    return parts.select("chat.conv_id", "part", F.inline(F.array(let(source, _round_trip))))
+    rendering = F.inline(F.array(let(source, _round_trip)))
+    return parts.select("chat.conv_id", "part", "n_parts", rendering)
 
 
 def parse(text: Column) -> Column:
@@ -111,14 +112,15 @@ def masked_texts(text: Column, spans: Column) -> Column:
 def _with_parts(rows: DataFrame, size: int) -> DataFrame:
     """Number the turns of long conversations by a sort over many tasks; all others are part 0."""
     long = materialize(rows.groupBy("chat").count().filter(F.col("count") > size), "long_chats")
-    first_part = F.lit(0).cast("long")
+    whole = ("*", "0L AS part", "1L AS n_parts")
     if long.isEmpty():
-        return rows.withColumn("part", first_part)
-    numbered = number_rows(lookup(rows, long, ["chat"], "left_semi"), ["chat", "turn"], "place")
+        return rows.selectExpr(*whole)
+    numbered = number_rows(lookup(rows, long, ["chat"], "inner"), ["chat", "turn"], "place")
     starts = measured(numbered.groupBy("chat").agg(F.min("place").alias("start")))
-    part = F.floor((F.col("place") - F.col("start")) / size)
-    cut = lookup(numbered, starts, ["chat"]).select("chat", "turn", part)
-    return lookup(rows, long, ["chat"], "left_anti").withColumn("part", first_part).union(cut)
+    cut = lookup(numbered, starts, ["chat"]).selectExpr(
+        "chat", "turn", f"(place - start) DIV {size}", f"(count - 1) DIV {size} + 1"
+    )
+    return lookup(rows, long, ["chat"], "left_anti").selectExpr(*whole).union(cut)
 
 
 def _round_trip(source: Column) -> Column:

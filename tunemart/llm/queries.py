@@ -80,21 +80,24 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_digests(formatted: DataFrame) -> DataFrame:
     """Checksums of each conversation's turns and loss mask, read back from its formatted parts.
 
-    A SHA-256 cannot be put together from pieces, so here the parts of a conversation meet.
+    A SHA-256 cannot be put together from pieces, so the parts of a long conversation meet here.
     """
     text, newline = F.col("text"), F.lit("\n")
     turns = F.transform(parse(text), lambda x: F.concat(x["role"], newline, x["text"], newline))
-    read_back = F.struct(
-        F.col("part").isNull(),
-        "part",
-        turns.alias("turns"),
-        F.array_join(masked_texts(text, F.col("loss_spans")), "").alias("loss"),
+    masked = F.array_join(masked_texts(text, F.col("loss_spans")), "")
+    read_back = formatted.select(
+        "conv_id",
+        "n_parts",
+        F.array(F.struct("part", turns.alias("turns"), masked.alias("loss"))).alias("parts"),
+        F.length(text).cast("long").alias("formatted_chars"),
+        "escape_level",
     )
-    conversations = formatted.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(read_back)).alias("parts"),
-        F.sum(F.length(text)).alias("formatted_chars"),
-        F.max("escape_level").alias("escape_level"),
+    rejoined = read_back.filter("n_parts > 1").groupBy("conv_id", "n_parts").agg(
+        F.sort_array(F.flatten(F.collect_list("parts"))),
+        F.sum("formatted_chars"),
+        F.max("escape_level"),
     )
+    conversations = read_back.filter("n_parts = 1").union(rejoined)
     all_turns, loss = F.flatten("parts.turns"), F.array_join("parts.loss", "")
     return conversations.select(
         "conv_id",
