@@ -77,5 +77,10 @@ def test_long_conversations_are_cut_into_parts_and_a_long_text_is_not(spark, wit
     assert [text for part in parts for text in part.loss] == [row[3] for row in rows]
 
 
+def test_bytes_that_are_not_utf8_are_replaced(spark):
+    turns = spark.sql("SELECT 1 AS conv_id, 0 AS turn, 'user' AS role, string(X'61FF') AS text")
+    assert format_conversations(turns).first().text == "<s>[INST]a\ufffd[/INST]"
+
+
 def test_no_turns(spark):
     assert rows_of(formatted(spark, [])) == []

@@ -61,13 +61,14 @@ def format_conversations(turns: DataFrame, turns_per_part: int = TURNS_PER_PART)
 
     A null text or role is empty. Null turn numbers come last, and rows without a conv_id are one
     conversation. Rows of one turn number are ordered by role, then text; repeated rows all stay.
-    Texts are never cut. Other columns are ignored; no rows give no rows.
+    Texts are never cut, and bytes that are not UTF-8 become U+FFFD. Other columns are ignored; no
+    rows give no rows.
     """
     turn = F.struct(
         F.col("turn").isNull().alias("unnumbered"),
         F.col("turn").alias("number"),
-        F.coalesce("role", F.lit("")).alias("role"),
-        whole_text().alias("text"),
+        F.make_valid_utf8(F.coalesce("role", F.lit(""))).alias("role"),
+        F.make_valid_utf8(whole_text()).alias("text"),
     )
     rows = turns.select(F.struct("conv_id").alias("chat"), turn.alias("turn"))
     in_order = F.sort_array(F.collect_list("turn")).alias("turns")
