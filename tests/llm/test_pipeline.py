@@ -1,8 +1,11 @@
 """The whole pipeline, with a made-up case for every stage."""
 
+import pytest
+from pyspark import TaskContext
+
 import corpus_pipeline
 from tests.llm.support import prose
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, rows_of, sample_dir
 from tunemart.llm.queries import read_table
 
 
@@ -40,5 +43,19 @@ def test_every_stage_takes_odd_rows(spark, odd_corpus):
     assert [len(rows.collect()) for rows in kept] == [4, 13, 8, 9, 13]
 
 
+@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
+def test_tasks_that_die_halfway_and_run_again_change_no_result(spark, stage):
+    def die_on_first_attempt(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise InterruptedError
+
+    data_dir = sample_dir("sf0.001")
+    docs = read_table(spark, data_dir, "documents")
+    retried = stage(spark, docs.mapInArrow(die_on_first_attempt, docs.schema), data_dir)
+    assert_rows(retried, rows_of(stage(spark, docs, data_dir)))
+
+
 def test_no_documents(spark, write_corpus):
     assert rows_of(corpus_pipeline.run(spark, write_corpus())) == []
