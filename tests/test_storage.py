@@ -17,6 +17,7 @@ from tunemart.session import session_settings
 from tunemart.storage import layout
 from tunemart.storage.manifest import ConcurrentWriteError, batch_id
 from tunemart.storage.merge import compact, revise, upsert
+from tunemart.storage.paths import SharedPath
 from tunemart.storage.scratch import materialize, shared_root
 from tunemart.storage.warehouse import Warehouse
 
@@ -160,6 +161,16 @@ def test_the_slower_of_two_writers_fails(spark, warehouse):
     assert_rows(slow.read(), [(2, "b")])
 
 
+def test_of_two_writers_that_found_a_name_free_only_one_publishes(spark, tmp_path, monkeypatch):
+    file = SharedPath(spark, str(tmp_path / "a b%20c" / "commit.json"))
+    monkeypatch.setattr(SharedPath, "exists", lambda self: False)
+    file.publish_text("first")
+    assert [path.name for path in (tmp_path / "a b%20c").iterdir()] == ["commit.json"]
+    with pytest.raises(FileExistsError):
+        file.publish_text("second")
+    assert file.read_text() == "first"
+
+
 def test_an_upsert_rewrites_only_the_sections_it_touches(spark, warehouse):
     table = warehouse.create(replace(NOTES, section_by="id % 2"))
     upsert(table, notes(spark, (1, "a"), (2, "b"), (3, "c")))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 from functools import cached_property
 
@@ -61,9 +62,27 @@ class SharedPath:
             stream.write(content.encode())
         finally:
             stream.close()
-        if self.exists() or not self._fs.rename(draft._path, self._path):
+        if self._link_to(draft):
+            self._fs.delete(draft._path, False)
+        elif self.exists() or not self._fs.rename(draft._path, self._path):
             raise FileExistsError(self._location)
 
+    def _link_to(self, draft: SharedPath) -> bool:
+        """Give a mounted file this name too, if its file system has hard links.
+
+        A rename there would replace what a racing writer has just published. A link refuses to.
+        """
+        source, target = (self._fs.makeQualified(x._path).toUri() for x in (draft, self))
+        if target.getScheme() != "file":
+            return False
+        try:
+            os.link(source.getPath(), target.getPath())
+        except FileExistsError:
+            raise
+        except OSError:
+            return False
+        return True
+
 
 class TemporaryFolder(SharedPath):
     """A uniquely named folder that is made here. It is the only kind that is ever deleted."""
