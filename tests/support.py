@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterable
+import threading
+from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -17,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tunemart.plain_sql import expand
 from tunemart.schema import EVENT_STAGING, LOAD_DATE, SONG_STAGING
+from tunemart.session import session_settings
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -181,3 +185,32 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, statement: str) -> None
 
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def losing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """As each job of the block starts, report the machine that holds all shuffle output as lost."""
+    context, ended = spark.sparkContext, threading.Event()
+    tracker, scala_context, stages = context.statusTracker(), context._jsc.sc(), {}
+    host = scala_context.env().blockManager().blockManagerId().host()
+
+    def sabotage() -> None:
+        while not ended.wait(0.002):
+            for job in set(tracker.getActiveJobsIds()) - set(stages):
+                scala_context.dagScheduler().workerRemoved("worker", host, "lost for a test")
+                stages[job] = list(tracker.getJobInfo(job).stageIds)
+
+    # With more tasks than cores, some ask for their input only after it is gone.
+    many_tasks = {
+        "spark.sql.shuffle.partitions": "12",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, many_tasks), ThreadPoolExecutor(1) as pool:
+        sabotaging = pool.submit(sabotage)
+        try:
+            yield
+        finally:
+            ended.set()
+    sabotaging.result()
+    infos = (tracker.getStageInfo(stage) for ids in stages.values() for stage in ids)
+    assert any(info and info.currentAttemptId for info in infos), "no stage had to run again"
