@@ -5,7 +5,7 @@ from pyspark import TaskContext
 
 import corpus_pipeline
 from tests.llm.support import prose
-from tests.support import assert_rows, rows_of, sample_dir
+from tests.support import assert_rows, losing_shuffle_files, rows_of, sample_dir
 from tunemart.llm.queries import read_table
 
 
@@ -57,5 +57,12 @@ def test_tasks_that_die_halfway_and_run_again_change_no_result(spark, stage):
     assert_rows(retried, rows_of(stage(spark, docs, data_dir)))
 
 
+def test_lost_shuffle_files_change_no_result(spark):
+    data_dir = sample_dir("sf0.001")
+    with losing_shuffle_files(spark):
+        disturbed = corpus_pipeline.run(spark, data_dir)
+    assert_rows(disturbed, rows_of(corpus_pipeline.run(spark, data_dir)))
+
+
 def test_no_documents(spark, write_corpus):
     assert rows_of(corpus_pipeline.run(spark, write_corpus())) == []
