@@ -37,9 +37,9 @@ TURNS_PER_PART = 256
 CONTROL_STRINGS = (BEGIN, *(mark for pair in MARKERS.values() for mark in pair), *NAMED_MARKERS)
 _CONTROL = "|".join(map(re.escape, CONTROL_STRINGS))
 _TEXT = rf"((?:[^<\[]++|(?!{_CONTROL})[<\[])*+)"
-_TURNS = {role: _TEXT.join(map(re.escape, pair)) for role, pair in MARKERS.items()}
+_TURNS = [_TEXT.join(map(re.escape, pair)) for pair in MARKERS.values()]
 _NAMED_TURN = _TEXT.join(map(re.escape, NAMED_MARKERS))
-_NEXT_TURN = rf"\G(?:{'|'.join([*_TURNS.values(), _NAMED_TURN])})"
+_NEXT_TURN = rf"\G(?:{'|'.join([*_TURNS, _NAMED_TURN])})"
 
 
 def _first_characters(between: str) -> str:
@@ -82,25 +82,28 @@ def parse(text: Column) -> Column:
     """The turns (role, text) of a rendered text, unescaped; null if it breaks the grammar."""
 
     def read(turn: Column) -> Column:
-        def field(pattern: str, number: int) -> Column:
-            return unescape(F.regexp_extract(turn, pattern, number))
+        def if_marked(role: str, opening: str, closing: str) -> Column:
+            body = unescape(_between(turn, opening, closing))
+            return F.when(turn.startswith(opening), _turn(F.lit(role), body))
 
-        known = (
-            F.when(turn.startswith(MARKERS[role][0]), _turn(F.lit(role), field(pattern, 1)))
-            for role, pattern in _TURNS.items()
-        )
-        return F.coalesce(*known, _turn(field(_NAMED_TURN, 1), field(_NAMED_TURN, 2)))
+        known = (if_marked(role, *pair) for role, pair in MARKERS.items())
+        name, body = (unescape(F.regexp_extract(turn, _NAMED_TURN, group)) for group in (1, 2))
+        return F.coalesce(*known, _turn(name, body))
 
     def read_all(turns: Column) -> Column:
         complete = F.concat(F.lit(BEGIN), F.array_join(turns, "")) == text
         return F.when(complete, F.transform(turns, read))
 
-    after_begin = F.substr(text, F.lit(len(BEGIN) + 1))
-    return let(F.regexp_extract_all(after_begin, F.lit(_NEXT_TURN), 0), read_all)
+    return let(F.regexp_extract_all(_between(text, BEGIN, ""), F.lit(_NEXT_TURN), 0), read_all)
 
 
 def unescape(text: Column) -> Column:
-    return F.regexp_replace(text, _ESCAPE, "$1")
+    """The text that was escaped. Few have a backslash, and only those are searched for escapes."""
+
+    def if_needed(body: Column) -> Column:
+        return F.when(body.contains("\\"), F.regexp_replace(body, _ESCAPE, "$1")).otherwise(body)
+
+    return let(text, if_needed)
 
 
 def masked_texts(text: Column, spans: Column) -> Column:
@@ -176,5 +179,12 @@ def _rendering(turns: Column, level: int) -> Column:
     )
 
 
+def _between(text: Column, opening: str, closing: str) -> Column:
+    """A text without the markers at its ends. Cutting bytes spares counting its characters."""
+    before, after = len(opening.encode()), len(closing.encode())
+    size = F.octet_length(text) - (before + after)
+    return F.substr(text.cast("binary"), F.lit(before + 1), size).cast("string")
+
+
 def _turn(role: Column, text: Column) -> Column:
     return F.struct(role.alias("role"), text.alias("text"))
