@@ -7,8 +7,10 @@ import pytest
 
 from tests.llm.support import ODD_DOCUMENTS, assert_columns_survive, documents, frame, prose
 from tests.support import assert_rows, in_order, plan_of
+from tunemart.llm import decontamination
 from tunemart.llm.decontamination import drop_contaminated, find_overlaps, longest_leaks
 from tunemart.llm.suffix_array import SuffixArray
+from tunemart.storage.scratch import materialize
 
 
 def benchmark(spark, items):
@@ -56,6 +58,25 @@ def test_overlaps_equal_brute_force_in_any_blocks_and_shards(spark, rng, sizes):
     assert in_order(map(summary, found.collect())) == in_order(expected)
 
 
+def test_further_blocks_store_only_the_documents_that_quote_them(
+    spark, rng, monkeypatch, without_broadcast
+):
+    stored = []
+
+    def recording(rows, label):
+        stored.append(materialize(rows, label))
+        return stored[-1]
+
+    monkeypatch.setattr(decontamination, "materialize", recording)
+    items = [prose(rng, 12) for _ in range(3)]
+    clean = [*((n, prose(rng, 30)) for n in range(200)), *ODD_DOCUMENTS]
+    docs = documents(spark, [*clean, *enumerate(items), *[(None, " ".join(items))] * 100])
+    kept = drop_contaminated(docs, benchmark(spark, enumerate(items)), block_bytes=1)
+    assert_rows(kept.select("doc_id", "text"), clean)
+    assert_columns_survive(kept, docs)
+    assert [table.count() for table in stored] == [2, 2, 3]
+
+
 def test_no_match_spans_two_documents_or_two_items(spark):
     docs = documents(spark, [(1, "a b"), (2, "c d"), (3, "x y z w")]).coalesce(1)
     items = benchmark(spark, [(1, "a b c d"), (2, "p q x y"), (3, "z w r s")])

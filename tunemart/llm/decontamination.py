@@ -2,7 +2,7 @@
 
 Every task cuts its documents into shards and builds a suffix array over the words of each. All
 suffixes of the benchmark are binary-searched in every shard, which gives each verbatim match at
-its full length, and its place. The corpus is never shuffled, so copies cause no skew.
+its full length, and its place. The search shuffles nothing, so copies cause no skew.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case.
 """
@@ -14,9 +14,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunemart.functions.conversion import computed_once
 from tunemart.llm.batches import (
     SHARD_BYTES,
     expand_ranges,
@@ -25,14 +27,17 @@ from tunemart.llm.batches import (
     shards,
     structs,
 )
-from tunemart.llm.columns import text_bytes, whole_row
+from tunemart.llm.columns import document_key, text_bytes, whole_row
 from tunemart.llm.suffix_array import SuffixArray
+from tunemart.operators.frames import union_all
+from tunemart.operators.joins import lookup
 from tunemart.storage.scratch import materialize
 
 WINDOW_WORDS = 10
 BLOCK_BYTES = 8 << 20
 
 _Item = tuple[str | None, bytes]
+_LISTS = ("spans", "matches")
 _OVERLAP = """struct<
     n_words: long,
     spans: array<struct<start: long, end: long>>,
@@ -61,9 +66,9 @@ def find_overlaps(
     Args:
         benchmark: item_id and text.
         block_bytes: The most benchmark text that is broadcast at once, unless one item is longer.
-            Each further block costs another pass over the corpus.
+            Each further block reads the corpus again, and stores only its matches.
         shard_bytes: How much training text goes into one suffix array. Each is searched for a
-            whole block, so it pays to raise this for a large benchmark.
+            whole block, so a larger block gets shards of its own size.
     """
     rows = docs.select("doc_id", "text")
     searched = _search(rows, benchmark, window_words, block_bytes, shard_bytes)
@@ -98,16 +103,29 @@ def _search(
     docs: DataFrame, benchmark: DataFrame, window_words: int, block_bytes: int, shard_bytes: int
 ) -> DataFrame:
     """Each input `row` and its `overlap` with all blocks of the benchmark."""
-    overlaps = (
-        _overlap_with(docs.sparkSession, block, window_words, shard_bytes)
-        for block in _blocks(benchmark, block_bytes)
-    )
-    searched = docs.select(whole_row()).withColumn("overlap", next(overlaps))
-    for overlap in overlaps:
-        both = materialize(searched, "searched").withColumn("more", overlap)
-        lists = (F.concat(f"overlap.{x}", f"more.{x}").alias(x) for x in ("spans", "matches"))
-        searched = both.select("row", F.struct("overlap.n_words", *lists).alias("overlap"))
-    return searched
+    blocks = map(docs.sparkSession.sparkContext.broadcast, _blocks(benchmark, block_bytes))
+    first = _overlap_with(next(blocks), window_words, shard_bytes).alias("overlap")
+    further = [_stored_matches(docs, block, window_words, shard_bytes) for block in blocks]
+    if not further:
+        return docs.select(whole_row(), first)
+
+    gathered = (F.sort_array(F.flatten(F.collect_list(name))).alias(name) for name in _LISTS)
+    more = materialize(union_all(further).groupBy("doc").agg(*gathered), "matches")
+    joined = lookup(docs.select(whole_row(), document_key().alias("doc"), first), more, ["doc"])
+    lists = (F.concat(f"overlap.{x}", F.coalesce(x, F.array())).alias(x) for x in _LISTS)
+    return joined.select("row", F.struct("overlap.n_words", *lists).alias("overlap"))
+
+
+def _stored_matches(
+    docs: DataFrame, block: Broadcast[list[_Item]], window_words: int, shard_bytes: int
+) -> DataFrame:
+    """doc, spans and matches of the documents that quote a block, which is then released."""
+    keyed = docs.select(document_key().alias("doc"), "text")
+    searched = computed_once(keyed, _overlap_with(block, window_words, shard_bytes), "overlap")
+    found = searched.filter(F.size("overlap.spans") > 0).select("doc", "overlap.*")
+    stored = materialize(found.dropDuplicates(["doc"]), "matches")
+    block.destroy()
+    return stored
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[_Item]]:
@@ -124,18 +142,15 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[_Item]]:
     yield block
 
 
-def _overlap_with(
-    spark: SparkSession, block: list[_Item], window_words: int, shard_bytes: int
-) -> Column:
-    shared = spark.sparkContext.broadcast(block)
-
+def _overlap_with(block: Broadcast[list[_Item]], window_words: int, shard_bytes: int) -> Column:
     @F.arrow_udf(_OVERLAP)
     def search_shards(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        items = _Items(shared.value, window_words)
+        items = _Items(block.value, window_words)
+        size = max(shard_bytes, sum(len(text) for _, text in block.value))
         for texts in batches:
-            yield pa.concat_arrays([_Shard(x).overlap(items) for x in shards(texts, shard_bytes)])
+            yield pa.concat_arrays([_Shard(x).overlap(items) for x in shards(texts, size)])
 
-    return search_shards(F.coalesce("row.text", F.lit("")).cast("binary"))
+    return search_shards(text_bytes())
 
 
 class _Texts:

@@ -33,8 +33,9 @@ class SuffixArray:
         -1 stands for a symbol that does not occur here, and must end each text of the query.
         """
         starts = np.flatnonzero(query >= 0)
-        lows, highs = np.zeros_like(starts), np.full_like(starts, len(self.order))
-        length = 0
+        # Many suffixes begin alike, so each first symbol is searched once for all of them.
+        bounds = np.searchsorted(self.symbols[self.order], np.arange(query.max(initial=0) + 2))
+        lows, highs, length = bounds[query[starts]], bounds[query[starts] + 1], 1
         while len(starts):
             wanted = query[starts + length]
             next_lows = self._lower_bounds(wanted, lows, highs, length)
