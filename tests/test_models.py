@@ -60,7 +60,8 @@ def test_a_listener_who_knows_nearly_everything_gets_what_is_left(spark, without
     rows = [event(user_id=1, song=str(number), session_id=None) for number in range(5000)]
     rows.append(event(user_id=2, song="unheard"))
     found = recommendations.songs_for_listeners(events_frame(spark, rows), CUTOFF.date())
-    score = (5000 * math.log(2) + 20) / 5001
+    liking = math.log(2)
+    score = liking * 5000 * liking / (5001 * liking + 100) + 20 / 5001
     assert_rows(found.filter("user_id = 1"), [(1, 1, "Band", "unheard", score)])
     assert found.filter("user_id = 2").count() == 10
 
