@@ -28,6 +28,7 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+            "spark.stage.maxConsecutiveAttempts": "50",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },
