@@ -9,6 +9,7 @@ joined back to the documents. Everything runs as built-in Spark functions.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -158,10 +159,12 @@ def _measures(text: Column) -> Column:
 
 
 def _windows(words: Column) -> Column:
-    return F.transform(
-        indexes(F.size(words) - (REPEAT_WINDOW - 1)),
-        lambda start: F.concat_ws(" ", *(words[start + i] for i in range(REPEAT_WINDOW))),
-    )
+    """Each run of `REPEAT_WINDOW` words. Within an array function, `concat_ws` is much slower."""
+
+    def window(start: Column) -> Column:
+        return F.concat(*chain(*((words[start + i], F.lit(" ")) for i in range(REPEAT_WINDOW))))
+
+    return F.transform(indexes(F.size(words) - (REPEAT_WINDOW - 1)), window)
 
 
 def _words_in_repeats(windows: Column) -> Column:
