@@ -61,6 +61,25 @@ def test_lines_are_numbered_across_the_splits_of_a_large_file(
     )
 
 
+def test_many_small_files_make_few_tasks(spark, tmp_path):
+    for number in range(4200):
+        write_file(tmp_path / f"songs/{number % 3}/{number}.json", str(number))
+    records = open_raw(spark, f"{tmp_path}/songs", "file").records()
+    assert records.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    assert_rows(records.select("raw_text"), [(str(number),) for number in range(4200)])
+
+
+def test_folders_that_are_read_in_turns_give_every_file_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(JsonFiles, "files_per_scan", 2)
+    monkeypatch.setattr(JsonFiles, "files_per_task", 2)
+    names = ["top", "a/1", "a/2.json", "a/3", "b/[x]/1.json", "b/{y,z}/1", "b/* %20/1", "_c=1/1"]
+    for name in (*names, "_draft/1", ".trash/1", "b/_SUCCESS"):
+        write_file(tmp_path / "songs" / name, name)
+    source = open_raw(spark, f"{tmp_path}/songs", "file")
+    assert len(source._scan_batches()) == 4
+    assert_rows(texts(source), [(f"songs/{name}", 1, name) for name in names])
+
+
 def test_files_arrive_at_their_modification_time(spark, tmp_path):
     for name, seconds in (("old.json", 0), ("new.json", 2 * 86400)):
         os.utime(write_file(tmp_path / "logs" / name, "{}"), (seconds, seconds))

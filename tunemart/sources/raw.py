@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +16,11 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tunemart.functions.calendar import EPOCH_SQL
 from tunemart.operators.constraints import RAW_TEXT
+from tunemart.operators.frames import union_all
 from tunemart.session import literal_rows
 from tunemart.sources.framing import assemble_objects, number_lines, split_lines
 from tunemart.storage.paths import SharedPath
+from tunemart.storage.scratch import materialize
 
 FRAMINGS = ("line", "file", "concatenated")
 RECORD_COLUMNS = ("file_path", "line_no", "arrived_at", RAW_TEXT)
@@ -27,6 +29,12 @@ _BATCH_BYTES_PER_CORE = 256 << 20
 # A file is read in one piece only if its text is this small, allowing for compression.
 _WHOLE_FILE_BYTES = 32 << 20
 _COMPRESSION_RATIO = 16
+# The driver holds a description of every file of a scan, about a kilobyte each.
+_FILES_PER_SCAN = 100_000
+_FILES_PER_TASK = 4096
+_GLOB_CHARACTER = re.compile(r"[*?\[\]{}\\]")
+# The names that Spark passes over when it lists a folder.
+_HIDDEN_NAME = re.compile(r"_[^=]*|\..*|.*\._COPYING_", re.DOTALL)
 
 NewReader = Callable[[], DataFrameReader | DataStreamReader]
 
@@ -113,6 +121,13 @@ class JsonFiles(RawSource):
     """
 
     whole_file_bytes = _WHOLE_FILE_BYTES
+    files_per_scan = _FILES_PER_SCAN
+    files_per_task = _FILES_PER_TASK
+
+    def records(self, since: Column | None = None) -> DataFrame:
+        if self.framing != "file":
+            return super().records(since)
+        return union_all(self._whole_files(paths, since) for paths in self._scan_batches())
 
     def files(self) -> DataFrame:
         listed = self._listing().select(*self._origin())
@@ -133,9 +148,62 @@ class JsonFiles(RawSource):
             )
         return super().records_of(scanned)
 
+    def _scan_batches(self) -> list[list[str]]:
+        """The location as groups of folders, each with few enough files for one scan."""
+        root = SharedPath(self.spark, self.location)
+        if _GLOB_CHARACTER.search(self.location) or not root.exists():
+            return [[self.location]]
+        batches, room = [], 0
+        for path, count in self._parts_of(root):
+            if count > room:
+                batches.append([])
+                room = self.files_per_scan
+            batches[-1].append(_GLOB_CHARACTER.sub(r"\\\g<0>", str(path)))
+            room -= count
+        return batches or [[self.location]]
+
+    def _parts_of(self, path: SharedPath) -> Iterator[tuple[SharedPath, int]]:
+        """The largest subtrees that fit one scan or cannot be divided, with their file counts."""
+        files, folders = path.count_beneath()
+        if files > self.files_per_scan and folders:
+            for name in path.child_names():
+                if not _HIDDEN_NAME.fullmatch(name):
+                    yield from self._parts_of(path / name)
+        elif files:
+            yield path, files
+
+    def _whole_files(self, paths: list[str], since: Column | None) -> DataFrame:
+        """A record per file. Many files are read by few tasks, into a scratch table.
+
+        Spark would start a task for every 32 files, however small they are, and a load would then
+        store a tiny file for each of those tasks.
+        """
+        listed, is_plain = self._listing(paths), F.col("_metadata.file_name").endswith(".json")
+        tasks = len(listed._jdf.inputFiles()) // self.files_per_task
+        # The text reader takes far longer to open a file, and is needed only to decompress.
+        scanned = listed.filter(is_plain).select(
+            *self._origin(), F.expr("1L AS line_no"), F.expr(f"string(content) AS {RAW_TEXT}")
+        )
+        if not listed.filter(~is_plain).isEmpty():
+            others = self._bodies(lambda: self.spark.read, ~is_plain, paths)
+            scanned = union_all([scanned, others])
+        if since is not None:
+            scanned = scanned.filter(F.col("arrived_at") >= since)
+        records = self.records_of(scanned)
+        if not tasks:
+            return records
+        cores = self.spark.sparkContext.defaultParallelism
+        return materialize(records.coalesce(max(tasks, cores)), "records")
+
+    def _bodies(
+        self, new_reader: NewReader, which: Column | str = "true", paths: list[str] | None = None
+    ) -> DataFrame:
+        bodies = self._text(new_reader, which, paths, wholetext=True)
+        return bodies.withColumn("line_no", F.expr("1L"))
+
     def _scan(self, new_reader: NewReader) -> DataFrame:
         if self.framing == "file":
-            return self._text(new_reader, wholetext=True).withColumn("line_no", F.expr("1L"))
+            return self._bodies(new_reader)
         if self.framing == "concatenated":
             return self._text(new_reader, lineSep="{")
         # Small files are numbered as they are read. Large ones are split over many tasks, and
@@ -146,11 +214,17 @@ class JsonFiles(RawSource):
         small = split_lines(self._text(new_reader, is_small, wholetext=True))
         return small.unionByName(self._text(new_reader, ~is_small), allowMissingColumns=True)
 
-    def _listing(self) -> DataFrame:
-        return self.spark.read.load(self.location, "binaryFile", recursiveFileLookup=True)
-
-    def _text(self, new_reader: NewReader, which: Column | str = "true", **options) -> DataFrame:
-        pieces = new_reader().text(self.location, recursiveFileLookup=True, **options)
+    def _listing(self, paths: list[str] | None = None) -> DataFrame:
+        return self.spark.read.load(paths or self.location, "binaryFile", recursiveFileLookup=True)
+
+    def _text(
+        self,
+        new_reader: NewReader,
+        which: Column | str = "true",
+        paths: list[str] | None = None,
+        **options,
+    ) -> DataFrame:
+        pieces = new_reader().text(paths or self.location, recursiveFileLookup=True, **options)
         return pieces.filter(which).select(
             *self._origin(),
             F.col("_metadata.file_block_start").alias("split_start"),

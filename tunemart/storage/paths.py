@@ -46,6 +46,11 @@ class SharedPath:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def count_beneath(self) -> tuple[int, int]:
+        """How many files and how many folders lie beneath this path, at any depth."""
+        summary = self._fs.getContentSummary(self._path)
+        return summary.getFileCount(), max(summary.getDirectoryCount() - 1, 0)
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
