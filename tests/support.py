@@ -5,12 +5,14 @@ from __future__ import annotations
 import json
 import os
 import threading
-from collections.abc import Iterable, Iterator
+import uuid
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -187,6 +189,36 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+class TaskFigures(NamedTuple):
+    """The bytes that tasks shuffled and returned, and the most rows that one got from a shuffle."""
+
+    shuffled: int
+    returned: int
+    most_rows: int
+
+
+def task_figures(spark: SparkSession, action: Callable[[], object]) -> TaskFigures:
+    """Run `action`, and add up what its tasks did."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    shuffled = returned = most_rows = 0
+    for number in filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds}):
+        stage = store.lastStageAttempt(number)
+        shuffled, returned = shuffled + stage.shuffleWriteBytes(), returned + stage.resultSize()
+        tasks = store.taskList(number, stage.attemptId(), stage.numTasks())
+        for metrics in (tasks.apply(n).taskMetrics() for n in range(tasks.size())):
+            if metrics.isDefined():
+                most_rows = max(most_rows, metrics.get().shuffleReadMetrics().recordsRead())
+    return TaskFigures(shuffled, returned, most_rows)
+
+
 @contextmanager
 def losing_shuffle_files(spark: SparkSession) -> Iterator[None]:
     """As each job of the block starts, report the machine that holds all shuffle output as lost."""
