@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 
 from tunemart.operators.frames import cached, union_all
 from tunemart.operators.graph_blocks import heaviest_label, pass_values
-from tunemart.operators.joins import SALT, Salting, fits_broadcast, lookup
+from tunemart.operators.joins import SALT, Salting, broadcast_limit, lookup
 from tunemart.operators.skew import shuffle_partitions
 from tunemart.storage.scratch import materialize
 
 _ITERATIONS_PER_WRITE = 5
 _EVERYWHERE = -1
+# What a node and its score take on their way to the driver.
+_VALUE_BYTES = 16
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -123,7 +125,10 @@ def _pass_messages(
 ) -> DataFrame:
     """Repeatedly send each node's value along its edges, and `gather` a new value for each."""
     values = materialize(start, "values")
-    with _sender(materialize(edges, "edges"), values) as send:
+    # Every broadcast passes through the driver, so all of them together must be small. The stored
+    # size would not tell: first values are alike, and compress to almost nothing.
+    is_small = values.count() * _VALUE_BYTES * iterations <= broadcast_limit(edges.sparkSession)
+    with _sender(materialize(edges, "edges"), is_small) as send:
         for done in range(0, iterations, _ITERATIONS_PER_WRITE):
             for _ in range(min(_ITERATIONS_PER_WRITE, iterations - done)):
                 values = gather(send(values.withColumnRenamed("node", "source")))
@@ -132,22 +137,23 @@ def _pass_messages(
 
 
 @contextmanager
-def _sender(edges: DataFrame, values: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A function that joins per-source rows, the size of `values`, to the edges leaving each.
+def _sender(edges: DataFrame, is_small: bool) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that joins a value per source to the edges leaving each.
 
     The edges are partitioned once and never move. If the values are small enough to broadcast,
     edges lie by target, so that gathering needs no shuffle; no target has more edges than there
     are values. Otherwise they lie by source, with hubs salted, and the values are shuffled to them.
     """
     partitions = shuffle_partitions(edges.sparkSession)
-    if fits_broadcast(values):
+    if is_small:
         with cached(edges.repartition(partitions, "target")) as placed:
             yield lambda per_source: placed.join(F.broadcast(per_source), "source")
         return
     salting, keys = Salting.measure(edges, ["source"]), ["source", SALT]
     by_source = salting.salt(edges).repartition(partitions, *keys).sortWithinPartitions(*keys)
     with cached(by_source) as placed:
-        yield lambda per_source: placed.join(salting.replicate(per_source), keys)
+        # Without the hint, Spark would still broadcast the values on seeing the size of one set.
+        yield lambda per_source: placed.join(salting.replicate(per_source).hint("merge"), keys)
 
 
 def both_ways(edges: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemart.operators.frames import estimated_bytes, union_all
@@ -15,10 +15,14 @@ from tunemart.storage.scratch import materialize
 SALT = "join_salt"
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The cluster's `autoBroadcastJoinThreshold` in bytes; negative if nothing may be broadcast."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the size of `rows` is within the cluster's `autoBroadcastJoinThreshold`."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+    """Whether the size of `rows` is within the `broadcast_limit`."""
+    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
 def measured(summary: DataFrame) -> DataFrame:
