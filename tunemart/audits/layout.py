@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from tunemart.functions.events import total
 from tunemart.operators.ordered import OrderedGroups
+from tunemart.storage.scratch import materialize
 from tunemart.storage.table import StoredTable
 
-_ROW_SLICE_BITS = 20
+_ROW_SLICE_BITS = 14
+_ROWS_PER_TASK = 250_000
 
 
 def file_layout(table: StoredTable) -> DataFrame:
@@ -20,15 +22,31 @@ def file_layout(table: StoredTable) -> DataFrame:
     """
     manifest = table.manifest
     spec, sort_key = manifest.spec, F.struct(*manifest.spec.sort_by)
+    stored = table.read_with_positions()
+    # Spark ends the name of a bucket's files with its number, as in '..._00007.c000.parquet'.
+    bucket = F.regexp_extract("file", r"_(\d+)\.[^/]*$", 1)
+    if not (spec.distribute_by and table.sections()):
+        bucket = F.lit(None)
+    listed = stored.groupBy("file").count().withColumn("file_bucket", bucket.cast("int"))
+    listed = materialize(listed.withColumn("file_no", F.monotonically_increasing_id()), "files")
+    tasks = listed.agg(total("count")).first()[0] // _ROWS_PER_TASK + 1
+
     is_misplaced = F.lit(False)
     if spec.distribute_by:
-        # Spark ends the name of a bucket's files with its number, as in '..._00007.c000.parquet'.
-        file_bucket = F.regexp_extract("file", r"_(\d+)\.[^/]*$", 1).cast("int")
-        is_misplaced = F.pmod(F.hash(spec.distribute_by), F.lit(manifest.buckets)) != file_bucket
-    rows = table.read_with_positions().select(
-        "file", "position", sort_key.alias("sort_key"), is_misplaced.alias("is_misplaced")
+        key_bucket = F.pmod(F.hash(spec.distribute_by), F.lit(manifest.buckets))
+        is_misplaced = key_bucket != F.col("file_bucket")
+    # A path is several times as long as the rest of a row, so rows carry their file's number. The
+    # list of files is no larger than the one that the driver holds for any scan of the table.
+    rows = stored.join(F.broadcast(listed), "file").select(
+        "file_no",
+        "position",
+        F.shiftright("position", _ROW_SLICE_BITS).alias("slice"),
+        sort_key.alias("sort_key"),
+        is_misplaced.alias("is_misplaced"),
     )
-    files = OrderedGroups(["file"], ["position"], F.shiftright("position", _ROW_SLICE_BITS))
+    # Sorted rows compress so well that Spark, going by bytes, would give one task far too many.
+    rows = rows.repartition(tasks, "file_no", "slice")
+    files = OrderedGroups(["file_no"], ["position"], F.col("slice"))
     return files.annotate(rows, key_before=files.previous(F.col("sort_key"))).agg(
         F.lit(spec.name).alias("table_name"),
         F.lit(spec.distribute_by).cast("string").alias("distribution_key"),
