@@ -13,6 +13,10 @@ from tunemart.operators.skew import HotKeys
 from tunemart.storage.scratch import materialize
 
 SALT = "join_salt"
+_KEY_HASH = "join_key_hash"
+_FREQUENT_SAMPLE_FRACTION = 0.05
+# Stored bytes allowed for the dimension rows of one frequent key.
+_FREQUENT_KEY_BYTES = 128
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -114,15 +118,36 @@ def lookup_versions(
     """
     also = F.col(as_of[0]) >= F.col(as_of[1]) if as_of else None
     if fits_broadcast(versions) or not (hot := HotKeys.measure(versions, keys)).ways:
-        return lookup(rows, versions, keys, also=also)
+        return _lookup_frequent_in_place(rows, versions, keys, also)
     crowded, ordinary = versions.filter(hot.is_listed()), versions.filter(~hot.is_listed())
     compared = [*keys, as_of[1]] if as_of else keys
     stand_ins = crowded.select(*compared, F.lit(True).alias("stands_in")).distinct()
-    main = lookup(rows, union_all([ordinary, stand_ins]), keys, also=also)
+    main = _lookup_frequent_in_place(rows, union_all([ordinary, stand_ins]), keys, also)
     spread = lookup(crowded, rows.filter(hot.is_listed()), keys, "inner", also=also)
     return main.filter(F.col("stands_in").isNull()).drop("stands_in").unionByName(spread)
 
 
+def _lookup_frequent_in_place(
+    rows: DataFrame, dimension: DataFrame, keys: Sequence[str], also: Column | None
+) -> DataFrame:
+    """A left `lookup` that shuffles only the rows with rarer keys.
+
+    Of a dimension that is too large to broadcast, the part that most rows ask for usually is not.
+    A sample finds that part, and no result depends on which keys it has.
+    """
+    room = broadcast_limit(rows.sparkSession) // _FREQUENT_KEY_BYTES
+    if room <= 0 or fits_broadcast(dimension):
+        return lookup(rows, dimension, keys, also=also)
+    sample = rows.select(F.xxhash64(*keys).alias(_KEY_HASH)).sample(_FREQUENT_SAMPLE_FRACTION, 0)
+    leaders = sample.groupBy(_KEY_HASH).count().orderBy(F.desc("count"), _KEY_HASH).limit(room)
+    frequent = F.broadcast(materialize(leaders.select(_KEY_HASH), "frequent"))
+    is_listed = F.xxhash64(*keys) == F.col(_KEY_HASH)
+    asked_for = materialize(dimension.join(frequent, is_listed, "left_semi"), "dimension")
+    in_place = lookup(rows.join(frequent, is_listed, "left_semi"), asked_for, keys, also=also)
+    moved = lookup(rows.join(frequent, is_listed, "left_anti"), dimension, keys, also=also)
+    return in_place.unionByName(moved)
+
+
 def _salted_join(
     rows: DataFrame,
     dimension: DataFrame,

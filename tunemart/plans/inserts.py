@@ -10,8 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tunemart.operators.constraints import ConstraintViolation
-from tunemart.plans.star import INSERTS, Insert
-from tunemart.schema import STAGING_TABLES
+from tunemart.operators.shorthand import Shorthand
+from tunemart.plans.star import FACT_TEXTS, INSERTS, Insert
+from tunemart.schema import SONGPLAYS, STAGING_TABLES
 from tunemart.storage.table import StoredTable
 from tunemart.storage.warehouse import Warehouse
 
@@ -34,8 +35,7 @@ def insert_star_tables(
     """
     load_id = load_id or uuid.uuid4().hex
     for insert, table in _open_steps(warehouse, load_id):
-        rows = insert.select(events, catalogue)
-        table.append(rows, load_id, strict=strict, by_position=True, run_id=run_id)
+        _append(table, insert, events, catalogue, load_id=load_id, strict=strict, run_id=run_id)
 
 
 def insert_staged(
@@ -61,7 +61,16 @@ def insert_staged(
             warehouse.table(spec.name).read(loads=set(due) if spec == insert.source else None)
             for spec in STAGING_TABLES
         )
-        table.append(insert.select(*staged), load_id, strict=strict, by_position=True, sources=due)
+        _append(table, insert, *staged, load_id=load_id, strict=strict, sources=due)
+
+
+def _append(
+    table: StoredTable, insert: Insert, events: DataFrame, catalogue: DataFrame, **options
+) -> None:
+    coding = {}
+    if insert.spec == SONGPLAYS:
+        coding["shorthand"] = Shorthand.learn(events, FACT_TEXTS)
+    table.append(insert.select(events, catalogue, **coding), by_position=True, **coding, **options)
 
 
 def _open_steps(warehouse: Warehouse, load_id: str) -> Iterator[tuple[Insert, StoredTable]]:

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunemart.functions.calendar import epoch_micros
 from tunemart.operators.frames import union_all
-from tunemart.schema import SONGPLAYS, TableSpec
+from tunemart.schema import SONGPLAYS, TIMESTAMP, TableSpec
 from tunemart.session import literal_rows
 from tunemart.storage.warehouse import Warehouse
 
@@ -30,10 +31,10 @@ def count_rows(
     for step, spec in enumerate(specs, start=1):
         table = warehouse.table(spec.name)
         name = (f"{step} AS step", f"'{spec.name}' AS table_name")
-        key = f"string({spec.primary_key or 'NULL'}) AS key"
+        key = ("key_number", "key_text")
         matched = "artist_id IS NOT NULL" if spec.name == SONGPLAYS.name else "false"
-        valid = table.read(loads=[load_id] if load_id else None)
-        rows.append(valid.selectExpr(*name, "true AS stored", key, f"{matched} AS matched"))
+        valid = table.read(loads=[load_id] if load_id else None).withColumns(_counted_key(spec))
+        rows.append(valid.selectExpr(*name, "true AS stored", *key, f"{matched} AS matched"))
         rows.append(table.rejects(load_id).selectExpr(*name, "false AS stored"))
 
     table_name, stored = F.col("table_name"), F.col("stored")
@@ -41,7 +42,7 @@ def count_rows(
     return union_all(rows).groupBy("step", "table_name").agg(
         F.count_if(stored).alias("row_count"),
         F.count_if(~stored).alias("rows_rejected"),
-        F.when(has_key, F.count_distinct("key")).alias("distinct_keys"),
+        F.when(has_key, F.count_distinct("key_number", "key_text")).alias("distinct_keys"),
         F.when(table_name == SONGPLAYS.name, F.count_if("matched")).alias("matched_rows"),
     )
 
@@ -74,3 +75,12 @@ def describe_columns(warehouse: Warehouse, specs: Sequence[TableSpec]) -> DataFr
     )
     sizes = count_rows(warehouse, stored).select("table_name", "row_count")
     return columns.join(sizes, "table_name")
+
+
+def _counted_key(spec: TableSpec) -> dict[str, Column]:
+    """A primary key as key_number and key_text: only one that is no number is shuffled as text."""
+    as_number = {"bigint": F.col, TIMESTAMP: epoch_micros}
+    for field in spec.fields:
+        if field.name == spec.primary_key and field.data_type in as_number:
+            return {"key_number": as_number[field.data_type](field.name), "key_text": F.lit("")}
+    return {"key_number": F.expr("0L"), "key_text": F.expr(f"string({spec.primary_key or 'NULL'})")}

@@ -16,6 +16,7 @@ from tunemart.functions.calendar import month_name, week_of_year, weekday_name
 from tunemart.functions.events import SONG, plays, user_or_unknown
 from tunemart.operators.constraints import is_valid
 from tunemart.operators.joins import lookup_versions
+from tunemart.operators.shorthand import NO_SHORTHAND, Shorthand
 from tunemart.schema import (
     ARTISTS,
     EVENT_STAGING,
@@ -27,6 +28,9 @@ from tunemart.schema import (
     TableSpec,
 )
 
+# The texts that a fact takes from its event. Each has few values that make up most rows.
+FACT_TEXTS = ("level", "location", "user_agent")
+
 
 def by_song(catalogue: DataFrame, *columns: Column | str) -> DataFrame:
     """Catalogue columns under the key that events use for a song: artist and song."""
@@ -45,9 +49,12 @@ def fact_columns() -> list[Column | str]:
     return [F.col("ts").alias("start_time"), user_or_unknown(), *SONGPLAYS.columns[3:]]
 
 
-def select_songplays(events: DataFrame, catalogue: DataFrame) -> DataFrame:
+def select_songplays(
+    events: DataFrame, catalogue: DataFrame, shorthand: Shorthand = NO_SHORTHAND
+) -> DataFrame:
     """Every event of any page: once per catalogue row of its song, or once with null ids."""
-    return lookup_versions(events, song_ids(catalogue), SONG).select(*fact_columns())
+    matched = lookup_versions(shorthand.shorten(events), song_ids(catalogue), SONG)
+    return shorthand.expand(matched).select(*fact_columns())
 
 
 def weighted_songplays(events: DataFrame, catalogue: DataFrame) -> DataFrame:

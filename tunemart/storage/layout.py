@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tunemart.operators.constraints import FAULT_REASON, raise_violation
 from tunemart.operators.frames import input_bytes
+from tunemart.operators.shorthand import NO_SHORTHAND, Shorthand
 from tunemart.schema import TableSpec
 from tunemart.session import session_settings
 from tunemart.storage.paths import SharedPath
@@ -20,6 +21,8 @@ _UNDIVIDED = "rows"
 _SIDE_BY_SIDE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
 # Input up to this size makes one file, and so needs no ranges.
 _ONE_FILE_BYTES = 16 << 20
+# Distributed tables are the large ones, and worth a denser codec than Spark's default.
+_LARGE_CODEC = "zstd"
 
 
 def section_of(spec: TableSpec) -> Column:
@@ -34,6 +37,7 @@ def write_load(
     buckets: int | None,
     first_identity: int,
     strict: bool,
+    shorthand: Shorthand = NO_SHORTHAND,
 ) -> list[str]:
     """Write checked rows in one pass, and name the sections that they fill.
 
@@ -43,7 +47,7 @@ def write_load(
     is_valid = F.col(FAULT_REASON).isNull()
     if_faulty = raise_violation(rows) if strict else F.lit(REJECTED)
     rows = rows.withColumn(SECTION, F.when(is_valid, section_of(spec)).otherwise(if_faulty))
-    rows = _distribute(rows, spec, buckets)
+    rows = shorthand.expand(_distribute(shorthand.shorten(rows), spec, buckets))
     if spec.identity and spec.identity not in rows.columns:
         # Keys are drawn in the writing task, from a range that belongs to that task alone, so a
         # task that is run again after an executor is lost cannot repeat another task's keys.
@@ -84,5 +88,5 @@ def _write_bucketed(rows: DataFrame, spec: TableSpec, folder: SharedPath, bucket
     writer = rows.write.partitionBy(SECTION).bucketBy(buckets, spec.distribute_by)
     if spec.sort_by:
         writer = writer.sortBy(*spec.sort_by)
-    writer.saveAsTable(name, format="parquet", path=folder.qualified())
+    writer.saveAsTable(name, format="parquet", path=folder.qualified(), compression=_LARGE_CODEC)
     rows.sparkSession.sql(f"DROP TABLE {name}")

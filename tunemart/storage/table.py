@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunemart.operators.constraints import FAULT_FIELDS, conform, reporting_violations
+from tunemart.operators.shorthand import NO_SHORTHAND, Shorthand
 from tunemart.schema import Field, TableSpec, ddl
 from tunemart.storage.layout import REJECTED, SECTION, section_of, write_load
 from tunemart.storage.manifest import (
@@ -171,6 +172,7 @@ class StoredTable:
         of_level: int | None = None,
         run_id: str | None = None,
         sources: Collection[str] = (),
+        shorthand: Shorthand = NO_SHORTHAND,
     ) -> bool:
         """Validate and add rows in one commit. Returns False if `load_id` was committed before.
 
@@ -184,6 +186,7 @@ class StoredTable:
             of_level: Replace them only in loads of this level; the new load is one level higher.
             run_id: Recorded with the load, to tell which run wrote it.
             sources: Recorded with the load: the ids of the loads that `rows` come from.
+            shorthand: Frequent texts of `rows`, to be shuffled as codes and stored in full.
         """
         manifest = self.manifest
         if any(load.load_id == load_id for load in manifest.loads):
@@ -194,7 +197,9 @@ class StoredTable:
         folder, first_key = f"load={version}-{uuid.uuid4().hex}", self._next_identity(manifest)
         checked = conform(rows, spec, by_position)
         with reporting_violations(spec.name):
-            written = write_load(checked, spec, self.folder / folder, buckets, first_key, strict)
+            written = write_load(
+                checked, spec, self.folder / folder, buckets, first_key, strict, shorthand
+            )
         load = Load(
             load_id=load_id or folder,
             folder=folder,
